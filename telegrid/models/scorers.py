@@ -1,0 +1,85 @@
+"""Binary window classifiers in the form the trainer needs: a flat vector of weights, logits and a gradient."""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from telegrid.models.features import summary_width, window_summary
+from telegrid.models.network import CLASSIFIER, WINDOWS_PER_STEP, Architecture, Layer, Network
+
+KINDS = ("linear", "conv")
+
+
+def sigmoid(logit: Column) -> Column:
+    """The probability of a logit."""
+    return 1 / (1 + F.exp(-logit))
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """A ``conv`` network on whole windows of ``rows`` by ``channels``, or a ``linear`` model on their summary."""
+
+    kind: str
+    rows: int
+    channels: int
+
+    def __post_init__(self) -> None:
+        if self.kind not in KINDS:
+            raise ValueError(f"Unknown model {self.kind!r}; choose from {', '.join(KINDS)}.")
+
+    @property
+    def architecture(self) -> Architecture:
+        """The layers. The linear model is a network of one."""
+        if self.kind == "conv":
+            return replace(CLASSIFIER, rows=self.rows, channels=self.channels)
+        return Architecture("linear", (Layer("head", 1),), rows=1, channels=summary_width(self.channels))
+
+    @property
+    def learning_rate(self) -> float:
+        """The Adam step size that suits the model."""
+        return 1e-3 if self.kind == "conv" else 3e-2
+
+    def inputs(self, windows: Column) -> Column:
+        """What the model is fed for a z-scored window."""
+        return windows.cast("array<array<float>>") if self.kind == "conv" else window_summary(windows)
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Zeros for the linear model; Glorot-uniform kernels and zero biases for the convolutional one."""
+        random, shapes = np.random.default_rng(seed), self.architecture.kernel_shapes().values()
+        limits = [math.sqrt(6 / (math.prod(shape[:-2]) * sum(shape[-2:]))) for shape in shapes]
+        kernels = [random.uniform(-top, top, math.prod(shape)) for top, shape in zip(limits, shapes, strict=True)]
+        weights = np.concatenate([*kernels, *(np.zeros(shape[-1]) for shape in shapes)])
+        return weights if self.kind == "conv" else np.zeros_like(weights)
+
+    def network(self, weights: np.ndarray) -> Network:
+        """The network of a flat vector that holds all kernels, then all biases."""
+        kernel_shapes = list(self.architecture.kernel_shapes().values())
+        shapes = kernel_shapes + [shape[-1:] for shape in kernel_shapes]
+        parts = np.split(weights.astype(np.float32), np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
+        arrays = tuple(part.reshape(shape) for part, shape in zip(parts, shapes, strict=True))
+        return Network(self.architecture, arrays[: len(kernel_shapes)], arrays[len(kernel_shapes) :])
+
+    def logits(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """One logit per input."""
+        network = self.network(weights)
+        return np.concatenate([network.forward(inputs[part])[:, 0] for part in self._steps(len(inputs))])
+
+    def gradient(
+        self, weights: np.ndarray, inputs: np.ndarray, loss_slope: Callable[[np.ndarray, slice], np.ndarray]
+    ) -> np.ndarray:
+        """The summed loss's gradient, given its slope at the logits of any slice of ``inputs``."""
+        network, total = self.network(weights), np.zeros(len(weights), np.float32)
+        for part in self._steps(len(inputs)):
+            slopes = network.gradients(
+                inputs[part], lambda logits, part=part: loss_slope(logits[:, 0], part)[:, None].astype(logits.dtype)
+            )
+            total += np.concatenate([slope.ravel() for slope in slopes])
+        return total
+
+    def _steps(self, count: int) -> list[slice]:
+        size = WINDOWS_PER_STEP if self.kind == "conv" else count
+        return [slice(start, start + size) for start in range(0, count, size)]
