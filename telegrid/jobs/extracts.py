@@ -106,7 +106,7 @@ def serve_requests(samples: DataFrame, requests: DataFrame, folder: str) -> Data
         "channel_ids",
         F.col("range_start").alias("start_time"),
         F.col("range_end").alias("end_time"),
-        "every_nth",
+        F.coalesce("every_nth", F.lit(1)).alias("every_nth"),
         "bin_seconds",
         grain_of(F.col("bin_seconds")).alias("grain"),
     )
