@@ -28,6 +28,7 @@ from telegrid.workspace import materialize, small_table
 
 logger = logging.getLogger(__name__)
 
+_INPUT_SETTINGS = ("channel_ids", "window_rows", "resample_rule")
 _CURVE = "epoch_no int, train_loss double, val_loss double"
 _CANDIDATES = (
     "candidate_no int, settings string, n_train bigint, n_val bigint, val_auroc double, chosen boolean,"
@@ -70,6 +71,8 @@ def train_binary(
     with label counts, history and metrics. Runs can share their windows through ``cache_dir``.
     """
     spark = samples.sparkSession
+    if spec.label_mode != "binary":
+        raise ValueError("A binary classifier needs binary labels; use train_multiclass for classes.")
     if labels.isEmpty():
         raise MissingDataError("There are no anomaly labels to learn from.")
     cache = build_dataset(samples, labels, None, spec, cache_dir or f"{folder}/dataset")
@@ -90,7 +93,7 @@ def train_binary(
     logger.info("Test metrics: %s", metrics.get("test"))
     report = {
         "model": asdict(scorer),
-        "channel_ids": scaling.channel_ids,
+        "input": {key: value for key, value in cache.manifest().items() if key in _INPUT_SETTINGS},
         "label_counts": balance.counts,
         "class_weights": balance.weights.tolist(),
         "history": [asdict(epoch) for epoch in history],
@@ -100,14 +103,16 @@ def train_binary(
     return scores
 
 
-def apply_binary(windows: DataFrame, folder: str) -> DataFrame:
-    """Replace unscaled windows' ``x`` by the ``score`` and ``prediction`` of the model ``train_binary`` saved."""
-    spark = windows.sparkSession
+def apply_binary(dataset: WindowCache, folder: str) -> DataFrame:
+    """A dataset's windows with, in place of ``x``, the ``score`` and ``prediction`` of a model saved in ``folder``."""
+    spark, manifest = dataset.spark, dataset.manifest()
     report = files.read_json(spark, f"{folder}/report.json")
+    if differing := [key for key, value in report["input"].items() if manifest[key] != value]:
+        raise ModelError(f"The model in {folder} was trained with other {' and '.join(differing)}.")
     scorer = Scorer(**report["model"])
-    scaling = Scaling.collect(spark.read.parquet(f"{folder}/norm_stats"), tuple(report["channel_ids"]))
+    scaling = Scaling.collect(spark.read.parquet(f"{folder}/norm_stats"), tuple(manifest["channel_ids"]))
     network = Network.load(spark.read.parquet(f"{folder}/layers"), scorer.architecture)
-    return _predictions(network, windows.withColumn("inputs", scorer.inputs(_z_scored(scaling))).drop("x"))
+    return _predictions(network, dataset.windows().withColumn("inputs", scorer.inputs(_z_scored(scaling))).drop("x"))
 
 
 def _predictions(network: Network, examples: DataFrame) -> DataFrame:

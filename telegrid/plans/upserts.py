@@ -8,7 +8,6 @@ from telegrid.operators.labels import mark_anomalies
 from telegrid.operators.timeline import split_timeline
 from telegrid.operators.windows import cut_windows, majority_label
 from telegrid.sources.archives import archive_samples, open_archives
-from telegrid.sources.deliveries import as_payload
 from telegrid.sources.side_tables import LABEL_COLUMNS, LABEL_FILE, label_records, open_side_files
 from telegrid.sources.tables import Tables
 from telegrid.workspace import materialize, run_folder
@@ -18,7 +17,7 @@ def catalogue_csv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly catalogue after merging in all delivered catalogue files, one current entry per anomaly."""
     tables, catalogue = Tables(spark, data_dir), Catalogue(spark, run_folder(spark, "catalogue"))
     catalogue.create(tables.catalogue)
-    catalogue.apply(as_payload(tables.side_files), "deliveries")
+    catalogue.apply(tables.side_files, "deliveries")
     return catalogue.read()
 
 
@@ -50,7 +49,7 @@ def relabel_cached_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's stored label before and after the delivered label files are taken into account."""
     tables, stored = Tables(spark, data_dir), WindowLabels(spark, run_folder(spark, "window-labels"))
     timeline = split_timeline(tables.samples)
-    delivered = label_records(open_side_files(as_payload(tables.side_files), LABEL_FILE, LABEL_COLUMNS))
+    delivered = label_records(open_side_files(tables.side_files, LABEL_FILE, LABEL_COLUMNS))
     known = tables.labels.select("start_time", "end_time")
     extended = known.union(materialize(delivered.select(known.columns)))
     stored.create(cut_windows(mark_anomalies(timeline, known), majority_label()))

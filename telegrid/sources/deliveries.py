@@ -35,7 +35,7 @@ class DeliveryFolders:
     ) -> "DeliveryFolders":
         """Write deliveries kept as table rows back into folders. Names that are unsafe as paths are skipped."""
         parts = [] if archives is None else [archives.withColumn("folder", F.lit(ARCHIVE_FOLDER))]
-        parts += [] if side_files is None else [as_payload(side_files).withColumn("folder", F.lit(""))]
+        parts += [] if side_files is None else [side_files.withColumn("folder", F.lit(""))]
         folders = cls(parts[0].sparkSession, root)
         folders._file_system.create_dir(folders._path)
         for part in parts:
@@ -101,11 +101,6 @@ class DeliveryFolders:
         rows.mapInArrow(write_files, "delivery_id bigint").write.format("noop").mode("append").save()
 
 
-def as_payload(side_files: DataFrame) -> DataFrame:
-    """Side files stored as ``file_text``, in the form that files fetched from a folder have."""
-    return side_files.withColumn("payload", F.col("file_text").cast("binary")).drop("file_text")
-
-
 def listed_archives(listing: DataFrame) -> DataFrame:
     """The files in the deliveries' archive folders."""
     return listing.where(F.col("folder") == ARCHIVE_FOLDER)

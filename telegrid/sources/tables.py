@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "telemetry": "channel_id bigint, ts timestamp_ntz, reading double, received_at timestamp_ntz",
@@ -60,8 +61,8 @@ class Tables:
 
     @property
     def side_files(self) -> DataFrame:
-        """The text of the other delivered files."""
-        return self.read("side_files")
+        """The other delivered files, their text as the bytes ``payload`` that reading them from a folder gives."""
+        return self.read("side_files").withColumn("payload", F.col("file_text").cast("binary")).drop("file_text")
 
     @property
     def requests(self) -> DataFrame:
