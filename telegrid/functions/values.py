@@ -29,7 +29,7 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number that ``text`` spells, else null."""
-    return finite(F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")))
+    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
 def at_least(value: Column, floor: float) -> Column:

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
@@ -24,7 +24,7 @@ from telegrid.operators.metrics import ALARM_SCORE, auroc, evaluate_windows
 from telegrid.operators.scaling import Scaling, fit_scaling
 from telegrid.operators.windows import WINDOW_KEYS, WindowShape, class_balance
 from telegrid.sources import files
-from telegrid.workspace import materialize, small_table
+from telegrid.workspace import in_parallel, materialize, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +55,11 @@ def _z_scored(scaling: Scaling) -> Column:
     return F.transform("x", lambda row: scaling.apply(row))
 
 
+def _training_rows(examples: DataFrame) -> DataFrame:
+    """The train split in partitions sized to it, because MLlib runs a job over all of them per iteration."""
+    return materialize(examples.where(F.col("split") == "train").hint("rebalance", "window_id").sortWithinPartitions("window_id"))
+
+
 def train_binary(
     samples: DataFrame,
     labels: DataFrame,
@@ -187,8 +192,9 @@ def select_classifier(
         return {row.candidate_no: row.auroc for row in auroc(together, ["candidate_no"]).collect()}
 
     weight = F.lit(balance.weights.tolist())[F.col("label")]
-    train = examples.where(F.col("split") == "train").withColumn("weight", weight)
-    models = {no: PipelineModel([estimator.fit(train)]) for no, estimator in enumerate(candidates.values(), 1)}
+    train = _training_rows(examples.withColumn("weight", weight))
+    fitted = in_parallel(spark, *(partial(estimator.fit, train) for estimator in candidates.values()))
+    models = {no: PipelineModel([model]) for no, model in enumerate(fitted, 1)}
     on_val = aurocs(*(scores(model, "val", no) for no, model in models.items()))
     chosen = max(models, key=lambda no: -1 if on_val.get(no) is None else on_val[no])
 
@@ -217,7 +223,7 @@ def train_multiclass(
     scaling = _cache_scaling(cache)
     features = array_to_vector(window_summary(_z_scored(scaling))).alias("features")
     examples = materialize(cache.windows().select(*WINDOW_KEYS, "label", features))
-    train = examples.where(F.col("split") == "train")
+    train = _training_rows(examples)
 
     seen = StringIndexer(inputCol="label", outputCol="seen_idx").fit(train)
     softmax = LogisticRegression(labelCol="seen_idx", family="multinomial", regParam=0.05, maxIter=30)

@@ -18,7 +18,7 @@ from telegrid.operators.labels import on_channels
 from telegrid.operators.resample import grain_of, resample, resample_each
 from telegrid.operators.samples import BY_CHANNEL, decimate, in_range, list_channels, of_channels
 from telegrid.sources import files
-from telegrid.workspace import materialize
+from telegrid.workspace import in_parallel, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -97,7 +97,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def serve_requests(samples: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
-    """Write the points of all requests, each with its own channels, range, rule and step, from one scan."""
+    """Write the points of all requests, each with its own channels, range, rule and step.
+
+    The samples are read twice however many requests there are: once for those that want raw points, and once
+    for those that want means, which are added up straight out of the join.
+    """
     parsed = materialize(parse_requests(requests))
     rejected = F.col("reason").isNotNull()
     files.write_table(parsed.where(rejected).select("request_id", "reason"), f"{folder}/rejected_requests")
@@ -111,13 +115,17 @@ def serve_requests(samples: DataFrame, requests: DataFrame, folder: str) -> Data
         grain_of(F.col("bin_seconds")).alias("grain"),
     )
     series = series.withColumn("channel_id", F.explode("channel_ids")).drop("channel_ids")
-    taken = join_points(samples.select("channel_id", "ts", "reading"), series, BY_CHANNEL)
-    taken = materialize(taken.drop("start_time", "end_time"))
+    samples, columns = samples.select("channel_id", "ts", "reading"), [*_SERIES, "every_nth", "ts", "reading"]
+
+    def raw_points() -> DataFrame:
+        return materialize(join_points(samples, series.where("bin_seconds IS NULL"), BY_CHANNEL).select(columns))
+
+    def binned_points() -> DataFrame:
+        taken = join_points(samples, series.where("bin_seconds IS NOT NULL"), BY_CHANNEL)
+        return materialize(resample_each(taken, [*_SERIES, "every_nth"]).select(columns))
 
-    columns = [*_SERIES, "every_nth", "ts", "reading"]
-    raw = taken.where(F.col("bin_seconds").isNull()).select(columns)
-    binned = resample_each(taken.where(F.col("bin_seconds").isNotNull()), [*_SERIES, "every_nth"]).select(columns)
-    points = decimate(raw.union(materialize(binned)), F.col("every_nth"), _SERIES)
+    raw, binned = in_parallel(samples.sparkSession, raw_points, binned_points)
+    points = decimate(raw.union(binned), F.col("every_nth"), _SERIES)
     extracts = points.select(*_SERIES, F.col("sample_no").alias("point_no"), "ts", "reading")
     return files.write_table(extracts, f"{folder}/extracts")
 

@@ -1,5 +1,7 @@
 """A first look at deliveries, before anything is loaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from telegrid.sources import files
 from telegrid.sources.archives import archive_records, channel_files, open_archives
 from telegrid.sources.decoding import members, one_row_per_file
 from telegrid.sources.side_tables import CATALOGUE_FILE, LABEL_FILE, preview_side_tables
-from telegrid.workspace import materialize
+from telegrid.workspace import in_parallel, materialize
 
 SHOWN = 5
 
@@ -48,15 +50,15 @@ def preview(
     samples = one_row_per_file(opened)
 
     by_time = F.row_number().over(delivery.orderBy(F.asc_nulls_last("ts"), "record_no"))
-    contents = check_deliveries(archives, side_files).select("delivery_id", F.size("channel_ids").alias("n_archives"))
+    everyone = archives.select("delivery_id").union(side_files.select("delivery_id")).distinct()
     reports = {
-        "without_channels": contents.where(F.col("n_archives") == 0).select("delivery_id"),
+        "without_channels": everyone.join(samples, "delivery_id", "left_anti"),
         "sample_files": samples.select("delivery_id", "file_name", "status", "members", "column_names"),
         "sample_heads": records.withColumn("row_no", by_time).where(F.col("row_no") <= SHOWN),
         "side_tables": preview_side_tables(side_files, SHOWN),
     }
-    for name, report in reports.items():
-        files.write_table(report, f"{folder}/{name}")
+    writes = (partial(files.write_table, report, f"{folder}/{name}") for name, report in reports.items())
+    rates, *_ = in_parallel(archives.sparkSession, partial(sampling_rates, records, ["delivery_id"]), *writes)
 
     examples = (
         named.select("delivery_id", "file_name", F.row_number().over(delivery.orderBy("file_name")).alias("rank"))
@@ -64,14 +66,13 @@ def preview(
         .groupBy("delivery_id")
         .agg(F.sort_array(F.collect_list("file_name")).alias("example_names"))
     )
-    rates = sampling_rates(records, ["delivery_id"]).select("delivery_id", "first_ts", "last_ts", "sampling_hz")
     return (
-        samples.join(contents, "delivery_id")
+        samples.join(named.groupBy("delivery_id").agg(F.count("*").alias("n_archives")), "delivery_id")
         .join(examples, "delivery_id")
-        .join(rates, "delivery_id", "left")
+        .join(rates.drop("n_rows"), "delivery_id", "left")
         .select(
             "delivery_id",
-            F.col("n_archives").cast("bigint"),
+            "n_archives",
             "example_names",
             F.col("file_name").alias("sample_file"),
             "n_rows",

@@ -8,16 +8,16 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telegrid.functions.times import HOUR, MINUTE, duration, period_number
+from telegrid.functions.times import HOUR, MINUTE, clock_bin, duration, period_number
 from telegrid.operators.labels import first_entries
-from telegrid.operators.resample import bin_totals, to_means
+from telegrid.operators.resample import as_totals, to_means
 from telegrid.operators.samples import is_usable
 from telegrid.operators.windows import WINDOW_KEYS
 from telegrid.sources import files
 from telegrid.sources.decoding import rejected_files
 from telegrid.sources.side_tables import CATALOGUE_COLUMNS, CATALOGUE_FILE, catalogue_records, open_side_files
 from telegrid.sources.store import KeyedTable, PartTable
-from telegrid.workspace import materialize
+from telegrid.workspace import broadcast_if_small, materialize
 
 LATE_AFTER_SECONDS = HOUR
 
@@ -94,12 +94,20 @@ class SampleStore:
 
     def apply(self, delivered: DataFrame, change: str) -> None:
         """Merge in archive samples. The last record of the latest delivery wins, whichever is applied first."""
-
-        def last_delivered(rows: DataFrame) -> DataFrame:
-            winner = F.max(F.struct("delivery_id", "record_no", "reading")).alias("winner")
-            return rows.groupBy("ts", "channel_id", "period").agg(winner).select("*", "winner.*")
-
-        self.samples.upsert(self._placed(delivered), last_delivered, change)
+        if self.samples.has_applied(change):
+            return
+        updates, key = materialize(self._placed(delivered)), ["ts", "channel_id", "period"]
+        touched, updated = self.samples.partitions_of(updates), broadcast_if_small(updates.select(key).distinct())
+        # Only the few stored samples that meet an update take part in the contest; the rest are just copied.
+        stored = self.samples.read(touched)
+        winners = (
+            stored.join(updated, key, "left_semi")
+            .unionByName(updates)
+            .groupBy(key)
+            .agg(F.max(F.struct("delivery_id", "record_no", "reading")).alias("winner"))
+            .select(*key, "winner.*")
+        )
+        self.samples.replace(touched, stored.join(updated, key, "left_anti").unionByName(winners), change)
 
     def read(self) -> DataFrame:
         """The samples, with the ``delivery_id`` each came from."""
@@ -129,7 +137,9 @@ class MinuteMeans:
             sums = (F.sum(name).alias(name) for name in ("total", "n_readings", "n_late"))
             return rows.groupBy("period", "channel_id", "ts").agg(*sums)
 
-        totals = bin_totals(samples, MINUTE, also=[F.count_if(is_late()).alias("n_late")])
+        totals = as_totals(samples.where(is_usable())).select(
+            "channel_id", clock_bin("ts", MINUTE).alias("ts"), "total", "n_readings", is_late().cast("int").alias("n_late")
+        )
         self.totals.upsert(with_period(totals), add_up, change, sequence)
 
     def read(self, periods: list[str] | None = None) -> DataFrame:

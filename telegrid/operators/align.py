@@ -14,7 +14,7 @@ from telegrid.functions.times import MINUTE
 from telegrid.operators.resample import resample
 from telegrid.operators.samples import list_channels, of_channels, timed
 from telegrid.operators.timeline import number_timeline
-from telegrid.workspace import materialize, shuffle_partitions
+from telegrid.workspace import materialize, spread
 
 COPIES_PER_CHUNK = 10_000
 
@@ -102,7 +102,7 @@ def align_exact(samples: DataFrame, channel_ids: Sequence[int]) -> DataFrame:
     copies = reduce(mul, (F.coalesce(f"{name}_copies", F.lit(1)) for name in names))
     chunks = joined.select("ts", *names, F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_CHUNK))).alias("left"))
     return (
-        chunks.repartition(shuffle_partitions(samples.sparkSession), *chunks.columns)
+        spread(chunks, *chunks.columns)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(COPIES_PER_CHUNK)))))
         .select("ts", *names)
     )

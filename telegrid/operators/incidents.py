@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.functions.times import HOUR, clock_bin, duration, microsecond
+from telegrid.operators.components import connected_components
 from telegrid.operators.intervals import join_points, proper, with_episodes
 from telegrid.operators.labels import first_entries, valid_scores, with_classes
 from telegrid.operators.metrics import ALARM_SCORE
@@ -12,38 +13,6 @@ from telegrid.workspace import materialize
 _MASK_BITS = 64
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` with a ``component`` that it shares with all it reaches through edges (``node``, ``other``).
-
-    Every step contracts each node into the neighbour with the least hash, which removes a constant share
-    of the nodes: a chain of any length takes a logarithmic number of steps, each smaller than the last.
-    """
-    contractions = []
-    edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
-    while not edges.isEmpty():
-        seed = F.lit(len(contractions))
-        better_end = F.least(*(F.struct(F.xxhash64(end, seed), F.col(end).alias("end")) for end in ("node", "other")))
-        into = materialize(
-            edges.select(F.explode(F.array("node", "other")).alias("source"), better_end.alias("better"))
-            .groupBy("source")
-            .agg(F.min("better")["end"].alias("target"))
-        )
-        moved = edges.join(into.toDF("node", "left"), "node").join(into.toDF("other", "right"), "other")
-        edges = materialize(
-            moved.where(F.col("left") != F.col("right"))
-            .select(F.least("left", "right").alias("node"), F.greatest("left", "right").alias("other"))
-            .distinct()
-        )
-        contractions.append(into)
-
-    # Composing from the last, smallest step backwards keeps the total work linear.
-    *earlier, final = [nodes.select(F.col("node").alias("source"), F.col("node").alias("target")), *contractions]
-    for into in reversed(earlier):
-        followed = into.join(final.toDF("target", "further"), "target", "left")
-        final = followed.select("source", F.coalesce("further", "target").alias("target"))
-    return final.toDF("node", "component")
-
-
 def linked_groups(labels: DataFrame) -> DataFrame:
     """Each anomaly's ``group_id`` and ``group_size``, where anomalies that overlap on a channel are linked.
 

@@ -11,6 +11,7 @@ from telegrid.operators.coverage import flag_covered
 from telegrid.operators.intervals import least_covering
 from telegrid.operators.ordered import running
 from telegrid.operators.timeline import tick_micros
+from telegrid.workspace import materialize, spread
 
 UNKNOWN = "Unknown"
 NORMAL = -1
@@ -91,8 +92,7 @@ def with_truth(scores: DataFrame, labels: DataFrame, minutes: int = 60) -> DataF
     """
     scores, start = valid_scores(scores), F.col("window_start")
     instants = (
-        scores.select(start)
-        .distinct()
+        spread(materialize(scores.select(start).distinct()), "window_start")
         .withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))))
         .select(start, (start + duration(MINUTE) * F.col("minute")).alias("ts"))
     )

@@ -9,7 +9,7 @@ from telegrid.functions.times import HOUR, MICROS, clock_bin, floor_div, micros_
 from telegrid.functions.values import finite
 from telegrid.operators.ordered import running
 from telegrid.operators.samples import BY_CHANNEL, is_usable, timed
-from telegrid.workspace import materialize
+from telegrid.workspace import broadcast_if_small, materialize
 
 # Gaps from this quantile up are outages, not part of a sensor's rhythm.
 OUTAGE_QUANTILE = 0.99
@@ -30,19 +30,21 @@ def extent(samples: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
 
 
 def repeated_times(samples: DataFrame) -> DataFrame:
-    """The times at which a channel has several samples, and how much their readings disagree."""
+    """The times at which a channel has several samples, and how much their readings disagree.
+
+    Finding them shuffles only times. Readings are fetched afterwards, for the few times that do repeat.
+    """
+    samples, key = timed(samples), ["channel_id", "ts"]
+    repeated = broadcast_if_small(samples.groupBy(key).count().where(F.col("count") > 1).select(key))
     return (
-        timed(samples)
-        .groupBy("channel_id", "ts", "reading")
-        .count()
-        .groupBy("channel_id", "ts")
+        samples.join(repeated, key, "left_semi")
+        .groupBy(key)
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.count("reading").alias("n_values"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("reading").alias("n_values"),
             F.min("reading").alias("low_reading"),
             F.max("reading").alias("high_reading"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 
@@ -110,17 +112,22 @@ def approx_gap_quantiles(samples: DataFrame, rank_error: float = 0.0002) -> Data
 def approx_grid_sizes(samples: DataFrame, widths: Sequence[int]) -> DataFrame:
     """For each bin width, estimated timeline rows and observed cells, from one scan that shuffles only sketches."""
 
-    def distinct(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))
+    def distinct(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_BITS))
 
     def sizes(seconds: int) -> Column:
-        bin_no = floor_div(F.col("micros"), seconds * MICROS)
         return F.struct(
             F.lit(seconds).alias("bin_seconds"),
             F.count("*").alias("n_readings"),
-            distinct(bin_no).alias("est_timeline_rows"),
-            distinct(F.xxhash64("channel_id", bin_no)).alias("est_observed_cells"),
+            distinct(f"bin_{seconds}").alias("est_timeline_rows"),
+            distinct(f"cell_{seconds}").alias("est_observed_cells"),
         )
 
-    usable = samples.where(is_usable()).select("channel_id", to_micros(F.col("ts")).alias("micros"))
-    return usable.agg(F.array(*map(sizes, widths)).alias("sizes")).select(F.inline("sizes"))
+    return (
+        samples.where(is_usable())
+        .withColumn("micros", to_micros(F.col("ts")))
+        .withColumns({f"bin_{seconds}": floor_div(F.col("micros"), seconds * MICROS) for seconds in widths})
+        .withColumns({f"cell_{seconds}": F.xxhash64("channel_id", f"bin_{seconds}") for seconds in widths})
+        .agg(F.array(*map(sizes, widths)).alias("sizes"))
+        .select(F.inline("sizes"))
+    )

@@ -14,20 +14,15 @@ from pyspark.sql import functions as F
 from telegrid.functions.arrays import array_literal
 from telegrid.functions.times import DAY, MICROS, clock_bin, from_micros, to_micros
 from telegrid.operators.samples import BY_CHANNEL, is_usable, timed
-from telegrid.workspace import materialize
+from telegrid.workspace import broadcast_if_small, materialize
 
 _DAY_DIVISORS = [seconds for seconds in range(1, DAY + 1) if DAY % seconds == 0]
 
 
-def _totals() -> list[Column]:
-    return [F.sum("reading").alias("total"), F.count("reading").alias("n_readings")]
-
-
-def bin_totals(
-    samples: DataFrame, seconds: int, keys: Sequence[str] = BY_CHANNEL, also: Sequence[Column] = ()
-) -> DataFrame:
-    """``total``, ``n_readings`` and ``also`` other aggregates per clock-aligned bin. Totals can be added up later."""
-    return samples.where(is_usable()).groupBy(*keys, clock_bin("ts", seconds).alias("ts")).agg(*_totals(), *also)
+def as_totals(samples: DataFrame) -> DataFrame:
+    """Each timed sample as the ``total`` and ``n_readings`` it adds to its bin. Unlike means, totals add up."""
+    counted = {"total": F.col("reading"), "n_readings": F.col("reading").isNotNull().cast("bigint")}
+    return timed(samples).withColumns(counted).drop("reading")
 
 
 def to_means(totals: DataFrame) -> DataFrame:
@@ -35,17 +30,21 @@ def to_means(totals: DataFrame) -> DataFrame:
     return totals.withColumn("reading", F.col("total") / F.col("n_readings")).drop("total")
 
 
+def _add_up(totals: DataFrame, keys: Sequence[str], bin_start: Column) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("total", "n_readings"))
+    return totals.groupBy(*keys, bin_start.alias("ts")).agg(*sums)
+
+
 def resample(samples: DataFrame, seconds: int | None, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
     """Means over left-closed bins that run on from the midnight before each series' first sample.
 
     Without a width, only samples of the very same time are averaged.
     """
-    if seconds is None:
-        return to_means(samples.where(is_usable()).groupBy(*keys, "ts").agg(*_totals()))
-    if DAY % seconds == 0:
-        return to_means(bin_totals(samples, seconds, keys))
-    grains = timed(samples).groupBy(*keys, clock_bin("ts", math.gcd(seconds, DAY)).alias("ts")).agg(*_totals())
-    return _regroup_from_midnight(grains, F.lit(seconds).cast("bigint"), keys)
+    if seconds and DAY % seconds:
+        return _bin_from_midnight(as_totals(samples), F.lit(seconds).cast("bigint"), keys)
+    bin_start = clock_bin("ts", seconds) if seconds else F.col("ts")
+    bins = samples.where(is_usable()).groupBy(*keys, bin_start.alias("ts"))
+    return bins.agg(F.count("*").alias("n_readings"), F.avg("reading").alias("reading"))
 
 
 def grain_of(seconds: Column) -> Column:
@@ -54,22 +53,18 @@ def grain_of(seconds: Column) -> Column:
 
 
 def resample_each(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``resample`` for series that each bring their own ``bin_seconds`` and its ``grain_of`` as ``grain``."""
+    """``resample`` for series that each bring their own ``bin_seconds`` and its ``grain_of`` as ``grain``.
+
+    The samples are first added up by grain, so they are computed only once although origins come before bins.
+    """
     micros = to_micros(F.col("ts"))
     grain_start = from_micros(micros - F.pmod(micros, F.col("grain") * MICROS))
-    grains = timed(samples).groupBy(*keys, "bin_seconds", grain_start.alias("ts")).agg(*_totals())
-    return _regroup_from_midnight(grains, F.col("bin_seconds"), keys)
+    grains = materialize(_add_up(as_totals(samples), [*keys, "bin_seconds"], grain_start))
+    return _bin_from_midnight(grains, F.col("bin_seconds"), keys)
 
 
-def _regroup_from_midnight(grains: DataFrame, seconds: Column, keys: Sequence[str]) -> DataFrame:
-    """Origins are read off the pre-aggregated grains, which spares a second pass over the raw samples."""
-    grains = materialize(grains)
-    origins = grains.groupBy(*keys).agg(to_micros(F.min("ts").cast("date").cast("timestamp_ntz")).alias("origin"))
+def _bin_from_midnight(totals: DataFrame, seconds: Column, keys: Sequence[str]) -> DataFrame:
+    origins = totals.groupBy(*keys).agg(to_micros(F.min("ts").cast("date").cast("timestamp_ntz")).alias("origin"))
+    anchored = totals.where(F.col("n_readings") > 0).join(broadcast_if_small(origins), list(keys))
     micros = to_micros(F.col("ts"))
-    binned = (
-        grains.where(F.col("n_readings") > 0)
-        .join(origins, list(keys))
-        .withColumn("ts", from_micros(micros - (micros - F.col("origin")) % (seconds * MICROS)))
-    )
-    sums = (F.sum(name).alias(name) for name in ("total", "n_readings"))
-    return to_means(binned.groupBy(*keys, "ts").agg(*sums))
+    return to_means(_add_up(anchored, keys, from_micros(micros - (micros - F.col("origin")) % (seconds * MICROS))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from telegrid.plans.grid import minute_start
 from telegrid.sources.deliveries import DeliveryFolders
+from telegrid.sources.files import batched_listing
 from telegrid.sources.tables import Tables
 from telegrid.streaming.archives import ArchiveTotals, archive_stream
 from telegrid.streaming.base import REPLAY_BATCHES, replay
@@ -67,5 +68,6 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     archives, job = Tables(spark, data_dir).archives, ArchiveTotals(spark, run_folder(spark, "archive-stream"))
     landing = DeliveryFolders.restore(f"{job.folder}/landing", archives)
     files_per_batch = max(1, math.ceil(archives.count() / REPLAY_BATCHES))
-    job.catch_up(archive_stream(spark, landing.root, maxFilesPerTrigger=files_per_batch))
+    with batched_listing(spark):
+        job.catch_up(archive_stream(spark, landing.root, maxFilesPerTrigger=files_per_batch))
     return job.result()

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from telegrid.workspace import spread
+
 RECORDS_PER_CHUNK = 10_000
 
 _DECODED = "status string, column_names array<string>, n_rows bigint, first_record bigint, records array<array<string>>"
@@ -181,4 +183,4 @@ def _decode(files: DataFrame, read: Callable[[bytes], _Content]) -> DataFrame:
             if pending:
                 yield to_batch(batch, pending)
 
-    return files.mapInArrow(decode, schema)
+    return spread(files, "delivery_id", "file_name").mapInArrow(decode, schema)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from telegrid.errors import MissingDataError
 from telegrid.sources import files
-from telegrid.workspace import shuffle_partitions, small_table
+from telegrid.workspace import spread
 
 ARCHIVE_FOLDER = "channels"
 
@@ -58,7 +58,8 @@ class DeliveryFolders:
                     names = ["delivery_id", "folder", "file_name", "path"]
                     yield pa.record_batch([list(column) for column in zip(*found, strict=True)], names=names)
 
-        deliveries = small_table(self.spark, self._deliveries().items(), "delivery_id bigint, path string")
+        # Spark has no size estimate for a parallelised list, so it never takes what is read from it for small.
+        deliveries = self.spark.createDataFrame(list(self._deliveries().items()), "delivery_id bigint, path string")
         return deliveries.mapInArrow(list_files, _LISTING)
 
     def fetch(self, listed: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ class DeliveryFolders:
                     with file_system.open_input_stream(path, compression=None) as stream:
                         yield described.slice(place, 1).append_column("payload", pa.array([stream.read()]))
 
-        return listed.repartition(shuffle_partitions(self.spark), "path").mapInArrow(read_files, schema)
+        return spread(listed, "path").mapInArrow(read_files, schema)
 
     def _deliveries(self) -> Mapping[int, str]:
         if self._file_system.get_file_info(self._path).type != fs.FileType.Directory:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from telegrid.sources import files
-from telegrid.workspace import materialize, small_table
+from telegrid.workspace import small_table
 
 
 class _VersionedTable:
@@ -47,7 +47,8 @@ class _VersionedTable:
         if not folders:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self._fields).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(self._fields.names)
+        with files.batched_listing(self.spark):
+            return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(self._fields.names)
 
     def pieces(self) -> list[str]:
         """The names of the table's current parts or partitions."""
@@ -95,11 +96,13 @@ class KeyedTable(_VersionedTable):
         self._publish(current, folders=folders, applied={**current["applied"], source: sequence})
 
     def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], source: str, sequence: int = 0) -> None:
-        """Bring ``rows`` in. ``merge`` reduces stored and new rows together to one row per key."""
+        """Bring ``rows`` in. ``merge`` reduces stored and new rows together to one row per key.
+
+        ``rows`` is read twice, first to find its partitions, so it should be a scan or a checkpoint.
+        """
         if self.has_applied(source, sequence):
             return
         touched = self.pieces()
         if touched and self.partition_by:
-            rows = materialize(rows)
             touched = self.partitions_of(rows)
         self.replace(touched, merge(self.read(touched).unionByName(rows) if touched else rows), source, sequence)

@@ -1,7 +1,6 @@
 """What all streaming jobs share: starting, catching up, and being fed a stored table."""
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from telegrid.functions.times import time_literal
+from telegrid.sources import files
 from telegrid.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 3
@@ -60,20 +60,23 @@ class MicroBatchJob(StreamJob):
 
 
 def sample_stream(spark: SparkSession, landing: str, **options: Any) -> DataFrame:
-    """The telemetry that lands as Parquet files in a folder. ``options`` are those of Spark's file source."""
-    return spark.readStream.schema(SCHEMAS["telemetry"]).options(**options).parquet(landing)
+    """The telemetry that lands as Parquet files below a folder. ``options`` are those of Spark's file source."""
+    return spark.readStream.schema(SCHEMAS["telemetry"]).options(recursiveFileLookup=True, **options).parquet(landing)
 
 
 def replay(samples: DataFrame, job: StreamJob, batches: int = REPLAY_BATCHES) -> None:
     """Backfill ``job`` from stored samples in the order they were received.
 
-    Each stretch of reception time lands in the job's ``landing`` folder and is then picked up by a restart
-    from the checkpoint, just as a scheduled run would find it.
+    One pass writes each stretch of reception time to a folder below the job's ``landing``, under a name that
+    Spark does not list. They are then published one by one, each picked up by a restart from the checkpoint
+    just as a scheduled run would find it.
     """
-    landing, received = f"{job.folder}/landing", F.col("received_at")
+    spark, landing, received = job.spark, f"{job.folder}/landing", F.col("received_at")
     first, last = samples.agg(F.min(received), F.max(received)).first()
     cuts = [] if first is None else [first + (last - first) * step / batches for step in range(1, batches)]
-    reached = [F.lit(True), *(received >= time_literal(cut) for cut in cuts), F.lit(False)]
-    for begun, ended in pairwise(reached):
-        samples.where(begun & ~ended).write.mode("append").parquet(landing)
-        job.catch_up(sample_stream(job.spark, landing))
+    stretch = sum(((received >= time_literal(cut)).cast("int") for cut in cuts), F.lit(0))
+    samples.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{landing}/_pending")
+    for number in range(batches):
+        if files.exists(spark, pending := f"{landing}/_pending/stretch={number}"):
+            files.publish(spark, pending, f"{landing}/stretch-{number}")
+        job.catch_up(sample_stream(spark, landing))

@@ -1,12 +1,14 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""How jobs use the cluster. Intermediate results go to its shared folder, so that they outlive any executor."""
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -52,6 +54,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Distribute ``rows`` over all tasks before work that is far heavier than their size suggests."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of independent Spark actions, submitted together so that small ones do not idle the cluster."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        submitted = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in submitted]
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A handful of local rows, such as a report, as a DataFrame that needs no Python worker to read."""
     fields = StructType.fromDDL(schema)
