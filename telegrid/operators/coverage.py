@@ -1,4 +1,4 @@
-"""Looking up very many points (``ts``) in intervals, without multiplying points by overlapping intervals.
+"""Looking up very many points (``ts``, never null) in intervals, without multiplying them where intervals overlap.
 
 Each lookup has two exact forms. When the intervals are measured to be few and not piled up, they are
 broadcast and the points never move. Otherwise points and interval bounds are sorted together and swept
@@ -37,7 +37,7 @@ def count_points(
     points: DataFrame, intervals: DataFrame, interval_id: str, name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per ``interval_id``, the number ``name`` of points it holds. Intervals without any are left out."""
-    points, intervals = points.select(*keys, "ts"), proper(intervals)
+    points, intervals = points.select(*keys, "ts").dropna(), proper(intervals)
     if with_holders := _broadcast_index(intervals, keys, [interval_id]):
         held = with_holders(points).select(F.explode(f"holders.{interval_id}").alias(interval_id))
         return held.groupBy(interval_id).agg(F.count("*").alias(name))

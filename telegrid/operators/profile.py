@@ -51,7 +51,7 @@ def repeated_times(samples: DataFrame) -> DataFrame:
 def sample_gaps(samples: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
     """Every sample but a series' first, with its ``sample_no`` and the ``gap_micros`` since the one before."""
     ordered = running(
-        samples.select(*keys, "ts"),
+        timed(samples).select(*keys, "ts"),
         keys,
         ["ts"],
         clock_bin("ts", HOUR),

@@ -4,11 +4,12 @@ import io
 import re
 import zipfile
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 
-from telegrid.plans import datasets_sql, deliveries, grid_sql, upserts
+from telegrid.plans import datasets_sql, deliveries, grid_sql, streams, upserts
 from tests import plain
 from tests.compare import assert_rows, run_sql
 
@@ -155,3 +156,11 @@ def test_relabel_cached_windows(spark, mission_dir):
         label = int(held[window["first_minute"] : window["last_minute"]].sum() >= 30)
         expected.append((window["split"], window["window_id"], window["label"], label, label != window["label"]))
     assert_rows(upserts.relabel_cached_windows(spark, mission_dir).toArrow(), expected)
+
+
+def test_stream_archive_ingest(spark, mission_dir):
+    expected = []
+    for channel, group in groupby(sorted(plain.archive_samples(mission_dir), key=itemgetter(1)), key=itemgetter(1)):
+        delivery_ids, _, _, times, _ = zip(*group, strict=True)
+        expected.append((channel, len(set(delivery_ids)), len(times), min(times), max(times)))
+    assert_rows(streams.stream_archive_ingest(spark, mission_dir).toArrow(), expected)

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
@@ -20,7 +21,9 @@ def _stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
-def test_query_matches_its_statement(spark, mission_dir, query, sql):
-    expected = run_sql(mission_dir, sql)
+def test_query_matches_its_statement(spark, mission_dir, query, sql, capsys):
+    result, expected = query(spark, mission_dir), run_sql(mission_dir, sql)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, mission_dir).toArrow(), expected)
+    assert_same_rows(result.toArrow(), expected)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
