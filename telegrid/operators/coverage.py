@@ -1,8 +1,8 @@
 """Looking up very many points (``ts``, never null) in intervals, without multiplying them where intervals overlap.
 
-Each lookup has two exact forms. When the intervals are measured to be few and not piled up, they are
-broadcast and the points never move. Otherwise points and interval bounds are sorted together and swept
-once, which costs the same however the intervals overlap.
+Each lookup has two exact forms. When the intervals are measured to be few, and not piled up once flattened,
+they are broadcast and the points never move. Otherwise points and interval bounds are sorted together and
+swept once, which costs the same however the intervals overlap.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telegrid.functions.times import HOUR, MICROS, clock_bin, floor_div, micros_between, microsecond, to_micros
-from telegrid.operators.intervals import least_covering, proper
+from telegrid.functions.times import HOUR, MICROS, clock_bin, floor_div, micros_between, to_micros
+from telegrid.operators.intervals import least_spans, proper, with_episodes
 from telegrid.operators.ordered import running
 from telegrid.workspace import materialize
 
@@ -23,8 +23,12 @@ Lookup = Callable[[DataFrame], DataFrame]
 
 def flag_covered(points: DataFrame, intervals: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add the flag ``name``: whether an interval of equal ``keys`` holds the point."""
-    intervals = proper(intervals)
-    if with_holders := _broadcast_index(intervals, keys, []):
+    intervals = proper(intervals).select(*keys, "start_time", "end_time")
+    if not (with_holders := _broadcast_index(intervals, keys, [])):
+        episodes = with_episodes(intervals, keys).groupBy(*keys, F.col("episode_start").alias("start_time"))
+        intervals = materialize(episodes.agg(F.max("end_time").alias("end_time")))
+        with_holders = _broadcast_index(intervals, keys, [])
+    if with_holders:
         looked_up, covered = with_holders(points), F.size("holders") > 0
     else:
         starts = intervals.select(*keys, F.col("start_time").alias("ts"), "end_time", F.lit(-1).alias("side"))
@@ -58,20 +62,19 @@ def least_holder_lookup(intervals: DataFrame, rank: str, details: Sequence[str])
     The intervals are prepared once, so the function is cheap to apply to every batch of a stream.
     """
     intervals, columns = materialize(proper(intervals)), [rank, *details]
-    if with_holders := _broadcast_index(intervals, [], columns):
-        least = [F.get("holders", 0)[column].alias(column) for column in columns]
-        return lambda points: with_holders(points).select(*points.columns, *least)
-
-    changes = F.explode(F.array("start_time", F.col("end_time") + microsecond()))
-    times = intervals.select(changes.alias("ts")).distinct()
-    winners = least_covering(times, intervals, rank).join(intervals.select(columns), rank)
-    steps = materialize(
-        times.join(winners, "ts", "left").select("ts", F.struct("ts", *columns).alias("step"), F.lit(-1).alias("side"))
-    )
+    if not (with_holders := _broadcast_index(intervals, [], columns)):
+        intervals = materialize(least_spans(intervals, rank).join(intervals.select(columns), rank))
+        with_holders = _broadcast_index(intervals, [], columns)
 
     def look_up(points: DataFrame) -> DataFrame:
-        swept = _sweep(points, steps, [], maxima={"latest": F.col("step")}).where(F.col("side") == 0)
-        return swept.select(*points.columns, *(F.col("latest")[column].alias(column) for column in columns))
+        if with_holders:
+            looked_up, least = with_holders(points), F.get("holders", 0)
+        else:
+            span = F.struct("end_time", *columns).alias("span")
+            starts = intervals.select(F.col("start_time").alias("ts"), span, F.lit(-1).alias("side"))
+            looked_up = _sweep(points, starts, [], maxima={"latest": F.col("span")}).where(F.col("side") == 0)
+            least = F.when(F.col("latest.end_time") >= F.col("ts"), F.col("latest"))
+        return looked_up.select(*points.columns, *(least[column].alias(column) for column in columns))
 
     return look_up
 

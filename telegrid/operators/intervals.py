@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telegrid.functions.times import DAY, clock_bin, duration, floor_div, to_micros
+from telegrid.functions.times import DAY, clock_bin, duration, floor_div, microsecond, to_micros
 from telegrid.operators.ordered import running
 from telegrid.workspace import BROADCAST_ROWS, materialize
 
@@ -123,3 +123,13 @@ def least_covering(times: DataFrame, intervals: DataFrame, rank: str, tick_micro
         .groupBy("ts")
         .agg(F.min(rank).alias(rank))
     )
+
+
+def least_spans(intervals: DataFrame, rank: str) -> DataFrame:
+    """Disjoint intervals that hold the same instants, each with the least ``rank`` in force throughout it."""
+    bounds = F.explode(F.array("start_time", F.col("end_time") + microsecond()))
+    changes = materialize(proper(intervals).select(bounds.alias("ts")).distinct())
+    stretches = running(changes, [], ["ts"], clock_bin("ts", DAY), maxima={"start_time": F.col("ts")})
+    winners = least_covering(changes, intervals, rank).withColumnRenamed("ts", "start_time")
+    spans = stretches.join(winners, "start_time")
+    return spans.select(rank, "start_time", (F.col("ts") - microsecond()).alias("end_time"))

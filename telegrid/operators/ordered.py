@@ -15,8 +15,6 @@ from telegrid.workspace import materialize, shuffle_partitions
 # A slice of up to this many rows is cheap to sort, whatever share of the input it is.
 COMFORTABLE_SLICE_ROWS = 500_000
 
-_SLICE = "_slice"
-
 
 def running(
     rows: DataFrame,
@@ -32,43 +30,43 @@ def running(
     """Add ``sums`` and ``maxima`` over the earlier rows of each key, and ``totals`` over all its rows.
 
     ``slice_by`` must never decrease along ``order``; neither it nor a key may be null. Pass ``bounded``
-    when slices are small by construction. Otherwise they are measured, and if one is hot the rows are
-    sliced by range instead. ``rows`` is read twice, so it should be a scan or a checkpoint.
+    when slices are small by construction. Otherwise they are measured, and any that outweighs a task's fair
+    share is divided further. ``rows`` is read twice, so it should be a scan or a checkpoint.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-
-    def summarise(sliced: DataFrame) -> DataFrame:
-        return sliced.groupBy(*keys, _SLICE).agg(
-            F.count("*").alias("_size"),
-            *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
-            *(F.max(value).alias(name) for name, value in maxima.items()),
-        )
-
-    sliced = rows.withColumn(_SLICE, slice_by)
-    summary = summarise(sliced)
+    summaries = [
+        F.count("*").alias("_size"),
+        *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
+        *(F.max(value).alias(name) for name, value in maxima.items()),
+    ]
+    sliced, slices = rows.withColumn("_slice", slice_by), ["_slice"]
+    summary = sliced.groupBy(*keys, *slices).agg(*summaries)
     if not bounded:
         summary = materialize(summary)
-        if _has_hot_slice(summary):
-            sliced = _slice_by_range(rows, [*keys, *order])
-            summary = summarise(sliced)
-
-    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        if (is_hot := _hot_slices(summary)) is not None:
+            slices, undivided = ["_slice", "_part"], F.lit(0)
+            cool, divided = _divide(sliced, summary.where(is_hot).select(*keys, "_slice"), [*keys, *order])
+            sliced = cool.withColumn("_part", undivided).unionByName(divided)
+            summary = summary.where(~is_hot).withColumn("_part", undivided)
+            summary = summary.unionByName(divided.groupBy(*keys, *slices).agg(*summaries))
+
+    earlier_slices = Window.partitionBy(*keys).orderBy(slices).rowsBetween(Window.unboundedPreceding, -1)
     all_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = summary.select(
         *keys,
-        _SLICE,
+        *slices,
         *(F.sum(name).over(earlier_slices).alias(f"_carried_{name}") for name in sums),
         *(F.max(name).over(earlier_slices).alias(f"_carried_{name}") for name in maxima),
         *(F.sum(name).over(all_slices).alias(name) for name in totals),
     )
-    earlier_rows = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*slices, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.select(
         "*",
         *(F.sum(value).over(earlier_rows).alias(name) for name, value in sums.items()),
         *(F.max(value).over(earlier_rows).alias(name) for name, value in maxima.items()),
     )
     # The window leaves the rows partitioned and sorted on the join keys, so merging costs no shuffle.
-    return local.join(carried.hint("merge"), [*keys, _SLICE]).select(
+    return local.join(carried.hint("merge"), [*slices, *keys]).select(
         *rows.columns,
         *((F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in sums),
         *(F.greatest(name, f"_carried_{name}").alias(name) for name in maxima),
@@ -76,19 +74,22 @@ def running(
     )
 
 
-def _has_hot_slice(summary: DataFrame) -> bool:
+def _hot_slices(summary: DataFrame) -> Column | None:
+    """The condition that picks the hot slices out of ``summary``, or None if there are none."""
     largest, total = summary.agg(F.max("_size"), F.sum("_size")).first()
-    fair_share = (total or 0) / shuffle_partitions(summary.sparkSession)
-    return (largest or 0) > max(COMFORTABLE_SLICE_ROWS, fair_share)
+    limit = max(COMFORTABLE_SLICE_ROWS, (total or 0) / shuffle_partitions(summary.sparkSession))
+    return F.col("_size") > limit if (largest or 0) > limit else None
 
 
-def _slice_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Slices of equal size, checkpointed because their sampled borders must be the same on every read.
+def _divide(sliced: DataFrame, hot: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """The rows outside the ``hot`` slices, and those inside with the number ``_part`` of an even range.
 
-    The input partition breaks ties. It divides even a run of identical rows and, unlike a random salt,
-    is the same when a lost task runs again.
+    There are fewer hot slices than tasks, so they are safe to broadcast. The input partition breaks ties:
+    it divides even a run of identical rows and, unlike a random salt, is the same when a lost task runs
+    again. The ranges are checkpointed because their sampled borders must be the same on every read.
     """
-    spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(
-        shuffle_partitions(rows.sparkSession), *order, "_source"
+    inside, outside = (sliced.join(F.broadcast(hot), hot.columns, how) for how in ("left_semi", "left_anti"))
+    ranges = inside.withColumn("_source", F.spark_partition_id()).repartitionByRange(
+        shuffle_partitions(sliced.sparkSession), *order, "_source"
     )
-    return materialize(spread.select(*rows.columns, F.spark_partition_id().alias(_SLICE)))
+    return outside, materialize(ranges.drop("_source").withColumn("_part", F.spark_partition_id()))

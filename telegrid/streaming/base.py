@@ -37,8 +37,8 @@ class StreamJob(ABC):
             for name, writer in self.writers(stream).items()
         ]
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived since the last checkpoint, then stop."""
+    def catch_up(self, stream: DataFrame) -> list[StreamingQuery]:
+        """Process everything that has arrived since the last checkpoint, and return the stopped queries."""
         queries = self.start(stream, availableNow=True)
         try:
             for query in queries:
@@ -46,6 +46,7 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        return queries
 
 
 class MicroBatchJob(StreamJob):

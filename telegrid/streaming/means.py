@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from telegrid.errors import StorageError
+from telegrid.errors import MissingDataError, StorageError
 from telegrid.functions.times import MINUTE, from_micros, to_micros
 from telegrid.jobs.updates import LATE_AFTER_SECONDS, MinuteMeans, is_late
 from telegrid.operators.samples import is_usable
+from telegrid.sources import files
 from telegrid.sources.store import PartTable
 from telegrid.sources.tables import SCHEMAS
 from telegrid.streaming.base import MicroBatchJob, StreamJob
@@ -64,9 +65,17 @@ class FinalMeans(StreamJob):
             for name, rows in outputs.items()
         }
 
+    def catch_up(self, stream: DataFrame) -> list[StreamingQuery]:
+        """Also fail if samples came so far out of reception order that their bins were already published."""
+        queries = super().catch_up(stream)
+        states = [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
+        if any(state.numRowsDroppedByWatermark for state in states):
+            raise MissingDataError(f"Bins in {self.folder} lack samples that were not delivered in order of reception.")
+        return queries
+
     def close(self) -> None:
         """End the stopped stream for good, publishing the newest bins, which no watermark will ever pass."""
-        if not self._last_bins.pieces():
+        if files.exists(self.spark, f"{self.folder}/checkpoints/bins/state") and not self._last_bins.pieces():
             state = self.spark.read.format("statestore").load(f"{self.folder}/checkpoints/bins")
             self._last_bins.put("closing", state.select("key.*", "value.*").select(_published_columns()))
 

@@ -50,5 +50,5 @@ def test_flagging_samples_with_few_labels_does_not_shuffle_them(spark, given_dir
 
 def test_ordering_a_channel_spreads_it_over_slices(spark, given_dir, capsys):
     plan = plan_of(profiles.sample_intervals(spark, given_dir), capsys)
-    assert re.search(r"hashpartitioning\(channel_id#\w+, _slice#", plan)
+    assert re.search(r"hashpartitioning\(_slice#\w+, channel_id#", plan)
     assert "SinglePartition" not in plan

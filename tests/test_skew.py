@@ -35,7 +35,7 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(intervals, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(coverage, "MAX_INDEXED_BYTES", 0)
     monkeypatch.setattr(align, "COPIES_PER_CHUNK", 2)
-    monkeypatch.setattr(ordered, "_has_hot_slice", lambda _summary: True)
+    monkeypatch.setattr(ordered, "_hot_slices", lambda _summary: F.col("_size") > 2)
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -53,20 +53,19 @@ def nothing_is_small(monkeypatch):
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_results_do_not_change_without_broadcasts_and_clock_slices(spark, mission_dir, query, sql):
+def test_results_do_not_change_without_broadcasts_and_with_divided_slices(spark, mission_dir, query, sql):
     assert_same_rows(query(spark, mission_dir).toArrow(), run_sql(mission_dir, sql))
 
 
 def test_a_flood_of_identical_rows_is_divided_and_numbered_without_holes(spark, monkeypatch):
     monkeypatch.setattr(ordered, "COMFORTABLE_SLICE_ROWS", 100)
     rows = spark.range(0, 8_000, 1, 16).select(F.when(F.col("id") % 4 > 0, 500).otherwise(F.col("id")).alias("value"))
-    slices = []
-    by_range = ordered._slice_by_range
-    monkeypatch.setattr(ordered, "_slice_by_range", lambda *given: slices.append(by_range(*given)) or slices[-1])
+    divisions, divide = [], ordered._divide
+    monkeypatch.setattr(ordered, "_divide", lambda *given: divisions.append(divide(*given)) or divisions[-1])
 
     numbered = ordered.running(rows, [], ["value"], F.floor(F.col("value") / 100), sums={"no": F.lit(1)})
     assert tuples(numbered, "no", "value") == [(no, value) for no, (value,) in enumerate(tuples(rows))]
-    assert max(row[1] for row in slices[0].groupBy("_slice").count().collect()) < 3_000
+    assert max(row[1] for row in divisions[0][1].groupBy("_part").count().collect()) < 3_000
 
 
 def test_a_label_that_never_ends_costs_no_more_than_any_other(spark):
@@ -78,10 +77,19 @@ def test_a_label_that_never_ends_costs_no_more_than_any_other(spark):
     assert tuples(intervals.join_points(samples, labels), "ts") == [(time,) for time, held in expected if held]
 
 
-def test_a_pile_of_labels_is_swept_rather_than_indexed(spark):
-    labels = labels_of(spark, [("storm", 1, 0, 1 + no / 1000) for no in range(coverage.MAX_INTERVALS_PER_CELL + 1)])
+def test_a_pile_of_labels_is_flattened_so_that_samples_still_need_no_shuffle(spark, capsys):
+    pile = range(coverage.MAX_INTERVALS_PER_CELL + 1)
+    labels = labels_of(spark, [(f"id_{no}", 1, -no, 1 + no) for no in pile])
+    samples = samples_of(spark, [(1, minute, 1.0) for minute in (-900, -7, -6.5, 1, 20, 900)])
     assert coverage._broadcast_index(labels, [], []) is None
 
+    flagged = coverage.flag_covered(samples, labels, "held")
+    tagged = coverage.least_holder_lookup(labels, "label_seq", ["anomaly_id"])(flagged)
+    expected = [(False, None), (True, "id_7"), (True, "id_7"), (True, "id_0"), (True, "id_19"), (False, None)]
+    assert [row[1:] for row in tuples(tagged, "ts", "held", "anomaly_id")] == expected
+    tagged.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
 
 def test_long_chains_connect_across_partitions(spark):
     nodes = spark.range(600).select(F.col("id").cast("string").alias("node"))
