@@ -2,7 +2,7 @@
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +19,9 @@ from telegrid.operators.windows import WindowShape
 from telegrid.session import create_session
 from telegrid.sources import files
 from telegrid.sources.deliveries import DeliveryFolders, listed_side_files
-from telegrid.sources.mission import open_mission
+from telegrid.sources.mission import RawFolder, open_mission
 from telegrid.sources.side_tables import LABEL_FILE
-from telegrid.sources.tables import SCHEMAS
+from telegrid.sources.tables import SCHEMAS, Tables
 from telegrid.workspace import small_table
 
 
@@ -29,6 +29,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(truncate=100)
 
 
+def _mission(spark: SparkSession, args: argparse.Namespace, *, strict: bool = True) -> Tables | RawFolder:
+    return open_mission(spark, args.data_root, channel_ids=args.channels, allow_pickle=args.allow_pickle, strict=strict)
+
+
 def _spec(args: argparse.Namespace, label_mode: str) -> DatasetSpec:
     shape, shares = WindowShape(args.window, args.stride), SplitShares(*args.splits)
     return DatasetSpec(args.channels, args.start, args.end, args.full_span, args.rule, shape, shares, label_mode)
@@ -38,7 +42,7 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the channel files, inspect one of them and show the side tables."""
     mission = open_mission(spark, args.data_root)
     _show(preview(mission.archives, mission.side_files, args.out, args.sample_channel, allow_pickle=args.allow_pickle))
-    for report in ("sample_files", "sample_heads", "side_tables"):
+    for report in ("sample_files", "sample_columns", "sample_heads", "side_tables"):
         _show(spark.read.parquet(f"{args.out}/{report}"))
 
 
@@ -54,7 +58,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the chart-ready table of some channels over a time range."""
-    mission = open_mission(spark, args.data_root, channel_ids=args.channels, allow_pickle=args.allow_pickle, strict=False)
+    mission = _mission(spark, args, strict=False)
     try:
         labels = mission.labels
     except MissingDataError as error:
@@ -66,14 +70,14 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build, or resume building, the cached train, val and test windows."""
-    mission = open_mission(spark, args.data_root, channel_ids=args.channels, allow_pickle=args.allow_pickle)
+    mission = _mission(spark, args)
     catalogue = None if args.label_mode == "binary" else mission.catalogue
     _show(build_dataset(mission.samples, mission.labels, catalogue, _spec(args, args.label_mode), args.out).summary())
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save a binary anomaly classifier."""
-    mission = open_mission(spark, args.data_root, channel_ids=args.channels, allow_pickle=args.allow_pickle)
+    mission = _mission(spark, args)
     spec = _spec(args, "binary")
     train_binary(mission.samples, mission.labels, args.out, args.model, spec, epochs=args.epochs, cache_dir=args.cache)
     report = files.read_json(spark, f"{args.out}/report.json")
@@ -109,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="telegrid", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(job: object, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(job: Callable[..., None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         own = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, parents=[common, *parents])
         own.set_defaults(job=job)
         return own

@@ -48,7 +48,7 @@ def from_micros(micros: Column) -> Column:
 
 
 def floor_div(number: Column, divisor: Column | int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
+    """Exact integer division towards minus infinity."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
@@ -78,7 +78,7 @@ def time_literal(moment: datetime | str | None) -> Column:
 
 def parse_time(text: Column) -> Column:
     """The UTC time of ``YYYY-MM-DD[T ]HH:MM:SS[.fraction][Z|+HH:MM|-HH:MM]``, else null."""
-    local = F.regexp_extract(text, _TIME_TEXT, 1).try_cast("timestamp_ntz")
+    local = F.nullif(F.regexp_extract(text, _TIME_TEXT, 1), F.lit("")).try_cast("timestamp_ntz")
     sign = F.substring(text, -6, 1)
     minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
     return local - duration(MINUTE) * F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from telegrid.errors import MissingDataError, ModelError
 from telegrid.jobs.dataset import DatasetSpec, WindowCache, build_dataset, normalized_dataset
-from telegrid.jobs.inference import anomaly_score
 from telegrid.models import descent
 from telegrid.models.features import window_summary
 from telegrid.models.network import Network
@@ -57,7 +56,8 @@ def _z_scored(scaling: Scaling) -> Column:
 
 def _training_rows(examples: DataFrame) -> DataFrame:
     """The train split in partitions sized to it, because MLlib runs a job over all of them per iteration."""
-    return materialize(examples.where(F.col("split") == "train").hint("rebalance", "window_id").sortWithinPartitions("window_id"))
+    train = examples.where(F.col("split") == "train")
+    return materialize(train.hint("rebalance", "window_id").sortWithinPartitions("window_id"))
 
 
 def train_binary(
@@ -121,7 +121,7 @@ def apply_binary(dataset: WindowCache, folder: str) -> DataFrame:
 
 
 def _predictions(network: Network, examples: DataFrame) -> DataFrame:
-    scored = examples.withColumn("score", anomaly_score(network, F.col("inputs"))).drop("inputs")
+    scored = examples.withColumn("score", network.score(F.col("inputs"))).drop("inputs")
     return scored.withColumn("prediction", (F.col("score") > ALARM_SCORE).cast("int"))
 
 
@@ -157,12 +157,13 @@ def focal_learning_curve(
 
 def default_candidates() -> dict[str, Estimator]:
     """Four MLlib classifiers, under descriptions of their settings."""
-    shared = {"weightCol": "weight", "family": "binomial", "maxIter": 20}
+    logistic = partial(LogisticRegression, weightCol="weight", family="binomial", maxIter=20)
+    forest = partial(RandomForestClassifier, weightCol="weight", seed=0)
     return {
-        "logistic regression, L2 1.0": LogisticRegression(regParam=1.0, **shared),
-        "logistic regression, L2 0.03": LogisticRegression(regParam=0.03, **shared),
-        "logistic regression, elastic net 0.05": LogisticRegression(regParam=0.05, elasticNetParam=0.5, **shared),
-        "random forest, 40 trees of depth 4": RandomForestClassifier(weightCol="weight", numTrees=40, maxDepth=4, seed=0),
+        "logistic regression, L2 1.0": logistic(regParam=1.0),
+        "logistic regression, L2 0.03": logistic(regParam=0.03),
+        "logistic regression, elastic net 0.05": logistic(regParam=0.05, elasticNetParam=0.5),
+        "random forest, 40 trees of depth 4": forest(numTrees=40, maxDepth=4),
     }
 
 

@@ -92,8 +92,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .when(F.col("range_start").isNull() | F.col("range_end").isNull(), "no_bounds")
         .when((F.col("resample_rule") != "") & F.col("bin_seconds").isNull(), "bad_rule")
     )
-    parsed = {"channel_ids": parse_channel_list(F.col("channel_list")), "bin_seconds": parse_rule(F.col("resample_rule"))}
-    return requests.withColumns(parsed).withColumn("reason", reason)
+    return (
+        requests.withColumn("channel_ids", parse_channel_list(F.col("channel_list")))
+        .withColumn("bin_seconds", parse_rule(F.col("resample_rule")))
+        .withColumn("reason", reason)
+    )
 
 
 def serve_requests(samples: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
@@ -155,7 +158,8 @@ def overlapping_labels(requests: DataFrame, labels: DataFrame) -> DataFrame:
         materialize(with_hull(placed, "label_start", "label_end")),
         BY_CHANNEL,
     )
-    return pairs.where((F.col("label_end") >= F.col("range_start")) & (F.col("label_start") <= F.col("range_end"))).select(
+    touches = (F.col("label_end") >= F.col("range_start")) & (F.col("label_start") <= F.col("range_end"))
+    return pairs.where(touches).select(
         "request_id",
         "label_seq",
         "channel_id",

@@ -45,7 +45,7 @@ def train_forecast_model(samples: DataFrame, folder: str, ridge: float = 0.2, in
 def detect_by_residual(
     samples: DataFrame, labels: DataFrame, folder: str, ridge: float = 0.5, input_limit: float = 2.0
 ) -> DataFrame:
-    """Score each val and test pair by its forecast's squared error. ``label`` is there only to judge the score.
+    """Score each val and test pair by its forecast's squared error. ``label`` is only for evaluation.
 
     Inputs are clipped tightly, so the model forecasts normal behaviour even in the middle of an anomaly.
     """

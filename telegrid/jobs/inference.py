@@ -1,10 +1,12 @@
 """Running the stored networks over a whole mission."""
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telegrid.models.network import CLASSIFIER, FORECASTER, Network
-from telegrid.models.scorers import sigmoid
+from telegrid.models.network import CLASSIFIER, FORECASTER, STORED_CHANNELS, Network
 from telegrid.operators.align import Frame, build_frame, select_channels
 from telegrid.operators.fill import fill_frame
 from telegrid.operators.labels import mark_anomalies
@@ -15,19 +17,11 @@ from telegrid.operators.windows import cut_pairs, cut_windows, majority_label, s
 from telegrid.sources import files
 from telegrid.workspace import materialize
 
-# The stored networks take channels 1 to 76 as their columns.
-MODEL_CHANNELS = tuple(range(1, CLASSIFIER.channels + 1))
-
-
-def anomaly_score(classifier: Network, windows: Column) -> Column:
-    """The classifier's anomaly probability for each window."""
-    return sigmoid(classifier.predict(windows)[0]).alias("score")
-
 
 def _model_rows(frame: Frame, channels: DataFrame) -> DataFrame:
     """The frame as the stored networks expect it: their channels only, filled and scaled by the data sheets."""
-    filled = fill_frame(select_channels(frame, MODEL_CHANNELS))
-    return scale_frame(filled, Scaling.from_data_sheets(channels, MODEL_CHANNELS)).rows
+    filled = fill_frame(select_channels(frame, STORED_CHANNELS))
+    return scale_frame(filled, Scaling.from_data_sheets(channels, STORED_CHANNELS)).rows
 
 
 def _mission_windows(samples: DataFrame, channels: DataFrame) -> DataFrame:
@@ -36,7 +30,8 @@ def _mission_windows(samples: DataFrame, channels: DataFrame) -> DataFrame:
 
 def _forecast_elements(rows: DataFrame, first: Column, second: Column) -> DataFrame:
     """Two flat forecasts side by side, one row per element, with the ``step_no`` it lies ahead."""
-    paired = rows.select(F.posexplode(F.arrays_zip(first.alias("first"), second.alias("second"))).alias("place", "pair"))
+    pairs = F.arrays_zip(first.alias("first"), second.alias("second"))
+    paired = rows.select(F.posexplode(pairs).alias("place", "pair"))
     return paired.select((F.floor(F.col("place") / FORECASTER.channels) + 1).cast("int").alias("step_no"), "pair.*")
 
 
@@ -47,14 +42,15 @@ def _window_count() -> Column:
 def score_mission(samples: DataFrame, channels: DataFrame, layers: DataFrame, folder: str) -> DataFrame:
     """Write the stored classifier's score for every window of the unsplit timeline."""
     classifier = Network.load(layers, CLASSIFIER)
-    scores = _mission_windows(samples, channels).select("window_id", "first_ts", anomaly_score(classifier, F.col("x")))
+    scores = _mission_windows(samples, channels).select("window_id", "first_ts", classifier.score(F.col("x")))
     return files.write_table(scores, f"{folder}/scores")
 
 
 def forecast_mission(samples: DataFrame, channels: DataFrame, layers: DataFrame, folder: str) -> DataFrame:
     """Write the stored forecaster's flat, still scaled forecast for every window of the unsplit timeline."""
     forecast, size = Network.load(layers, FORECASTER).predict(F.col("x")), FORECASTER.layers[-1].outputs
-    checked = F.when(F.size(forecast) == size, forecast).otherwise(F.raise_error(f"A forecast must have {size} values."))
+    wrong_size = F.raise_error(f"A forecast must have {size} values.")
+    checked = F.when(F.size(forecast) == size, forecast).otherwise(wrong_size)
     forecasts = _mission_windows(samples, channels).select(
         "window_id", "last_ts", checked.cast("array<float>").alias("forecast")
     )
@@ -66,7 +62,7 @@ def evaluate_classifier(samples: DataFrame, labels: DataFrame, channels: DataFra
     classifier, frame = Network.load(layers, CLASSIFIER), build_frame(samples)
     rows = with_splits(_model_rows(frame, channels)).join(mark_anomalies(frame.times(), labels), "ts")
     windows = cut_windows(rows, stacked_readings("double"), majority_label())
-    return evaluate_windows(materialize(windows.select("split", "label", anomaly_score(classifier, F.col("x")))))
+    return evaluate_windows(materialize(windows.select("split", "label", classifier.score(F.col("x")))))
 
 
 def evaluate_forecaster(samples: DataFrame, channels: DataFrame, layers: DataFrame) -> DataFrame:
@@ -81,24 +77,33 @@ def compare_quantized(samples: DataFrame, channels: DataFrame, layers: DataFrame
     """How far the quantised forecaster departs from the stored one at each step of the horizon.
 
     A first pass calibrates each layer's activation range to its mean peak per window, so that a rare spike
-    does not use up the sixteen levels. ``relative_rmse`` sets the departure against the forecast's own size.
+    does not use up the sixteen levels.
     """
-    forecaster, x = Network.load(layers, FORECASTER), F.col("x")
-    windows = materialize(_mission_windows(samples, channels).select(x))
-    peaks = forecaster.activation_peaks(x)
+    forecaster = Network.load(layers, FORECASTER)
+    windows = materialize(_mission_windows(samples, channels).select("x"))
+    peaks = windows.select(forecaster.activation_peaks(F.col("x")).alias("peaks"))
     mean_peaks = (F.zeroifnull(F.avg(F.col("peaks")[layer])) for layer in range(len(FORECASTER.layers) - 1))
-    quantized = forecaster.quantized(list(windows.select(peaks.alias("peaks")).agg(*mean_peaks).first()))
+    return _agreement(windows, forecaster, forecaster.quantized(list(peaks.agg(*mean_peaks).first())))
+
+
+def compare_bounded(samples: DataFrame, channels: DataFrame, layers: DataFrame) -> DataFrame:
+    """How far capping the forecaster's activations, which quantisation needs, moves it from plain ReLU."""
+    bounded = Network.load(layers, FORECASTER)
+    unbounded = replace(bounded, architecture=replace(FORECASTER, ceiling=math.inf))
+    return _agreement(_mission_windows(samples, channels), unbounded, bounded)
+
 
-    exact, rounded = F.col("first"), F.col("second")
-    spreads = F.stddev_pop(exact) * F.stddev_pop(rounded)
+def _agreement(windows: DataFrame, original: Network, variant: Network) -> DataFrame:
+    """Differences per step. ``relative_rmse`` sets them against the size of the original forecast."""
+    before, after = F.col("first"), F.col("second")
     return (
-        _forecast_elements(windows, forecaster.predict(x), quantized.predict(x))
+        _forecast_elements(windows, original.predict(F.col("x")), variant.predict(F.col("x")))
         .groupBy("step_no")
         .agg(
             _window_count(),
-            *error_measures(rounded - exact),
-            F.max(F.abs(rounded - exact)).alias("max_abs_error"),
-            F.sqrt(F.try_divide(F.sum((rounded - exact) ** 2), F.sum(exact * exact))).alias("relative_rmse"),
-            F.try_divide(F.covar_pop(exact, rounded), spreads).alias("correlation"),
+            *error_measures(after - before),
+            F.max(F.abs(after - before)).alias("max_abs_error"),
+            F.sqrt(F.try_divide(F.sum((after - before) ** 2), F.sum(before * before))).alias("relative_rmse"),
+            F.try_divide(F.covar_pop(before, after), F.stddev_pop(before) * F.stddev_pop(after)).alias("correlation"),
         )
     )

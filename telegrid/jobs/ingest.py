@@ -11,7 +11,7 @@ from telegrid.operators.resample import resample
 from telegrid.operators.timeline import number_timeline
 from telegrid.sources import files
 from telegrid.sources.archives import archive_samples, channel_files, open_archives
-from telegrid.sources.decoding import rejected_files
+from telegrid.sources.decoding import REJECTED_FILES, rejected_files
 from telegrid.sources.deliveries import DeliveryFolders, listed_archives, listed_side_files
 from telegrid.sources.side_tables import (
     LABEL_COLUMNS,
@@ -38,7 +38,7 @@ class ArchiveStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.samples = PartTable(spark, f"{folder}/samples", _SAMPLES, partition_by=["channel_id"])
-        self.quarantine = PartTable(spark, f"{folder}/quarantine", "delivery_id bigint, file_name string, reason string")
+        self.quarantine = PartTable(spark, f"{folder}/quarantine", REJECTED_FILES)
         self.ledger = PartTable(spark, f"{folder}/ledger", "delivery_id bigint, file_name string")
 
     def load(self, part: str, archives: DataFrame, *, allow_pickle: bool = False) -> DataFrame:
@@ -77,8 +77,8 @@ class LabelStore:
         opened = materialize(open_side_files(new, LABEL_FILE, LABEL_COLUMNS))
         if opened.isEmpty():
             return
-        part, verdicts, accepted = f"load-{len(self.ledger.pieces())}", strict_verdicts(opened), F.col("status") == "ok"
-        verdicts = materialize(verdicts)
+        part = f"load-{len(self.ledger.pieces())}"
+        verdicts, accepted = materialize(strict_verdicts(opened)), F.col("status") == "ok"
         records = label_records(opened).join(verdicts.where(accepted), BY_DELIVERY, "left_semi")
         self.labels.put(part, records.sortWithinPartitions("delivery_id", "record_no"))
         self.quarantine.put(part, new.join(verdicts.where(~accepted), BY_DELIVERY))
@@ -110,7 +110,8 @@ def delivery_frames(deliveries: DeliveryFolders, folder: str, seconds: int = MIN
     means = materialize(resample(samples, seconds, [*BY_DELIVERY, "channel_id"]))
     channels = means.groupBy(BY_DELIVERY).agg(F.sort_array(F.collect_set("channel_id")).alias("channel_ids"))
     aligned = in_channel_order(gather(means, BY_DELIVERY).join(channels, BY_DELIVERY), F.col("channel_ids"))
-    flagged = flag_covered(number_timeline(aligned, BY_DELIVERY), materialize(label_records(opened)), "held", BY_DELIVERY)
+    labels = materialize(label_records(opened))
+    flagged = flag_covered(number_timeline(aligned, BY_DELIVERY), labels, "held", BY_DELIVERY)
     frames = fill_linear(materialize(flagged), BY_DELIVERY).select(
         "delivery_id",
         "ts",

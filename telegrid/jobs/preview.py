@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telegrid.functions.channels import archive_channel_id
+from telegrid.functions.times import parse_time
+from telegrid.functions.values import parse_number
 from telegrid.operators.profile import sampling_rates
 from telegrid.sources import files
 from telegrid.sources.archives import archive_records, channel_files, open_archives
-from telegrid.sources.decoding import members, one_row_per_file
+from telegrid.sources.decoding import members, one_row_per_file, one_row_per_record
 from telegrid.sources.side_tables import CATALOGUE_FILE, LABEL_FILE, preview_side_tables
 from telegrid.workspace import in_parallel, materialize
 
@@ -39,13 +41,15 @@ def preview(
     """Per delivery: its channel files, and the shape, range and rate of one of them.
 
     That one is ``sample_channel``, or else the first by name; no other archive is opened. Details go to the
-    tables ``without_channels``, ``sample_files``, ``sample_heads`` and ``side_tables`` in ``folder``.
+    tables ``without_channels``, ``sample_files``, ``sample_columns``, ``sample_heads`` and ``side_tables``
+    in ``folder``.
     """
     delivery = Window.partitionBy("delivery_id")
     named = channel_files(archives)
     preferred = F.row_number().over(delivery.orderBy(F.col("channel_id") != sample_channel, "file_name"))
     chosen = named.withColumn("rank", preferred).where(F.col("rank") == 1).drop("rank")
-    opened = materialize(open_archives(chosen.withColumn("members", members(F.col("payload"))), allow_pickle=allow_pickle))
+    chosen = chosen.withColumn("members", members(F.col("payload")))
+    opened = materialize(open_archives(chosen, allow_pickle=allow_pickle))
     records = materialize(archive_records(opened).select("delivery_id", "record_no", "ts", "reading", "fields"))
     samples = one_row_per_file(opened)
 
@@ -54,6 +58,7 @@ def preview(
     reports = {
         "without_channels": everyone.join(samples, "delivery_id", "left_anti"),
         "sample_files": samples.select("delivery_id", "file_name", "status", "members", "column_names"),
+        "sample_columns": _column_types(opened),
         "sample_heads": records.withColumn("row_no", by_time).where(F.col("row_no") <= SHOWN),
         "side_tables": preview_side_tables(side_files, SHOWN),
     }
@@ -82,3 +87,13 @@ def preview(
             "sampling_hz",
         )
     )
+
+
+def _column_types(opened: DataFrame) -> DataFrame:
+    """Per column of each opened archive: how many fields are filled, and how many are times and numbers."""
+    cells = one_row_per_record(opened).select("delivery_id", F.inline(F.arrays_zip("column_names", "fields")))
+    return cells.groupBy("delivery_id", F.col("column_names").alias("column_name")).agg(
+        F.count("fields").alias("n_filled"),
+        F.count(parse_time(F.col("fields"))).alias("n_times"),
+        F.count(parse_number(F.col("fields"))).alias("n_numbers"),
+    )

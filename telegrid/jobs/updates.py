@@ -14,7 +14,7 @@ from telegrid.operators.resample import as_totals, to_means
 from telegrid.operators.samples import is_usable
 from telegrid.operators.windows import WINDOW_KEYS
 from telegrid.sources import files
-from telegrid.sources.decoding import rejected_files
+from telegrid.sources.decoding import REJECTED_FILES, rejected_files
 from telegrid.sources.side_tables import CATALOGUE_COLUMNS, CATALOGUE_FILE, catalogue_records, open_side_files
 from telegrid.sources.store import KeyedTable, PartTable
 from telegrid.workspace import broadcast_if_small, materialize
@@ -22,9 +22,11 @@ from telegrid.workspace import broadcast_if_small, materialize
 LATE_AFTER_SECONDS = HOUR
 
 # Tables of at most one row per channel and minute are partitioned into periods of this many days.
-PERIOD_DAYS = 64
+PERIOD_DAYS = 16
 SAMPLES_PER_PARTITION = 20_000_000
 
+_ORIGIN = "delivery_id bigint, record_no bigint"
+
 
 def is_late() -> Column:
     """Whether a sample reached the ground more than an hour after it was taken."""
@@ -36,18 +38,22 @@ def with_period(rows: DataFrame, time: str = "ts", days: int = PERIOD_DAYS) -> D
     return rows.withColumn("period", period_number(F.col(time), days))
 
 
+def _undelivered(rows: DataFrame) -> DataFrame:
+    """Mark rows as coming from no delivery. Nulls sort first, so any delivered record outranks them."""
+    return rows.withColumns(dict.fromkeys(["delivery_id", "record_no"], F.lit(None).cast("bigint")))
+
+
 class Catalogue:
     """One current entry per anomaly. A later delivery wins, whichever is applied first."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = "anomaly_id string, class_name string, subclass_name string, delivery_id bigint, record_no bigint"
+        schema = f"anomaly_id string, class_name string, subclass_name string, {_ORIGIN}"
         self.entries = KeyedTable(spark, f"{folder}/entries", schema)
-        self.rejected = PartTable(spark, f"{folder}/rejected", "delivery_id bigint, file_name string, reason string")
+        self.rejected = PartTable(spark, f"{folder}/rejected", REJECTED_FILES)
 
     def create(self, catalogue: DataFrame) -> None:
         """Start from the first entry of each anomaly in ``catalogue``."""
-        undelivered = F.lit(None).cast("bigint")
-        self._upsert(first_entries(catalogue).withColumns({"delivery_id": undelivered, "record_no": undelivered}), "start")
+        self._upsert(_undelivered(first_entries(catalogue)), "start")
 
     def apply(self, side_files: DataFrame, change: str) -> None:
         """Merge in the catalogue files among ``side_files``, and report those that cannot be used."""
@@ -76,7 +82,7 @@ class SampleStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = "channel_id bigint, period bigint, ts timestamp_ntz, reading double, delivery_id bigint, record_no bigint"
+        schema = f"channel_id bigint, period bigint, ts timestamp_ntz, reading double, {_ORIGIN}"
         self.samples = KeyedTable(spark, f"{folder}/samples", schema, partition_by=["channel_id", "period"])
         self._spark, self._layout = spark, f"{folder}/layout.json"
 
@@ -87,8 +93,7 @@ class SampleStore:
 
         def last_received(rows: DataFrame) -> DataFrame:
             reading = F.max(F.struct("received_at", "reading"))["reading"].alias("reading")
-            current = rows.groupBy("ts", "channel_id", "period").agg(reading)
-            return current.withColumns({"delivery_id": F.lit(None), "record_no": F.lit(None)})
+            return _undelivered(rows.groupBy("ts", "channel_id", "period").agg(reading))
 
         self.samples.upsert(self._placed(samples), last_received, "start")
 
@@ -137,9 +142,8 @@ class MinuteMeans:
             sums = (F.sum(name).alias(name) for name in ("total", "n_readings", "n_late"))
             return rows.groupBy("period", "channel_id", "ts").agg(*sums)
 
-        totals = as_totals(samples.where(is_usable())).select(
-            "channel_id", clock_bin("ts", MINUTE).alias("ts"), "total", "n_readings", is_late().cast("int").alias("n_late")
-        )
+        minute, late = clock_bin("ts", MINUTE).alias("ts"), is_late().cast("int").alias("n_late")
+        totals = as_totals(samples.where(is_usable())).select("channel_id", minute, "total", "n_readings", late)
         self.totals.upsert(with_period(totals), add_up, change, sequence)
 
     def read(self, periods: list[str] | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from telegrid.sources.tables import SCHEMAS
 from telegrid.workspace import small_table
 
 # Few enough windows at a time for their convolution patches to stay in the processor's cache.
-WINDOWS_PER_STEP = 4
+WINDOWS_PER_STEP = 8
 
 
 class Layer(NamedTuple):
@@ -53,10 +53,11 @@ class Architecture:
         return {f"{self.name}/{layer.name}": shape for layer, shape in zip(self.layers, shapes, strict=True)}
 
 
-# The layouts that the stored weights belong to.
+# The layouts that the stored weights belong to, and the channels that are their input columns.
 _TRUNK = (Layer("conv1", 16, 5, pooled=True), Layer("conv2", 32, 3, pooled=True), Layer("conv3", 64, 3, pooled=True))
 CLASSIFIER = Architecture("classifier", (*_TRUNK, Layer("fc1", 64), Layer("head", 1)))
 FORECASTER = Architecture("forecaster", (*_TRUNK, Layer("conv4", 64, 1), Layer("fc1", 64), Layer("head", 2280)), 6.0)
+STORED_CHANNELS = tuple(range(1, CLASSIFIER.channels + 1))
 
 
 class _Trace(NamedTuple):
@@ -110,6 +111,10 @@ class Network:
         """The network's flat output for each window ``[row][channel]``. A null input counts as 0."""
         return map_tensors(self.forward, windows, "array<double>", WINDOWS_PER_STEP)
 
+    def score(self, windows: Column) -> Column:
+        """A classifier's anomaly probability for each window."""
+        return (1 / (1 + F.exp(-self.predict(windows)[0]))).alias("score")
+
     def activation_peaks(self, windows: Column) -> Column:
         """For each window, the greatest output of every hidden layer."""
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from telegrid.models.features import summary_width, window_summary
 from telegrid.models.network import CLASSIFIER, WINDOWS_PER_STEP, Architecture, Layer, Network
@@ -14,11 +13,6 @@ from telegrid.models.network import CLASSIFIER, WINDOWS_PER_STEP, Architecture,
 KINDS = ("linear", "conv")
 
 
-def sigmoid(logit: Column) -> Column:
-    """The probability of a logit."""
-    return 1 / (1 + F.exp(-logit))
-
-
 @dataclass(frozen=True)
 class Scorer:
     """A ``conv`` network on whole windows of ``rows`` by ``channels``, or a ``linear`` model on their summary."""

@@ -100,9 +100,9 @@ def align_exact(samples: DataFrame, channel_ids: Sequence[int]) -> DataFrame:
     ]
     joined = reduce(lambda left, right: left.join(right, "ts", "full"), sides)
     copies = reduce(mul, (F.coalesce(f"{name}_copies", F.lit(1)) for name in names))
-    chunks = joined.select("ts", *names, F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_CHUNK))).alias("left"))
+    chunks = joined.select("ts", *names, F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_CHUNK))).alias("due"))
     return (
         spread(chunks, *chunks.columns)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(COPIES_PER_CHUNK)))))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("due", F.lit(COPIES_PER_CHUNK)))))
         .select("ts", *names)
     )

@@ -17,7 +17,7 @@ from telegrid.workspace import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each text ``node`` with a ``component`` that it shares with all it reaches through edges (``node``, ``other``)."""
+    """Each text ``node`` with a ``component`` that it shares with all it reaches by edges (``node``, ``other``)."""
     contractions = []
     edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
     while not edges.isEmpty():
@@ -50,8 +50,10 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     if not parts:
         return
     edges = pa.Table.from_batches(parts)
-    ends = pa.concat_tables(edges.select([end, f"{end}_rank"]).rename_columns(["id", "rank"]) for end in ("node", "other"))
-    ranked = ends.group_by(["rank", "id"], use_threads=False).aggregate([]).sort_by([("rank", "ascending"), ("id", "ascending")])
+    sides = (edges.select([end, f"{end}_rank"]).rename_columns(["id", "rank"]) for end in ("node", "other"))
+    ends = pa.concat_tables(sides)
+    distinct = ends.group_by(["rank", "id"], use_threads=False).aggregate([])
+    ranked = distinct.sort_by([("rank", "ascending"), ("id", "ascending")])
     one, other = pc.index_in(ends["id"], ranked["id"]).to_numpy().reshape(2, -1)
     root = np.arange(len(ranked))
     while (root[one] != root[other]).any():

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telegrid.workspace import materialize, shuffle_partitions
+from telegrid.workspace import materialize, task_count
 
 # A slice of up to this many rows is cheap to sort, whatever share of the input it is.
 COMFORTABLE_SLICE_ROWS = 500_000
@@ -77,7 +77,7 @@ def running(
 def _hot_slices(summary: DataFrame) -> Column | None:
     """The condition that picks the hot slices out of ``summary``, or None if there are none."""
     largest, total = summary.agg(F.max("_size"), F.sum("_size")).first()
-    limit = max(COMFORTABLE_SLICE_ROWS, (total or 0) / shuffle_partitions(summary.sparkSession))
+    limit = max(COMFORTABLE_SLICE_ROWS, (total or 0) / task_count(summary.sparkSession))
     return F.col("_size") > limit if (largest or 0) > limit else None
 
 
@@ -90,6 +90,6 @@ def _divide(sliced: DataFrame, hot: DataFrame, order: Sequence[Column | str]) ->
     """
     inside, outside = (sliced.join(F.broadcast(hot), hot.columns, how) for how in ("left_semi", "left_anti"))
     ranges = inside.withColumn("_source", F.spark_partition_id()).repartitionByRange(
-        shuffle_partitions(sliced.sparkSession), *order, "_source"
+        task_count(sliced.sparkSession), *order, "_source"
     )
     return outside, materialize(ranges.drop("_source").withColumn("_part", F.spark_partition_id()))

@@ -5,7 +5,6 @@ by channels times bins however fast the sensors run. Results look like samples a
 left edge, ``reading`` its mean) and add ``n_readings``. Bins without a finite reading do not appear.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame

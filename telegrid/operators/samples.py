@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telegrid.functions.times import HOUR, clock_bin, time_literal
+from telegrid.functions.times import HOUR, clock_bin, floor_div, time_literal, to_micros
 from telegrid.functions.values import finite, is_finite
 from telegrid.operators.ordered import running
 
@@ -59,6 +59,27 @@ def decimate(
     return numbered.where(F.col("sample_no") % F.greatest(F.lit(step), F.lit(1)) == 0)
 
 
+def envelope(samples: DataFrame, columns: int) -> DataFrame:
+    """Each channel's extremes in every one of a chart's ``columns``, which share the span of all samples.
+
+    Drawing these gives the picture that drawing every sample would. Unlike thinning, it cannot lose a spike.
+    """
+    usable = samples.where(is_usable())
+    first, last = usable.agg(to_micros(F.min("ts")), to_micros(F.max("ts"))).fillna(0).first()
+    width = (last - first) // columns + 1
+    return (
+        usable.withColumn("column_no", floor_div(to_micros(F.col("ts")) - first, width))
+        .groupBy("channel_id", "column_no")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.min("reading").alias("low_reading"),
+            F.max("reading").alias("high_reading"),
+            F.count("*").alias("n_readings"),
+        )
+    )
+
+
 def earliest(samples: DataFrame, count: int = 5) -> DataFrame:
     """The first ``count`` samples of each channel, as ``row_no``. Each task forwards only its own best."""
     order = Window.partitionBy("channel_id").orderBy(F.asc_nulls_last("ts"), F.asc_nulls_last("reading"))

@@ -17,7 +17,7 @@ from telegrid.operators.labels import (
 )
 from telegrid.operators.samples import BY_CHANNEL, is_usable, timed
 from telegrid.operators.timeline import occupied_bins
-from telegrid.plans.grid import minute_start
+from telegrid.plans.standard import minute_start
 from telegrid.sources.tables import Tables
 from telegrid.workspace import materialize
 

@@ -53,7 +53,7 @@ ANOMALY_EPISODES = statement(
     """
 openings AS (
     SELECT DISTINCT start_time AS episode_start FROM proper own
-    WHERE NOT EXISTS (FROM proper other WHERE other.start_time < own.start_time AND other.end_time >= own.start_time))""",
+    WHERE NOT EXISTS (FROM proper WHERE start_time < own.start_time AND end_time >= own.start_time))""",
     """
 SELECT episode_start, max(end_time) AS episode_end, count(*) AS n_labels, count(DISTINCT anomaly_id) AS n_anomalies
 FROM proper ASOF JOIN openings ON start_time >= episode_start GROUP BY ALL""",

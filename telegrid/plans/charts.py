@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from telegrid.jobs.extracts import chart_extract, overlapping_labels, serve_requests
-from telegrid.operators.samples import decimate
-from telegrid.plans.grid import ROUTINE_END, ROUTINE_START
+from telegrid.operators.samples import decimate, envelope
+from telegrid.plans.standard import ROUTINE_END, ROUTINE_START
 from telegrid.sources.tables import Tables
 from telegrid.workspace import run_folder
 
+CHART_COLUMNS = 1920
+
 
 def plot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every third minute mean of channels 12, 13 and 16 in the routine phase, shaded by their anomalies."""
@@ -22,6 +24,11 @@ def decimate_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimate(samples, 10).select("channel_id", "sample_no", "ts", "reading")
 
 
+def channel_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole-mission overview chart of every raw channel: its least and greatest reading per pixel column."""
+    return envelope(Tables(spark, data_dir).samples, CHART_COLUMNS)
+
+
 def requested_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of all chart requests, each with its own channels, range, resample rule and thinning step."""
     tables = Tables(spark, data_dir)

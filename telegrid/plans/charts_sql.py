@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in ``charts``."""
 
-from telegrid.plans.shared_sql import CLEANED, MEANS, statement
+from telegrid.plans.shared_sql import CLEANED, MEANS, USABLE, statement
 
 _REQUESTED = """
 entries AS (
@@ -36,6 +36,15 @@ SELECT channel_id, row_number() OVER (PARTITION BY channel_id ORDER BY ts, readi
 FROM cleaned WHERE ts IS NOT NULL QUALIFY sample_no % 10 = 0""",
 )
 
+CHANNEL_ENVELOPES = statement(
+    USABLE,
+    "placed AS (SELECT *, epoch_us(ts) - epoch_us(min(ts) OVER ()) AS elapsed FROM usable)",
+    """
+SELECT channel_id, column_no, min(ts) AS first_ts, max(ts) AS last_ts,
+       min(reading) AS low_reading, max(reading) AS high_reading, count(*) AS n_readings
+FROM (SELECT *, elapsed // (max(elapsed) OVER () // 1920 + 1) AS column_no FROM placed) GROUP BY ALL""",
+)
+
 REQUESTED_EXTRACTS = statement(
     CLEANED,
     _REQUESTED,

@@ -31,7 +31,8 @@ CHECKPOINT_LOSS_ACCURACY = statement(
     _JUDGED,
     """
 losses AS (
-    SELECT *, least(greatest(if(positive, score, 1 - score), 1e-7), 1 - 1e-7) AS q, -0.25 * (1 - q) ** 2 * ln(q) AS loss,
+    SELECT *, least(greatest(if(positive, score, 1 - score), 1e-7), 1 - 1e-7) AS q,
+           -0.25 * (1 - q) ** 2 * ln(q) AS loss,
            greatest(count(*) FILTER (positive) OVER (PARTITION BY run_id, epoch_no), 1) AS a,
            greatest(count(*) FILTER (NOT positive) OVER (PARTITION BY run_id, epoch_no), 1) AS b
     FROM judged)""",
@@ -70,7 +71,8 @@ stalls AS (
     FROM progress)""",
     """
 stops AS (
-    SELECT run_id, coalesce(min(epoch_no) FILTER (stalled = 5), max(epoch_no)) AS stop_epoch FROM stalls GROUP BY ALL)""",
+    SELECT run_id, coalesce(min(epoch_no) FILTER (stalled = 5), max(epoch_no)) AS stop_epoch
+    FROM stalls GROUP BY ALL)""",
     """
 SELECT run_id, stop_epoch, max(epoch_no) FILTER (improves) AS best_epoch,
        arg_max(auroc, epoch_no) FILTER (improves) AS best_auroc

@@ -29,8 +29,7 @@ from telegrid.operators.windows import (
     stacked_readings,
     with_batches,
 )
-from telegrid.plans.grid import ROUTINE_START
-from telegrid.plans.profiles import CANDIDATE_WIDTHS
+from telegrid.plans.standard import CANDIDATE_WIDTHS, ROUTINE_START
 from telegrid.sources import files
 from telegrid.sources.tables import Tables
 from telegrid.workspace import materialize, run_folder, small_table

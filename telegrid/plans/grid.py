@@ -1,6 +1,6 @@
 """Putting all channels on one time grid: resampling, aligning and filling."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegrid.functions.arrays import array_literal
@@ -11,18 +11,10 @@ from telegrid.operators.fill import fill_hold, fill_linear, gap_summary
 from telegrid.operators.resample import resample
 from telegrid.operators.samples import in_range, list_channels
 from telegrid.operators.timeline import split_timeline, with_splits
+from telegrid.plans.standard import ROUTINE_END, ROUTINE_START, minute_start
 from telegrid.sources.tables import Tables
 from telegrid.workspace import run_folder
 
-# The mission's routine phase, which leaves out its first and last hours.
-ROUTINE_START = "2011-01-04 01:00:00"
-ROUTINE_END = "2024-12-20 18:00:00"
-
-
-def minute_start() -> Column:
-    """The timeline's ``ts`` under the name it has in results at the standard one-minute rule."""
-    return F.col("ts").alias("minute_start")
-
 
 def resample_minute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and number of finite readings per channel and minute."""

@@ -88,3 +88,9 @@ def quantized_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per forecast step, how much the forecaster changes with 8-bit input weights and 4-bit weights and activations."""
     tables = Tables(spark, data_dir)
     return inference.compare_quantized(tables.samples, tables.channels, tables.layers)
+
+
+def bounded_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per forecast step, how much the forecaster changes when plain ReLU is capped at 6 ahead of quantisation."""
+    tables = Tables(spark, data_dir)
+    return inference.compare_bounded(tables.samples, tables.channels, tables.layers)

@@ -16,12 +16,10 @@ from telegrid.operators.profile import (
     sampling_rates,
 )
 from telegrid.operators.samples import earliest
+from telegrid.plans.standard import CANDIDATE_WIDTHS
 from telegrid.sources.tables import Tables
 from telegrid.workspace import materialize
 
-# The bin widths, in seconds, that are compared when choosing a resample rule.
-CANDIDATE_WIDTHS = (10, 60, 300)
-
 
 def channel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and time range of every channel that has samples or a data sheet, and its place among the features."""

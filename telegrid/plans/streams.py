@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telegrid.plans.grid import minute_start
+from telegrid.plans.standard import minute_start
 from telegrid.sources.deliveries import DeliveryFolders
 from telegrid.sources.files import batched_listing
 from telegrid.sources.tables import Tables

@@ -1,7 +1,7 @@
 """Turning the bytes of delivered files into records of text fields.
 
-This is the only Python in the ingest path, because the JVM side can neither open a zip nor judge a CSV as
-a whole. Choosing columns, parsing times and numbers and everything after that are column expressions.
+This runs in Python because Spark's readers neither open a zip nor accept or reject a CSV as a whole.
+Choosing columns, parsing times and numbers and everything after that are column expressions.
 """
 
 import csv
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from telegrid.workspace import spread
 
 RECORDS_PER_CHUNK = 10_000
+REJECTED_FILES = "delivery_id bigint, file_name string, reason string"
 
 _DECODED = "status string, column_names array<string>, n_rows bigint, first_record bigint, records array<array<string>>"
 _FIELDS = pa.list_(pa.string())

@@ -2,13 +2,13 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from telegrid.errors import StorageError
+from telegrid.workspace import capped_at_cores
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -73,13 +73,6 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark list many paths with a task per core, where by default it starts a task per path."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(previous), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, previous)
+    return capped_at_cores(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism")

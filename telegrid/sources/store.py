@@ -54,6 +54,12 @@ class _VersionedTable:
         """The names of the table's current parts or partitions."""
         return list(self._current()["folders"])
 
+    def superseded(self) -> list[str]:
+        """The folders that the current version does not use, for a retention job to remove while nothing writes."""
+        in_use = {folder.partition("/")[0] for folder in self._current()["folders"].values()}
+        written = files.matching(self.spark, f"{self.path}/data", "write=*")
+        return [f"{self.path}/data/{folder}" for folder in written if folder not in in_use]
+
     def read(self, pieces: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some ``pieces``."""
         folders = self._current()["folders"]

@@ -1,5 +1,7 @@
 """Resampling a stream of samples: always up to date, or final after a lateness limit."""
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,7 @@ from telegrid.sources import files
 from telegrid.sources.store import PartTable
 from telegrid.sources.tables import SCHEMAS
 from telegrid.streaming.base import MicroBatchJob, StreamJob
+from telegrid.workspace import capped_at_cores
 
 _BINS = "channel_id bigint, bin_start timestamp_ntz, mean_reading double, n_readings bigint"
 
@@ -65,6 +68,11 @@ class FinalMeans(StreamJob):
             for name, rows in outputs.items()
         }
 
+    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+        """The state is an hour of bins per channel, and every partition of it writes a file per batch."""
+        with capped_at_cores(self.spark, "spark.sql.shuffle.partitions"):
+            return super().start(stream, **trigger)
+
     def catch_up(self, stream: DataFrame) -> list[StreamingQuery]:
         """Also fail if samples came so far out of reception order that their bins were already published."""
         queries = super().catch_up(stream)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from telegrid.functions.tensors import from_tensor
 from telegrid.functions.times import MICROS, MINUTE, clock_bin, duration, micros_between
-from telegrid.jobs.inference import MODEL_CHANNELS, anomaly_score
 from telegrid.jobs.updates import MinuteMeans, with_period
-from telegrid.models.network import CLASSIFIER, Network
+from telegrid.models.network import CLASSIFIER, STORED_CHANNELS, Network
 from telegrid.operators.scaling import Scaling
 from telegrid.operators.timeline import occupied_bins
 from telegrid.sources.store import KeyedTable
@@ -29,7 +28,7 @@ class WindowScores(MicroBatchJob):
     def __init__(self, channels: DataFrame, layers: DataFrame, folder: str) -> None:
         super().__init__(channels.sparkSession, folder)
         self.classifier = Network.load(layers, CLASSIFIER)
-        self.scaling = Scaling.from_data_sheets(channels, MODEL_CHANNELS)
+        self.scaling = Scaling.from_data_sheets(channels, STORED_CHANNELS)
         self.means = MinuteMeans(self.spark, f"{folder}/minute_means")
         schema = "window_start timestamp_ntz, n_readings bigint, score double, period bigint"
         self.scores = KeyedTable(self.spark, f"{folder}/scores", schema, partition_by=["period"])
@@ -52,14 +51,14 @@ class WindowScores(MicroBatchJob):
 
     def _score(self, means: DataFrame) -> DataFrame:
         row = (micros_between(F.col("window_start"), F.col("ts")) / (MINUTE * MICROS)).cast("int")
-        column = (F.col("channel_id") - MODEL_CHANNELS[0]).try_cast("int")
+        column = (F.col("channel_id") - STORED_CHANNELS[0]).try_cast("int")
         cells = means.withColumns({"row": row, "column": column, "z": self.scaling.scale(F.col("reading"), column)})
         known = F.when(F.col("z").isNotNull(), F.struct("row", "column", "z"))
         return (
             cells.repartition("window_start")
             .groupBy("window_start")
             .agg(F.sum("n_readings").alias("n_readings"), F.collect_list(known).alias("cells"))
-            .select("window_start", "n_readings", anomaly_score(self.classifier, _filled_image(F.col("cells"))))
+            .select("window_start", "n_readings", self.classifier.score(_filled_image(F.col("cells"))))
         )
 
 

@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -49,14 +50,28 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows.hint("merge")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread work over: the session's shuffle partitions if it sets them, else its cores."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def capped_at_cores(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Hold a setting that counts tasks to one per core, for work where starting a task costs more than running it."""
+    previous = spark.conf.get(setting, None)
+    spark.conf.set(setting, min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, previous)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Distribute ``rows`` over all tasks before work that is far heavier than their size suggests."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+    return rows.repartition(task_count(rows.sparkSession), *columns)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -87,7 +87,8 @@ def _labels(chance: random.Random) -> list[tuple]:
     for _ in range(70):
         start = _moment(chance)
         length = chance.choices([0 * SECOND, 20 * SECOND, 3 * MINUTE, 50 * MINUTE, -5 * MINUTE], [3, 6, 6, 1, 2])[0]
-        rows.append((chance.choice([None, *(f"id_{no}" for no in range(14))]), chance.choice(names), start, start + length))
+        anomaly = chance.choice([None, *(f"id_{no}" for no in range(14))])
+        rows.append((anomaly, chance.choice(names), start, start + length))
     quiet = datetime(2019, 1, 1)
     rows += [
         ("id_1", "channel_12", None, STRETCHES[2] + 4 * HOUR),

@@ -55,7 +55,8 @@ def number_of(text: str | None) -> float | None:
 
 def side_tables(data_dir: str, file_name: str) -> dict[int, tuple[list[str], list[dict]] | None]:
     """Per delivery, the header and the records by column name."""
-    parsed = {f["delivery_id"]: read_csv(f["file_text"]) for f in table(data_dir, "side_files") if f["file_name"] == file_name}
+    named = (file for file in table(data_dir, "side_files") if file["file_name"] == file_name)
+    parsed = {file["delivery_id"]: read_csv(file["file_text"]) for file in named}
     return {key: csv and (csv[0], [dict(zip(csv[0], r, strict=True)) for r in csv[1]]) for key, csv in parsed.items()}
 
 

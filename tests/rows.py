@@ -15,13 +15,19 @@ def at(minutes: float | None) -> datetime | None:
 
 def samples_of(spark, rows):
     """Samples from ``(channel, minute, reading)`` and optionally the minute of reception."""
-    full = [(channel, at(minute), reading, at(*received or [minute or 0])) for channel, minute, reading, *received in rows]
+    full = [
+        (channel, at(minute), reading, at(received[0] if received else minute or 0))
+        for channel, minute, reading, *received in rows
+    ]
     return small_table(spark, full, SCHEMAS["telemetry"])
 
 
 def labels_of(spark, rows):
     """Labels in file order from ``(anomaly, channel, start minute, end minute)``."""
-    full = [(no, anomaly, f"channel_{channel}", at(start), at(end)) for no, (anomaly, channel, start, end) in enumerate(rows)]
+    full = [
+        (no, anomaly, f"channel_{channel}", at(start), at(end))
+        for no, (anomaly, channel, start, end) in enumerate(rows)
+    ]
     return small_table(spark, full, SCHEMAS["anomaly_labels"])
 
 

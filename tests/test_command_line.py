@@ -27,7 +27,8 @@ def root(tmp_path):
     """Three channels with the same series: as CSV, as Parquet with a zone, and as a pickled frame."""
     root = tmp_path / "deliveries" / "delivery_1"
     (root / "channels").mkdir(parents=True)
-    series = pd.DataFrame({"value": np.arange(MINUTES) / 7}, pd.date_range(at(0), periods=MINUTES, freq="min", name="datetime"))
+    times = pd.date_range(at(0), periods=MINUTES, freq="min", name="datetime")
+    series = pd.DataFrame({"value": np.arange(MINUTES) / 7}, times)
     parquet = io.BytesIO()
     series.tz_localize("UTC").tz_convert("Asia/Tokyo").to_parquet(parquet)
     for channel, content in enumerate([series.to_csv(), parquet.getvalue(), pickle.dumps(series)], 1):
@@ -86,6 +87,8 @@ def test_preview_shows_the_requested_channel(spark, root, folder, capsys):
     main(["preview", root, folder, "--sample-channel", "2"])
     assert "channel_2.zip" in capsys.readouterr().out
     assert tuples(spark.read.parquet(f"{folder}/sample_files"), "file_name") == [("channel_2.zip",)]
+    columns = tuples(spark.read.parquet(f"{folder}/sample_columns"), "column_name", "n_times", "n_numbers")
+    assert columns == [("time", MINUTES, 0), ("value", 0, MINUTES)]
     assert tuples(spark.read.parquet(f"{folder}/sample_heads"), "ts") == [(at(minute),) for minute in range(5)]
 
 

@@ -19,7 +19,8 @@ def test_approx_auroc(spark, mission_dir):
 
 
 def test_approx_interval_quantiles(spark, mission_dir):
-    gaps = run_sql(mission_dir, profiles_sql.SAMPLE_INTERVALS).to_pandas().groupby("channel_id").gap_seconds.apply(sorted)
+    exact = run_sql(mission_dir, profiles_sql.SAMPLE_INTERVALS).to_pandas()
+    gaps = exact.groupby("channel_id").gap_seconds.apply(sorted)
     estimates = profiles.approx_interval_quantiles(spark, mission_dir).collect()
     assert {row.channel_id: row.n_gaps for row in estimates} == gaps.map(len).to_dict()
     for row in estimates:
@@ -56,7 +57,10 @@ def test_a_sample_larger_than_the_split_gives_the_exact_statistics(spark, missio
 def test_a_sample_larger_than_the_split_gives_the_exact_weights(spark, mission_dir):
     train = next(row for row in run_sql(mission_dir, datasets_sql.CLASS_WEIGHTS).to_pylist() if row["split"] == "train")
     drawn = train["n_normal"] + train["n_anomalous"]
-    expected = [(no, drawn, train[f"n_{kind}"], train[f"weight_{kind}"]) for no, kind in enumerate(["normal", "anomalous"])]
+    expected = [
+        (0, drawn, train["n_normal"], train["weight_normal"]),
+        (1, drawn, train["n_anomalous"], train["weight_anomalous"]),
+    ]
     assert_rows(datasets.sampled_class_weights(spark, mission_dir).toArrow(), expected)
 
 

@@ -27,8 +27,8 @@ def test_only_complete_real_times_parse(check):
         "1969-12-31 23:59:59.5": datetime(1969, 12, 31, 23, 59, 59, 500000),
     }
     invalid = ["2021-02-29 00:00:00", "2020-01-01", "2020-01-01 00:00", "2020-01-01 00:00:60", "2020-1-1 00:00:00"]
-    invalid += ["2020-01-01 00:00:00.", "2020-01-01 00:00:00+0100", "2020-01-01 00:00:00\n", "0000-01-01 00:00:00", None]
-    check(times.parse_time, valid | dict.fromkeys(invalid))
+    invalid += ["2020-01-01 00:00:00.", "2020-01-01 00:00:00+0100", "2020-01-01 00:00:00\n", "0000-01-01 00:00:00"]
+    check(times.parse_time, valid | dict.fromkeys([*invalid, None]))
 
 
 def test_microseconds_round_trip_on_both_sides_of_1970(check):

@@ -6,23 +6,24 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from telegrid.jobs.dataset import split_frame
 from telegrid.operators import fill, windows
 from telegrid.operators.align import build_frame
 from telegrid.operators.resample import resample
 from telegrid.operators.scaling import Scaling, channel_moments, training_coverage, with_coverage
 from telegrid.operators.timeline import SplitShares, unsplit, with_splits
 from telegrid.operators.windows import WindowShape
-from telegrid.jobs.dataset import split_frame
 from tests.rows import at, samples_of, tuples
 
 
 def timeline_of(spark, n_rows):
-    return spark.range(n_rows).select(F.col("id").alias("ts"), F.col("id").alias("row_pos"), F.lit(n_rows).alias("n_rows"))
+    return spark.range(n_rows).selectExpr("id AS ts", "id AS row_pos", f"{n_rows} AS n_rows")
 
 
 def test_odd_bins_run_on_from_each_channels_first_midnight(spark):
     day = 1440
-    samples = samples_of(spark, [(1, 5, math.nan), (1, day + 1, 1.0), (1, day + 2, 3.0), (2, day + 1, 1.0), (2, day + 2, 3.0)])
+    rows = [(1, 5, math.nan), (1, day + 1, 1.0), (1, day + 2, 3.0), (2, day + 1, 1.0), (2, day + 2, 3.0)]
+    samples = samples_of(spark, rows)
     assert tuples(resample(samples, 420), "channel_id", "ts", "reading") == [
         (1, at(day - 5), 1.0),
         (1, at(day + 2), 3.0),
@@ -47,7 +48,8 @@ def test_gaps_are_filled_across_many_blocks(spark, monkeypatch):
     for by_time, axis in ((False, np.arange(100)), (True, minutes)):
         filled = np.array([row[1] for row in tuples(fill.fill_linear(frame.rows, by_time=by_time), "ts", "readings")])
         for channel, own in seen.items():
-            np.testing.assert_allclose(filled[:, channel - 1].astype(float), np.interp(axis, axis[[*own]], [*own.values()]))
+            expected = np.interp(axis, axis[list(own)], list(own.values()))
+            np.testing.assert_allclose(filled[:, channel - 1].astype(float), expected)
         assert set(filled[:, 3]) == {None}
 
 

@@ -43,8 +43,8 @@ def test_evaluate_stored_classifier(spark, mission_dir, mission):
     for split, windows in run_sql(mission_dir, datasets_sql.WINDOW_BINARY_LABELS).to_pandas().groupby("split"):
         scores = np.array([_score(weights, rows[at : at + 60]) for at in minutes.get_indexer(windows.first_minute)])
         labels = windows.label.to_numpy()
-        measures = plain.auroc(scores, labels), np.mean((scores > 0.5) == labels), plain.focal_losses(scores, labels).mean()
-        expected.append((split, len(labels), labels.sum(), *measures))
+        accuracy, loss = np.mean((scores > 0.5) == labels), plain.focal_losses(scores, labels).mean()
+        expected.append((split, len(labels), labels.sum(), plain.auroc(scores, labels), accuracy, loss))
     assert_rows(learning.evaluate_stored_classifier(spark, mission_dir).toArrow(), expected)
 
 
@@ -79,6 +79,21 @@ def test_quantised_forecasts_differ_but_follow_the_stored_ones(spark, mission_di
     assert (steps.correlation > 0.7).all()
 
 
+def test_bounded_model_agreement(spark, mission_dir, mission):
+    (_, rows), weights = mission, plain.layers(mission_dir, "forecaster")
+    free, capped = (
+        np.array([plain.run_network(weights, rows[at : at + 60], top) for at in range(0, len(rows) - 59, 30)])
+        for top in (np.inf, 6)
+    )
+    expected = []
+    for step in range(30):
+        before, after = (forecasts[:, 76 * step : 76 * (step + 1)].ravel() for forecasts in (free, capped))
+        misses, rmse = np.abs(after - before), np.sqrt(np.square(after - before).mean())
+        relative, correlation = rmse / np.sqrt(np.square(before).mean()), np.corrcoef(before, after)[0, 1]
+        expected.append((step + 1, len(free), rmse**2, misses.mean(), rmse, misses.max(), relative, correlation))
+    assert_rows(learning.bounded_model_agreement(spark, mission_dir).toArrow(), expected)
+
+
 def test_quantisation_keeps_to_its_bits_and_vanishes_with_more(spark, given_dir):
     network = Network.load(Tables(spark, given_dir).layers, FORECASTER)
     rounded = network.quantized([6.0] * 5).kernels
