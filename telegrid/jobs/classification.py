@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.errors import MissingDataError, ModelError
-from telegrid.jobs.dataset import DatasetSpec, WindowCache, build_dataset, normalized_dataset
+from telegrid.jobs.dataset import DatasetSpec, WindowCache, build_dataset
+from telegrid.jobs.frames import normalized_dataset
 from telegrid.models import descent
 from telegrid.models.features import window_summary
 from telegrid.models.network import Network

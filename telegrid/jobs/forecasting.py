@@ -5,10 +5,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telegrid.jobs.dataset import split_frame
+from telegrid.jobs.frames import split_frame
 from telegrid.models.autoregression import Autoregression
 from telegrid.operators.align import select_channels
-from telegrid.operators.labels import mark_anomalies
 from telegrid.operators.metrics import mean_error
 from telegrid.operators.scaling import Scaling, fit_scaling, scale_frame
 from telegrid.operators.windows import FORECAST_ROWS, WINDOW_KEYS, WindowShape, cut_pairs
@@ -49,10 +48,10 @@ def detect_by_residual(
 
     Inputs are clipped tightly, so the model forecasts normal behaviour even in the middle of an anomaly.
     """
-    rows, scaling = _z_scored_rows(samples)
+    rows, scaling = _z_scored_rows(samples, labels)
     in_target = F.col("offset") >= WindowShape().rows
     label = (2 * F.sum(F.when(in_target, F.col("is_anomaly"))) >= FORECAST_ROWS).cast("int").alias("label")
-    held_out = _fit_and_forecast(cut_pairs(mark_anomalies(rows, labels), label), scaling, folder, ridge, input_limit)
+    held_out = _fit_and_forecast(cut_pairs(rows, label), scaling, folder, ridge, input_limit)
     return held_out.select(*WINDOW_KEYS, "label", _mse(F.col("forecast")).alias("score"))
 
 
@@ -60,9 +59,9 @@ def _mse(forecast: Column) -> Column:
     return mean_error(forecast, F.col("y"), lambda error: error * error)
 
 
-def _z_scored_rows(samples: DataFrame) -> tuple[DataFrame, Scaling]:
+def _z_scored_rows(samples: DataFrame, labels: DataFrame | None = None) -> tuple[DataFrame, Scaling]:
     """The filled timeline of the channels that have values, scaled by its training rows."""
-    frame = split_frame(samples).materialize()
+    frame = split_frame(samples, labels).materialize()
     scaling = fit_scaling(frame, (F.col("split") == "train").cast("int")).known_only()
     return scale_frame(select_channels(frame, scaling.channel_ids), scaling).rows, scaling
 

@@ -6,26 +6,25 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telegrid.jobs.frames import split_frame
 from telegrid.models.network import CLASSIFIER, FORECASTER, STORED_CHANNELS, Network
-from telegrid.operators.align import Frame, build_frame, select_channels
-from telegrid.operators.fill import fill_frame
-from telegrid.operators.labels import mark_anomalies
+from telegrid.operators.align import select_channels
 from telegrid.operators.metrics import error_measures, evaluate_windows
 from telegrid.operators.scaling import Scaling, scale_frame
-from telegrid.operators.timeline import unsplit, with_splits
+from telegrid.operators.timeline import unsplit
 from telegrid.operators.windows import cut_pairs, cut_windows, majority_label, stacked_readings
 from telegrid.sources import files
 from telegrid.workspace import materialize
 
 
-def _model_rows(frame: Frame, channels: DataFrame) -> DataFrame:
-    """The frame as the stored networks expect it: their channels only, filled and scaled by the data sheets."""
-    filled = fill_frame(select_channels(frame, STORED_CHANNELS))
-    return scale_frame(filled, Scaling.from_data_sheets(channels, STORED_CHANNELS)).rows
+def _model_rows(samples: DataFrame, channels: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """The filled frame as the stored networks expect it: their channels only, scaled by the data sheets."""
+    frame = select_channels(split_frame(samples, labels), STORED_CHANNELS)
+    return scale_frame(frame, Scaling.from_data_sheets(channels, STORED_CHANNELS)).rows
 
 
 def _mission_windows(samples: DataFrame, channels: DataFrame) -> DataFrame:
-    return cut_windows(unsplit(_model_rows(build_frame(samples), channels)), stacked_readings("double"))
+    return cut_windows(unsplit(_model_rows(samples, channels)), stacked_readings("double"))
 
 
 def _forecast_elements(rows: DataFrame, first: Column, second: Column) -> DataFrame:
@@ -59,16 +58,15 @@ def forecast_mission(samples: DataFrame, channels: DataFrame, layers: DataFrame,
 
 def evaluate_classifier(samples: DataFrame, labels: DataFrame, channels: DataFrame, layers: DataFrame) -> DataFrame:
     """The stored classifier's AUROC, accuracy and focal loss on each split."""
-    classifier, frame = Network.load(layers, CLASSIFIER), build_frame(samples)
-    rows = with_splits(_model_rows(frame, channels)).join(mark_anomalies(frame.times(), labels), "ts")
-    windows = cut_windows(rows, stacked_readings("double"), majority_label())
+    classifier = Network.load(layers, CLASSIFIER)
+    windows = cut_windows(_model_rows(samples, channels, labels), stacked_readings("double"), majority_label())
     return evaluate_windows(materialize(windows.select("split", "label", classifier.score(F.col("x")))))
 
 
 def evaluate_forecaster(samples: DataFrame, channels: DataFrame, layers: DataFrame) -> DataFrame:
     """The stored forecaster's errors at each step of its horizon, in scaled units."""
     forecaster = Network.load(layers, FORECASTER)
-    pairs = cut_pairs(unsplit(_model_rows(build_frame(samples), channels)), element_type="double")
+    pairs = cut_pairs(unsplit(_model_rows(samples, channels)), element_type="double")
     elements = _forecast_elements(pairs, forecaster.predict(F.col("x")), F.flatten("y"))
     return elements.groupBy("step_no").agg(_window_count(), *error_measures(F.col("first") - F.zeroifnull("second")))
 

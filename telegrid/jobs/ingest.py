@@ -22,7 +22,7 @@ from telegrid.sources.side_tables import (
     strict_verdicts,
 )
 from telegrid.sources.store import PartTable
-from telegrid.workspace import materialize
+from telegrid.workspace import in_parallel, materialize
 
 BY_DELIVERY = ["delivery_id"]
 
@@ -45,8 +45,11 @@ class ArchiveStore:
         """Store the outcome of ``archives`` as ``part`` and return their samples. Each is decoded once."""
         opened = materialize(open_archives(archives, allow_pickle=allow_pickle))
         samples = archive_samples(opened)
-        self.samples.put(part, samples)
-        self.quarantine.put(part, rejected_files(opened))
+        in_parallel(
+            archives.sparkSession,
+            lambda: self.samples.put(part, samples),
+            lambda: self.quarantine.put(part, rejected_files(opened)),
+        )
         return samples
 
     def ingest(self, deliveries: DeliveryFolders, *, allow_pickle: bool = False) -> None:
@@ -107,25 +110,30 @@ def delivery_frames(deliveries: DeliveryFolders, folder: str, seconds: int = MIN
 
     wanted = channel_files(listed_archives(listing)).join(verdicts.where(F.col("status") == "ok"), BY_DELIVERY, "semi")
     samples = archive_samples(open_archives(deliveries.fetch(wanted)))
+    frames = files.write_table(_frames(samples, materialize(label_records(opened)), seconds), f"{folder}/frames")
+
+    reason = (
+        F.when(F.col("status").isNull(), "no_label_file")
+        .when(F.col("status") != "ok", F.concat(F.lit("labels_"), "status"))
+        .otherwise("no_readings")
+    )
+    rejected = listing.select(BY_DELIVERY).distinct().join(frames.select(BY_DELIVERY).distinct(), BY_DELIVERY, "anti")
+    report = rejected.join(verdicts, BY_DELIVERY, "left").select("delivery_id", reason.alias("reason"))
+    files.write_table(report, f"{folder}/rejected_deliveries")
+    return frames
+
+
+def _frames(samples: DataFrame, labels: DataFrame, seconds: int) -> DataFrame:
+    """The mission-wide operators keyed by delivery, so one huge delivery is spread out like a mission would be."""
     means = materialize(resample(samples, seconds, [*BY_DELIVERY, "channel_id"]))
-    channels = means.groupBy(BY_DELIVERY).agg(F.sort_array(F.collect_set("channel_id")).alias("channel_ids"))
+    channel_ids = F.sort_array(F.collect_set("channel_id")).alias("channel_ids")
+    channels = materialize(means.groupBy(BY_DELIVERY).agg(channel_ids))
     aligned = in_channel_order(gather(means, BY_DELIVERY).join(channels, BY_DELIVERY), F.col("channel_ids"))
-    labels = materialize(label_records(opened))
     flagged = flag_covered(number_timeline(aligned, BY_DELIVERY), labels, "held", BY_DELIVERY)
-    frames = fill_linear(materialize(flagged), BY_DELIVERY).select(
+    return fill_linear(materialize(flagged), BY_DELIVERY).select(
         "delivery_id",
         "ts",
         "channel_ids",
         F.col("readings").cast("array<float>").alias("features"),
         F.col("held").cast("int").alias("is_anomaly"),
     )
-
-    reason = (
-        F.when(F.col("status").isNull(), "no_label_file")
-        .when(F.col("status") != "ok", F.concat(F.lit("labels_"), "status"))
-        .otherwise("no_readings")
-    )
-    rejected = listing.select(BY_DELIVERY).distinct().join(channels, BY_DELIVERY, "left_anti")
-    report = rejected.join(verdicts, BY_DELIVERY, "left").select("delivery_id", reason.alias("reason"))
-    files.write_table(report, f"{folder}/rejected_deliveries")
-    return files.write_table(frames, f"{folder}/frames")

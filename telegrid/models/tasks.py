@@ -45,8 +45,10 @@ def sum_over_partitions(
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (np.frombuffer(vector.as_buffer()) for batch in batches for vector in batch["vector"])
 
-    partials, count = rows.mapInArrow(lambda own: pack(contribute(own)), "vector binary"), rows.rdd.getNumPartitions()
+    partials = rows.mapInArrow(lambda own: pack(contribute(own)), "vector binary")
+    count = rows.rdd.getNumPartitions()
     while count > FAN_IN:
         count = math.ceil(count / FAN_IN)
-        partials = partials.repartition(count, "vector").mapInArrow(lambda own: pack(unpack(own)), "vector binary")
+        regrouped = partials.withColumn("source", F.spark_partition_id()).repartition(count, "source")
+        partials = regrouped.mapInArrow(lambda own: pack(unpack(own)), "vector binary")
     return sum(unpack(partials.toArrow().to_batches()))

@@ -8,7 +8,7 @@ from telegrid.operators.components import connected_components
 from telegrid.operators.intervals import join_points, proper, with_episodes
 from telegrid.operators.labels import first_entries, valid_scores, with_classes
 from telegrid.operators.metrics import ALARM_SCORE
-from telegrid.workspace import materialize
+from telegrid.workspace import broadcast_if_small, materialize
 
 _MASK_BITS = 64
 
@@ -24,11 +24,12 @@ def linked_groups(labels: DataFrame) -> DataFrame:
     members = materialize(
         with_episodes(named.where(F.col("channel_name").isNotNull()), ["channel_name"]).select(*episode, "anomaly_id")
     )
-    hubs = members.groupBy(episode).agg(F.min("anomaly_id").alias("other"))
+    hubs = broadcast_if_small(members.groupBy(episode).agg(F.min("anomaly_id").alias("other")))
     edges = members.join(hubs, episode).select(F.col("anomaly_id").alias("node"), "other")
     components = materialize(connected_components(named.select(F.col("anomaly_id").alias("node")).distinct(), edges))
     groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return components.join(groups, "component").select(F.col("node").alias("anomaly_id"), "group_id", "group_size")
+    grouped = components.join(broadcast_if_small(groups), "component")
+    return grouped.select(F.col("node").alias("anomaly_id"), "group_id", "group_size")
 
 
 def detection_recall(

@@ -11,7 +11,7 @@ from telegrid.operators.coverage import flag_covered
 from telegrid.operators.intervals import least_covering
 from telegrid.operators.ordered import running
 from telegrid.operators.timeline import tick_micros
-from telegrid.workspace import materialize, spread
+from telegrid.workspace import broadcast_if_small, materialize, spread
 
 UNKNOWN = "Unknown"
 NORMAL = -1
@@ -101,4 +101,4 @@ def with_truth(scores: DataFrame, labels: DataFrame, minutes: int = 60) -> DataF
         .groupBy(start)
         .agg((2 * F.count_if("covered") >= minutes).alias("positive"))
     )
-    return scores.join(truth, "window_start")
+    return scores.join(broadcast_if_small(truth), "window_start")

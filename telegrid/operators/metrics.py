@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from telegrid.functions.values import class_weight, focal_loss
 from telegrid.operators.ordered import running
-from telegrid.workspace import materialize
+from telegrid.workspace import broadcast_if_small, materialize
 
 ALARM_SCORE = 0.5
 PATIENCE = 5
@@ -65,7 +65,7 @@ def binned_auroc(scored: DataFrame, keys: Sequence[str], tolerance: float = 0.00
     )
     crowded = estimates.where(F.col("worst_error") > tolerance)
     if not crowded.isEmpty():
-        exact = auroc(scored.join(crowded, list(keys), "left_semi"), keys)
+        exact = auroc(scored.join(broadcast_if_small(crowded), list(keys), "left_semi"), keys)
         estimates = estimates.join(exact, list(keys), "left").withColumn("est_auroc", F.coalesce("auroc", "est_auroc"))
     return estimates.select(*keys, "n_rows", "est_auroc")
 

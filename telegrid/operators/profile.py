@@ -32,20 +32,25 @@ def extent(samples: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
 def repeated_times(samples: DataFrame) -> DataFrame:
     """The times at which a channel has several samples, and how much their readings disagree.
 
-    Finding them shuffles only times. Readings are fetched afterwards, for the few times that do repeat.
+    The extremes tell how many distinct readings a time has, unless three or more readings differ somehow.
+    Only those rare times need a distinct count, so the samples are shuffled once rather than twice.
     """
-    samples, key = timed(samples), ["channel_id", "ts"]
-    repeated = broadcast_if_small(samples.groupBy(key).count().where(F.col("count") > 1).select(key))
-    return (
-        samples.join(repeated, key, "left_semi")
-        .groupBy(key)
+    samples, key = timed(samples).select("channel_id", "ts", "reading"), ["channel_id", "ts"]
+    repeated = materialize(
+        samples.groupBy(key)
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_distinct("reading").alias("n_values"),
+            F.count("reading").alias("n_finite"),
             F.min("reading").alias("low_reading"),
             F.max("reading").alias("high_reading"),
         )
+        .where(F.col("n_rows") > 1)
     )
+    differ = F.col("low_reading") < F.col("high_reading")
+    undecided = broadcast_if_small(repeated.where(differ & (F.col("n_finite") > 2)).select(key))
+    counted = samples.distinct().join(undecided, key, "left_semi").groupBy(key).count()
+    n_values = F.coalesce("count", F.least("n_finite", F.when(differ, 2).otherwise(1))).alias("n_values")
+    return repeated.join(counted, key, "left").select(*key, "n_rows", n_values, "low_reading", "high_reading")
 
 
 def sample_gaps(samples: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:

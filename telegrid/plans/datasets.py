@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegrid.functions.times import MICROS, from_micros, to_micros
-from telegrid.jobs.dataset import DatasetSpec, WindowCache, build_dataset, normalized_dataset, split_frame
-from telegrid.operators.align import build_frame
-from telegrid.operators.fill import fill_frame
+from telegrid.jobs.dataset import DatasetSpec, WindowCache, build_dataset
+from telegrid.jobs.frames import normalized_dataset, split_frame
 from telegrid.operators.labels import mark_anomalies, winning_classes
 from telegrid.operators.scaling import fit_scaling, split_drift, training_coverage, with_coverage
 from telegrid.operators.timeline import SPLITS, number_timeline, occupied_bins, split_timeline, with_splits
@@ -133,8 +132,7 @@ def window_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_first_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled windows transposed to ``x[channel][row]``."""
     tables = Tables(spark, data_dir)
-    frame = build_frame(tables.samples)
-    rows = with_splits(fill_frame(frame).rows).join(mark_anomalies(frame.times(), tables.labels), "ts")
+    rows = split_frame(tables.samples, tables.labels).rows
     return channel_first(cut_windows(rows, stacked_readings(), majority_label())).select(*WINDOW_KEYS, "x", "label")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from telegrid.functions.arrays import array_literal
 from telegrid.functions.times import MINUTE
-from telegrid.jobs.dataset import export_feature_matrix
+from telegrid.jobs.frames import export_feature_matrix
 from telegrid.operators.align import align_exact, build_frame, gather, in_channel_order, to_cells
 from telegrid.operators.fill import fill_hold, fill_linear, gap_summary
 from telegrid.operators.resample import resample

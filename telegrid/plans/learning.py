@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from telegrid.jobs import classification, forecasting, inference
-from telegrid.jobs.dataset import split_frame
+from telegrid.jobs.frames import split_frame
 from telegrid.operators.metrics import persistence_errors
 from telegrid.operators.windows import cut_pairs
 from telegrid.sources.tables import Tables

@@ -45,7 +45,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count a join side of narrow rows, then mark it for broadcast or, if it is large, for a shuffle."""
+    """Count a join side of narrow rows, then mark it for broadcast or, if it is large, for a shuffle.
+
+    As a checkpoint it enters that shuffle with no partitioning of its own, which lets Spark split hot keys.
+    """
     rows = materialize(rows)
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows.hint("merge")
 
@@ -85,4 +88,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     """A handful of local rows, such as a report, as a DataFrame that needs no Python worker to read."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)

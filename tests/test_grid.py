@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from telegrid.jobs.dataset import split_frame
+from telegrid.jobs.frames import split_frame
 from telegrid.operators import fill, windows
 from telegrid.operators.align import build_frame
 from telegrid.operators.resample import resample

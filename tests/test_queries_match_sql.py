@@ -1,26 +1,52 @@
 """Every query that has a DuckDB statement returns exactly what the statement does."""
 
-import importlib
-import pkgutil
 import re
 
 import pytest
 
-from telegrid import plans
+from telegrid.plans import (
+    anomalies,
+    anomalies_sql,
+    charts,
+    charts_sql,
+    checkpoints,
+    checkpoints_sql,
+    datasets,
+    datasets_sql,
+    grid,
+    grid_sql,
+    learning,
+    learning_sql,
+    profiles,
+    profiles_sql,
+    streams,
+    streams_sql,
+    upserts,
+    upserts_sql,
+)
 from tests.compare import assert_same_rows, run_sql
 
+# A statement has the name of its query, in capitals.
+STATEMENTS = {
+    anomalies: anomalies_sql,
+    charts: charts_sql,
+    checkpoints: checkpoints_sql,
+    datasets: datasets_sql,
+    grid: grid_sql,
+    learning: learning_sql,
+    profiles: profiles_sql,
+    streams: streams_sql,
+    upserts: upserts_sql,
+}
+STATED_QUERIES = [
+    pytest.param(query, getattr(statements, name.upper()), id=name)
+    for queries, statements in STATEMENTS.items()
+    for name, query in vars(queries).items()
+    if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper())
+]
 
-def _stated_queries():
-    for module in pkgutil.iter_modules(plans.__path__):
-        if module.name.endswith("_sql") and module.name != "shared_sql":
-            statements = importlib.import_module(f"telegrid.plans.{module.name}")
-            queries = importlib.import_module(statements.__name__.removesuffix("_sql"))
-            for name, query in vars(queries).items():
-                if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
-
-@pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
+@pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
 def test_query_matches_its_statement(spark, mission_dir, query, sql, capsys):
     result, expected = query(spark, mission_dir), run_sql(mission_dir, sql)
     assert expected.num_rows > 0
