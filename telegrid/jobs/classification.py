@@ -79,6 +79,7 @@ def train_binary(
     spark = samples.sparkSession
     if spec.label_mode != "binary":
         raise ValueError("A binary classifier needs binary labels; use train_multiclass for classes.")
+    files.require_unused(spark, f"{folder}/layers")
     if labels.isEmpty():
         raise MissingDataError("There are no anomaly labels to learn from.")
     cache = build_dataset(samples, labels, None, spec, cache_dir or f"{folder}/dataset")

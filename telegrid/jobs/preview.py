@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telegrid.functions.channels import archive_channel_id
-from telegrid.functions.times import parse_time
-from telegrid.functions.values import parse_number
 from telegrid.operators.profile import sampling_rates
 from telegrid.sources import files
 from telegrid.sources.archives import archive_records, channel_files, open_archives
-from telegrid.sources.decoding import members, one_row_per_file, one_row_per_record
+from telegrid.sources.decoding import members, number_field, one_row_per_file, one_row_per_record, time_field
 from telegrid.sources.side_tables import CATALOGUE_FILE, LABEL_FILE, preview_side_tables
 from telegrid.workspace import in_parallel, materialize
 
@@ -90,10 +88,13 @@ def preview(
 
 
 def _column_types(opened: DataFrame) -> DataFrame:
-    """Per column of each opened archive: how many fields are filled, and how many are times and numbers."""
-    cells = one_row_per_record(opened).select("delivery_id", F.inline(F.arrays_zip("column_names", "fields")))
-    return cells.groupBy("delivery_id", F.col("column_names").alias("column_name")).agg(
-        F.count("fields").alias("n_filled"),
-        F.count(parse_time(F.col("fields"))).alias("n_times"),
-        F.count(parse_number(F.col("fields"))).alias("n_numbers"),
+    """Per column of each opened archive: how many of its fields are of each ``type``."""
+    place = F.col("place")
+    field_type = (
+        F.when(time_field(place).isNotNull(), "time")
+        .when(number_field(place).isNotNull(), "number")
+        .when(F.get("fields", place).isNotNull(), "text")
+        .otherwise("empty")
     )
+    cells = one_row_per_record(opened).select("*", F.posexplode("column_names").alias("place", "column_name"))
+    return cells.groupBy("delivery_id", "column_name", field_type.alias("type")).count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from telegrid.errors import MissingDataError
 from telegrid.functions.arrays import array_literal
-from telegrid.functions.values import MIN_STD, at_least, finite, z_score
+from telegrid.functions.values import MIN_SPREAD, MIN_STD, at_least, finite, z_score
 from telegrid.operators.align import Frame, to_cells
 from telegrid.operators.windows import WindowShape, window_ids
 from telegrid.workspace import small_table
@@ -48,8 +48,8 @@ class Scaling:
 
     def scale(self, reading: Column, channel_no: Column) -> Column:
         """The z-score of a reading of the channel at position ``channel_no``."""
-        means, stds = array_literal(self.means, "double"), array_literal(self.stds, "double")
-        return z_score(reading, F.get(means, channel_no), F.get(stds, channel_no))
+        divisors = array_literal((None if std is None else max(std, MIN_SPREAD) for std in self.stds), "double")
+        return (reading - F.get(array_literal(self.means, "double"), channel_no)) / F.get(divisors, channel_no)
 
     def apply(self, readings: Column) -> Column:
         """The z-scores of one row of readings."""

@@ -1,52 +1,29 @@
-"""Turning the bytes of delivered files into records of text fields.
+"""Turning the bytes of delivered files into rows.
 
-This runs in Python because Spark's readers neither open a zip nor accept or reject a CSV as a whole.
-Choosing columns, parsing times and numbers and everything after that are column expressions.
+Splitting a file into fields runs in Python, because Spark's readers neither open a zip nor accept or reject
+a CSV as a whole. Choosing columns, parsing times and numbers and everything after are column expressions.
 """
 
-import csv
-import io
-import itertools
-import lzma
-import pickle
-import zipfile
-import zlib
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from functools import partial
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from telegrid.functions.times import parse_time
+from telegrid.functions.values import finite, parse_number
+from telegrid.sources.formats import DAMAGE, Chunk, Content, list_archive, nest, read_archive, read_csv
 from telegrid.workspace import spread
 
-RECORDS_PER_CHUNK = 10_000
 REJECTED_FILES = "delivery_id bigint, file_name string, reason string"
 
-_DECODED = "status string, column_names array<string>, n_rows bigint, first_record bigint, records array<array<string>>"
-_FIELDS = pa.list_(pa.string())
-_BATCH_BYTES = 16 * 2**20
-_PARQUET_MAGIC, _PICKLE_MAGIC = b"PAR1", b"\x80"
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    csv.Error,
-    pickle.UnpicklingError,
-    EOFError,
-    OSError,
-    RuntimeError,
-    ValueError,
+_DECODED = (
+    "status string, column_names array<string>, n_rows bigint, first_record bigint,"
+    " records array<array<string>>, times array<array<timestamp_ntz>>, numbers array<array<double>>"
 )
-
-
-class _Content(NamedTuple):
-    status: str
-    header: list[str] | None = None
-    chunks: tuple[pa.Array, ...] = ()
+_BATCH_BYTES = 16 * 2**20
 
 
 def decode_csv(files: DataFrame) -> DataFrame:
@@ -55,7 +32,7 @@ def decode_csv(files: DataFrame) -> DataFrame:
     A file becomes one row per chunk of ``records``, the first of which has the number ``first_record``.
     Every chunk repeats the file's ``status``, ``column_names`` and ``n_rows``; there is always at least one.
     """
-    return _decode(files, _read_csv)
+    return _decode(files, read_csv)
 
 
 def decode_archives(files: DataFrame, *, allow_pickle: bool = False) -> DataFrame:
@@ -64,7 +41,7 @@ def decode_archives(files: DataFrame, *, allow_pickle: bool = False) -> DataFram
     The member may also be Parquet or, with ``allow_pickle``, a pickled pandas frame. Unpickling runs code
     from the file, so allow it only for archives you trust.
     """
-    return _decode(files, lambda payload: _read_archive(payload, allow_pickle))
+    return _decode(files, partial(read_archive, allow_pickle=allow_pickle))
 
 
 def one_row_per_file(decoded: DataFrame) -> DataFrame:
@@ -72,10 +49,11 @@ def one_row_per_file(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("first_record") == 1)
 
 
-def one_row_per_record(decoded: DataFrame) -> DataFrame:
-    """Each record of the decoded files, as ``fields`` with its ``record_no`` in the file, from 1."""
-    records = decoded.select("*", F.posexplode("records").alias("place", "fields"))
-    return records.withColumn("record_no", F.col("first_record") + F.col("place")).drop("records", "place")
+def one_row_per_record(decoded: DataFrame, *, keep_empty: bool = False) -> DataFrame:
+    """Each record as ``fields`` with its ``record_no`` from 1. ``keep_empty`` leaves a row for a file without any."""
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    records = decoded.select("*", explode("records").alias("in_chunk", "fields"))
+    return records.withColumn("record_no", F.col("first_record") + F.col("in_chunk")).drop("records")
 
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
@@ -89,65 +67,28 @@ def column_place(name: Column | str) -> Column:
     return (F.nullif(F.array_position("column_names", name), F.lit(0)) - 1).cast("int")
 
 
+def time_field(place: Column) -> Column:
+    """A record's field in the column at ``place`` as a time; null unless it is a valid one."""
+    return F.coalesce(F.get(F.get("times", place), "in_chunk"), parse_time(F.get("fields", place)))
+
+
+def number_field(place: Column) -> Column:
+    """A record's field in the column at ``place`` as a number; null unless it is a finite one."""
+    return F.coalesce(finite(F.get(F.get("numbers", place), "in_chunk")), parse_number(F.get("fields", place)))
+
+
 def members(payload: Column) -> Column:
     """The ``member_name`` and uncompressed ``n_bytes`` of each file in a zip; null if it cannot be opened."""
 
-    def directory(content: bytes) -> list[tuple[str, int]] | None:
-        try:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                return [(member.orig_filename, member.file_size) for member in archive.infolist()]
-        except _DAMAGE:
-            return None
-
     @F.arrow_udf("array<struct<member_name: string, n_bytes: bigint>>")
     def list_members(payloads: pa.Array) -> pa.Array:
         entry = pa.struct([("member_name", pa.string()), ("n_bytes", pa.int64())])
-        return pa.array([directory(content) for content in payloads.to_pylist()], pa.list_(entry))
+        return pa.array([list_archive(content) for content in payloads.to_pylist()], pa.list_(entry))
 
     return list_members(payload)
 
 
-def _read_csv(content: bytes) -> _Content:
-    csv.field_size_limit(2**31 - 1)
-    # The added blank line comes back as a last, empty record unless an unclosed quote swallows it.
-    lines = csv.reader(io.StringIO(content.decode("utf-8-sig") + "\r\n\r\n", newline=""))
-    header = next((line for line in lines if line), None)
-    chunks, closed = [], False
-    for batch in itertools.batched(lines, RECORDS_PER_CHUNK):
-        if max(map(len, batch)) > len(header):
-            return _Content("unreadable")
-        records = [[field or None for field in line] + [None] * (len(header) - len(line)) for line in batch if line]
-        chunks += [pa.array(records, _FIELDS)] if records else []
-        closed = not batch[-1]
-    return _Content("ok", header, tuple(chunks)) if closed else _Content("unreadable")
-
-
-def _read_frame(frame: pd.DataFrame) -> _Content:
-    if isinstance(frame.index, pd.DatetimeIndex):
-        frame = frame.rename_axis("time").reset_index()
-    width, chunks = len(frame.columns), []
-    for batch in pa.Table.from_pandas(frame, preserve_index=False).to_batches(RECORDS_PER_CHUNK):
-        # Arrow holds zoned times as UTC, so dropping the zone leaves UTC text.
-        columns = [c.cast(pa.timestamp(c.type.unit)) if pa.types.is_timestamp(c.type) else c for c in batch.columns]
-        texts = pa.concat_arrays([column.cast(pa.string()) for column in columns])
-        by_record = np.arange(len(texts)).reshape(width, -1).T.ravel()
-        chunks.append(pa.FixedSizeListArray.from_arrays(texts.take(by_record), width).cast(_FIELDS))
-    return _Content("ok", [str(name) for name in frame.columns], tuple(chunks))
-
-
-def _read_archive(payload: bytes, allow_pickle: bool) -> _Content:
-    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-        if not archive.infolist():
-            return _Content("no_member")
-        content = archive.read(archive.infolist()[0])
-    if content.startswith(_PARQUET_MAGIC) and content.endswith(_PARQUET_MAGIC):
-        return _read_frame(pd.read_parquet(io.BytesIO(content)))
-    if content.startswith(_PICKLE_MAGIC) and allow_pickle:
-        return _read_frame(pd.DataFrame(pd.read_pickle(io.BytesIO(content))))
-    return _read_csv(content)
-
-
-def _decode(files: DataFrame, read: Callable[[bytes], _Content]) -> DataFrame:
+def _decode(files: DataFrame, read: Callable[[bytes], Content]) -> DataFrame:
     kept = files.drop("payload").schema
     schema = StructType([*kept, *StructType.fromDDL(_DECODED)])
 
@@ -155,20 +96,20 @@ def _decode(files: DataFrame, read: Callable[[bytes], _Content]) -> DataFrame:
         for place, payload in enumerate(batch["payload"]):
             try:
                 status, header, chunks = read(payload.as_py())
-            except _DAMAGE:
-                status, header, chunks = _Content("unreadable")
-            n_rows, first_record = sum(map(len, chunks)) if status == "ok" else None, 1
-            for chunk in chunks or [pa.array([], _FIELDS)]:
+            except DAMAGE:
+                status, header, chunks = Content("unreadable")
+            n_rows = sum(len(chunk.records) for chunk in chunks) if status == "ok" else None
+            first_record = 1
+            for chunk in chunks or [Chunk()]:
                 yield place, status, header, n_rows, first_record, chunk
-                first_record += len(chunk)
+                first_record += len(chunk.records)
 
     def to_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
         places, *described, chunks = zip(*rows, strict=True)
-        offsets = pa.array([0, *itertools.accumulate(map(len, chunks))], pa.int32())
         columns = [
             *batch.select(kept.names).take(list(places)).columns,
-            *map(pa.array, described, (pa.string(), _FIELDS, pa.int64(), pa.int64())),
-            pa.ListArray.from_arrays(offsets, pa.concat_arrays(chunks)),
+            *map(pa.array, described, (pa.string(), pa.list_(pa.string()), pa.int64(), pa.int64())),
+            *map(nest, zip(*chunks, strict=True)),
         ]
         return pa.record_batch(columns, names=schema.names)
 
@@ -177,7 +118,7 @@ def _decode(files: DataFrame, read: Callable[[bytes], _Content]) -> DataFrame:
             pending, size = [], 0
             for row in chunk_rows(batch):
                 pending.append(row)
-                size += row[-1].get_total_buffer_size()
+                size += sum(part.get_total_buffer_size() for part in row[-1])
                 if size > _BATCH_BYTES:
                     yield to_batch(batch, pending)
                     pending, size = [], 0

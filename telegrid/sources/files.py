@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Refuse a path that an earlier run has written to."""
+    if exists(spark, path):
+        raise StorageError(f"{path} exists already; choose a new output folder.")
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob, relative to it."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
@@ -67,8 +73,7 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet folder and return its rows as read back. An existing folder is never replaced."""
-    if exists(rows.sparkSession, path):
-        raise StorageError(f"{path} exists already; choose a new output folder.")
+    require_unused(rows.sparkSession, path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -13,7 +13,7 @@ from telegrid.cli import main
 from telegrid.errors import MissingDataError
 from telegrid.jobs.dataset import WindowCache
 from telegrid.jobs.ingest import ArchiveStore
-from telegrid.sources import decoding
+from telegrid.sources import formats
 from telegrid.sources.mission import RawFolder
 from tests.awkward import zipped
 from tests.rows import at, tuples
@@ -39,7 +39,7 @@ def root(tmp_path):
 
 
 def test_all_member_formats_give_the_same_samples_in_any_chunk_size(spark, root, monkeypatch):
-    monkeypatch.setattr(decoding, "RECORDS_PER_CHUNK", 11)
+    monkeypatch.setattr(formats, "RECORDS_PER_CHUNK", 11)
     expected = [(channel, at(minute), minute / 7) for channel in (1, 2, 3) for minute in range(MINUTES)]
     assert tuples(RawFolder(spark, root, allow_pickle=True).samples) == expected
 
@@ -87,8 +87,8 @@ def test_preview_shows_the_requested_channel(spark, root, folder, capsys):
     main(["preview", root, folder, "--sample-channel", "2"])
     assert "channel_2.zip" in capsys.readouterr().out
     assert tuples(spark.read.parquet(f"{folder}/sample_files"), "file_name") == [("channel_2.zip",)]
-    columns = tuples(spark.read.parquet(f"{folder}/sample_columns"), "column_name", "n_times", "n_numbers")
-    assert columns == [("time", MINUTES, 0), ("value", 0, MINUTES)]
+    columns = tuples(spark.read.parquet(f"{folder}/sample_columns"), "column_name", "type", "count")
+    assert columns == [("time", "time", MINUTES), ("value", "number", MINUTES)]
     assert tuples(spark.read.parquet(f"{folder}/sample_heads"), "ts") == [(at(minute),) for minute in range(5)]
 
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from telegrid.functions.tensors import from_tensor, to_tensor
 from telegrid.operators.components import _merge_locally
-from telegrid.sources.decoding import _read_csv
+from telegrid.sources.formats import read_csv
 from tests import plain
 
 repeatable = settings(derandomize=True, database=None, deadline=None, max_examples=300)
@@ -17,15 +17,15 @@ lines = st.lists(fields, max_size=4).map(",".join)
 
 
 @repeatable
-@given(st.sampled_from(["", "﻿"]), st.lists(lines), st.sampled_from(["\n", "\r\n"]), st.booleans())
+@given(st.sampled_from(["", "\ufeff"]), st.lists(lines), st.sampled_from(["\n", "\r\n"]), st.booleans())
 def test_csv_is_read_as_a_hand_written_reader_reads_it(mark, records, line_end, cut_off):
     text = mark + line_end.join([*records, '"unclosed\n'] if cut_off else records)
-    content, expected = _read_csv(text.encode()), plain.read_csv(text)
+    content, expected = read_csv(text.encode()), plain.read_csv(text)
     if expected is None:
         assert content.status == "unreadable"
     else:
         assert [name or None for name in content.header] == expected[0]
-        assert [record for chunk in content.chunks for record in chunk.to_pylist()] == expected[1]
+        assert [record for chunk in content.chunks for record in chunk.records.to_pylist()] == expected[1]
 
 
 @repeatable
