@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,21 @@ from telegrid.sources.deliveries import DeliveryFolders, listed_side_files
 from telegrid.sources.mission import RawFolder, open_mission
 from telegrid.sources.side_tables import LABEL_FILE
 from telegrid.sources.tables import SCHEMAS, Tables
+from telegrid.streaming.base import StreamJob, sample_stream
+from telegrid.streaming.means import FinalMeans, LiveMeans
+from telegrid.streaming.monitoring import AlarmEpisodes, ChannelStatus, TaggedSamples
+from telegrid.streaming.scoring import WindowScores
 from telegrid.workspace import small_table
 
+_STREAM_JOBS: dict[str, Callable[[Tables, str], StreamJob]] = {
+    "means": lambda tables, out: LiveMeans(tables.spark, out),
+    "final-means": lambda tables, out: FinalMeans(tables.spark, out),
+    "status": lambda tables, out: ChannelStatus(tables.spark, out),
+    "alarms": lambda tables, out: AlarmEpisodes(tables.channels, out),
+    "tags": lambda tables, out: TaggedSamples(tables.labels, tables.catalogue, out),
+    "scores": lambda tables, out: WindowScores(tables.channels, tables.layers, out),
+}
+
 
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=100)
@@ -90,6 +104,30 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(scores.groupBy("split", "prediction").count())
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current from the samples that land as Parquet files in a folder."""
+    job = _STREAM_JOBS[args.table](Tables(spark, args.data_root), args.out)
+    samples = sample_stream(spark, args.landing)
+    if args.every:
+        job.start(samples, processingTime=args.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(samples)
+        _show(job.result())
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the result of a ready-made query over a folder of Parquet tables."""
+    _show(files.write_table(args.name(spark, args.data_root), args.out))
+
+
+def _plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"telegrid.plans.{name}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+
+
 def _channel_list(text: str) -> list[int]:
     return [int(entry) for entry in text.replace(",", " ").split()]
 
@@ -132,6 +170,11 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--epochs", type=int, default=EPOCHS)
     train.add_argument("--cache", help="dataset folder to share between runs")
     command(_score).add_argument("--model-dir", required=True, help="the output folder of a training run")
+    stream = command(_stream)
+    stream.add_argument("--table", choices=_STREAM_JOBS, required=True)
+    stream.add_argument("--landing", required=True)
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
+    command(_query).add_argument("--name", type=_plan, required=True, help="such as profiles.sampling_rate")
     return parser
 
 

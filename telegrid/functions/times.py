@@ -15,7 +15,7 @@ ALL_TIME = 4_000_000 * DAY
 
 _RULE_UNITS = {"s": 1, "min": MINUTE, "h": HOUR}
 _RULE = r"0*([1-9][0-9]*)(s|min|h)"
-_TIME_TEXT = r"^((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:[0-5]\d(?:\.\d+)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 
 
 def _epoch() -> Column:
@@ -78,10 +78,11 @@ def time_literal(moment: datetime | str | None) -> Column:
 
 def parse_time(text: Column) -> Column:
     """The UTC time of ``YYYY-MM-DD[T ]HH:MM:SS[.fraction][Z|+HH:MM|-HH:MM]``, else null."""
-    local = F.nullif(F.regexp_extract(text, _TIME_TEXT, 1), F.lit("")).try_cast("timestamp_ntz")
     sign = F.substring(text, -6, 1)
     minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    return local - duration(MINUTE) * F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    offset = duration(MINUTE) * F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    local = F.when(sign.isin("+", "-"), F.left(text, F.length(text) - 6)).otherwise(text)
+    return F.when(text.rlike(_TIME_TEXT), local.try_cast("timestamp_ntz") - offset)
 
 
 def rule_seconds(rule: str) -> int:

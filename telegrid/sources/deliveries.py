@@ -6,6 +6,7 @@ the list of files distributed, and lets a job drop the files it has already load
 
 import re
 from collections.abc import Iterator, Mapping
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,7 +28,8 @@ class DeliveryFolders:
 
     def __init__(self, spark: SparkSession, root: str, *, single: bool = False) -> None:
         self.spark, self.root, self.single = spark, root, single
-        self._file_system, self._path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", files.qualified(spark, root)))
+        uri = re.sub("^s3[an]:", "s3:", quote(files.qualified(spark, root), safe=":/@"))
+        self._file_system, self._path = fs.FileSystem.from_uri(uri)
 
     @classmethod
     def restore(

@@ -15,8 +15,9 @@ from telegrid.jobs.dataset import WindowCache
 from telegrid.jobs.ingest import ArchiveStore
 from telegrid.sources import formats
 from telegrid.sources.mission import RawFolder
+from telegrid.streaming.monitoring import ChannelStatus
 from tests.awkward import zipped
-from tests.rows import at, tuples
+from tests.rows import at, samples_of, tuples
 
 MINUTES = 120
 LABELS = "ID,Channel,StartTime,EndTime\na,channel_1,2020-01-01T00:10:00Z,2020-01-01T00:29:00Z\n"
@@ -25,7 +26,7 @@ LABELS = "ID,Channel,StartTime,EndTime\na,channel_1,2020-01-01T00:10:00Z,2020-01
 @pytest.fixture
 def root(tmp_path):
     """Three channels with the same series: as CSV, as Parquet with a zone, and as a pickled frame."""
-    root = tmp_path / "deliveries" / "delivery_1"
+    root = tmp_path / "ground station" / "delivery_1"
     (root / "channels").mkdir(parents=True)
     times = pd.date_range(at(0), periods=MINUTES, freq="min", name="datetime")
     series = pd.DataFrame({"value": np.arange(MINUTES) / 7}, times)
@@ -103,3 +104,18 @@ def test_ingest_sets_an_unallowed_pickle_aside(spark, root, folder):
 def test_a_wrong_folder_is_reported_in_one_line(folder):
     with pytest.raises(SystemExit, match="There is no folder"):
         main(["build", f"{folder}/nowhere", folder])
+
+
+def test_a_stream_catches_up_with_each_call(spark, given_dir, folder):
+    for minute in (1, 2):
+        samples_of(spark, [(7, minute, float(minute))]).write.mode("append").parquet(f"{folder}/landing")
+        main(["stream", given_dir, f"{folder}/job", "--table", "status", "--landing", f"{folder}/landing"])
+    assert tuples(ChannelStatus(spark, f"{folder}/job").result()) == [(7, 2, 2, at(2), 2.0)]
+
+
+def test_a_ready_made_query_runs_by_name(spark, given_dir, folder, capsys):
+    main(["query", given_dir, folder, "--name", "profiles.channel_head"])
+    assert spark.read.parquet(folder).columns == ["channel_id", "row_no", "ts", "reading"]
+    with pytest.raises(SystemExit):
+        main(["query", given_dir, folder, "--name", "profiles.nonsense"])
+    assert "there is no query" in capsys.readouterr().err
