@@ -1,8 +1,8 @@
 """Arithmetic and parsing for UTC times, which the library holds as ``timestamp_ntz``."""
 
-import re
 from datetime import UTC, datetime
 
+from pandas.tseries.frequencies import to_offset
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ DAY = 86_400
 ALL_TIME = 4_000_000 * DAY
 
 _RULE_UNITS = {"s": 1, "min": MINUTE, "h": HOUR}
-_RULE = r"0*([1-9][0-9]*)(s|min|h)"
+_RULE = r"^0*([1-9][0-9]*)(s|min|h)\z"
 _TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 
 
@@ -86,16 +86,19 @@ def parse_time(text: Column) -> Column:
 
 
 def rule_seconds(rule: str) -> int:
-    """The bin width of a resample rule such as ``10s``, ``7min`` or ``1h``."""
-    match = re.fullmatch(_RULE, rule)
-    if not match:
-        raise ValueError(f"Bad resample rule {rule!r}: expected a positive integer followed by s, min or h.")
-    return min(int(match[1]) * _RULE_UNITS[match[2]], ALL_TIME)
+    """The bin width of a fixed pandas frequency such as ``10s``, ``7min``, ``1.5h`` or ``1D``."""
+    try:
+        seconds, rest = divmod(to_offset(rule).nanos, 10**9)
+    except ValueError:
+        seconds, rest = 0, 0
+    if seconds < 1 or rest:
+        raise ValueError(f"Bad resample rule {rule!r}: expected a whole number of seconds, such as 10s, 7min or 1D.")
+    return seconds
 
 
 def parse_rule(rule: Column) -> Column:
-    """``rule_seconds`` for a column of rules; null where the rule is bad."""
+    """The seconds in a request's rule, a positive integer followed by ``s``, ``min`` or ``h``; else null."""
     units = F.create_map(*(F.lit(item) for pair in _RULE_UNITS.items() for item in pair))
-    count = F.regexp_extract(rule, rf"^{_RULE}\z", 1).try_cast("double")
-    seconds = count * F.try_element_at(units, F.regexp_extract(rule, rf"^{_RULE}\z", 2))
+    count = F.regexp_extract(rule, _RULE, 1).try_cast("double")
+    seconds = count * F.try_element_at(units, F.regexp_extract(rule, _RULE, 2))
     return F.when(seconds > ALL_TIME, ALL_TIME).otherwise(seconds).cast("bigint")

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from telegrid.functions.arrays import array_literal
 from telegrid.functions.channels import channel_name, lenient_channel_id, parse_channel_list
-from telegrid.functions.times import parse_rule, rule_seconds, time_literal
+from telegrid.functions.times import MICROS, parse_rule, rule_seconds, time_literal, to_micros
 from telegrid.operators.align import align_exact, gather, in_channel_order, to_columns
 from telegrid.operators.coverage import flag_covered
 from telegrid.operators.intervals import join_overlaps, join_points
 from telegrid.operators.labels import on_channels
-from telegrid.operators.resample import grain_of, resample, resample_each
+from telegrid.operators.resample import as_totals, by_second, grain_of, resample, resample_each
 from telegrid.operators.samples import BY_CHANNEL, decimate, in_range, list_channels, of_channels
 from telegrid.sources import files
 from telegrid.workspace import in_parallel, materialize
@@ -23,6 +23,7 @@ from telegrid.workspace import in_parallel, materialize
 logger = logging.getLogger(__name__)
 
 _SERIES = ["request_id", "channel_id"]
+_POINTS = [*_SERIES, "every_nth", "ts", "reading"]
 
 
 @dataclass(frozen=True)
@@ -100,11 +101,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def serve_requests(samples: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
-    """Write the points of all requests, each with its own channels, range, rule and step.
-
-    The samples are read twice however many requests there are: once for those that want raw points, and once
-    for those that want means, which are added up straight out of the join.
-    """
+    """Write the points of all requests, each with its own channels, range, rule and step, and the rejected ones."""
     parsed = materialize(parse_requests(requests))
     rejected = F.col("reason").isNotNull()
     files.write_table(parsed.where(rejected).select("request_id", "reason"), f"{folder}/rejected_requests")
@@ -118,31 +115,45 @@ def serve_requests(samples: DataFrame, requests: DataFrame, folder: str) -> Data
         grain_of(F.col("bin_seconds")).alias("grain"),
     )
     series = series.withColumn("channel_id", F.explode("channel_ids")).drop("channel_ids")
-    samples, columns = samples.select("channel_id", "ts", "reading"), [*_SERIES, "every_nth", "ts", "reading"]
-
-    def raw_points() -> DataFrame:
-        return materialize(join_points(samples, series.where("bin_seconds IS NULL"), BY_CHANNEL).select(columns))
-
-    def binned_points() -> DataFrame:
-        taken = join_points(samples, series.where("bin_seconds IS NOT NULL"), BY_CHANNEL)
-        return materialize(resample_each(taken, [*_SERIES, "every_nth"]).select(columns))
-
-    raw, binned = in_parallel(samples.sparkSession, raw_points, binned_points)
+    samples, has_rule = samples.select("channel_id", "ts", "reading"), F.col("bin_seconds").isNotNull()
+    raw, binned = in_parallel(
+        samples.sparkSession,
+        lambda: materialize(_raw_points(samples, series.where(~has_rule)).select(_POINTS)),
+        lambda: materialize(_binned_points(samples, series.where(has_rule)).select(_POINTS)),
+    )
     points = decimate(raw.union(binned), F.col("every_nth"), _SERIES)
     extracts = points.select(*_SERIES, F.col("sample_no").alias("point_no"), "ts", "reading")
     return files.write_table(extracts, f"{folder}/extracts")
 
 
+def _raw_points(samples: DataFrame, series: DataFrame) -> DataFrame:
+    """Much-requested stretches leave the join in few partitions, so the points are evened out."""
+    return join_points(samples, series, BY_CHANNEL).hint("rebalance", "request_id", "ts")
+
+
+def _binned_points(samples: DataFrame, series: DataFrame) -> DataFrame:
+    """Samples are added up per second before they meet the requests, so a fast sensor does not multiply the join.
+
+    Only a request with a bound inside a second has to look at single samples.
+    """
+    totals = as_totals(samples)
+    start, end = (to_micros(F.col(bound)) % MICROS for bound in ("start_time", "end_time"))
+    on_full_seconds = (start == 0) & (end == 0)
+    coarse = join_points(by_second(totals), series.where(on_full_seconds), BY_CHANNEL)
+    fine = join_points(totals, series.where(~on_full_seconds), BY_CHANNEL)
+    return resample_each(coarse.unionByName(fine), [*_SERIES, "every_nth"])
+
+
 def overlapping_labels(requests: DataFrame, labels: DataFrame) -> DataFrame:
     """The labels on a request's channels that end no earlier than its start and start no later than its end.
 
     ``shaded`` is true where the label spells its channel exactly, as it must to be drawn.
     """
 
-    def with_hull(rows: DataFrame, one: str, other: str) -> DataFrame:
-        # Reversed bounds can pass the test too, but only if the intervals put in order overlap.
-        bounds = {"start_time": F.least(one, other), "end_time": F.greatest(one, other)}
-        return rows.dropna(subset=["channel_id", one, other]).withColumns(bounds)
+    def as_intervals(rows: DataFrame, start: str, end: str) -> DataFrame:
+        # Reversed bounds can pass the test too, but only against an interval that holds their start.
+        bounds = {"start_time": F.col(start), "end_time": F.greatest(start, end)}
+        return materialize(rows.dropna(subset=["channel_id", start, end]).withColumns(bounds))
 
     listed = parse_requests(requests).where(~F.exists("channel_ids", F.isnull))
     series = listed.select("request_id", "range_start", "range_end", F.explode("channel_ids").alias("channel_id"))
@@ -153,11 +164,8 @@ def overlapping_labels(requests: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("start_time").alias("label_start"),
         F.col("end_time").alias("label_end"),
     )
-    pairs = join_overlaps(
-        materialize(with_hull(series, "range_start", "range_end")),
-        materialize(with_hull(placed, "label_start", "label_end")),
-        BY_CHANNEL,
-    )
+    ranges = as_intervals(series, "range_start", "range_end")
+    pairs = join_overlaps(ranges, as_intervals(placed, "label_start", "label_end"), BY_CHANNEL)
     touches = (F.col("label_end") >= F.col("range_start")) & (F.col("label_start") <= F.col("range_end"))
     return pairs.where(touches).select(
         "request_id",

@@ -126,10 +126,11 @@ def least_covering(times: DataFrame, intervals: DataFrame, rank: str, tick_micro
 
 
 def least_spans(intervals: DataFrame, rank: str) -> DataFrame:
-    """Disjoint intervals that hold the same instants, each with the least ``rank`` in force throughout it."""
+    """The fewest disjoint intervals that hold the same instants, each with the least ``rank`` in force in it."""
     bounds = F.explode(F.array("start_time", F.col("end_time") + microsecond()))
     changes = materialize(proper(intervals).select(bounds.alias("ts")).distinct())
     stretches = running(changes, [], ["ts"], clock_bin("ts", DAY), maxima={"start_time": F.col("ts")})
     winners = least_covering(changes, intervals, rank).withColumnRenamed("ts", "start_time")
-    spans = stretches.join(winners, "start_time")
-    return spans.select(rank, "start_time", (F.col("ts") - microsecond()).alias("end_time"))
+    touching = materialize(stretches.join(winners, "start_time").withColumnRenamed("ts", "end_time"))
+    spans = with_episodes(touching, [rank]).groupBy(rank, F.col("episode_start").alias("start_time"))
+    return spans.agg((F.max("end_time") - microsecond()).alias("end_time"))

@@ -29,9 +29,12 @@ def to_means(totals: DataFrame) -> DataFrame:
     return totals.withColumn("reading", F.col("total") / F.col("n_readings")).drop("total")
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("total", "n_readings")]
+
+
 def _add_up(totals: DataFrame, keys: Sequence[str], bin_start: Column) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("total", "n_readings"))
-    return totals.groupBy(*keys, bin_start.alias("ts")).agg(*sums)
+    return totals.groupBy(*keys, bin_start.alias("ts")).agg(*_sums())
 
 
 def resample(samples: DataFrame, seconds: int | None, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
@@ -51,14 +54,24 @@ def grain_of(seconds: Column) -> Column:
     return F.array_max(F.filter(array_literal(_DAY_DIVISORS, "bigint"), lambda grain: seconds % grain == 0))
 
 
-def resample_each(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``resample`` for series that each bring their own ``bin_seconds`` and its ``grain_of`` as ``grain``.
+def by_second(totals: DataFrame) -> DataFrame:
+    """At most two totals per channel and second: the full second itself, and the rest of it at its first ``ts``.
+
+    No bin edge and no closed bound on a full second can tell these from the samples they stand for.
+    """
+    placed = totals.withColumn("second", clock_bin("ts", 1))
+    parts = placed.groupBy("channel_id", "second", (F.col("ts") > F.col("second")).alias("after"))
+    return parts.agg(F.min("ts").alias("ts"), *_sums()).drop("second", "after")
+
+
+def resample_each(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``resample`` for the totals of series that each bring their own ``bin_seconds`` and ``grain`` (``grain_of``).
 
-    The samples are first added up by grain, so they are computed only once although origins come before bins.
+    They are first added up by grain, so they are computed only once although origins come before bins.
     """
     micros = to_micros(F.col("ts"))
     grain_start = from_micros(micros - F.pmod(micros, F.col("grain") * MICROS))
-    grains = materialize(_add_up(as_totals(samples), [*keys, "bin_seconds"], grain_start))
+    grains = materialize(_add_up(totals, [*keys, "bin_seconds"], grain_start))
     return _bin_from_midnight(grains, F.col("bin_seconds"), keys)
 
 

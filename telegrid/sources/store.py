@@ -93,6 +93,8 @@ class KeyedTable(_VersionedTable):
 
     def replace(self, partitions: Collection[str], rows: DataFrame, source: str, sequence: int = 0) -> None:
         """Drop ``partitions`` and store ``rows``, which must be all the rows of any partition they fall in."""
+        if self.has_applied(source, sequence):
+            return
         current, dropped = self._current(), set(partitions)
         folders = {name: folder for name, folder in current["folders"].items() if name not in dropped}
         written = self._write(rows)

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 STRETCHES = [datetime(2011, 1, 3, 23, 30), datetime(2015, 3, 8, 1, 0), datetime(2024, 12, 20, 14, 30)]
 STRETCH_MINUTES = 260
 MICRO, SECOND, MINUTE, HOUR = (timedelta(seconds=seconds) for seconds in (1e-6, 1, 60, 3600))
+_NEAR_EDGES = [(0 * MICRO, 0 * MICRO), (2 * MICRO, 0 * MICRO), (0 * MICRO, MICRO)]
 
 
 def write_mission(folder: Path, layers_from: str, seed: int = 7) -> None:
@@ -63,6 +64,8 @@ def _samples(chance: random.Random) -> list[tuple]:
             add(channel, _moment(chance), chance.choices([reading, None, math.nan, math.inf], [94, 2, 2, 2])[0])
     for channel, ts, reading, _ in chance.sample(rows, 120):
         add(channel, ts, chance.choice([reading, chance.gauss(channel, 1)]))
+    for no, micros in enumerate([-1, 0, 1, 2, 999_999, 1_000_000, 1_000_001, 1_000_002]):
+        add(41, STRETCHES[1] + micros * MICRO, 2.0**no)
     for step in range(200):
         add(13, STRETCHES[1] + 45 * step * SECOND, math.sin(step / 9))
         add(55, _moment(chance), 5.0)
@@ -150,6 +153,7 @@ def _requests(chance: random.Random) -> list[tuple]:
         end = start + chance.choice([HOUR, HOUR, 0 * HOUR, -MINUTE, 50_000 * HOUR])
         channels = chance.choices(lists, [6, 6, 6, 3, 1, 1, 1, 1, 1, 1])[0]
         rows.append((channels, start, end, chance.choice(rules), chance.choice([None, -1, 0, 1, 2, 7])))
+    rows += [("41", STRETCHES[1] + start, STRETCHES[1] + SECOND + end, "1min", None) for start, end in _NEAR_EDGES]
     rows += [("12", None, STRETCHES[2], None, 1), ("12", STRETCHES[0], None, None, 1)]
     return [(no, *row) for no, row in enumerate(rows)]
 

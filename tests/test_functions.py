@@ -37,12 +37,15 @@ def test_microseconds_round_trip_on_both_sides_of_1970(check):
     check(lambda number: times.floor_div(number, 60), {-61: -2, -60: -1, -1: -1, 0: 0, 59: 0}, "bigint")
 
 
-def test_both_rule_parsers_agree(check):
+def test_requests_take_only_plain_rules(check):
     good = {"10s": 10, "007min": 420, "25h": 90_000, "9" * 30 + "h": times.ALL_TIME}
-    bad = ["0min", "5 min", "1d", "min", "-1s", "1.5h"]
-    check(times.parse_rule, good | dict.fromkeys(bad))
+    check(times.parse_rule, good | dict.fromkeys(["0min", "5 min", "1d", "min", "-1s", "1.5h"]))
+
+
+def test_jobs_take_any_fixed_frequency_of_whole_seconds():
+    good = {"10s": 10, "007min": 420, "25h": 90_000, "min": 60, "1.5h": 5_400, "2D": 172_800}
     assert {rule: times.rule_seconds(rule) for rule in good} == good
-    for rule in bad:
+    for rule in ["0min", "-1s", "500ms", "1500ms", "1MS", "fast"]:
         with pytest.raises(ValueError, match="resample rule"):
             times.rule_seconds(rule)
 
