@@ -22,14 +22,14 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def microsecond() -> Column:
-    """The smallest step between two times."""
-    return F.expr("INTERVAL '0.000001' SECOND")
+def duration(seconds: float) -> Column:
+    """An interval that can be added to a time."""
+    return F.expr(f"INTERVAL '{seconds:.6f}' SECOND")
 
 
-def duration(seconds: int) -> Column:
-    """An interval that can be added to a time."""
-    return F.expr(f"INTERVAL '{seconds}' SECOND")
+def microsecond() -> Column:
+    """The smallest step between two times."""
+    return duration(1 / MICROS)
 
 
 def micros_between(earlier: Column, later: Column) -> Column:

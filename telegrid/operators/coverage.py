@@ -1,50 +1,90 @@
 """Looking up very many points (``ts``, never null) in intervals, without multiplying them where intervals overlap.
 
-Each lookup has two exact forms. When the intervals are measured to be few, and not piled up once flattened,
-they are broadcast and the points never move. Otherwise points and interval bounds are sorted together and
-swept once, which costs the same however the intervals overlap.
+Each lookup has two exact forms. When the intervals are measured to be few and not piled up, they are
+broadcast and the points never move. Otherwise points and interval bounds are sorted together and swept
+once, which costs the same however the intervals overlap.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.functions.times import HOUR, MICROS, clock_bin, floor_div, micros_between, to_micros
-from telegrid.operators.intervals import least_spans, proper, with_episodes
+from telegrid.operators.intervals import least_spans, merged, proper
 from telegrid.operators.ordered import running
 from telegrid.workspace import materialize
 
-MAX_INDEXED_BYTES = 32 * 2**20
+MAX_INDEXED_BYTES = 96 * 2**20
 MAX_INTERVALS_PER_CELL = 256
 
-Lookup = Callable[[DataFrame], DataFrame]
+_CELLS_PER_INTERVAL = 8
+
+
+@dataclass(frozen=True)
+class _Index:
+    """Intervals listed under every time cell they touch, small enough to broadcast."""
+
+    entries: DataFrame
+    keys: Sequence[str]
+    cell_micros: int
+
+    @classmethod
+    def build(cls, intervals: DataFrame, keys: Sequence[str]) -> "_Index | None":
+        """The index, or None if the intervals are too many or a point would be compared with too many."""
+        count, row_bytes, mean_length = intervals.agg(
+            F.count("*"),
+            F.max(F.octet_length(F.struct("*").cast("string"))),
+            F.avg(micros_between(F.col("start_time"), F.col("end_time"))),
+        ).first()
+        # With n cells to the mean length, an interval is listed at most n + 2 times on average.
+        cells_per_interval = min(_CELLS_PER_INTERVAL, MAX_INDEXED_BYTES // max(count * (row_bytes or 0), 1) - 2)
+        if cells_per_interval < 1:
+            return None
+        width = max(MICROS, int(mean_length or 0) // cells_per_interval)
+        first, last = (floor_div(to_micros(F.col(bound)), width) for bound in ("start_time", "end_time"))
+        entries = intervals.withColumn("cell", F.explode(F.sequence(first, last)))
+        if not entries.groupBy(*keys, "cell").count().where(F.col("count") > MAX_INTERVALS_PER_CELL).isEmpty():
+            return None
+        renamed = entries.withColumnsRenamed({name: f"entry_{name}" for name in (*keys, "cell")})
+        return cls(F.broadcast(renamed), keys, width)
+
+    def place(self, points: DataFrame) -> DataFrame:
+        """The points with their keys, time and cell under names that nothing in an interval subquery can shadow."""
+        cell = floor_div(to_micros(F.col("ts")), self.cell_micros)
+        return points.withColumns({"point_cell": cell} | {f"point_{name}": F.col(name) for name in (*self.keys, "ts")})
+
+    def holds(self, of_point: Callable[[str], Column] = F.col) -> Column:
+        """The condition that an entry holds a placed point, whose columns ``of_point`` refers to."""
+        same = (F.col(f"entry_{name}") == of_point(f"point_{name}") for name in (*self.keys, "cell"))
+        return reduce(and_, same, of_point("point_ts").between(F.col("start_time"), F.col("end_time")))
 
 
 def flag_covered(points: DataFrame, intervals: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add the flag ``name``: whether an interval of equal ``keys`` holds the point."""
     intervals = proper(intervals).select(*keys, "start_time", "end_time")
-    if not (with_holders := _broadcast_index(intervals, keys, [])):
-        episodes = with_episodes(intervals, keys).groupBy(*keys, F.col("episode_start").alias("start_time"))
-        intervals = materialize(episodes.agg(F.max("end_time").alias("end_time")))
-        with_holders = _broadcast_index(intervals, keys, [])
-    if with_holders:
-        looked_up, covered = with_holders(points), F.size("holders") > 0
-    else:
-        starts = intervals.select(*keys, F.col("start_time").alias("ts"), "end_time", F.lit(-1).alias("side"))
-        looked_up = _sweep(points, starts, keys, maxima={"reach": F.col("end_time")}).where(F.col("side") == 0)
-        covered = F.col("reach") >= F.col("ts")
-    return looked_up.select(*points.columns, F.coalesce(covered, F.lit(False)).alias(name))
+    if not (index := _Index.build(intervals, keys)):
+        intervals = materialize(merged(intervals, keys))
+        index = _Index.build(intervals, keys)
+    if index:
+        holders = index.entries.where(index.holds(lambda column: F.col(column).outer()))
+        return index.place(points).select(*points.columns, holders.exists().alias(name))
+    starts = intervals.select(*keys, F.col("start_time").alias("ts"), "end_time", F.lit(-1).alias("side"))
+    swept = _sweep(points, starts, keys, maxima={"reach": F.col("end_time")}).where(F.col("side") == 0)
+    return swept.select(*points.columns, F.coalesce(F.col("reach") >= F.col("ts"), F.lit(False)).alias(name))
 
 
 def count_points(
     points: DataFrame, intervals: DataFrame, interval_id: str, name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per ``interval_id``, the number ``name`` of points it holds. Intervals without any are left out."""
-    points, intervals = points.select(*keys, "ts").dropna(), proper(intervals)
-    if with_holders := _broadcast_index(intervals, keys, [interval_id]):
-        held = with_holders(points).select(F.explode(f"holders.{interval_id}").alias(interval_id))
-        return held.groupBy(interval_id).agg(F.count("*").alias(name))
+    points = points.select(*keys, "ts").dropna()
+    intervals = proper(intervals).select(*keys, interval_id, "start_time", "end_time")
+    if index := _Index.build(intervals, keys):
+        return index.place(points).join(index.entries, index.holds()).groupBy(interval_id).agg(F.count("*").alias(name))
     bounds = F.stack(F.lit(2), "start_time", F.lit(-1), "end_time", F.lit(1)).alias("ts", "side")
     is_point = (F.col("side") == 0).cast("int")
     return (
@@ -56,59 +96,37 @@ def count_points(
     )
 
 
-def least_holder_lookup(intervals: DataFrame, rank: str, details: Sequence[str]) -> Lookup:
-    """A function that gives points the unique ``rank`` and the ``details`` of the least interval holding them.
+class LeastHolder:
+    """Gives points the unique ``rank`` and the ``details`` of the least interval that holds them.
 
-    The intervals are prepared once, so the function is cheap to apply to every batch of a stream.
+    The intervals are made disjoint once, so the lookup is cheap to apply to every batch of a stream.
     """
-    intervals, columns = materialize(proper(intervals)), [rank, *details]
-    if not (with_holders := _broadcast_index(intervals, [], columns)):
-        intervals = materialize(least_spans(intervals, rank).join(intervals.select(columns), rank))
-        with_holders = _broadcast_index(intervals, [], columns)
 
-    def look_up(points: DataFrame) -> DataFrame:
-        if with_holders:
-            looked_up, least = with_holders(points), F.get("holders", 0)
-        else:
-            span = F.struct("end_time", *columns).alias("span")
-            starts = intervals.select(F.col("start_time").alias("ts"), span, F.lit(-1).alias("side"))
-            looked_up = _sweep(points, starts, [], maxima={"latest": F.col("span")}).where(F.col("side") == 0)
-            least = F.when(F.col("latest.end_time") >= F.col("ts"), F.col("latest"))
-        return looked_up.select(*points.columns, *(least[column].alias(column) for column in columns))
-
-    return look_up
+    def __init__(self, intervals: DataFrame, rank: str, details: Sequence[str]) -> None:
+        self._columns = [rank, *details]
+        intervals = materialize(intervals.select(*self._columns, "start_time", "end_time"))
+        described = intervals.select(self._columns)
+        self._use(least_spans(intervals, rank).join(described, rank))
+        if not self._index:
+            self._use(merged(self._spans, [rank]).join(described, rank))
+
+    def _use(self, spans: DataFrame) -> None:
+        self._spans = materialize(spans)
+        self._index = _Index.build(self._spans, [])
+
+    def apply(self, points: DataFrame) -> DataFrame:
+        """The points with the added columns, which are null where no interval holds them."""
+        if self._index:
+            joined = self._index.place(points).join(self._index.entries, self._index.holds(), "left")
+            return joined.select(*points.columns, *self._columns)
+        span = F.struct("end_time", *self._columns).alias("span")
+        starts = self._spans.select(F.col("start_time").alias("ts"), span, F.lit(-1).alias("side"))
+        swept = _sweep(points, starts, [], maxima={"latest": F.col("span")}).where(F.col("side") == 0)
+        holder = F.when(F.col("latest.end_time") >= F.col("ts"), F.col("latest"))
+        return swept.select(*points.columns, *(holder[column].alias(column) for column in self._columns))
 
 
 def _sweep(points: DataFrame, marks: DataFrame, keys: Sequence[str], **aggregates: dict[str, Column]) -> DataFrame:
     """Run over points and marks in time order. A mark's ``side`` puts it before or after points of its time."""
     events = points.withColumn("side", F.lit(0)).unionByName(marks, allowMissingColumns=True)
     return running(events, keys, ["ts", "side"], clock_bin("ts", HOUR), **aggregates)
-
-
-def _broadcast_index(intervals: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Lookup | None:
-    """A function that adds ``holders``, a point's intervals sorted by ``columns``; None if they are too many."""
-    entry = F.struct(*columns, "start_time", "end_time")
-    count, entry_bytes, mean_length = intervals.agg(
-        F.count("*"),
-        F.max(F.octet_length(entry.cast("string"))),
-        F.avg(micros_between(F.col("start_time"), F.col("end_time"))),
-    ).first()
-    if count * (entry_bytes or 0) > MAX_INDEXED_BYTES:
-        return None
-
-    # Cells of half the mean length list an interval at most four times on average.
-    def cell(time: str) -> Column:
-        return floor_div(to_micros(F.col(time)), max(MICROS, int(mean_length or 0) // 2))
-
-    entries = intervals.withColumn("_cell", F.explode(F.sequence(cell("start_time"), cell("end_time"))))
-    cells = entries.groupBy(*keys, "_cell")
-    if not cells.count().where(F.col("count") > MAX_INTERVALS_PER_CELL).isEmpty():
-        return None
-    index = materialize(cells.agg(F.sort_array(F.collect_list(entry)).alias("holders")))
-
-    def with_holders(points: DataFrame) -> DataFrame:
-        nearby = points.withColumn("_cell", cell("ts")).join(F.broadcast(index), [*keys, "_cell"], "left")
-        holders = F.filter("holders", lambda held: F.col("ts").between(held["start_time"], held["end_time"]))
-        return nearby.withColumn("holders", holders)
-
-    return with_holders

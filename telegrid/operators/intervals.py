@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telegrid.functions.times import DAY, clock_bin, duration, floor_div, microsecond, to_micros
+from telegrid.functions.times import DAY, MICROS, clock_bin, duration, floor_div, microsecond, to_micros
 from telegrid.operators.ordered import running
 from telegrid.workspace import BROADCAST_ROWS, materialize
 
@@ -24,7 +24,7 @@ def proper(intervals: DataFrame) -> DataFrame:
 
 
 def with_episodes(
-    intervals: DataFrame, keys: Sequence[str] = (), gap_seconds: int = 0, *, sparse: bool = False
+    intervals: DataFrame, keys: Sequence[str] = (), gap_seconds: float = 0, *, sparse: bool = False
 ) -> DataFrame:
     """Add ``episode_start``, shared by all intervals of a key that are chained by gaps up to ``gap_seconds``.
 
@@ -39,6 +39,12 @@ def with_episodes(
     return opened.select(*intervals.columns, F.coalesce("opening", "opened").alias("episode_start"))
 
 
+def merged(intervals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per key, the fewest intervals that hold the same instants."""
+    chained = with_episodes(intervals.select(*keys, "start_time", "end_time"), keys, gap_seconds=1 / MICROS)
+    return chained.groupBy(*keys, F.col("episode_start").alias("start_time")).agg(F.max("end_time").alias("end_time"))
+
+
 def _cell(number: Column, level: Column) -> Column:
     return F.call_function("shiftright", number, level)
 
@@ -126,11 +132,10 @@ def least_covering(times: DataFrame, intervals: DataFrame, rank: str, tick_micro
 
 
 def least_spans(intervals: DataFrame, rank: str) -> DataFrame:
-    """The fewest disjoint intervals that hold the same instants, each with the least ``rank`` in force in it."""
+    """Disjoint intervals that hold the same instants, each with the least ``rank`` in force throughout it."""
     bounds = F.explode(F.array("start_time", F.col("end_time") + microsecond()))
     changes = materialize(proper(intervals).select(bounds.alias("ts")).distinct())
     stretches = running(changes, [], ["ts"], clock_bin("ts", DAY), maxima={"start_time": F.col("ts")})
     winners = least_covering(changes, intervals, rank).withColumnRenamed("ts", "start_time")
-    touching = materialize(stretches.join(winners, "start_time").withColumnRenamed("ts", "end_time"))
-    spans = with_episodes(touching, [rank]).groupBy(rank, F.col("episode_start").alias("start_time"))
-    return spans.agg((F.max("end_time") - microsecond()).alias("end_time"))
+    spans = stretches.join(winners, "start_time")
+    return spans.select(rank, "start_time", (F.col("ts") - microsecond()).alias("end_time"))

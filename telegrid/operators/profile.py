@@ -48,7 +48,7 @@ def repeated_times(samples: DataFrame) -> DataFrame:
     )
     differ = F.col("low_reading") < F.col("high_reading")
     undecided = broadcast_if_small(repeated.where(differ & (F.col("n_finite") > 2)).select(key))
-    counted = samples.distinct().join(undecided, key, "left_semi").groupBy(key).count()
+    counted = samples.dropna().distinct().join(undecided, key, "left_semi").groupBy(key).count()
     n_values = F.coalesce("count", F.least("n_finite", F.when(differ, 2).otherwise(1))).alias("n_values")
     return repeated.join(counted, key, "left").select(*key, "n_rows", n_values, "low_reading", "high_reading")
 

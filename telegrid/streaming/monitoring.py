@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from telegrid.functions.times import MINUTE, clock_bin, duration, period_number
 from telegrid.functions.values import is_finite, z_score
 from telegrid.jobs.updates import PERIOD_DAYS, with_period
-from telegrid.operators.coverage import least_holder_lookup
+from telegrid.operators.coverage import LeastHolder
 from telegrid.operators.intervals import with_episodes
 from telegrid.operators.labels import first_entries, with_classes
 from telegrid.operators.samples import BY_CHANNEL, is_usable, timed
@@ -105,12 +105,12 @@ class TaggedSamples(MicroBatchJob):
 
     def __init__(self, labels: DataFrame, catalogue: DataFrame, folder: str) -> None:
         super().__init__(labels.sparkSession, folder)
-        self.tag = least_holder_lookup(with_classes(labels, first_entries(catalogue)), "label_seq", ["class_name"])
+        self.in_force = LeastHolder(with_classes(labels, first_entries(catalogue)), "label_seq", ["class_name"])
         schema = "channel_id bigint, ts timestamp_ntz, reading double, label_seq bigint, class_name string"
         self.samples = PartTable(self.spark, f"{folder}/tagged_samples", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.samples.put(f"batch-{batch_id}", self.tag(timed(batch).drop("received_at")))
+        self.samples.put(f"batch-{batch_id}", self.in_force.apply(timed(batch).drop("received_at")))
 
     def result(self) -> DataFrame:
         return self.samples.read()

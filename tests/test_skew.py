@@ -81,10 +81,10 @@ def test_a_pile_of_labels_is_flattened_so_that_samples_still_need_no_shuffle(spa
     pile = range(coverage.MAX_INTERVALS_PER_CELL + 1)
     labels = labels_of(spark, [(f"id_{no}", 1, -no, 1 + no) for no in pile])
     samples = samples_of(spark, [(1, minute, 1.0) for minute in (-900, -7, -6.5, 1, 20, 900)])
-    assert coverage._broadcast_index(labels, [], []) is None
+    assert coverage._Index.build(labels, []) is None
 
     flagged = coverage.flag_covered(samples, labels, "held")
-    tagged = coverage.least_holder_lookup(labels, "label_seq", ["anomaly_id"])(flagged)
+    tagged = coverage.LeastHolder(labels, "label_seq", ["anomaly_id"]).apply(flagged)
     expected = [(False, None), (True, "id_7"), (True, "id_7"), (True, "id_0"), (True, "id_19"), (False, None)]
     assert [row[1:] for row in tuples(tagged, "ts", "held", "anomaly_id")] == expected
     tagged.explain()
