@@ -5,6 +5,7 @@ saw follows the proposal with the least hash. That removes at least a constant s
 of any length takes a logarithmic number of steps, each smaller than the last.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,26 +16,32 @@ from pyspark.sql import functions as F
 
 from telegrid.workspace import materialize
 
+# Small partitions are put together up to this size, as a task that sees more edges contracts more of them.
+EDGES_PER_TASK = 250_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each text ``node`` with a ``component`` that it shares with all it reaches by edges (``node``, ``other``)."""
-    contractions = []
+    """Each ``node`` with a ``component`` that it shares with all it reaches by edges (``node``, ``other``)."""
+    contractions, kind = [], dict(nodes.dtypes)["node"]
     edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
-    while not edges.isEmpty():
+    while tasks := math.ceil(edges.count() / EDGES_PER_TASK):
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(len(contractions))) for end in ("node", "other")}
         into = materialize(
-            edges.withColumns(ranks)
-            .mapInArrow(_merge_locally, "source string, target string, rank bigint")
+            edges.coalesce(tasks)
+            .withColumns(ranks)
+            .mapInArrow(_merge_locally, f"source {kind}, target {kind}, rank bigint")
             .groupBy("source")
             .agg(F.min(F.struct("rank", "target"))["target"].alias("target"))
         )
+        contractions.append(into)
+        if tasks == 1:
+            break
         moved = edges.join(into.toDF("node", "left"), "node").join(into.toDF("other", "right"), "other")
         edges = materialize(
             moved.where(F.col("left") != F.col("right"))
             .select(F.least("left", "right").alias("node"), F.greatest("left", "right").alias("other"))
             .distinct()
         )
-        contractions.append(into)
 
     # Composing from the last, smallest step backwards keeps the total work linear.
     *earlier, final = [nodes.select(F.col("node").alias("source"), F.col("node").alias("target")), *contractions]
@@ -44,6 +51,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return final.toDF("node", "component")
 
 
+def least_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size - 1`` that a task holds, the least node that the edges connect it to."""
+    root = np.arange(size)
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Propose for each node of a partition the lowest-ranked node that the partition's edges connect it to."""
     parts = list(batches)
@@ -55,10 +72,5 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     distinct = ends.group_by(["rank", "id"], use_threads=False).aggregate([])
     ranked = distinct.sort_by([("rank", "ascending"), ("id", "ascending")])
     one, other = pc.index_in(ends["id"], ranked["id"]).to_numpy().reshape(2, -1)
-    root = np.arange(len(ranked))
-    while (root[one] != root[other]).any():
-        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-        while (root[root] != root).any():
-            root = root[root]
-    chosen = ranked.take(root)
+    chosen = ranked.take(least_reachable(len(ranked), one, other))
     yield from pa.table({"source": ranked["id"], "target": chosen["id"], "rank": chosen["rank"]}).to_batches()

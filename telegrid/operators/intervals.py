@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from telegrid.functions.times import DAY, MICROS, clock_bin, duration, floor_div, microsecond, to_micros
 from telegrid.operators.ordered import running
-from telegrid.workspace import BROADCAST_ROWS, materialize
+from telegrid.workspace import join_side, materialize, row_bytes
 
 # Range joins use cells of 2**28 microseconds (4.5 minutes) and coarser ones, each 2**6 times the last.
 _FINEST_CELL_BITS = 28
@@ -62,15 +62,14 @@ def join_points(points: DataFrame, intervals: DataFrame, keys: Sequence[str] = (
         .withColumn("_level", (_FINEST_CELL_BITS + _JOIN_LEVEL_BITS * F.greatest(coarsening, F.lit(0))).cast("int"))
         .withColumn("_cell", F.explode(F.sequence(_cell(start, level), _cell(end, level))))
     )
-    cells_per_level = dict(cells.groupBy("_level").count().collect())
+    bytes_per_level = dict(cells.groupBy("_level").agg(F.sum(row_bytes(cells))).collect())
     probes = (
         points.withColumn("_at", to_micros(F.col("ts")))
-        .withColumn("_level", F.explode(F.lit(sorted(cells_per_level)).cast("array<int>")))
+        .withColumn("_level", F.explode(F.lit(sorted(bytes_per_level)).cast("array<int>")))
         .withColumn("_cell", _cell(F.col("_at"), level))
     )
-    cells = cells.hint("broadcast" if sum(cells_per_level.values()) <= BROADCAST_ROWS else "merge")
     return (
-        probes.join(cells, [*keys, "_level", "_cell"])
+        probes.join(join_side(cells, sum(bytes_per_level.values())), [*keys, "_level", "_cell"])
         .where(F.col("ts").between(F.col("start_time"), F.col("end_time")))
         .drop("_at", "_level", "_cell")
     )

@@ -1,10 +1,13 @@
 """Small metadata files and plain outputs, on whatever file system the session can reach."""
 
 import json
+import re
 import uuid
 from contextlib import AbstractContextManager
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from telegrid.errors import StorageError
@@ -22,6 +25,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def for_tasks(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system through which tasks reach ``path``, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(qualified(spark, path), safe=":/@")))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

@@ -10,14 +10,17 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from telegrid.errors import StorageError
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 48 * 2**20
+
+# What Spark sets aside for any one value in a row, and for a row in a hash table.
+_SLOT_BYTES, _ROW_BYTES = 8, 24
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,13 +47,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes as part of a broadcast."""
+
+    def size(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            content = sum(size(value[field.name], field.dataType) for field in kind)
+        elif isinstance(kind, ArrayType):
+            content = F.aggregate(value, F.lit(0).cast("long"), lambda total, one: total + size(one, kind.elementType))
+        elif isinstance(kind, StringType | BinaryType):
+            content = F.octet_length(value)
+        else:
+            return F.lit(_SLOT_BYTES)
+        return F.zeroifnull(content) + _SLOT_BYTES
+
+    return sum((size(rows[field.name], field.dataType) for field in rows.schema), F.lit(_ROW_BYTES).cast("long"))
+
+
+def join_side(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """Mark a join side of known size for broadcast or, if it is large, for a shuffle."""
+    return rows.hint("broadcast" if (measured_bytes or 0) < BROADCAST_BYTES else "merge")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count a join side of narrow rows, then mark it for broadcast or, if it is large, for a shuffle.
+    """Measure a join side in bytes, then mark it for broadcast or, if it is large, for a shuffle.
 
     As a checkpoint it enters that shuffle with no partitioning of its own, which lets Spark split hot keys.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows.hint("merge")
+    return join_side(rows, rows.agg(F.sum(row_bytes(rows))).first()[0])
 
 
 def task_count(spark: SparkSession) -> int:

@@ -31,8 +31,7 @@ from tests.rows import at, labels_of, samples_of, tuples
 
 @pytest.fixture
 def nothing_is_small(monkeypatch):
-    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(intervals, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(coverage, "MAX_INDEXED_BYTES", 0)
     monkeypatch.setattr(align, "COPIES_PER_CHUNK", 2)
     monkeypatch.setattr(ordered, "_hot_slices", lambda _summary: F.col("_size") > 2)
@@ -91,7 +90,19 @@ def test_a_pile_of_labels_is_flattened_so_that_samples_still_need_no_shuffle(spa
     assert "hashpartitioning" not in capsys.readouterr().out
 
 
-def test_long_chains_connect_across_partitions(spark):
+def test_a_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", 10_000)
+    samples = samples_of(spark, [(1, 1, 1.0)])
+    for length, strategy in ((10, "BroadcastHashJoin"), (20_000, "SortMergeJoin")):
+        labels = labels_of(spark, [("x" * length, 1, 0, 2)])
+        nested = labels.select(F.col("label_seq").alias("channel_id"), F.array(F.struct("anomaly_id")).alias("ids"))
+        samples.join(workspace.broadcast_if_small(nested), "channel_id").explain()
+        intervals.join_points(samples, labels).explain()
+        assert capsys.readouterr().out.count(strategy) == 2
+
+
+def test_long_chains_connect_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr("telegrid.operators.components.EDGES_PER_TASK", 50)
     nodes = spark.range(600).select(F.col("id").cast("string").alias("node"))
     edges = spark.range(599).where("id <> 299").selectExpr("string(id) AS node", "string(id + 1) AS other")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
