@@ -33,11 +33,6 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     return (batch[part] for batch in batches for part in slices(text_bytes(batch["text"]), limit))
 
 
-def or_empty(text: Column | str) -> Column:
-    """A text column with null as the empty text."""
-    return F.coalesce(text, F.lit(""))
-
-
 def map_texts(
     function: Callable[[pa.Array], pa.Array], texts: Column, result_type: str, limit: int = SLICE_BYTES
 ) -> Column:
