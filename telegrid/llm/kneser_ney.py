@@ -164,12 +164,12 @@ def _token_level(keys: np.ndarray, counts: np.ndarray, telling: np.ndarray, tota
     unseen = DISCOUNT * types / totals.sum() / _ASSUMED_VOCABULARY
     shared = (counts.sum(axis=1, keepdims=True) - DISCOUNT) / totals.sum() + unseen
     own, shared_of_own = counts[telling], shared[telling]
-    # One further continuation per class leaves room for all other tokens, even in a class without any text.
-    sizes = totals + 1
-    scale = (1 - own.sum(axis=0) / sizes) / (1 - shared_of_own.sum())
-    probabilities = shared * scale
-    discounts = np.minimum(own, DISCOUNT)
-    probabilities[telling] = (own - discounts + discounts.sum(axis=0) * (shared_of_own / shared_of_own.sum())) / sizes
+    # One imagined continuation per class, half of it a telling token, keeps every probability above zero.
+    sizes, imagined = totals + 1, telling.any() / 2
+    scale = (1 - (own.sum(axis=0) + imagined) / sizes) / (1 - shared_of_own.sum())
+    probabilities, discounts = shared * scale, np.minimum(own, DISCOUNT)
+    handed_back = (discounts.sum(axis=0) + imagined) * (shared_of_own / shared_of_own.sum())
+    probabilities[telling] = (own - discounts + handed_back) / sizes
     return Table.of(keys, probabilities, unseen * scale)
 
 
