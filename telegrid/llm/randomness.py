@@ -30,6 +30,9 @@ ENCODINGS = {
 # The least that each character of a word that is not random is assumed to add to the sum of squared statistics.
 MISFIT_PER_CHARACTER = 0.8
 
+# A long word is tested in blocks of 256 to 511 characters, as taking it apart needs many times its memory.
+_BLOCK = r".{256}(?=.{256})|.+"
+
 
 def battery(word: Column) -> Column:
     """A word's ``encoding`` and its statistics ``uniformity``, ``groups``, ``runs`` and ``serial``.
@@ -49,13 +52,16 @@ def battery(word: Column) -> Column:
 def p_value(word: Column) -> Column:
     """The chance that a word of this length that is not random fits as well as this one; 1 without an encoding."""
 
-    def from_statistics(tests: Column) -> Column:
+    def misfit(tests: Column) -> Column:
         # Characters that are spread more evenly than expected are no sign of a name.
         squares = [F.greatest(tests[name], F.lit(0)) ** 2 for name in ("uniformity", "groups")]
-        misfit = sum(squares) + tests["runs"] ** 2 + tests["serial"] ** 2
-        return _normal_below(F.sqrt(misfit) - F.sqrt(MISFIT_PER_CHARACTER * F.length(word) + 2))
+        return sum(squares) + tests["runs"] ** 2 + tests["serial"] ** 2
+
+    def from_blocks(blocks: Column) -> Column:
+        found = total(F.transform(blocks, lambda block: let(battery(block), misfit)))
+        return _normal_below(F.sqrt(found) - F.sqrt(MISFIT_PER_CHARACTER * F.length(word) + 2 * F.size(blocks)))
 
-    return F.coalesce(let(battery(word), from_statistics), F.lit(1.0))
+    return F.coalesce(let(F.regexp_extract_all(word, F.lit(_BLOCK), 0), from_blocks), F.lit(1.0))
 
 
 def discoveries(tested: Column, rate: float) -> Column:
