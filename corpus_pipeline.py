@@ -6,6 +6,8 @@ back by more than a stage. Null texts stay null until the last stage, which take
 those of ``documents`` pass through the others untouched; and no rows in means no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from telegrid.llm.encoding import vocabulary_file
 from telegrid.llm.jaccard_join import keep_one_per_class
 from telegrid.llm.queries import BYTE_VOCABULARY, toxicity_model
 from telegrid.llm.secret_scan import redact_secrets
+from telegrid.session import create_session
 from telegrid.sources.files import write_table
 from telegrid.workspace import run_folder
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("corpus", help="folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("out", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    write_table(run(create_session(), arguments.corpus), arguments.out)
