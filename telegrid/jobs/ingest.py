@@ -1,22 +1,28 @@
 """Loading delivered files into tables. Bad files are set aside with a reason and never stop a job."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telegrid.functions.times import MINUTE
+from telegrid.functions.channels import archive_channel_id, channel_name
+from telegrid.functions.times import MINUTE, period_number
 from telegrid.operators.align import gather, in_channel_order
 from telegrid.operators.coverage import flag_covered
 from telegrid.operators.fill import fill_linear
 from telegrid.operators.resample import resample
 from telegrid.operators.timeline import number_timeline
-from telegrid.sources import files
-from telegrid.sources.archives import archive_samples, channel_files, open_archives
-from telegrid.sources.decoding import REJECTED_FILES, rejected_files
-from telegrid.sources.deliveries import DeliveryFolders, listed_archives, listed_side_files
+from telegrid.sources import files, ingested
+from telegrid.sources.archives import archive_outcomes, archive_samples, channel_files, open_archives
+from telegrid.sources.decoding import REJECTED_FILES, one_row_per_file, rejected_files
+from telegrid.sources.deliveries import DeliveryFolders, listed_archives, listed_side_files, with_payloads
 from telegrid.sources.side_tables import (
+    CATALOGUE_COLUMNS,
+    CATALOGUE_FILE,
     LABEL_COLUMNS,
     LABEL_FILE,
     LABEL_TIME_COLUMNS,
+    catalogue_records,
     label_records,
     open_side_files,
     strict_verdicts,
@@ -25,52 +31,75 @@ from telegrid.sources.store import PartTable
 from telegrid.workspace import in_parallel, materialize
 
 BY_DELIVERY = ["delivery_id"]
+SAMPLES_PER_STRETCH = 20_000_000
 
-_SAMPLES = "delivery_id bigint, channel_id bigint, record_no bigint, ts timestamp_ntz, reading double"
-_LABELS = (
-    "delivery_id bigint, record_no bigint, anomaly_id string, channel_name string, channel_id bigint,"
-    " start_time timestamp_ntz, end_time timestamp_ntz"
-)
+_FILE = ["delivery_id", "file_name"]
 
 
 class ArchiveStore:
-    """The ``samples`` of ingested archives, partitioned by channel, and the ``quarantine`` of rejected ones."""
+    """The ``samples`` of ingested archives, the ``quarantine`` of rejected ones, and a ``ledger`` of all files seen."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.samples = PartTable(spark, f"{folder}/samples", _SAMPLES, partition_by=["channel_id"])
+        self.samples = ingested.sample_table(spark, folder)
         self.quarantine = PartTable(spark, f"{folder}/quarantine", REJECTED_FILES)
         self.ledger = PartTable(spark, f"{folder}/ledger", "delivery_id bigint, file_name string")
 
+    def read(self) -> DataFrame:
+        """The samples, each with the delivery and record it came from."""
+        return self.samples.read().drop("first_day", "last_day")
+
+    def ignored(self) -> DataFrame:
+        """The files in archive folders that were left alone because they are not named as channel files."""
+        return self.ledger.read().where(archive_channel_id(F.col("file_name")).isNull())
+
+    def unseen(self, archives: DataFrame, part: str) -> DataFrame:
+        """The files that no part of the ledger lists, other than an interrupted attempt at ``part``."""
+        return archives.join(self.ledger.read(set(self.ledger.pieces()) - {part}), _FILE, "left_anti")
+
     def load(self, part: str, archives: DataFrame, *, allow_pickle: bool = False) -> DataFrame:
-        """Store the outcome of ``archives`` as ``part`` and return their samples. Each is decoded once."""
-        opened = materialize(open_archives(archives, allow_pickle=allow_pickle))
-        samples = archive_samples(opened)
+        """Store the outcome of a checkpoint of listed files as ``part``, and return their samples.
+
+        Each archive is read and decoded once, in one task. The ledger is written last.
+        """
+        outcomes = materialize(archive_outcomes(open_archives(archives, allow_pickle=allow_pickle)))
+        samples = outcomes.dropna(subset="ts").drop("reason")
+        file_name = F.concat(channel_name(F.col("channel_id")), F.lit(".zip"))
         in_parallel(
             archives.sparkSession,
-            lambda: self.samples.put(part, samples),
-            lambda: self.quarantine.put(part, rejected_files(opened)),
+            lambda: self.samples.put(part, _in_stretches(samples)),
+            lambda: self.quarantine.put(part, outcomes.dropna(subset="reason").withColumn("file_name", file_name)),
         )
+        self.ledger.put(part, archives)
         return samples
 
     def ingest(self, deliveries: DeliveryFolders, *, allow_pickle: bool = False) -> None:
         """Load the archives that the ledger does not list yet.
 
-        The ledger is written last and numbers the loads. A load that was cut short is therefore done again
-        under the same number, replacing what it had stored.
+        The ledger numbers the loads. A load that was cut short is therefore done again under the same number,
+        replacing what it had stored.
         """
-        listed = channel_files(listed_archives(deliveries.listing()))
-        new = materialize(listed.join(self.ledger.read(), ["delivery_id", "file_name"], "left_anti"))
+        part = f"load-{len(self.ledger.pieces())}"
+        new = materialize(self.unseen(listed_archives(deliveries.listing()), part))
         if not new.isEmpty():
-            part = f"load-{len(self.ledger.pieces())}"
-            self.load(part, deliveries.fetch(new), allow_pickle=allow_pickle)
-            self.ledger.put(part, new)
+            self.load(part, new, allow_pickle=allow_pickle)
+
+
+def _in_stretches(samples: DataFrame) -> DataFrame:
+    """Add the ``first_day`` and ``last_day`` of stretches so long that a channel fills files of a good size."""
+    day = period_number(F.col("ts"), 1)
+    count, channels, first, last = samples.agg(
+        F.count("*"), F.approx_count_distinct("channel_id"), F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))
+    ).first()
+    days = math.ceil((last - first + 1) / math.ceil((count + 1) / max(channels, 1) / SAMPLES_PER_STRETCH))
+    first_day = day - (day - first) % days
+    return samples.withColumns({"first_day": first_day, "last_day": first_day + days - 1})
 
 
 class LabelStore:
     """The ``labels`` of strictly loaded label files, and the ``quarantine`` that keeps rejected files whole."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.labels = PartTable(spark, f"{folder}/labels", _LABELS)
+        self.labels = ingested.label_table(spark, folder)
         self.quarantine = PartTable(spark, f"{folder}/quarantine", "delivery_id bigint, status string, payload binary")
         self.ledger = PartTable(spark, f"{folder}/ledger", "delivery_id bigint, status string, first_bad_record bigint")
 
@@ -84,7 +113,7 @@ class LabelStore:
         verdicts, accepted = materialize(strict_verdicts(opened)), F.col("status") == "ok"
         records = label_records(opened).join(verdicts.where(accepted), BY_DELIVERY, "left_semi")
         self.labels.put(part, records.sortWithinPartitions("delivery_id", "record_no"))
-        self.quarantine.put(part, new.join(verdicts.where(~accepted), BY_DELIVERY))
+        self.quarantine.put(part, with_payloads(new.join(verdicts.where(~accepted), BY_DELIVERY)))
         self.ledger.put(part, verdicts.replace("ok", "loaded", "status"))
 
     def report(self) -> DataFrame:
@@ -93,9 +122,34 @@ class LabelStore:
         return self.ledger.read().join(loaded, BY_DELIVERY, "left").fillna(0, ["n_loaded"])
 
 
+def ingest_catalogues(side_files: DataFrame, folder: str) -> None:
+    """Load the catalogue files that the ``ledger`` in ``folder``, which has each one's status, does not list yet."""
+    spark = side_files.sparkSession
+    ledger = PartTable(spark, f"{folder}/ledger", "delivery_id bigint, status string")
+    new = side_files.join(ledger.read(), BY_DELIVERY, "left_anti")
+    opened, part = materialize(open_side_files(new, CATALOGUE_FILE, CATALOGUE_COLUMNS)), f"load-{len(ledger.pieces())}"
+    if not opened.isEmpty():
+        ingested.catalogue_table(spark, folder).put(part, catalogue_records(opened))
+        ledger.put(part, one_row_per_file(opened))
+
+
+def ingest_deliveries(deliveries: DeliveryFolders, root: str, *, allow_pickle: bool = False) -> ingested.IngestedStore:
+    """Load the archives, label files and catalogues that are new into a store that then serves as a data root."""
+    spark = deliveries.spark
+
+    def ingest_side_files() -> None:
+        side_files = materialize(listed_side_files(deliveries.listing(), LABEL_FILE, CATALOGUE_FILE))
+        LabelStore(spark, f"{root}/{ingested.LABELS}").ingest(side_files)
+        ingest_catalogues(side_files, f"{root}/{ingested.CATALOGUE}")
+
+    archives = ArchiveStore(spark, f"{root}/{ingested.ARCHIVES}")
+    in_parallel(spark, lambda: archives.ingest(deliveries, allow_pickle=allow_pickle), ingest_side_files)
+    return ingested.IngestedStore(spark, root)
+
+
 def ingest_labels(deliveries: DeliveryFolders, folder: str) -> DataFrame:
     """Write all deliveries' labels as a typed table, bad times as nulls, and report the files left out."""
-    label_files = deliveries.fetch(listed_side_files(deliveries.listing(), LABEL_FILE))
+    label_files = listed_side_files(deliveries.listing(), LABEL_FILE)
     opened = materialize(open_side_files(label_files, LABEL_FILE, LABEL_COLUMNS))
     files.write_table(rejected_files(opened), f"{folder}/rejected_files")
     return files.write_table(label_records(opened).drop("bad_time"), f"{folder}/labels")
@@ -104,12 +158,11 @@ def ingest_labels(deliveries: DeliveryFolders, folder: str) -> DataFrame:
 def delivery_frames(deliveries: DeliveryFolders, folder: str, seconds: int = MINUTE) -> DataFrame:
     """Write each delivery's own merged, filled and labelled frame, and report the deliveries that have none."""
     listing = materialize(deliveries.listing())
-    label_files = deliveries.fetch(listed_side_files(listing, LABEL_FILE))
-    opened = materialize(open_side_files(label_files, LABEL_FILE, LABEL_TIME_COLUMNS))
+    opened = materialize(open_side_files(listed_side_files(listing, LABEL_FILE), LABEL_FILE, LABEL_TIME_COLUMNS))
     verdicts = materialize(strict_verdicts(opened))
 
     wanted = channel_files(listed_archives(listing)).join(verdicts.where(F.col("status") == "ok"), BY_DELIVERY, "semi")
-    samples = archive_samples(open_archives(deliveries.fetch(wanted)))
+    samples = archive_samples(open_archives(wanted))
     frames = files.write_table(_frames(samples, materialize(label_records(opened)), seconds), f"{folder}/frames")
 
     reason = (

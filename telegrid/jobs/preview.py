@@ -10,8 +10,9 @@ from telegrid.operators.profile import sampling_rates
 from telegrid.sources import files
 from telegrid.sources.archives import archive_records, channel_files, open_archives
 from telegrid.sources.decoding import members, number_field, one_row_per_file, one_row_per_record, time_field
+from telegrid.sources.deliveries import with_payloads
 from telegrid.sources.side_tables import CATALOGUE_FILE, LABEL_FILE, preview_side_tables
-from telegrid.workspace import in_parallel, materialize
+from telegrid.workspace import broadcast_if_small, in_parallel, materialize
 
 SHOWN = 5
 
@@ -43,9 +44,10 @@ def preview(
     in ``folder``.
     """
     delivery = Window.partitionBy("delivery_id")
-    named = channel_files(archives)
+    named = channel_files(archives.select("delivery_id", "file_name"))
     preferred = F.row_number().over(delivery.orderBy(F.col("channel_id") != sample_channel, "file_name"))
-    chosen = named.withColumn("rank", preferred).where(F.col("rank") == 1).drop("rank")
+    names = named.withColumn("rank", preferred).where(F.col("rank") == 1).select("delivery_id", "file_name")
+    chosen = with_payloads(archives.join(broadcast_if_small(names), names.columns, "left_semi"))
     chosen = chosen.withColumn("members", members(F.col("payload")))
     opened = materialize(open_archives(chosen, allow_pickle=allow_pickle))
     records = materialize(archive_records(opened).select("delivery_id", "record_no", "ts", "reading", "fields"))

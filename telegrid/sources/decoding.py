@@ -1,11 +1,13 @@
 """Turning the bytes of delivered files into rows.
 
-Splitting a file into fields runs in Python, because Spark's readers neither open a zip nor accept or reject
-a CSV as a whole. Choosing columns, parsing times and numbers and everything after are column expressions.
+The task that reads a file also splits it into fields, with Arrow, because Spark's readers neither open a zip nor
+accept or reject a CSV as a whole. Choosing columns, parsing times and numbers and everything after are
+column expressions.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from telegrid.functions.times import parse_time
 from telegrid.functions.values import finite, parse_number
+from telegrid.sources.deliveries import LOCATION, for_reading, opened_files
 from telegrid.sources.formats import DAMAGE, Chunk, Content, list_archive, nest, read_archive, read_csv
-from telegrid.workspace import spread
 
 REJECTED_FILES = "delivery_id bigint, file_name string, reason string"
 
@@ -27,7 +29,7 @@ _BATCH_BYTES = 16 * 2**20
 
 
 def decode_csv(files: DataFrame) -> DataFrame:
-    """Replace each file's ``payload`` by its ``status`` (``ok`` or ``unreadable``), header and records.
+    """Replace each file's bytes or location by its ``status`` (``ok`` or ``unreadable``), header and records.
 
     A file becomes one row per chunk of ``records``, the first of which has the number ``first_record``.
     Every chunk repeats the file's ``status``, ``column_names`` and ``n_rows``; there is always at least one.
@@ -88,21 +90,22 @@ def members(payload: Column) -> Column:
     return list_members(payload)
 
 
-def _decode(files: DataFrame, read: Callable[[bytes], Content]) -> DataFrame:
-    kept = files.drop("payload").schema
+def _decode(files: DataFrame, read: Callable[[BinaryIO], Content]) -> DataFrame:
+    kept = files.drop("payload", *LOCATION).schema
     schema = StructType([*kept, *StructType.fromDDL(_DECODED)])
 
     def chunk_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for place, payload in enumerate(batch["payload"]):
+        for place, stream in enumerate(opened_files(batch)):
             try:
-                status, header, chunks = read(payload.as_py())
+                *described, chunks = read(stream)
             except DAMAGE:
-                status, header, chunks = Content("unreadable")
-            n_rows = sum(len(chunk.records) for chunk in chunks) if status == "ok" else None
+                *described, chunks = Content("unreadable")
             first_record = 1
-            for chunk in chunks or [Chunk()]:
-                yield place, status, header, n_rows, first_record, chunk
+            for chunk in chunks:
+                yield place, *described, first_record, chunk
                 first_record += len(chunk.records)
+            if first_record == 1:
+                yield place, *described, first_record, Chunk()
 
     def to_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
         places, *described, chunks = zip(*rows, strict=True)
@@ -125,4 +128,4 @@ def _decode(files: DataFrame, read: Callable[[bytes], Content]) -> DataFrame:
             if pending:
                 yield to_batch(batch, pending)
 
-    return spread(files, "delivery_id", "file_name").mapInArrow(decode, schema)
+    return for_reading(files).mapInArrow(decode, schema)

@@ -4,23 +4,27 @@ Tasks list and read the files themselves. Unlike Spark's binary file source this
 the list of files distributed, and lets a job drop the files it has already loaded before reading a byte.
 """
 
-import re
-from collections.abc import Iterator, Mapping
-from urllib.parse import quote
+import io
+from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telegrid.errors import MissingDataError
+from telegrid.errors import MissingDataError, StorageError
 from telegrid.sources import files
 from telegrid.workspace import spread
 
 ARCHIVE_FOLDER = "channels"
 
-_LISTING = "delivery_id bigint, folder string, file_name string, path string"
-_SAFE_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
+# A file is a row that has either its bytes, ``payload``, or these columns.
+LOCATION = ("root_uri", "path")
+
+_ENTRIES = "path string, is_file boolean, n_bytes bigint"
+_PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
+_BUFFER_BYTES = 2**20
 
 
 class DeliveryFolders:
@@ -28,66 +32,59 @@ class DeliveryFolders:
 
     def __init__(self, spark: SparkSession, root: str, *, single: bool = False) -> None:
         self.spark, self.root, self.single = spark, root, single
-        uri = re.sub("^s3[an]:", "s3:", quote(files.qualified(spark, root), safe=":/@"))
-        self._file_system, self._path = fs.FileSystem.from_uri(uri)
+        self._uri = files.task_uri(spark, root)
+        self._file_system, self._path = fs.FileSystem.from_uri(self._uri)
 
     @classmethod
     def restore(
         cls, root: str, archives: DataFrame | None = None, side_files: DataFrame | None = None
     ) -> "DeliveryFolders":
-        """Write deliveries kept as table rows back into folders. Names that are unsafe as paths are skipped."""
+        """Write deliveries kept as table rows back into folders, every file under its ``stored_name``."""
         parts = [] if archives is None else [archives.withColumn("folder", F.lit(ARCHIVE_FOLDER))]
         parts += [] if side_files is None else [side_files.withColumn("folder", F.lit(""))]
         folders = cls(parts[0].sparkSession, root)
         folders._file_system.create_dir(folders._path)
         for part in parts:
-            folders._write(part.where(F.col("file_name").rlike(_SAFE_NAME)))
+            folders._write(part.withColumn("file_name", stored_name(F.col("file_name"))))
         return folders
 
     def listing(self) -> DataFrame:
-        """Every file's ``delivery_id``, ``folder`` within the delivery, ``file_name`` and ``path``."""
-        file_system = self._file_system
+        """Every file's ``delivery_id``, ``folder`` within the delivery, ``file_name``, ``n_bytes`` and location."""
+        if self._file_system.get_file_info(self._path).type != fs.FileType.Directory:
+            raise MissingDataError(f"There is no folder {self.root}.")
+        # Spark has no size estimate for a parallelised list, so it never takes what is read from it for small.
+        folders = self.spark.createDataFrame(self.spark.sparkContext.parallelize([("",)], 1), "path string")
+        if not self.single:
+            top = self._entries(folders, recursive=False)
+            folders = spread(top.where(~F.col("is_file") & _delivery_id(F.col("path")).isNotNull()), "path")
+        return self.locate(self._entries(folders, recursive=True).where("is_file").drop("is_file"))
+
+    def locate(self, paths: DataFrame) -> DataFrame:
+        """Give rows with a file's ``path`` below the root the other columns of the listing."""
+        parts, top = F.split("path", "/"), 0 if self.single else 1
+        return paths.withColumns(
+            {
+                "delivery_id": F.lit(0).cast("bigint") if self.single else _delivery_id(parts[0]),
+                "folder": F.array_join(F.filter(parts, lambda _, no: no.between(top, F.size(parts) - 2)), "/"),
+                "file_name": F.element_at(parts, -1),
+                "root_uri": F.lit(self._uri),
+            }
+        )
+
+    def _entries(self, folders: DataFrame, *, recursive: bool) -> DataFrame:
+        file_system, root = self._file_system, self._path
 
-        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [
-                    (delivery["delivery_id"], *entry.path[len(delivery["path"]) + 1 :].rpartition("/")[::2], entry.path)
-                    for delivery in batch.to_pylist()
-                    for entry in file_system.get_file_info(fs.FileSelector(delivery["path"], recursive=True))
-                    if entry.is_file
+                    {"path": entry.path[len(root) + 1 :], "is_file": entry.is_file, "n_bytes": entry.size or 0}
+                    for folder in batch["path"].to_pylist()
+                    for entry in file_system.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
                 ]
                 if found:
-                    names = ["delivery_id", "folder", "file_name", "path"]
-                    yield pa.record_batch([list(column) for column in zip(*found, strict=True)], names=names)
+                    yield pa.RecordBatch.from_pylist(found)
 
-        # Spark has no size estimate for a parallelised list, so it never takes what is read from it for small.
-        deliveries = self.spark.createDataFrame(list(self._deliveries().items()), "delivery_id bigint, path string")
-        return deliveries.mapInArrow(list_files, _LISTING)
-
-    def fetch(self, listed: DataFrame) -> DataFrame:
-        """Rows of the listing with the file's bytes as ``payload`` in place of its location."""
-        file_system = self._file_system
-        schema = listed.drop("folder", "path").withColumn("payload", F.lit(b"")).schema
-
-        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                described = batch.drop_columns(["folder", "path"])
-                for place, path in enumerate(batch["path"].to_pylist()):
-                    with file_system.open_input_stream(path, compression=None) as stream:
-                        yield described.slice(place, 1).append_column("payload", pa.array([stream.read()]))
-
-        return spread(listed, "path").mapInArrow(read_files, schema)
-
-    def _deliveries(self) -> Mapping[int, str]:
-        if self._file_system.get_file_info(self._path).type != fs.FileType.Directory:
-            raise MissingDataError(f"There is no folder {self.root}.")
-        if self.single:
-            return {0: self._path}
-        return {
-            int(name[1]): entry.path
-            for entry in self._file_system.get_file_info(fs.FileSelector(self._path))
-            if not entry.is_file and (name := re.fullmatch(r"delivery_(-?[0-9]+)", entry.base_name))
-        }
+        return folders.mapInArrow(list_folders, _ENTRIES)
 
     def _write(self, rows: DataFrame) -> None:
         file_system, root = self._file_system, self._path
@@ -104,6 +101,79 @@ class DeliveryFolders:
         rows.mapInArrow(write_files, "delivery_id bigint").write.format("noop").mode("append").save()
 
 
+def _delivery_id(folder_name: Column) -> Column:
+    return F.regexp_extract(folder_name, r"^delivery_(-?\d+)\z", 1).try_cast("bigint")
+
+
+def stored_name(name: Column) -> Column:
+    """A plain name as it is; any other as the start of its percent-encoding and a digest, which is safe in a path."""
+    escaped = F.format_string("~%.150s~%.32s", F.url_encode(name), F.sha2(name, 256))
+    return F.when(name.rlike(_PLAIN_NAME), name).otherwise(escaped)
+
+
+def for_reading(listed: DataFrame) -> DataFrame:
+    """Files dealt out to the tasks that will open them. Bytes that are in the rows already stay where they are."""
+    return listed if "payload" in listed.columns else spread(listed, "path")
+
+
+def opened_files(batch: pa.RecordBatch) -> Iterator[BinaryIO]:
+    """Inside a task: each file of a batch as a seekable stream, open until the next is asked for."""
+    if "payload" in batch.column_names:
+        yield from (io.BytesIO(payload.as_buffer()) for payload in batch["payload"])
+        return
+    roots = {uri: fs.FileSystem.from_uri(uri) for uri in batch["root_uri"].unique().to_pylist()}
+    for file in batch.select(LOCATION).to_pylist():
+        file_system, root = roots[file["root_uri"]]
+        with _open(file_system, f"{root}/{file['path']}") as stored:
+            yield io.BufferedReader(_StoredFile(stored), _BUFFER_BYTES)
+
+
+def _open(file_system: fs.FileSystem, path: str) -> pa.NativeFile:
+    return file_system.open_input_file(path)
+
+
+class _StoredFile(io.RawIOBase):
+    """A file whose storage failures fail the task, so that it runs again, instead of passing for a damaged file."""
+
+    def __init__(self, stored: pa.NativeFile) -> None:
+        self._stored, self._position = stored, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._stored.size())[whence]
+        if position < 0:
+            raise OSError("The position lies before the start of the file.")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            content = self._stored.read_at(len(buffer), min(self._position, self._stored.size()))
+        except OSError as error:
+            raise StorageError(f"A delivered file could not be read: {error}") from error
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
+
+
+def with_payloads(listed: DataFrame) -> DataFrame:
+    """Files with their bytes as ``payload``, in place of any location."""
+    if "payload" in listed.columns:
+        return listed
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, stream in enumerate(opened_files(batch)):
+                yield batch.drop_columns(LOCATION).slice(place, 1).append_column("payload", pa.array([stream.read()]))
+
+    return for_reading(listed).mapInArrow(read_files, listed.drop(*LOCATION).withColumn("payload", F.lit(b"")).schema)
+
+
 def listed_archives(listing: DataFrame) -> DataFrame:
     """The files in the deliveries' archive folders."""
     return listing.where(F.col("folder") == ARCHIVE_FOLDER)

@@ -3,7 +3,6 @@
 import json
 import re
 import uuid
-from contextlib import AbstractContextManager
 from typing import Any
 from urllib.parse import quote
 
@@ -11,7 +10,6 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from telegrid.errors import StorageError
-from telegrid.workspace import capped_at_cores
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -25,9 +23,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that Arrow understands."""
+    return re.sub("^s3[an]:", "s3:", quote(qualified(spark, path), safe=":/@"))
+
+
 def for_tasks(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system through which tasks reach ``path``, and the path within it."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(qualified(spark, path), safe=":/@")))
+    return fs.FileSystem.from_uri(task_uri(spark, path))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -42,6 +45,12 @@ def require_unused(spark: SparkSession, path: str) -> None:
         raise StorageError(f"{path} exists already; choose a new output folder.")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob, relative to it."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
@@ -84,8 +93,3 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     require_unused(rows.sparkSession, path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark list many paths with a task per core, where by default it starts a task per path."""
-    return capped_at_cores(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism")

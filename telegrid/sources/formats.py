@@ -1,27 +1,30 @@
 """Reading one delivered file inside a task: a CSV, or a zip whose first member is CSV, Parquet or a pickle."""
 
-import csv
 import io
 import itertools
 import lzma
 import pickle
 import zipfile
 import zlib
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from telegrid.sources.csv_blocks import read_blocks
+
 RECORDS_PER_CHUNK = 10_000
 
+# A CSV beyond this size is not kept while it is checked, but read a second time.
+KEPT_BYTES = 2**24
+
 # What the readers raise for a damaged file.
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
-    csv.Error,
     pickle.UnpicklingError,
     pa.ArrowException,
     EOFError,
@@ -51,7 +54,8 @@ class Content(NamedTuple):
 
     status: str
     header: list[str] | None = None
-    chunks: tuple[Chunk, ...] = ()
+    n_rows: int | None = None
+    chunks: Iterable[Chunk] = ()
 
 
 def nest(arrays: Sequence[pa.Array]) -> pa.Array:
@@ -60,37 +64,43 @@ def nest(arrays: Sequence[pa.Array]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays(arrays))
 
 
-def read_csv(content: bytes) -> Content:
-    """UTF-8 CSV. It is ``unreadable`` without a header, with an unclosed quote or with an overlong record.
+def read_csv(stream: BinaryIO) -> Content:
+    """A CSV as ``csv_blocks`` reads it. It is checked to its end first, as one fault makes all of it unreadable."""
+    kept, n_rows = [], 0
+    try:
+        for block in read_blocks(stream):
+            header, n_rows = block.column_names, n_rows + len(block)
+            kept = [*kept, block] if stream.tell() <= KEPT_BYTES else []
+    except ValueError:
+        return Content("unreadable")
+    if not kept:
+        stream.seek(0)
+    return Content("ok", header, n_rows, _chunks(kept or read_blocks(stream)))
 
-    Blank lines are not records. Empty fields, and those that a short record lacks, are null.
-    """
-    csv.field_size_limit(2**31 - 1)
-    # The added blank line comes back as a last, empty record unless an unclosed quote swallows it.
-    lines = csv.reader(io.StringIO(content.decode("utf-8-sig") + "\r\n\r\n", newline=""))
-    header = next((line for line in lines if line), None)
-    chunks, closed = [], False
-    for batch in itertools.batched(lines, RECORDS_PER_CHUNK):
-        if max(map(len, batch)) > len(header):
-            return Content("unreadable")
-        records = [[field or None for field in line] + [None] * (len(header) - len(line)) for line in batch if line]
-        if records:
-            chunks.append(Chunk(pa.array(records, _TEXTS)))
-        closed = not batch[-1]
-    return Content("ok", header, tuple(chunks)) if closed else Content("unreadable")
-
-
-def read_archive(payload: bytes, allow_pickle: bool) -> Content:
+
+def read_archive(stream: BinaryIO, allow_pickle: bool) -> Content:
     """The first member of a zip, whose format is told by its content; ``no_member`` if there is none."""
-    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-        if not archive.infolist():
-            return Content("no_member")
-        content = archive.read(archive.infolist()[0])
-    if content.startswith(_PARQUET_MAGIC) and content.endswith(_PARQUET_MAGIC):
+    archive = zipfile.ZipFile(stream)
+    if not archive.infolist():
+        return Content("no_member")
+    member = archive.open(archive.infolist()[0])
+    start = member.read(len(_PARQUET_MAGIC))
+    if start == _PARQUET_MAGIC and (content := start + member.read()).endswith(_PARQUET_MAGIC):
         return _read_frame(pd.read_parquet(io.BytesIO(content)))
-    if content.startswith(_PICKLE_MAGIC) and allow_pickle:
-        return _read_frame(pd.DataFrame(pd.read_pickle(io.BytesIO(content))))
-    return read_csv(content)
+    member.seek(0)
+    if start.startswith(_PICKLE_MAGIC) and allow_pickle:
+        return _read_frame(_unpickled(member.read()))
+    return read_csv(member)
+
+
+def _unpickled(content: bytes) -> pd.DataFrame:
+    try:
+        return pd.DataFrame(pd.read_pickle(io.BytesIO(content)))
+    except MemoryError:
+        raise
+    except Exception as error:
+        # A pickle runs code of its own choosing, so a bad one can fail in any way.
+        raise pickle.UnpicklingError(str(error)) from error
 
 
 def list_archive(payload: bytes) -> list[tuple[str, int]] | None:
@@ -105,8 +115,12 @@ def list_archive(payload: bytes) -> list[tuple[str, int]] | None:
 def _read_frame(frame: pd.DataFrame) -> Content:
     if isinstance(frame.index, pd.DatetimeIndex):
         frame = frame.rename_axis("time").reset_index()
-    batches = pa.Table.from_pandas(frame, preserve_index=False).to_batches(RECORDS_PER_CHUNK)
-    return Content("ok", [str(name) for name in frame.columns], tuple(map(_typed_chunk, batches)))
+    chunks = list(_chunks([pa.Table.from_pandas(frame, preserve_index=False)]))
+    return Content("ok", [str(name) for name in frame.columns], len(frame), chunks)
+
+
+def _chunks(tables: Iterable[pa.Table]) -> Iterator[Chunk]:
+    return (_typed_chunk(batch) for table in tables for batch in table.to_batches(RECORDS_PER_CHUNK) if len(batch))
 
 
 def _typed_chunk(batch: pa.RecordBatch) -> Chunk:

@@ -1,12 +1,13 @@
 """Parquet tables that a job can change repeatedly and be stopped in the middle of.
 
-A change writes to a new folder under ``data/`` and then publishes a numbered file under ``_versions/``
-that lists the folders now making up the table. Until that file exists readers see the previous version,
-so a half-written folder is never read and a repeated change never counts twice. Nothing is overwritten
-or deleted. A table has one writer at a time.
+A change writes to a new folder under ``data/`` and then publishes the next numbered file under ``_versions/``,
+which names that folder. Until that file exists readers see the previous version, so a half-written folder is
+never read and a repeated change never counts twice. Nothing is overwritten or deleted. A table has one writer
+at a time.
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
@@ -18,24 +19,35 @@ from telegrid.sources import files
 from telegrid.workspace import small_table
 
 
-class _VersionedTable:
+def _new_folder() -> str:
+    return f"write=w{uuid.uuid4().hex}"
+
+
+class _VersionedTable(ABC):
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         self.spark, self.path, self.schema, self.partition_by = spark, path, schema, list(partition_by)
-        self._fields = StructType.fromDDL(schema)
+        self._fields, self._version = StructType.fromDDL(schema), 0
 
-    def _current(self) -> dict[str, Any]:
-        versions = files.matching(self.spark, self.path, "_versions/*.json")
-        if not versions:
-            return {"version": 0, "folders": {}, "applied": {}}
-        return files.read_json(self.spark, f"{self.path}/{versions[-1]}")
+    @abstractmethod
+    def _folders(self) -> dict[str, str]:
+        """The folder of each current piece."""
 
-    def _publish(self, previous: dict[str, Any], **changes: Any) -> None:
-        version = previous["version"] + 1
-        content = {**previous, **changes, "version": version}
-        files.write_json(self.spark, f"{self.path}/_versions/{version:010d}.json", content)
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}.json"
+
+    def _latest(self) -> int:
+        """The current version. Numbers have no holes, so it is found by doubling steps from the last one seen."""
+        step = 1
+        while step:
+            found = files.exists(self.spark, self._version_file(self._version + step))
+            self._version, step = (self._version + step, 2 * step) if found else (self._version, step // 2)
+        return self._version
+
+    def _publish(self, after: int, **content: Any) -> None:
+        files.write_json(self.spark, self._version_file(after + 1), content)
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"write=w{uuid.uuid4().hex}"
+        folder = _new_folder()
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._fields])
         if self.partition_by:
             # Rebalancing gathers each partition into files of a good size and splits the ones that are hot.
@@ -47,32 +59,49 @@ class _VersionedTable:
         if not folders:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self._fields).option("basePath", f"{self.path}/data")
-        with files.batched_listing(self.spark):
-            return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(self._fields.names)
+        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(self._fields.names)
 
     def pieces(self) -> list[str]:
         """The names of the table's current parts or partitions."""
-        return list(self._current()["folders"])
+        return list(self._folders())
 
     def superseded(self) -> list[str]:
         """The folders that the current version does not use, for a retention job to remove while nothing writes."""
-        in_use = {folder.partition("/")[0] for folder in self._current()["folders"].values()}
+        in_use = {folder.partition("/")[0] for folder in self._folders().values()}
         written = files.matching(self.spark, f"{self.path}/data", "write=*")
         return [f"{self.path}/data/{folder}" for folder in written if folder not in in_use]
 
     def read(self, pieces: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some ``pieces``."""
-        folders = self._current()["folders"]
+        folders = self._folders()
         return self._read([folders[name] for name in (folders if pieces is None else pieces) if name in folders])
 
 
 class PartTable(_VersionedTable):
-    """A table that grows by named parts, such as loads or stream batches."""
+    """A table that grows by named parts, such as loads or stream batches. A version names just its own part."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+        super().__init__(spark, path, schema, partition_by)
+        self._parts: dict[str, str] = {}
+        self._versions_read = 0
+
+    def _folders(self) -> dict[str, str]:
+        for version in range(self._versions_read + 1, self._latest() + 1):
+            self._parts |= files.read_json(self.spark, self._version_file(version))["folders"]
+            self._versions_read = version
+        return self._parts
 
     def put(self, part: str, rows: DataFrame) -> None:
         """Add ``rows`` as ``part``, in place of whatever an interrupted run put under that name."""
-        current = self._current()
-        self._publish(current, folders={**current["folders"], part: self._write(rows)})
+        self._publish(self._latest(), folders={part: self._write(rows)})
+
+    def adopt(self, part: str, written: str) -> None:
+        """``put`` for the rows that this run has just written to a folder; no folder means no rows."""
+        folder = _new_folder()
+        for needed in (written, f"{self.path}/data"):
+            files.make_folder(self.spark, needed)
+        files.publish(self.spark, written, f"{self.path}/data/{folder}")
+        self._publish(self._latest(), folders={part: folder})
 
 
 class KeyedTable(_VersionedTable):
@@ -82,6 +111,14 @@ class KeyedTable(_VersionedTable):
     Partitions are named as their folders are, ``channel_id=12/period=3``.
     """
 
+    def _current(self) -> dict[str, Any]:
+        if version := self._latest():
+            return files.read_json(self.spark, self._version_file(version)) | {"version": version}
+        return {"version": 0, "folders": {}, "applied": {}}
+
+    def _folders(self) -> dict[str, str]:
+        return self._current()["folders"]
+
     def has_applied(self, source: str, sequence: int = 0) -> bool:
         """Whether this change is already part of the table."""
         return self._current()["applied"].get(source, -1) >= sequence
@@ -101,7 +138,7 @@ class KeyedTable(_VersionedTable):
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
         for name in files.matching(self.spark, f"{self.path}/data/{written}", pattern) if pattern else [""]:
             folders[name] = f"{written}/{name}"
-        self._publish(current, folders=folders, applied={**current["applied"], source: sequence})
+        self._publish(current["version"], folders=folders, applied={**current["applied"], source: sequence})
 
     def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], source: str, sequence: int = 0) -> None:
         """Bring ``rows`` in. ``merge`` reduces stored and new rows together to one row per key.

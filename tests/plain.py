@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 
-_FIELD = re.compile(r'(?:"((?:[^"]|"")*+)"|([^",\r\n][^,\r\n]*|))(,|\r?\n|\Z)')
+_FIELD = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!")((?:[^,\r\n]|\r(?!\n))*))(,|\r?\n|\Z)')
 
 
 def table(data_dir: str, name: str) -> list[dict]:
@@ -20,7 +20,7 @@ def table(data_dir: str, name: str) -> list[dict]:
 
 def read_csv(text: str) -> tuple[list[str], list[list[str | None]]] | None:
     """Header and records, or None for an unreadable file."""
-    text, at, lines, line = text.removeprefix("\ufeff") + "\n", 0, [], []
+    text, at, lines, line = text.removeprefix("\ufeff") + "\r\n", 0, [], []
     while at < len(text):
         field = _FIELD.match(text, at)
         if not field:
@@ -116,6 +116,25 @@ def filled(means: pd.DataFrame) -> pd.DataFrame:
     return means.apply(lambda own: np.interp(places, places[own.notna()], own.dropna()) if own.count() else own)
 
 
+def held(times: pd.DatetimeIndex, labels: list[dict]) -> np.ndarray:
+    """Whether any label holds each time."""
+    marks = np.zeros(len(times), bool)
+    for label in labels:
+        if label["start_time"] and label["end_time"]:
+            marks |= (times >= label["start_time"]) & (times <= label["end_time"])
+    return marks
+
+
+def windows(n_rows: int, length: int = 60) -> list[tuple[str, int, slice]]:
+    """The split, number and rows of every complete window."""
+    edges = [0, int(n_rows * 0.7), int(n_rows * 0.85), n_rows]
+    return [
+        (split, no, slice(start, start + length))
+        for split, first, end in zip(("train", "val", "test"), edges, edges[1:], strict=False)
+        for no, start in enumerate(range(first, end - length + 1, 30))
+    ]
+
+
 def model_input(data_dir: str, frame: pd.DataFrame) -> np.ndarray:
     sheets = pd.read_parquet(Path(data_dir, "channels.parquet")).set_index("channel_id").reindex(range(1, 77))
     scaled = ((frame.reindex(columns=range(1, 77)) - sheets.nominal) / sheets.spread.clip(lower=1e-6)).to_numpy()

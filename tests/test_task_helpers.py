@@ -1,31 +1,56 @@
 """Properties of the small helpers that run inside tasks, on generated input."""
 
+import io
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from telegrid.functions.tensors import from_tensor, to_tensor
 from telegrid.operators.components import _merge_locally
-from telegrid.sources.formats import read_csv
+from telegrid.sources import csv_blocks, formats
 from tests import plain
+from tests.awkward import zipped
 
 repeatable = settings(derandomize=True, database=None, deadline=None, max_examples=300)
 
-fields = st.sampled_from(["", "a", " µ ", '""', '"x,y"', '"two\r\nlines"', '"say ""hi"""', '"\n\n"'])
+bare = ["", "a", " µ ", "x\ry", "\r", "\ufeff", 'in"side']
+fields = st.sampled_from([*bare, '""', '"x,y"', '"two\r\nlines"', '"say ""hi"""', '"\n\n"'])
+sizes = st.sampled_from([1, 20, 2**20])
 lines = st.lists(fields, max_size=4).map(",".join)
 
 
 @repeatable
-@given(st.sampled_from(["", "\ufeff"]), st.lists(lines), st.sampled_from(["\n", "\r\n"]), st.booleans())
-def test_csv_is_read_as_a_hand_written_reader_reads_it(mark, records, line_end, cut_off):
+@given(st.sampled_from(["", "\ufeff"]), st.lists(lines), st.sampled_from(["\n", "\r\n"]), st.booleans(), sizes)
+def test_csv_is_read_as_a_hand_written_reader_reads_it(mark, records, line_end, cut_off, size):
     text = mark + line_end.join([*records, '"unclosed\n'] if cut_off else records)
-    content, expected = read_csv(text.encode()), plain.read_csv(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(csv_blocks, "BLOCK_BYTES", size)
+        patch.setattr(formats, "KEPT_BYTES", size)
+        content, expected = formats.read_csv(io.BytesIO(text.encode())), plain.read_csv(text)
     if expected is None:
         assert content.status == "unreadable"
     else:
         assert [name or None for name in content.header] == expected[0]
         assert [record for chunk in content.chunks for record in chunk.records.to_pylist()] == expected[1]
+        assert content.n_rows == len(expected[1])
+
+
+@pytest.mark.parametrize("record", ["2020-01-01 00:00:00,1.5\r\n", '"2020-01-01 00:00:00","1,\n5"\n'])
+def test_a_large_well_formed_member_goes_through_arrow_in_blocks(monkeypatch, record):
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 2**14)
+    monkeypatch.setattr(formats, "KEPT_BYTES", 2**16)
+    by_field, records = [], csv_blocks._records
+    monkeypatch.setattr(csv_blocks, "_records", lambda block: by_field.append(block) or records(block))
+    before = pa.total_allocated_bytes()
+    content = formats.read_archive(io.BytesIO(zipped(a="time,value\n" + record * 100_000)), allow_pickle=False)
+    lengths, held = zip(*((len(chunk.records), pa.total_allocated_bytes()) for chunk in content.chunks), strict=True)
+    assert sum(lengths) == content.n_rows == 100_000
+    assert max(held) - before < 2**18
+    # Only the header is read field by field, once in each of the two passes.
+    assert [block[:10] for block in by_field] == [b"time,value"] * 2
 
 
 @repeatable
