@@ -1,6 +1,7 @@
 """Arithmetic and parsing for UTC times, which the library holds as ``timestamp_ntz``."""
 
 from datetime import UTC, datetime
+from fractions import Fraction
 
 from pandas.tseries.frequencies import to_offset
 from pyspark.sql import Column
@@ -13,6 +14,19 @@ DAY = 86_400
 # Longer than the years 1 to 9999, so any wider bin groups samples in the same way.
 ALL_TIME = 4_000_000 * DAY
 
+# How time is cut: into so many seconds, or by one of the calendar rules.
+Bins = int | Fraction | str
+
+# Each calendar rule's unit, and from the unit's first day, the months and days to the day that names it.
+_CALENDAR_RULES = {
+    "W-SUN": ("week", 0, 6),
+    "MS": ("month", 0, 0),
+    "ME": ("month", 1, -1),
+    "QS-JAN": ("quarter", 0, 0),
+    "QE-DEC": ("quarter", 3, -1),
+    "YS-JAN": ("year", 0, 0),
+    "YE-DEC": ("year", 12, -1),
+}
 _RULE_UNITS = {"s": 1, "min": MINUTE, "h": HOUR}
 _RULE = r"^0*([1-9][0-9]*)(s|min|h)\z"
 _TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
@@ -52,12 +66,18 @@ def floor_div(number: Column, divisor: Column | int) -> Column:
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
-def clock_bin(time: Column | str, seconds: int) -> Column:
+def clock_bin(time: Column | str, seconds: int | Fraction) -> Column:
     """Left edge of the clock-aligned bin of ``time``.
 
     This is Spark's tumbling window: it drops rows without a time and may occur once per projection.
     """
-    return F.window(time, f"{seconds} seconds")["start"]
+    return F.window(time, f"{seconds * MICROS} microseconds")["start"]
+
+
+def calendar_bin(time: Column, rule: str) -> Column:
+    """The midnight that names the week, month, quarter or year of ``time``: of its first day, or of its last."""
+    unit, months, days = _CALENDAR_RULES[rule]
+    return F.date_add(F.add_months(F.trunc(time.cast("date"), unit), months), days).cast("timestamp_ntz")
 
 
 def period_number(time: Column, days: int) -> Column:
@@ -85,15 +105,18 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_TEXT), local.try_cast("timestamp_ntz") - offset)
 
 
-def rule_seconds(rule: str) -> int:
-    """The bin width of a fixed pandas frequency such as ``10s``, ``7min``, ``1.5h`` or ``1D``."""
+def rule_bins(rule: str) -> Bins:
+    """The bins of a pandas frequency: a fixed one such as ``500ms``, ``7min`` or ``1D``, or ``W``, ``MS``, ``YE``."""
     try:
-        seconds, rest = divmod(to_offset(rule).nanos, 10**9)
+        offset = to_offset(rule)
+        if offset.freqstr in _CALENDAR_RULES:
+            return offset.freqstr
+        micros, rest = divmod(offset.nanos, 1_000)
     except ValueError:
-        seconds, rest = 0, 0
-    if seconds < 1 or rest:
-        raise ValueError(f"Bad resample rule {rule!r}: expected a whole number of seconds, such as 10s, 7min or 1D.")
-    return seconds
+        micros, rest = 0, 0
+    if micros < 1 or rest:
+        raise ValueError(f"Bad resample rule {rule!r}: expected one such as 500ms, 7min, 1D, W or MS.")
+    return Fraction(micros, MICROS) if micros % MICROS else micros // MICROS
 
 
 def parse_rule(rule: Column) -> Column:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from telegrid.functions.arrays import array_literal
 from telegrid.functions.channels import channel_name, lenient_channel_id, parse_channel_list
-from telegrid.functions.times import MICROS, parse_rule, rule_seconds, time_literal, to_micros
+from telegrid.functions.times import MICROS, parse_rule, rule_bins, time_literal, to_micros
 from telegrid.operators.align import align_exact, gather, in_channel_order, to_columns
 from telegrid.operators.coverage import flag_covered
 from telegrid.operators.intervals import join_overlaps, join_points
 from telegrid.operators.labels import on_channels
 from telegrid.operators.resample import as_totals, by_second, grain_of, resample, resample_each
 from telegrid.operators.samples import BY_CHANNEL, decimate, in_range, list_channels, of_channels
+from telegrid.operators.timeline import tick_micros
 from telegrid.sources import files
 from telegrid.workspace import in_parallel, materialize
 
@@ -52,9 +53,10 @@ def chart_extract(
     """
     spark, channel_ids = samples.sparkSession, list(dict.fromkeys(channel_ids))
     points = in_range(of_channels(samples, channel_ids), start, end).select("channel_id", "ts", "reading")
-    if rule:
-        points = materialize(resample(points, rule_seconds(rule)))
-    points = materialize(decimate(points, step, resampled=bool(rule)))
+    bins = rule_bins(rule) if rule else None
+    if bins:
+        points = materialize(resample(points, bins))
+    points = materialize(decimate(points, step, resampled=tick_micros(bins) >= MICROS))
 
     channels = array_literal(channel_ids, "bigint")
     if rule:

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.functions.channels import feature_name
-from telegrid.functions.times import MINUTE
+from telegrid.functions.times import MINUTE, Bins
 from telegrid.operators.align import Frame, build_frame, to_columns
-from telegrid.operators.fill import fill_frame
+from telegrid.operators.fill import fill_around, fill_frame, fill_start
 from telegrid.operators.labels import mark_anomalies
-from telegrid.operators.scaling import Scaling, channel_moments, scale_frame, training_coverage
+from telegrid.operators.scaling import (
+    Scaling,
+    channel_moments,
+    fit_scaling,
+    scale_frame,
+    training_coverage,
+    with_coverage,
+)
 from telegrid.operators.timeline import SplitShares, with_splits
-from telegrid.operators.windows import WindowShape, cut_windows, majority_label, stacked_readings
+from telegrid.operators.windows import WindowShape, cut_windows, draw_training_batches, majority_label, stacked_readings
 from telegrid.sources import files
 from telegrid.workspace import materialize
 
@@ -20,17 +27,36 @@ from telegrid.workspace import materialize
 def split_frame(
     samples: DataFrame,
     labels: DataFrame | None = None,
-    seconds: int | None = MINUTE,
+    bins: Bins | None = MINUTE,
     shares: SplitShares = SplitShares(),
 ) -> Frame:
     """The filled frame of all channels, its rows assigned to splits and, given labels, marked ``is_anomaly``."""
-    frame = build_frame(samples, seconds)
+    frame = build_frame(samples, bins)
     rows = with_splits(fill_frame(frame).rows, shares)
     if labels is not None:
-        rows = rows.join(mark_anomalies(frame.times(), labels, seconds), "ts")
+        rows = rows.join(mark_anomalies(frame.times(), labels, bins), "ts")
     return replace(frame, rows=rows)
 
 
+def training_scaling(frame: Frame, shape: WindowShape = WindowShape(), shares: SplitShares = SplitShares()) -> Scaling:
+    """The statistics of an unfilled frame's training windows. The later splits are not filled for it."""
+    start = fill_start(frame, shares.sizes(frame.n_rows)["train"])
+    return fit_scaling(replace(start, rows=with_splits(start.rows, shares)), training_coverage(shape))
+
+
+def sampled_scaling(frame: Frame, batches: int, shape: WindowShape = WindowShape()) -> tuple[Scaling, int]:
+    """The statistics of the first shuffled training batches, and their number of windows.
+
+    The windows are drawn by number, and only the stretches of the frame that hold them are filled.
+    """
+    n_windows = shape.count(SplitShares().sizes(frame.n_rows)["train"])
+    every = frame.rows.sparkSession.range(n_windows).toDF("window_id").withColumn("split", F.lit("train"))
+    drawn, start = materialize(draw_training_batches(every, batches)), F.col("window_id") * shape.stride
+    held = fill_around(frame, drawn.select(F.explode(F.sequence(start, start + shape.rows - 1)).alias("row_pos")))
+    covered = with_coverage(replace(held, rows=with_splits(held.rows)), drawn, shape)
+    return fit_scaling(covered, F.col("coverage")), drawn.count()
+
+
 def normalized_dataset(
     samples: DataFrame, labels: DataFrame, shape: WindowShape = WindowShape()
 ) -> tuple[DataFrame, Scaling]:
@@ -40,9 +66,9 @@ def normalized_dataset(
     return cut_windows(scale_frame(frame, scaling).rows, stacked_readings(), majority_label(), shape=shape), scaling
 
 
-def export_feature_matrix(samples: DataFrame, folder: str, seconds: int | None = MINUTE) -> DataFrame:
+def export_feature_matrix(samples: DataFrame, folder: str, bins: Bins | None = MINUTE) -> DataFrame:
     """Write the filled frame in time order, one single-precision column per channel, and the column names."""
-    frame = fill_frame(build_frame(samples, seconds))
+    frame = fill_frame(build_frame(samples, bins))
     rows = materialize(frame.rows.select("ts", "row_pos", F.col("readings").cast("array<float>")))
     matrix = files.write_table(to_columns(rows.orderBy("ts"), frame.channel_ids), f"{folder}/matrix")
     names = [feature_name(channel) for channel in frame.channel_ids]

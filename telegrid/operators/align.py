@@ -1,30 +1,39 @@
 """Lining channels up side by side."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import itertools
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
-from operator import mul
+from operator import xor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.functions.arrays import array_literal
 from telegrid.functions.channels import feature_name
-from telegrid.functions.times import MINUTE
-from telegrid.operators.resample import resample
+from telegrid.functions.times import MINUTE, Bins, floor_div
+from telegrid.operators.resample import frame_cells
 from telegrid.operators.samples import list_channels, of_channels, timed
-from telegrid.operators.timeline import number_timeline
-from telegrid.workspace import materialize, spread
+from telegrid.workspace import broadcast_if_small, in_parallel, materialize, spread
 
 COPIES_PER_CHUNK = 10_000
+COMBINATIONS_PER_TILE = 100_000
+
+# Spark numbers a partition's rows in this many low bits of an increasing id.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class Frame:
-    """A numbered timeline whose rows hold ``readings``: one element per channel, in ``channel_ids`` order."""
+    """A numbered timeline whose rows hold ``readings``: one element per channel, in ``channel_ids`` order.
+
+    ``n_rows`` is the timeline's length, and ``checksum`` tells the samples it was made from.
+    """
 
     rows: DataFrame
     channel_ids: tuple[int, ...]
+    n_rows: int = 0
+    checksum: int = 0
 
     def channel_id(self) -> Column:
         """The ``channel_id`` that belongs to a ``channel_no``, the position in ``readings``."""
@@ -36,7 +45,7 @@ class Frame:
 
     def materialize(self) -> "Frame":
         """The frame as a checkpoint, for reading it more than once."""
-        return Frame(materialize(self.rows), self.channel_ids)
+        return replace(self, rows=materialize(self.rows))
 
 
 def gather(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -45,8 +54,11 @@ def gather(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ``points`` has at most one row per channel and time, so a group is never larger than the channel list.
     This one aggregation takes the place of an outer join per channel.
     """
-    present = F.map_from_entries(F.collect_list(F.struct(F.col("channel_id").cast("bigint"), "reading")))
-    return points.repartition(*keys, "ts").groupBy("ts", *keys).agg(present.alias("readings"))
+    return points.repartition(*keys, "ts").groupBy("ts", *keys).agg(_present())
+
+
+def _present() -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(F.col("channel_id").cast("bigint"), "reading"))).alias("readings")
 
 
 def in_channel_order(gathered: DataFrame, channel_ids: Column) -> DataFrame:
@@ -56,12 +68,37 @@ def in_channel_order(gathered: DataFrame, channel_ids: Column) -> DataFrame:
     return gathered.withColumn("readings", F.map_values(placed))
 
 
-def build_frame(samples: DataFrame, seconds: int | None = MINUTE, channel_ids: Sequence[int] | None = None) -> Frame:
-    """Resample, align and number ``samples``. The result is checkpointed: later steps never see raw data."""
-    ids = list_channels(samples) if channel_ids is None else tuple(channel_ids)
-    means = resample(of_channels(samples, channel_ids), seconds)
-    aligned = in_channel_order(gather(means), array_literal(ids, "bigint"))
-    return Frame(materialize(number_timeline(aligned, resampled=seconds is not None)), ids)
+def build_frame(samples: DataFrame, bins: Bins | None = MINUTE) -> Frame:
+    """Resample, align and number ``samples`` with one scan and one checkpoint: later steps never see raw data.
+
+    The checkpoint's partitions are even ranges of time, so a row's position is its place in its partition plus
+    the sizes of those before.
+    """
+    checksum, serial = F.bit_xor(F.xxhash64("channel_id", "ts", "checksum")).alias("checksum"), F.col("serial")
+    gathered = materialize(
+        frame_cells(samples, bins)
+        .repartitionByRange(F.asc_nulls_last("ts"))
+        .groupBy("ts")
+        .agg(_present(), checksum)
+        .sortWithinPartitions(F.asc_nulls_last("ts"))
+        .withColumn("serial", F.monotonically_increasing_id())
+    )
+    part = F.shiftright(serial, _ROW_BITS).cast("int")
+    summaries, channel_ids = in_parallel(
+        samples.sparkSession,
+        gathered.groupBy(part).agg(F.count("ts"), F.bit_xor("checksum")).collect,
+        lambda: list_channels(gathered.select(F.explode(F.map_keys("readings")).alias("channel_id"))),
+    )
+    sizes = {number: size for number, size, _ in summaries}
+    starts = list(itertools.accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0) + 1)), initial=0))
+    numbered = gathered.where(F.col("ts").isNotNull()).select(
+        "ts",
+        "readings",
+        (array_literal(starts, "bigint")[part] + serial.bitwiseAND(2**_ROW_BITS - 1)).alias("row_pos"),
+        F.lit(starts[-1]).cast("bigint").alias("n_rows"),
+    )
+    rows = in_channel_order(numbered, array_literal(channel_ids, "bigint"))
+    return Frame(rows, channel_ids, starts[-1], reduce(xor, (summary[2] for summary in summaries), 0))
 
 
 def select_channels(frame: Frame, channel_ids: tuple[int, ...]) -> Frame:
@@ -70,7 +107,7 @@ def select_channels(frame: Frame, channel_ids: tuple[int, ...]) -> Frame:
         return frame
     known = {channel: place for place, channel in enumerate(frame.channel_ids)}
     readings = F.transform(array_literal(map(known.get, channel_ids), "int"), lambda place: F.get("readings", place))
-    return Frame(frame.rows.withColumn("readings", readings), channel_ids)
+    return replace(frame, rows=frame.rows.withColumn("readings", readings), channel_ids=channel_ids)
 
 
 def to_cells(rows: DataFrame) -> DataFrame:
@@ -87,22 +124,59 @@ def to_columns(rows: DataFrame, channel_ids: Sequence[int]) -> DataFrame:
 def align_exact(samples: DataFrame, channel_ids: Sequence[int]) -> DataFrame:
     """Outer-join raw channels on ``ts``, as columns ``channel_N``. Repeated times multiply, as in any join.
 
-    Identical samples go through the joins as one row with a count and are written out again afterwards,
-    in chunks spread over all tasks, so a flood of copies overloads none of them.
+    One scan and one aggregation serve any number of channels. Identical samples travel as one row with a count
+    and are written out again at the end, in chunks spread over all tasks. Where an instant has many different
+    readings, their combinations are cut into tiles that go to different tasks.
     """
-    distinct = timed(samples).groupBy("channel_id", "ts", "reading").count()
     names = [feature_name(channel) for channel in channel_ids]
-    sides = [
-        distinct.where(F.col("channel_id") == channel).select(
-            "ts", F.col("reading").alias(name), F.col("count").alias(f"{name}_copies")
-        )
-        for channel, name in zip(channel_ids, names, strict=True)
-    ]
-    joined = reduce(lambda left, right: left.join(right, "ts", "full"), sides)
-    copies = reduce(mul, (F.coalesce(f"{name}_copies", F.lit(1)) for name in names))
-    chunks = joined.select("ts", *names, F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_CHUNK))).alias("due"))
+    place = (F.array_position(array_literal(channel_ids, "bigint"), F.col("channel_id")) - 1).cast("int")
+    chosen = timed(of_channels(samples, channel_ids))
+    distinct = materialize(chosen.groupBy("ts", place.alias("place"), "reading").count())
+    counted = F.struct("reading", "count")
+    lists = (F.collect_list(F.when(F.col("place") == no, counted)).alias(name) for no, name in enumerate(names))
+    # A group that got no reading is not a channel without samples: its tiles hold no combination.
+    complete = (F.size(F.array_except(F.first("crowded"), F.collect_set("place"))) == 0).alias("complete")
+    tiles = spread(_in_tiles(distinct, len(names)), "ts", "tile").groupBy("ts", "tile").agg(*lists, complete)
+    tiles = tiles.where("complete")
+    combined = reduce(lambda rows, name: rows.withColumn(name, F.explode_outer(name)), names, tiles)
+    copies = _product(F.array(*(F.coalesce(F.col(name)["count"], F.lit(1)) for name in names)))
+    chunks = combined.select(
+        "ts",
+        *(F.col(name)["reading"].alias(name) for name in names),
+        F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_CHUNK))).alias("due"),
+    )
     return (
         spread(chunks, *chunks.columns)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("due", F.lit(COPIES_PER_CHUNK)))))
         .select("ts", *names)
     )
+
+
+def _in_tiles(distinct: DataFrame, n_channels: int) -> DataFrame:
+    """Deal the readings of an instant's ``crowded`` channels into groups. A ``tile`` is one group of each channel."""
+    group_size = max(2, int(COMBINATIONS_PER_TILE ** (1 / n_channels)))
+    crowded = (
+        distinct.groupBy("ts", "place")
+        .agg(F.ceil(F.count("*") / group_size).alias("n_groups"))
+        .where(F.col("n_groups") > 1)
+        .groupBy("ts")
+        .agg(F.collect_list(F.struct("place", "n_groups")).alias("axes"))
+    )
+
+    def groups_of(chosen: Callable[[Column], Column]) -> Column:
+        return F.coalesce(_product(F.filter("axes", lambda axis: chosen(axis["place"]))["n_groups"]), F.lit(1))
+
+    # A tile's number has one digit per channel. A reading fixes its own and runs through all the others.
+    place, below, own, others = map(F.col, ("place", "below", "own", "others"))
+    digit = F.pmod(F.xxhash64("reading"), own)
+    return (
+        distinct.join(broadcast_if_small(crowded), "ts", "left")
+        .withColumns({"below": groups_of(lambda axis: axis < place), "own": groups_of(lambda axis: axis == place)})
+        .withColumn("others", F.explode(F.sequence(F.lit(0), groups_of(lambda axis: axis != place) - 1)))
+        .withColumn("tile", (floor_div(others, below) * own + digit) * below + others % below)
+        .select(*distinct.columns, "tile", F.coalesce("axes.place", F.array()).alias("crowded"))
+    )
+
+
+def _product(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(1).cast("bigint"), lambda product, number: product * number)

@@ -22,9 +22,13 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructF
 from telegrid.functions.tensors import from_tensor, to_tensor
 from telegrid.functions.times import to_micros
 from telegrid.operators.align import Frame, to_cells
+from telegrid.workspace import broadcast_if_small
 
 MIN_BLOCK_ROWS = 256
 
+# Picks, by the column ``block``, the rows of the blocks to be filled. The others only lend their observations.
+BlockChoice = Callable[[DataFrame], DataFrame]
+
 
 class _Nearest(NamedTuple):
     """Per row and channel, the coordinate and value of an observation. The value is NaN if there is none."""
@@ -37,20 +41,25 @@ class _Nearest(NamedTuple):
         return np.isnan(self.reading)
 
 
-def fill_linear(rows: DataFrame, keys: Sequence[str] = (), *, by_time: bool = False) -> DataFrame:
+def fill_linear(
+    rows: DataFrame, keys: Sequence[str] = (), *, by_time: bool = False, chosen: BlockChoice | None = None
+) -> DataFrame:
     """Interpolate the nulls in ``readings`` and hold the nearest value at the edges.
 
     Distance is counted in timeline rows unless ``by_time`` is set. A channel without values stays null.
     """
 
     def interpolate(block: pa.Table, before: _Nearest, after: _Nearest) -> dict[str, pa.Array]:
-        share = (block["at"].to_numpy()[:, None] - before.at) / np.maximum(after.at - before.at, 1)
-        between = before.reading + (after.reading - before.reading) * share
-        filled = np.select([before.absent, after.absent], [after.reading, before.reading], between)
-        return {"readings": from_tensor(filled)}
+        return {"readings": from_tensor(_between(block["at"].to_numpy(), before, after))}
 
     axis = to_micros(F.col("ts")) if by_time else F.col("row_pos")
-    return _per_block(rows, axis, keys, interpolate, {"readings": DoubleType()})
+    return _per_block(rows, axis, keys, interpolate, {"readings": DoubleType()}, chosen)
+
+
+def fill_matrix(readings: np.ndarray) -> np.ndarray:
+    """``fill_linear`` inside a task, for a matrix ``[row][series]`` with NaN in its gaps and nothing beyond it."""
+    at, nothing = np.arange(len(readings)), _Nearest(0, np.nan)
+    return _between(at, *_around(at, readings, nothing, nothing))
 
 
 def fill_hold(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -70,6 +79,19 @@ def fill_frame(frame: Frame) -> Frame:
     return replace(frame, rows=fill_linear(frame.rows))
 
 
+def fill_start(frame: Frame, n_rows: int) -> Frame:
+    """The blocks of ``fill_frame`` that hold the first ``n_rows``."""
+    needed = F.col("block") <= _block_of(F.lit(n_rows - 1), F.lit(frame.n_rows))
+    return replace(frame, rows=fill_linear(frame.rows, chosen=lambda rows: rows.where(needed)))
+
+
+def fill_around(frame: Frame, positions: DataFrame) -> Frame:
+    """The blocks of ``fill_frame`` that hold any ``row_pos`` of ``positions``."""
+    needed = positions.select(_block_of(F.col("row_pos"), F.lit(frame.n_rows)).alias("block")).distinct()
+    needed = broadcast_if_small(needed)
+    return replace(frame, rows=fill_linear(frame.rows, chosen=lambda rows: rows.join(needed, "block", "left_semi")))
+
+
 def gap_summary(rows: DataFrame) -> DataFrame:
     """Per ``split`` and ``channel_no``: how many rows are missing, in how many runs, and the longest run."""
 
@@ -97,6 +119,7 @@ def _per_block(
     keys: Sequence[str],
     compute: Callable[[pa.Table, _Nearest, _Nearest], dict[str, pa.Array]],
     produced: Mapping[str, DataType],
+    chosen: BlockChoice | None = None,
 ) -> DataFrame:
     """Replace ``readings`` by the arrays that ``compute`` makes of the observations around each cell."""
     kept = [field for field in rows.schema if field.name != "readings"]
@@ -104,17 +127,22 @@ def _per_block(
 
     def fill_block(block: pa.Table, beyond: pa.Table) -> pa.Table:
         block, beyond = block.sort_by("at"), beyond.sort_by("channel_no")
-        at, readings = block["at"].to_numpy(), to_tensor(block["readings"])
-        before = _latest(at, readings, beyond["previous_at"], beyond["previous_reading"])
-        after = _latest(at[::-1], readings[::-1], beyond["next_at"], beyond["next_reading"])
-        added = compute(block, before, _Nearest(after.at[::-1], after.reading[::-1]))
+        edges = (
+            _Nearest(beyond[f"{side}_at"].fill_null(0).to_numpy(), to_tensor(beyond[f"{side}_reading"]))
+            for side in ("previous", "next")
+        )
+        added = compute(block, *_around(block["at"].to_numpy(), to_tensor(block["readings"]), *edges))
         return pa.table({field.name: block[field.name] for field in kept} | added)
 
-    block_rows = F.greatest(F.floor(F.sqrt("n_rows")), F.lit(MIN_BLOCK_ROWS))
-    blocks = rows.withColumns({"at": axis, "block": F.floor(F.col("row_pos") / block_rows)})
+    blocks = rows.withColumns({"at": axis, "block": _block_of(F.col("row_pos"), F.col("n_rows"))})
     # Both sides of a cogroup must have columns of their own, which ``toDF`` gives the second one.
     beyond = _beyond_blocks(blocks.toDF(*blocks.columns), keys)
-    return blocks.groupBy(*keys, "block").cogroup(beyond.groupBy(*keys, "block")).applyInArrow(fill_block, schema)
+    blocks, beyond = ((chosen(side) if chosen else side).groupBy(*keys, "block") for side in (blocks, beyond))
+    return blocks.cogroup(beyond).applyInArrow(fill_block, schema)
+
+
+def _block_of(position: Column, n_rows: Column) -> Column:
+    return F.floor(position / F.greatest(F.floor(F.sqrt(n_rows)), F.lit(MIN_BLOCK_ROWS)))
 
 
 def _beyond_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -143,10 +171,22 @@ def _beyond_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _latest(at: np.ndarray, readings: np.ndarray, first_at: pa.ChunkedArray, first: pa.ChunkedArray) -> _Nearest:
+def _between(at: np.ndarray, before: _Nearest, after: _Nearest) -> np.ndarray:
+    share = (at[:, None] - before.at) / np.maximum(after.at - before.at, 1)
+    between = before.reading + (after.reading - before.reading) * share
+    return np.select([before.absent, after.absent], [after.reading, before.reading], between)
+
+
+def _around(at: np.ndarray, readings: np.ndarray, above: _Nearest, below: _Nearest) -> tuple[_Nearest, _Nearest]:
+    """Each cell's nearest observations before and after it, given those beyond the matrix."""
+    after = _latest(at[::-1], readings[::-1], below)
+    return _latest(at, readings, above), _Nearest(after.at[::-1], after.reading[::-1])
+
+
+def _latest(at: np.ndarray, readings: np.ndarray, first: _Nearest) -> _Nearest:
     """Each cell's own observation or else the last one above it, beginning with ``first``."""
     row = np.maximum.accumulate(np.where(np.isnan(readings), -1, np.arange(len(at))[:, None]))
     return _Nearest(
-        np.where(row < 0, first_at.fill_null(0).to_numpy(), at[row]),
-        np.where(row < 0, to_tensor(first), np.take_along_axis(readings, row, axis=0)),
+        np.where(row < 0, first.at, at[row]),
+        np.where(row < 0, first.reading, np.take_along_axis(readings, row, axis=0)),
     )

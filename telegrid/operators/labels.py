@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.functions.channels import exact_channel_id
-from telegrid.functions.times import MINUTE, duration
+from telegrid.functions.times import MINUTE, Bins, duration
 from telegrid.operators.coverage import flag_covered
 from telegrid.operators.intervals import least_covering
 from telegrid.operators.ordered import running
@@ -54,17 +54,17 @@ def vocabulary(labels: DataFrame, catalogue: DataFrame) -> DataFrame:
     return numbered.withColumn("name_idx", F.col("name_idx").cast("int"))
 
 
-def mark_anomalies(timeline: DataFrame, labels: DataFrame, seconds: int | None = MINUTE) -> DataFrame:
+def mark_anomalies(timeline: DataFrame, labels: DataFrame, bins: Bins | None = MINUTE) -> DataFrame:
     """Add ``is_anomaly``: 1 where a label of any channel holds the row's ``ts``, the left edge of its bin."""
-    held = least_covering(timeline, labels.withColumn("is_anomaly", F.lit(1)), "is_anomaly", tick_micros(seconds))
+    held = least_covering(timeline, labels.withColumn("is_anomaly", F.lit(1)), "is_anomaly", tick_micros(bins))
     return timeline.join(held, "ts", "left").fillna(0, ["is_anomaly"])
 
 
 def winning_classes(
-    timeline: DataFrame, labels: DataFrame, catalogue: DataFrame, seconds: int | None = MINUTE
+    timeline: DataFrame, labels: DataFrame, catalogue: DataFrame, bins: Bins | None = MINUTE
 ) -> DataFrame:
     """For each anomalous ``ts``, the ``label_seq`` first in file order, its ``class_name`` and ``subclass_name``."""
-    winners = least_covering(timeline, labels, "label_seq", tick_micros(seconds))
+    winners = least_covering(timeline, labels, "label_seq", tick_micros(bins))
     identified = winners.join(labels.select("label_seq", "anomaly_id"), "label_seq")
     return with_classes(identified, first_entries(catalogue)).select("ts", "label_seq", "class_name", "subclass_name")
 

@@ -2,7 +2,8 @@
 
 This is the step that shrinks the data: it aggregates before it shuffles, and what it returns is bounded
 by channels times bins however fast the sensors run. Results look like samples again (``ts`` is the bin's
-left edge, ``reading`` its mean) and add ``n_readings``. Bins without a finite reading do not appear.
+left edge or, for a calendar rule, the day that names it; ``reading`` is its mean) and add ``n_readings``.
+Bins without a finite reading do not appear.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.functions.arrays import array_literal
-from telegrid.functions.times import DAY, MICROS, clock_bin, from_micros, to_micros
+from telegrid.functions.times import DAY, MICROS, Bins, calendar_bin, clock_bin, from_micros, rule_bins, to_micros
+from telegrid.functions.values import finite
 from telegrid.operators.samples import BY_CHANNEL, is_usable, timed
 from telegrid.workspace import broadcast_if_small, materialize
 
@@ -37,16 +39,53 @@ def _add_up(totals: DataFrame, keys: Sequence[str], bin_start: Column) -> DataFr
     return totals.groupBy(*keys, bin_start.alias("ts")).agg(*_sums())
 
 
-def resample(samples: DataFrame, seconds: int | None, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
-    """Means over left-closed bins that run on from the midnight before each series' first sample.
+def resample(samples: DataFrame, bins: Bins | None, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
+    """Means over calendar units, or left-closed bins that run on from the midnight before a series' first sample.
 
-    Without a width, only samples of the very same time are averaged.
+    Without bins, only samples of the very same time are averaged.
     """
-    if seconds and DAY % seconds:
-        return _bin_from_midnight(as_totals(samples), F.lit(seconds).cast("bigint"), keys)
-    bin_start = clock_bin("ts", seconds) if seconds else F.col("ts")
-    bins = samples.where(is_usable()).groupBy(*keys, bin_start.alias("ts"))
-    return bins.agg(F.count("*").alias("n_readings"), F.avg("reading").alias("reading"))
+    return _with_bin(samples, bins, keys).where(is_usable()).groupBy(*keys, F.col("bin").alias("ts")).agg(*_means())
+
+
+def resample_by_rules(samples: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """``resample`` under several rules at once, each row with its ``resample_rule``."""
+    for number, rule in enumerate(rules):
+        samples = _with_bin(samples, rule_bins(rule), BY_CHANNEL).withColumnRenamed("bin", f"bin_{number}")
+    labelled = (column for number, rule in enumerate(rules) for column in (F.lit(rule), f"bin_{number}"))
+    every_rule = F.stack(F.lit(len(rules)), *labelled).alias("resample_rule", "ts")
+    binned = samples.where(is_usable()).select("channel_id", "reading", every_rule)
+    return binned.groupBy("resample_rule", "channel_id", "ts").agg(*_means())
+
+
+def frame_cells(samples: DataFrame, bins: Bins | None) -> DataFrame:
+    """All that a frame needs from the samples, in one pass: ``resample``'s means, each with a ``checksum``.
+
+    A channel's samples that are in no bin leave one cell without a time, so a silent channel is not forgotten.
+    Without bins every sample's time counts, whatever its reading. Unlike a mean, the checksum does not depend
+    on the order in which samples are added up.
+    """
+    time = F.col("bin") if bins is None else F.when(is_usable(), F.col("bin"))
+    return (
+        _with_bin(samples, bins, BY_CHANNEL)
+        .select("channel_id", time.alias("ts"), "reading", F.shiftright(F.hash("ts", "reading"), 12).alias("hash"))
+        .groupBy("channel_id", "ts")
+        .agg(F.avg(finite(F.col("reading"))).alias("reading"), F.sum("hash").alias("checksum"))
+    )
+
+
+def _means() -> list[Column]:
+    return [F.count("*").alias("n_readings"), F.avg("reading").alias("reading")]
+
+
+def _with_bin(samples: DataFrame, bins: Bins | None, keys: Sequence[str]) -> DataFrame:
+    """Add each sample's ``bin``. Those without a time stay, with a bin that means nothing."""
+    if bins is None:
+        return samples.withColumn("bin", F.col("ts"))
+    if isinstance(bins, str):
+        return samples.withColumn("bin", calendar_bin(F.col("ts"), bins))
+    if DAY % bins:
+        return _with_bin_from_midnight(samples, F.lit(int(bins * MICROS)), keys)
+    return samples.withColumn("bin", clock_bin(F.coalesce("ts", from_micros(F.lit(0))), bins))
 
 
 def grain_of(seconds: Column) -> Column:
@@ -72,11 +111,12 @@ def resample_each(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     micros = to_micros(F.col("ts"))
     grain_start = from_micros(micros - F.pmod(micros, F.col("grain") * MICROS))
     grains = materialize(_add_up(totals, [*keys, "bin_seconds"], grain_start))
-    return _bin_from_midnight(grains, F.col("bin_seconds"), keys)
+    binned = _with_bin_from_midnight(grains, F.col("bin_seconds") * MICROS, keys)
+    return to_means(_add_up(binned.where(F.col("n_readings") > 0), keys, F.col("bin")))
 
 
-def _bin_from_midnight(totals: DataFrame, seconds: Column, keys: Sequence[str]) -> DataFrame:
-    origins = totals.groupBy(*keys).agg(to_micros(F.min("ts").cast("date").cast("timestamp_ntz")).alias("origin"))
-    anchored = totals.where(F.col("n_readings") > 0).join(broadcast_if_small(origins), list(keys))
+def _with_bin_from_midnight(rows: DataFrame, width_micros: Column, keys: Sequence[str]) -> DataFrame:
+    origins = rows.groupBy(*keys).agg(to_micros(F.min("ts").cast("date").cast("timestamp_ntz")).alias("origin"))
     micros = to_micros(F.col("ts"))
-    return to_means(_add_up(anchored, keys, from_micros(micros - (micros - F.col("origin")) % (seconds * MICROS))))
+    start = from_micros(micros - (micros - F.col("origin")) % width_micros)
+    return rows.join(broadcast_if_small(origins), list(keys)).withColumn("bin", start).drop("origin")

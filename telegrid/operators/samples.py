@@ -6,14 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telegrid.functions.times import HOUR, clock_bin, floor_div, time_literal, to_micros
+from telegrid.functions.times import HOUR, clock_bin, floor_div, period_number, time_literal, to_micros
 from telegrid.functions.values import finite, is_finite
 from telegrid.operators.ordered import running
 
 BY_CHANNEL = ("channel_id",)
 
 # A window holds every channel in one row, which limits how many can be aligned at once.
-MAX_ALIGNED_CHANNELS = 100_000
+CHANNEL_LIMIT_SETTING, DEFAULT_CHANNEL_LIMIT = "spark.telegrid.maxAlignedChannels", 100_000
 
 
 def is_usable() -> Column:
@@ -32,15 +32,33 @@ def of_channels(samples: DataFrame, channel_ids: Sequence[int] | None) -> DataFr
 
 
 def in_range(samples: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
-    """The samples from ``start`` to ``end``, both included. An unknown bound admits nothing."""
-    return samples.where(F.col("ts").between(time_literal(start), time_literal(end)))
+    """The samples from ``start`` to ``end``, both included. An unknown bound admits nothing.
+
+    Of a table that is partitioned by ``first_day`` and ``last_day``, only the files of that time are read.
+    """
+    first, last = time_literal(start), time_literal(end)
+    if "first_day" in samples.columns:
+        samples = samples.where(F.col("last_day") >= period_number(first, 1))
+        samples = samples.where(F.col("first_day") <= period_number(last, 1))
+    return samples.where(F.col("ts").between(first, last))
+
+
+def silenced_outside(samples: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
+    """``in_range``, and samples without a time that keep every channel present."""
+    if "first_day" in samples.columns:
+        return in_range(samples, start, end).unionByName(samples.select("channel_id"), allowMissingColumns=True)
+    return samples.withColumn("ts", F.when(F.col("ts").between(time_literal(start), time_literal(end)), F.col("ts")))
 
 
 def list_channels(samples: DataFrame) -> tuple[int, ...]:
-    """The ids that occur in ``samples``, ascending: the column order of every wide result."""
-    found = samples.select("channel_id").distinct().orderBy("channel_id").limit(MAX_ALIGNED_CHANNELS + 1).collect()
-    if len(found) > MAX_ALIGNED_CHANNELS:
-        raise ValueError(f"More than {MAX_ALIGNED_CHANNELS} channels do not fit in a row; choose some of them.")
+    """The ids that occur in ``samples``, ascending: the column order of every wide result.
+
+    More ids than the session's ``CHANNEL_LIMIT_SETTING`` allows are an error.
+    """
+    limit = int(samples.sparkSession.conf.get(CHANNEL_LIMIT_SETTING, str(DEFAULT_CHANNEL_LIMIT)))
+    found = samples.select("channel_id").distinct().orderBy("channel_id").limit(limit + 1).collect()
+    if len(found) > limit:
+        raise ValueError(f"There are more than {limit} channels; choose some or raise {CHANNEL_LIMIT_SETTING}.")
     return tuple(row.channel_id for row in found)
 
 

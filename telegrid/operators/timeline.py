@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telegrid.functions.times import DAY, HOUR, MICROS, MINUTE, clock_bin
+from telegrid.functions.times import DAY, MICROS, MINUTE, Bins, clock_bin
 from telegrid.operators.ordered import running
 from telegrid.operators.samples import is_usable
 from telegrid.workspace import materialize
@@ -32,9 +32,11 @@ class SplitShares:
         return dict(zip(SPLITS, (train_end, val_end - train_end, n_rows - val_end), strict=True))
 
 
-def tick_micros(seconds: int | None) -> int:
-    """The step that all times are multiples of after resampling to ``seconds``."""
-    return math.gcd(seconds, DAY) * MICROS if seconds else 1
+def tick_micros(bins: Bins | None) -> int:
+    """The step that all times are multiples of after resampling to ``bins``."""
+    if bins is None:
+        return 1
+    return DAY * MICROS if isinstance(bins, str) else math.gcd(int(bins * MICROS), DAY * MICROS)
 
 
 def occupied_bins(samples: DataFrame, seconds: int = MINUTE) -> DataFrame:
@@ -42,20 +44,13 @@ def occupied_bins(samples: DataFrame, seconds: int = MINUTE) -> DataFrame:
     return samples.where(is_usable()).select(clock_bin("ts", seconds).alias("ts")).distinct()
 
 
-def number_timeline(rows: DataFrame, keys: Sequence[str] = (), *, resampled: bool = True) -> DataFrame:
-    """Give rows of distinct ``ts`` their ``row_pos`` from 0 and the timeline's length ``n_rows``.
+def number_timeline(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Give each key's rows of distinct ``ts`` their ``row_pos`` from 0 and the timeline's length ``n_rows``.
 
-    Bins are at least a second wide, so a day of a resampled timeline always fits in one task.
+    Bins must be at least a second wide, so that a day of a timeline always fits in one task.
     """
-    return running(
-        materialize(rows),
-        keys,
-        ["ts"],
-        clock_bin("ts", DAY if resampled else HOUR),
-        sums={"row_pos": F.lit(1)},
-        totals={"n_rows": F.lit(1)},
-        bounded=resampled,
-    )
+    counted = {"sums": {"row_pos": F.lit(1)}, "totals": {"n_rows": F.lit(1)}}
+    return running(materialize(rows), keys, ["ts"], clock_bin("ts", DAY), bounded=True, **counted)
 
 
 def with_splits(timeline: DataFrame, shares: SplitShares = SplitShares()) -> DataFrame:

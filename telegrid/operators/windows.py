@@ -119,9 +119,8 @@ def cut_pairs(
 
 def with_batches(windows: DataFrame, batch_size: int = BATCH_SIZE, seed: int = 0) -> DataFrame:
     """Add ``order_no`` and ``batch_id``. Training windows are shuffled by ``seed``; the others keep their order."""
-    shuffle_key = F.xxhash64("window_id", F.lit(seed))
     shuffled = running(
-        windows.withColumn("shuffle_key", shuffle_key),
+        windows.withColumn("shuffle_key", _shuffle_key(seed)),
         ["split"],
         ["shuffle_key", "window_id"],
         F.shiftright("shuffle_key", _SHUFFLE_SLICE_SHIFT),
@@ -134,8 +133,12 @@ def with_batches(windows: DataFrame, batch_size: int = BATCH_SIZE, seed: int = 0
 
 def draw_training_batches(windows: DataFrame, batches: int, batch_size: int = BATCH_SIZE, seed: int = 0) -> DataFrame:
     """The training windows of the first ``batches`` shuffled batches: a repeatable uniform sample."""
-    batched = with_batches(windows.where(F.col("split") == "train"), batch_size, seed)
-    return batched.where(F.col("batch_id") < batches).select(windows.columns)
+    training = windows.where(F.col("split") == "train")
+    return training.orderBy(_shuffle_key(seed), "window_id").limit(batches * batch_size)
+
+
+def _shuffle_key(seed: int) -> Column:
+    return F.xxhash64("window_id", F.lit(seed))
 
 
 def count_by_shape(timelines: DataFrame, shapes: Sequence[WindowShape], keys: Sequence[str]) -> DataFrame:

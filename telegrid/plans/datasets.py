@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegrid.functions.times import MICROS, from_micros, to_micros
-from telegrid.jobs.dataset import DatasetSpec, WindowCache, build_dataset
-from telegrid.jobs.frames import normalized_dataset, split_frame
+from telegrid.jobs.dataset import DatasetSpec, WindowCache, build_mission_dataset
+from telegrid.jobs.frames import normalized_dataset, sampled_scaling, split_frame, training_scaling
+from telegrid.jobs.ingest import ingest_deliveries
+from telegrid.operators.align import build_frame
 from telegrid.operators.labels import mark_anomalies, winning_classes
-from telegrid.operators.scaling import fit_scaling, split_drift, training_coverage, with_coverage
+from telegrid.operators.scaling import split_drift
 from telegrid.operators.timeline import SPLITS, number_timeline, occupied_bins, split_timeline, with_splits
 from telegrid.operators.windows import (
     WINDOW_KEYS,
@@ -28,8 +30,9 @@ from telegrid.operators.windows import (
     stacked_readings,
     with_batches,
 )
-from telegrid.plans.standard import CANDIDATE_WIDTHS, ROUTINE_START
+from telegrid.plans.standard import CANDIDATE_WIDTHS, MINUTE_NAMES, ROUTINE_START
 from telegrid.sources import files
+from telegrid.sources.deliveries import DeliveryFolders
 from telegrid.sources.tables import Tables
 from telegrid.workspace import materialize, run_folder, small_table
 
@@ -39,18 +42,14 @@ CANDIDATE_SHAPES = (WindowShape(60, 30), WindowShape(60, 60), WindowShape(45, 20
 NORM_STATS_BATCHES = 80
 CLASS_WEIGHT_BATCHES = 200
 
-_MINUTES = {"first_ts": "first_minute", "last_ts": "last_minute", "target_ts": "target_minute"}
-
 
 def _build(spark: SparkSession, data_dir: str, spec: DatasetSpec) -> WindowCache:
-    tables = Tables(spark, data_dir)
-    catalogue = None if spec.label_mode == "binary" else tables.catalogue
-    return build_dataset(tables.samples, tables.labels, catalogue, spec, run_folder(spark, "dataset"))
+    return build_mission_dataset(spark, Tables(spark, data_dir), spec, run_folder(spark, "dataset"))
 
 
 def build_window_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cached windows of all channels over the whole mission, with binary labels."""
-    return _build(spark, data_dir, DatasetSpec(full_span=True)).windows().withColumnsRenamed(_MINUTES)
+    return _build(spark, data_dir, DatasetSpec(full_span=True)).windows().withColumnsRenamed(MINUTE_NAMES)
 
 
 def build_class_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +63,20 @@ def build_selected_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir, spec).windows().select(*WINDOW_KEYS, "x", "label")
 
 
+def build_raw_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cached windows over the exact sample times of all channels, without resampling."""
+    return _build(spark, data_dir, DatasetSpec(full_span=True, rule=None)).windows()
+
+
+def build_dataset_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scored, channel-first windows of all deliveries, built from the store that they were first ingested into."""
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "store-dataset")
+    deliveries = DeliveryFolders.restore(f"{folder}/deliveries", tables.archives, tables.side_files)
+    spec = DatasetSpec(full_span=True, z_scored=True, channel_first=True)
+    cache = build_mission_dataset(spark, ingest_deliveries(deliveries, f"{folder}/store"), spec, f"{folder}/dataset")
+    return cache.windows().drop("last_ts").withColumnsRenamed(MINUTE_NAMES)
+
+
 def dataset_cache_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the resumable cache of the standard dataset holds in each split once it is built."""
     return _build(spark, data_dir, DatasetSpec(full_span=True)).summary()
@@ -73,7 +86,7 @@ def window_binary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index of all windows with their extent, anomalous rows and majority label. No reading is aligned for it."""
     tables, n_anomalous = Tables(spark, data_dir), F.sum("is_anomaly").cast("int").alias("n_anomalous")
     timeline = mark_anomalies(split_timeline(tables.samples), tables.labels)
-    return cut_windows(timeline, n_anomalous, majority_label()).withColumnsRenamed(_MINUTES)
+    return cut_windows(timeline, n_anomalous, majority_label()).withColumnsRenamed(MINUTE_NAMES)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +118,7 @@ def class_split_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's place and batch in a repeatable order that shuffles only the training windows."""
     batched = with_batches(cut_windows(split_timeline(Tables(spark, data_dir).samples)))
-    return batched.select(*WINDOW_KEYS, "first_ts", "order_no", "batch_id").withColumnsRenamed(_MINUTES)
+    return batched.select(*WINDOW_KEYS, "first_ts", "order_no", "batch_id").withColumnsRenamed(MINUTE_NAMES)
 
 
 def window_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,21 +152,20 @@ def channel_first_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training pairs for a forecaster: 60 rows of all channels and the 30 rows that follow."""
     pairs = cut_pairs(split_frame(Tables(spark, data_dir).samples).rows)
-    return pairs.select(*WINDOW_KEYS, "target_ts", "x", "y").withColumnsRenamed(_MINUTES)
+    return pairs.select(*WINDOW_KEYS, "target_ts", "x", "y").withColumnsRenamed(MINUTE_NAMES)
 
 
 def norm_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's mean and deviation over all training windows, saved for use at inference."""
-    scaling = fit_scaling(split_frame(Tables(spark, data_dir).samples), training_coverage())
+    scaling = training_scaling(build_frame(Tables(spark, data_dir).samples))
     return files.write_table(scaling.to_table(spark), run_folder(spark, "norm-stats"))
 
 
 def sampled_norm_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's mean and deviation estimated from the first shuffled training batches."""
-    frame = split_frame(Tables(spark, data_dir).samples).materialize()
-    drawn = materialize(draw_training_batches(cut_windows(frame.rows), NORM_STATS_BATCHES))
-    stats = fit_scaling(with_coverage(frame, drawn), F.col("coverage")).known_only().to_table(spark)
-    return stats.select("channel_id", F.lit(drawn.count()).cast("bigint").alias("n_windows"), "mean", "std")
+    scaling, n_windows = sampled_scaling(build_frame(Tables(spark, data_dir).samples), NORM_STATS_BATCHES)
+    stats = scaling.known_only().to_table(spark)
+    return stats.select("channel_id", F.lit(n_windows).cast("bigint").alias("n_windows"), "mean", "std")
 
 
 def normalized_windows(spark: SparkSession, data_dir: str) -> DataFrame:

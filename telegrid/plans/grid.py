@@ -8,7 +8,7 @@ from telegrid.functions.times import MINUTE
 from telegrid.jobs.frames import export_feature_matrix
 from telegrid.operators.align import align_exact, build_frame, gather, in_channel_order, to_cells
 from telegrid.operators.fill import fill_hold, fill_linear, gap_summary
-from telegrid.operators.resample import resample
+from telegrid.operators.resample import resample, resample_by_rules
 from telegrid.operators.samples import in_range, list_channels
 from telegrid.operators.timeline import split_timeline, with_splits
 from telegrid.plans.standard import ROUTINE_END, ROUTINE_START, minute_start
@@ -30,6 +30,14 @@ def resample_day_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resample_zoom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel's means per half second, per week (named by its closing Sunday) and per month, from one scan."""
+    means = resample_by_rules(Tables(spark, data_dir).samples, ["500ms", "W", "MS"])
+    return means.select("resample_rule", "channel_id", "ts", "reading", "n_readings").withColumnsRenamed(
+        {"ts": "bin_label", "reading": "mean_reading"}
+    )
+
+
 def timeline_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute with a reading, numbered and assigned chronologically to train, val or test."""
     return split_timeline(Tables(spark, data_dir).samples).select(minute_start(), "row_pos", "split", "split_pos")

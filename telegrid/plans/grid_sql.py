@@ -21,6 +21,18 @@ FROM (SELECT *, (min(ts) OVER (PARTITION BY channel_id))::DATE::TIMESTAMP AS ori
       FROM telemetry WHERE ts BETWEEN '2011-01-04 01:00:00' AND '2024-12-20 18:00:00')
 WHERE isfinite(reading) GROUP BY ALL"""
 
+RESAMPLE_ZOOM_LEVELS = statement(
+    USABLE,
+    """
+labelled AS (
+    SELECT '500ms' AS resample_rule, time_bucket(INTERVAL 500 MILLISECOND, ts) AS bin_label, * FROM usable
+    UNION ALL SELECT 'W', (ts::DATE + (7 - isodow(ts))::INT)::TIMESTAMP, * FROM usable
+    UNION ALL SELECT 'MS', make_timestamp(year(ts), month(ts), 1, 0, 0, 0), * FROM usable)""",
+    """
+SELECT resample_rule, channel_id, bin_label, avg(reading) AS mean_reading, count(*) AS n_readings
+FROM labelled GROUP BY ALL""",
+)
+
 TIMELINE_SPLITS = statement(USABLE, TIMELINE, "SELECT * FROM timeline")
 
 ALIGN_CHANNELS = statement(

@@ -10,6 +10,9 @@ ROUTINE_END = "2024-12-20 18:00:00"
 # The bin widths, in seconds, that are compared when choosing a resample rule. All are multiples of the first.
 CANDIDATE_WIDTHS = (10, 60, 300)
 
+# What the times of a window are called at the standard one-minute rule.
+MINUTE_NAMES = {"first_ts": "first_minute", "last_ts": "last_minute", "target_ts": "target_minute"}
+
 
 def minute_start() -> Column:
     """The timeline's ``ts`` under the name it has in results at the standard one-minute rule."""

@@ -42,6 +42,20 @@ def folder(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def plans(spark, monkeypatch, capsys):
+    """Gives the physical plans of all that was checkpointed, written, collected or explained since the last call."""
+    frame = type(spark.range(0))
+
+    def explaining(action):
+        return lambda rows, *given: rows.explain() or action(rows, *given)
+
+    monkeypatch.setattr(frame, "write", property(explaining(frame.write.fget)))
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(frame, name, explaining(getattr(frame, name)))
+    return lambda: capsys.readouterr().out
+
+
 def pytest_addoption(parser):
     parser.addoption("--mission", help="check query results on this data folder instead of the awkward mission")
 

@@ -8,7 +8,7 @@ import pytest
 from telegrid.errors import StorageError
 from telegrid.operators.resample import resample
 from telegrid.operators.samples import in_range, of_channels
-from telegrid.plans import anomalies, profiles
+from telegrid.plans import anomalies, datasets, grid, profiles
 from telegrid.sources.tables import Tables
 from telegrid.workspace import shared_folder
 
@@ -42,6 +42,15 @@ def test_resampling_prunes_filters_and_aggregates_before_its_one_shuffle(spark,
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [datasets.build_class_dataset, datasets.sampled_norm_stats, grid.align_raw_samples, grid.resample_zoom_levels],
+)
+def test_the_raw_samples_are_scanned_once(spark, given_dir, plans, query):
+    query(spark, given_dir).explain()
+    assert len(re.findall(r"FileScan parquet \[channel_id#\w+,ts#", plans())) == 1
+
+
 def test_flagging_samples_with_few_labels_does_not_shuffle_them(spark, given_dir, capsys):
     plan = plan_of(anomalies.sample_anomaly_flags(spark, given_dir), capsys)
     assert "BroadcastHashJoin" in plan

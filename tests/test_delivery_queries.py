@@ -9,7 +9,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 
-from telegrid.plans import datasets_sql, deliveries, grid_sql, streams, upserts
+from telegrid.plans import datasets, datasets_sql, deliveries, grid_sql, streams, upserts
 from tests import plain
 from tests.compare import assert_rows, run_sql
 
@@ -127,6 +127,23 @@ def test_delivery_frames_from_files(spark, mission_dir):
     assert_rows(deliveries.delivery_frames_from_files(spark, mission_dir).toArrow(), expected)
 
 
+def test_build_dataset_from_store(spark, given_dir):
+    columns = ["delivery_id", "channel_id", "record_no", "ts", "reading"]
+    samples = pd.DataFrame(plain.archive_samples(given_dir), columns=columns)
+    frame = plain.filled(plain.minute_means(samples.dropna())).reindex(columns=sorted(set(samples.channel_id)))
+    label_files = plain.side_tables(given_dir, "labels.csv")
+    loaded = (label for label in _delivered_labels(given_dir) if not _first_bad_record(label_files[label[0]][1]))
+    held = plain.held(frame.index, [{"start_time": label[-2], "end_time": label[-1]} for label in loaded])
+    windows = plain.windows(len(frame))
+    train = np.concatenate([frame.to_numpy()[rows] for split, _, rows in windows if split == "train"])
+    scaled = (frame.to_numpy() - train.mean(axis=0)) / train.std(axis=0).clip(1e-4)
+    scaled = np.where(np.isnan(scaled), None, scaled)
+    expected = [
+        (*key, frame.index[rows][0], scaled[rows].T.tolist(), int(held[rows].sum() >= 30)) for *key, rows in windows
+    ]
+    assert_rows(datasets.build_dataset_from_store(spark, given_dir).toArrow(), expected)
+
+
 def test_catalogue_csv_upsert(spark, mission_dir):
     stored = sorted(plain.table(mission_dir, "anomaly_types"), key=lambda entry: -entry["type_seq"])
     entries = {entry["anomaly_id"]: (entry["class_name"], entry["subclass_name"], None) for entry in stored}

@@ -6,10 +6,13 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from telegrid.functions.times import duration, time_literal
 from telegrid.plans import checkpoints, checkpoints_sql, datasets, datasets_sql, profiles, profiles_sql
 from tests import plain
 from tests.compare import assert_rows, run_sql
+from tests.rows import at, labels_of
 
 
 def test_approx_auroc(spark, mission_dir):
@@ -64,6 +67,26 @@ def test_a_sample_larger_than_the_split_gives_the_exact_weights(spark, mission_d
     assert_rows(datasets.sampled_class_weights(spark, mission_dir).toArrow(), expected)
 
 
+def test_estimates_from_a_real_subsample_are_close(spark, folder):
+    n_minutes, minute = 1_200_000, F.col("id")
+    spark.range(n_minutes).select(
+        F.lit(1).cast("bigint").alias("channel_id"),
+        (time_literal(at(0)) + duration(60) * minute).alias("ts"),
+        (F.sin(minute / 500) + minute / n_minutes).alias("reading"),
+    ).write.parquet(f"{folder}/telemetry.parquet")
+    labels_of(spark, [("early", 1, 0, 0.14 * n_minutes)]).write.parquet(f"{folder}/anomaly_labels.parquet")
+    train = np.arange(0.7 * n_minutes)
+    values = np.sin(train / 500) + train / n_minutes
+
+    stats = datasets.sampled_norm_stats(spark, folder).first()
+    assert stats.n_windows == 10_240
+    assert stats.mean == pytest.approx(values.mean(), abs=0.05 * values.std())
+    assert stats.std == pytest.approx(values.std(), rel=0.1)
+    anomalous = datasets.sampled_class_weights(spark, folder).where("label = 1").first()
+    assert anomalous.n_drawn == 25_600
+    assert anomalous.n_windows / anomalous.n_drawn == pytest.approx(0.2, abs=0.015)
+
+
 def test_shuffled_batches(spark, large_dir):
     def run():
         return datasets.shuffled_batches(spark, large_dir).toPandas().set_index(["split", "window_id"]).sort_index()

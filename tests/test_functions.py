@@ -42,12 +42,13 @@ def test_requests_take_only_plain_rules(check):
     check(times.parse_rule, good | dict.fromkeys(["0min", "5 min", "1d", "min", "-1s", "1.5h"]))
 
 
-def test_jobs_take_any_fixed_frequency_of_whole_seconds():
+def test_jobs_take_any_fixed_frequency_and_whole_calendar_units():
     good = {"10s": 10, "007min": 420, "25h": 90_000, "min": 60, "1.5h": 5_400, "2D": 172_800}
-    assert {rule: times.rule_seconds(rule) for rule in good} == good
-    for rule in ["0min", "-1s", "500ms", "1500ms", "1MS", "fast"]:
+    good |= {"500ms": 0.5, "1500ms": 1.5, "1MS": "MS", "W": "W-SUN"}
+    assert {rule: times.rule_bins(rule) for rule in good} == good
+    for rule in ["0min", "-1s", "1500ns", "2MS", "W-WED", "fast"]:
         with pytest.raises(ValueError, match="resample rule"):
-            times.rule_seconds(rule)
+            times.rule_bins(rule)
 
 
 def test_only_finite_decimals_are_numbers(check):

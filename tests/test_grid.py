@@ -3,16 +3,22 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from telegrid.functions.times import rule_bins
 from telegrid.jobs.frames import split_frame
 from telegrid.operators import fill, windows
 from telegrid.operators.align import build_frame
 from telegrid.operators.resample import resample
+from telegrid.operators.samples import CHANNEL_LIMIT_SETTING
 from telegrid.operators.scaling import Scaling, channel_moments, training_coverage, with_coverage
 from telegrid.operators.timeline import SplitShares, unsplit, with_splits
 from telegrid.operators.windows import WindowShape
+from telegrid.plans import datasets
+from tests import plain
+from tests.compare import assert_rows
 from tests.rows import at, samples_of, tuples
 
 
@@ -31,6 +37,24 @@ def test_odd_bins_run_on_from_each_channels_first_midnight(spark):
     ]
 
 
+@pytest.mark.parametrize("rule", ["250ms", "700ms", "W", "MS", "ME", "QS", "QE", "YS", "YE"])
+def test_sub_second_and_calendar_bins_are_those_of_pandas(spark, rule):
+    random, span = np.random.default_rng(0), 0.2 if rule.endswith("ms") else 900_000
+    minutes = [*random.uniform(-span, span, 300), 0, -1e-7, *([] if span < 1 else [4 * 1440, 5 * 1440 - 1, 5 * 1440])]
+    series = pd.Series(random.normal(size=len(minutes)), list(map(at, minutes)))
+    expected = list(series.sort_index().resample(rule).mean().dropna().items())
+    samples = samples_of(spark, [(1, *sample) for sample in zip(minutes, series, strict=True)])
+    assert_rows(resample(samples, rule_bins(rule)).select("ts", "reading").toArrow(), expected)
+    assert_rows(build_frame(samples, rule_bins(rule)).rows.select("ts", F.col("readings")[0]).toArrow(), expected)
+
+
+def test_the_channel_limit_is_a_setting(spark):
+    narrow = spark.newSession()
+    narrow.conf.set(CHANNEL_LIMIT_SETTING, 2)
+    with pytest.raises(ValueError, match=CHANNEL_LIMIT_SETTING):
+        build_frame(samples_of(narrow, [(channel, 0, 1.0) for channel in range(3)]))
+
+
 @pytest.mark.parametrize(("n_rows", "sizes"), [(1, (0, 0, 1)), (7, (4, 1, 2)), (90, (62, 14, 14))])
 def test_splits_round_down_in_double_arithmetic(spark, n_rows, sizes):
     counted = dict(with_splits(timeline_of(spark, n_rows)).groupBy("split").count().collect())
@@ -54,10 +78,32 @@ def test_gaps_are_filled_across_many_blocks(spark, monkeypatch):
 
 
 def test_without_a_rule_raw_times_are_the_timeline(spark):
-    frame = build_frame(samples_of(spark, [(1, 0.5, 1.0), (1, 0.5, 3.0), (2, 0.75, 4.0)]), seconds=None)
+    frame = build_frame(samples_of(spark, [(1, 0.5, 1.0), (1, 0.5, 3.0), (2, 0.75, 4.0)]), bins=None)
     assert tuples(frame.rows, "row_pos", "ts", "readings") == [(0, at(0.5), [2.0, None]), (1, at(0.75), [None, 4.0])]
 
 
+def test_the_raw_dataset_has_a_row_for_every_sample_time(spark, mission_dir):
+    samples = pd.DataFrame(plain.table(mission_dir, "telemetry")).replace([np.inf, -np.inf], np.nan)
+    means = samples.groupby(["ts", "channel_id"]).reading.mean().unstack()
+    frame = plain.filled(means.reindex(columns=sorted(set(samples.channel_id))))
+    times, values = frame.index, np.where(frame.isna(), None, frame)
+    held = plain.held(times, plain.table(mission_dir, "anomaly_labels"))
+    expected = [
+        (*key, times[rows][0], times[rows][-1], values[rows].tolist(), int(held[rows].sum() >= 30))
+        for *key, rows in plain.windows(len(frame))
+    ]
+    assert_rows(datasets.build_raw_dataset(spark, mission_dir).toArrow(), expected)
+
+
+def test_rows_are_numbered_across_the_partitions_of_a_frame(spark):
+    divided = spark.newSession()
+    divided.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    frame = build_frame(samples_of(divided, [(1 + no % 2, 3 * no, 1.0) for no in range(99)] + [(7, None, 1.0)]))
+    assert frame.rows.rdd.getNumPartitions() > 1
+    assert (frame.channel_ids, frame.n_rows) == ((1, 2, 7), 99)
+    assert tuples(frame.rows, "row_pos", "ts") == [(no, at(3 * no)) for no in range(99)]
+
+
 @pytest.mark.parametrize(("n_rows", "rows", "stride"), [(3, 4, 1), (4, 4, 9), (20, 3, 7), (23, 7, 3)])
 def test_windows_are_the_complete_ones(spark, n_rows, rows, stride):
     shape, starts = WindowShape(rows, stride), range(0, n_rows - rows + 1, stride)

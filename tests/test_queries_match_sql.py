@@ -47,9 +47,9 @@ STATED_QUERIES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
-def test_query_matches_its_statement(spark, mission_dir, query, sql, capsys):
+def test_query_matches_its_statement(spark, mission_dir, query, sql, plans):
     result, expected = query(spark, mission_dir), run_sql(mission_dir, sql)
     assert expected.num_rows > 0
     assert_same_rows(result.toArrow(), expected)
     result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans())

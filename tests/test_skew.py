@@ -1,5 +1,7 @@
 """The paths that large or lopsided data takes give the same results as the ordinary ones."""
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(workspace, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(coverage, "MAX_INDEXED_BYTES", 0)
     monkeypatch.setattr(align, "COPIES_PER_CHUNK", 2)
+    monkeypatch.setattr(align, "COMBINATIONS_PER_TILE", 1)
     monkeypatch.setattr(ordered, "_hot_slices", lambda _summary: F.col("_size") > 2)
 
 
@@ -67,6 +70,18 @@ def test_a_flood_of_identical_rows_is_divided_and_numbered_without_holes(spark,
     assert max(row[1] for row in divisions[0][1].groupBy("_part").count().collect()) < 3_000
 
 
+def test_many_readings_of_one_instant_are_combined_in_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(align, "COMBINATIONS_PER_TILE", 300)
+    tiled, in_tiles = [], align._in_tiles
+    monkeypatch.setattr(align, "_in_tiles", lambda *given: tiled.append(in_tiles(*given)) or tiled[-1])
+    readings = {1: [*range(30), 0, None], 2: [None], 3: range(20), 4: [7, 8]}
+    samples = [(channel, 0, reading) for channel in (1, 3, 4) for reading in readings[channel]] + [(2, 1, 5)]
+    aligned = align.align_exact(samples_of(spark, samples), list(readings))
+    expected = [(at(0), *combination) for combination in itertools.product(*readings.values())]
+    assert_rows(aligned.toArrow(), [*expected, (at(1), None, 5, None, None)])
+    assert max(count for _, count in tiled[0].groupBy("tile").count().collect()) < 20
+
+
 def test_a_label_that_never_ends_costs_no_more_than_any_other(spark):
     labels = labels_of(spark, [("open", 1, 2, 4e9), ("old", 1, -1e9, 0)])
     samples = samples_of(spark, [(1, minute, 1.0) for minute in (-9e8, 0, 1, 2, 3e9)])
