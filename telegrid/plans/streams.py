@@ -1,16 +1,13 @@
 """Backfills: the streaming jobs run over everything the mission has received, and their final tables."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegrid.plans.standard import minute_start
 from telegrid.sources.deliveries import DeliveryFolders
-from telegrid.sources.files import batched_listing
 from telegrid.sources.tables import Tables
 from telegrid.streaming.archives import ArchiveTotals, archive_stream
-from telegrid.streaming.base import REPLAY_BATCHES, replay
+from telegrid.streaming.base import BATCH_BYTES, LEAST_BATCHES, replay
 from telegrid.streaming.means import FinalMeans, LiveMeans
 from telegrid.streaming.monitoring import AlarmEpisodes, ChannelStatus, TaggedSamples
 from telegrid.streaming.scoring import WindowScores
@@ -65,9 +62,8 @@ def stream_window_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-channel totals of the archives picked up from delivery folders as a stream of files."""
-    archives, job = Tables(spark, data_dir).archives, ArchiveTotals(spark, run_folder(spark, "archive-stream"))
-    landing = DeliveryFolders.restore(f"{job.folder}/landing", archives)
-    files_per_batch = max(1, math.ceil(archives.count() / REPLAY_BATCHES))
-    with batched_listing(spark):
-        job.catch_up(archive_stream(spark, landing.root, maxFilesPerTrigger=files_per_batch))
+    archives, folder = Tables(spark, data_dir).archives, run_folder(spark, "archive-stream")
+    job = ArchiveTotals(DeliveryFolders.restore(f"{folder}/landing", archives), folder)
+    total, largest = archives.agg(F.sum(F.length("payload")), F.max(F.length("payload"))).fillna(0).first()
+    job.catch_up(archive_stream(job.landing, maxBytesPerTrigger=min(BATCH_BYTES, total // LEAST_BATCHES + largest + 1)))
     return job.result()

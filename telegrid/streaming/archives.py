@@ -2,34 +2,42 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telegrid.functions.channels import archive_channel_id
 from telegrid.jobs.ingest import ArchiveStore
-from telegrid.sources.deliveries import ARCHIVE_FOLDER
+from telegrid.sources.deliveries import ARCHIVE_FOLDER, DeliveryFolders, listed_archives
 from telegrid.sources.store import KeyedTable
-from telegrid.streaming.base import MicroBatchJob
+from telegrid.streaming.base import StreamJob, file_options
+from telegrid.workspace import materialize
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_ARCHIVE_PATH = rf"/delivery_(-?\d+)/{ARCHIVE_FOLDER}/([^/]+)\z"
+_ARCHIVE_PATH = rf"/(delivery_-?\d+/{ARCHIVE_FOLDER}/[^/]+)\z"
 
 
-def archive_stream(spark: SparkSession, root: str, **options: Any) -> DataFrame:
-    """The archives that appear below ``root``. Each must be moved into place whole, as for any file stream."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    landed = reader.load(root, recursiveFileLookup=True, pathGlobFilter="channel_*.zip", **options).select(
-        F.regexp_extract("path", _ARCHIVE_PATH, 1).try_cast("bigint").alias("delivery_id"),
-        F.regexp_extract("path", _ARCHIVE_PATH, 2).alias("file_name"),
-        F.col("content").alias("payload"),
-    )
-    return landed.where(F.col("delivery_id").isNotNull())
+def archive_stream(landing: DeliveryFolders, **options: Any) -> DataFrame:
+    """The listing of the channel files that appear. Each must be moved into place whole, as for any file stream."""
+    reader = landing.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    landed = reader.load(landing.root, pathGlobFilter="channel_*.zip", **file_options(**options))
+    paths = landed.select(F.regexp_extract("path", _ARCHIVE_PATH, 1).alias("path"), F.col("length").alias("n_bytes"))
+    return landing.locate(paths).where(F.col("delivery_id").isNotNull() & _is_streamed())
 
 
-class ArchiveTotals(MicroBatchJob):
-    """Appends each archive's samples to a store, and keeps archive and sample counts and the range per channel."""
+def _is_streamed() -> Column:
+    """Whether the stream has a row for a file. Spark's file source has none for an empty one."""
+    return (F.col("n_bytes") > 0) & archive_channel_id(F.col("file_name")).isNotNull()
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+
+class ArchiveTotals(StreamJob):
+    """Appends each archive's samples to a store, and keeps archive and sample counts and the range per channel.
+
+    Each batch also takes in the files that the stream cannot show, so that they too are quarantined or listed.
+    """
+
+    def __init__(self, landing: DeliveryFolders, folder: str) -> None:
+        super().__init__(spark := landing.spark, folder)
+        self.landing = landing
         self.store = ArchiveStore(spark, folder)
         schema = "channel_id bigint, n_archives bigint, n_samples bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
         self.totals = KeyedTable(spark, f"{folder}/totals", schema)
@@ -40,8 +48,10 @@ class ArchiveTotals(MicroBatchJob):
             extent = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
             return rows.groupBy("channel_id").agg(*counts, *extent)
 
+        part = f"batch-{batch_id}"
+        unshown = self.store.unseen(listed_archives(self.landing.listing()).where(~_is_streamed()), part)
         per_archive = (
-            self.store.load(f"batch-{batch_id}", batch)
+            self.store.load(part, materialize(unshown.unionByName(batch)))
             .groupBy("channel_id", "delivery_id")
             .agg(F.count("*").alias("n_samples"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
             .withColumn("n_archives", F.lit(1))

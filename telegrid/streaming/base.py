@@ -1,83 +1,80 @@
 """What all streaming jobs share: starting, catching up, and being fed a stored table."""
 
+import math
 from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from telegrid.functions.times import time_literal
 from telegrid.sources import files
 from telegrid.sources.tables import SCHEMAS
+from telegrid.workspace import task_count
 
-REPLAY_BATCHES = 3
+# A batch takes in at most about this much input, and a backfill runs as no fewer batches than this.
+BATCH_BYTES = 16 * 2**30
+LEAST_BATCHES = 3
+
+_SAMPLE_BYTES = 32
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its checkpoints in ``folder``."""
+    """A job that keeps its checkpoint and its state, which is its own tables, in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries by name, not yet started."""
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch. After a stop Spark offers the last one again, which must then change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Run in the background from the last checkpoint, for instance with ``processingTime="1 minute"``."""
-        return [
-            (writer.trigger(**trigger) if trigger else writer)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            .start()
-            for name, writer in self.writers(stream).items()
-        ]
-
-    def catch_up(self, stream: DataFrame) -> list[StreamingQuery]:
-        """Process everything that has arrived since the last checkpoint, and return the stopped queries."""
-        queries = self.start(stream, availableNow=True)
+        writer = stream.writeStream.foreachBatch(self.process)
+        writer = writer.trigger(**trigger) if trigger else writer
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoints/batches")
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process everything that has arrived since the last checkpoint."""
+        query = self.start(stream, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-        return queries
-
-
-class MicroBatchJob(StreamJob):
-    """A job whose state is its own tables, so that no row is ever too late for it."""
-
-    @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch. After a stop Spark offers the last one again, which must then change nothing."""
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"batches": stream.writeStream.foreachBatch(self.process)}
+            query.stop()
 
 
 def sample_stream(spark: SparkSession, landing: str, **options: Any) -> DataFrame:
     """The telemetry that lands as Parquet files below a folder. ``options`` are those of Spark's file source."""
-    return spark.readStream.schema(SCHEMAS["telemetry"]).options(recursiveFileLookup=True, **options).parquet(landing)
+    return spark.readStream.schema(SCHEMAS["telemetry"]).options(**file_options(**options)).parquet(landing)
+
+
+def file_options(**options: Any) -> dict[str, Any]:
+    """File source options under which batches are bounded and no file is passed over for being old."""
+    limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": BATCH_BYTES}
+    return {"recursiveFileLookup": True, "maxFileAge": "36500d", **limit, **options}
 
 
-def replay(samples: DataFrame, job: StreamJob, batches: int = REPLAY_BATCHES) -> None:
-    """Backfill ``job`` from stored samples in the order they were received.
+def replay(samples: DataFrame, job: StreamJob, batch_bytes: int = BATCH_BYTES) -> None:
+    """Backfill ``job`` from stored samples in the order they were received, about ``batch_bytes`` at a time.
 
-    One pass writes each stretch of reception time to a folder below the job's ``landing``, under a name that
-    Spark does not list. They are then published one by one, each picked up by a restart from the checkpoint
-    just as a scheduled run would find it.
+    The samples are cut into stretches of equal size, however unevenly they arrived, and each is written to a
+    folder below the job's ``landing`` under a name that Spark does not list. They are then published one by one,
+    each picked up by a restart from the checkpoint just as a scheduled run would find it.
     """
-    spark, landing, received = job.spark, f"{job.folder}/landing", F.col("received_at")
-    first, last = samples.agg(F.min(received), F.max(received)).first()
-    cuts = [] if first is None else [first + (last - first) * step / batches for step in range(1, batches)]
-    stretch = sum(((received >= time_literal(cut)).cast("int") for cut in cuts), F.lit(0))
-    samples.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{landing}/_pending")
+    spark, landing = job.spark, f"{job.folder}/landing"
+    batches = max(LEAST_BATCHES, math.ceil(samples.count() * _SAMPLE_BYTES / batch_bytes))
+    tasks_per_batch = math.ceil(task_count(spark) / batches)
+    # The further keys divide even a flood of samples that were received in one instant.
+    order = ("received_at", F.hash(*samples.columns), "source")
+    ranges = samples.withColumn("source", F.spark_partition_id()).repartitionByRange(batches * tasks_per_batch, *order)
+    stretches = ranges.drop("source").withColumn("stretch", F.floor(F.spark_partition_id() / tasks_per_batch))
+    stretches.write.partitionBy("stretch").parquet(f"{landing}/_pending")
     for number in range(batches):
         if files.exists(spark, pending := f"{landing}/_pending/stretch={number}"):
             files.publish(spark, pending, f"{landing}/stretch-{number}")
-        job.catch_up(sample_stream(spark, landing))
+            job.catch_up(sample_stream(spark, landing, maxBytesPerTrigger=2**62))

@@ -4,22 +4,22 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from telegrid.errors import MissingDataError, StorageError
-from telegrid.functions.times import MINUTE, from_micros, to_micros
+from telegrid.errors import StorageError
+from telegrid.functions.times import MINUTE, clock_bin, duration, time_literal
 from telegrid.jobs.updates import LATE_AFTER_SECONDS, MinuteMeans, is_late
 from telegrid.operators.samples import is_usable
-from telegrid.sources import files
-from telegrid.sources.store import PartTable
+from telegrid.sources.store import KeyedTable, PartTable
 from telegrid.sources.tables import SCHEMAS
-from telegrid.streaming.base import MicroBatchJob, StreamJob
-from telegrid.workspace import capped_at_cores
+from telegrid.streaming.base import StreamJob
+from telegrid.workspace import in_parallel, materialize
 
 _BINS = "channel_id bigint, bin_start timestamp_ntz, mean_reading double, n_readings bigint"
+_OPEN_BINS = "channel_id bigint, bin_start timestamp_ntz, total double, n_readings bigint, last_ts timestamp_ntz"
 
 
-class LiveMeans(MicroBatchJob):
+class LiveMeans(StreamJob):
     """Minute means that are revised whenever a sample arrives, however late."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -36,69 +36,67 @@ class LiveMeans(MicroBatchJob):
 class FinalMeans(StreamJob):
     """Bin means that are published once and never revised, for a stream in order of reception.
 
-    Lateness is judged from each sample's own two times, so it does not depend on batching. A timely sample
-    is at most the limit behind all earlier ones, which is why the watermark never has to drop a row.
+    Lateness is judged from each sample's own two times, so it does not depend on batching. A bin is published
+    once the newest timely sample is the limit past its end, which in order of reception is after all of its own.
+    One that comes out of that order and finds its bin published is quarantined. That is why the open bins are a
+    table: Spark's watermark would drop such a sample without saying which it was.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seconds: int = 5 * MINUTE) -> None:
         super().__init__(spark, folder)
         self.seconds = seconds
-        self._last_bins = PartTable(spark, f"{folder}/last_bins", _BINS)
+        self._published = PartTable(spark, f"{folder}/bins", _BINS)
+        self._open = KeyedTable(spark, f"{folder}/open_bins", _OPEN_BINS)
+        self._quarantine = PartTable(spark, f"{folder}/quarantine", f"{SCHEMAS['telemetry']}, reason string")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        if self._last_bins.pieces():
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        if "closing" in self._published.pieces():
             raise StorageError(f"The stream in {self.folder} is closed; more samples would revise published bins.")
+        return super().start(stream, **trigger)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._open.has_applied("stream", batch_id):
+            return
         reason = (
             F.when(F.col("ts").isNull(), "no_time")
             .when(F.col("received_at") < F.col("ts"), "received_early")
             .when(is_late(), "received_late")
+            .when(F.col("ts") < self._first_open_start(self._open.read()), "out_of_order")
+        )
+        singles = batch.where(reason.isNull() & is_usable()).select(
+            "channel_id", clock_bin("ts", self.seconds), "reading", F.lit(1), "ts"
         )
-        judged = stream.withColumn("reason", reason)
-        bins = (
-            judged.where(F.col("reason").isNull() & is_usable())
-            .withColumn("event_time", F.timestamp_micros(to_micros(F.col("ts"))))
-            .withWatermark("event_time", f"{LATE_AFTER_SECONDS} seconds")
-            .groupBy("channel_id", F.window("event_time", f"{self.seconds} seconds"))
-            .agg(F.sum("reading").alias("sum"), F.count("*").alias("count"))
-            .select(_published_columns())
+        sums = (F.sum(name).alias(name) for name in ("total", "n_readings"))
+        bins = self._open.read().union(singles).groupBy("channel_id", "bin_start")
+        bins = materialize(bins.agg(*sums, F.max("last_ts").alias("last_ts")))
+        finished, part = F.col("bin_start") < self._first_open_start(bins), f"batch-{batch_id}"
+        in_parallel(
+            self.spark,
+            lambda: self._quarantine.put(part, batch.withColumn("reason", reason).dropna(subset="reason")),
+            lambda: self._publish(part, bins.where(finished)),
         )
-        outputs = {"bins": bins, "quarantine": judged.where(F.col("reason").isNotNull())}
-        return {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in outputs.items()
-        }
-
-    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        """The state is an hour of bins per channel, and every partition of it writes a file per batch."""
-        with capped_at_cores(self.spark, "spark.sql.shuffle.partitions"):
-            return super().start(stream, **trigger)
-
-    def catch_up(self, stream: DataFrame) -> list[StreamingQuery]:
-        """Also fail if samples came so far out of reception order that their bins were already published."""
-        queries = super().catch_up(stream)
-        states = [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
-        if any(state.numRowsDroppedByWatermark for state in states):
-            raise MissingDataError(f"Bins in {self.folder} lack samples that were not delivered in order of reception.")
-        return queries
+        self._open.replace(self._open.pieces(), bins.where(~finished), "stream", batch_id)
 
     def close(self) -> None:
-        """End the stopped stream for good, publishing the newest bins, which no watermark will ever pass."""
-        if files.exists(self.spark, f"{self.folder}/checkpoints/bins/state") and not self._last_bins.pieces():
-            state = self.spark.read.format("statestore").load(f"{self.folder}/checkpoints/bins")
-            self._last_bins.put("closing", state.select("key.*", "value.*").select(_published_columns()))
+        """End the stopped stream for good, publishing the newest bins, which no later sample will ever finish."""
+        parts = self._published.pieces()
+        if "closing" in parts:
+            return
+        if not all(self._open.has_applied("stream", int(part.removeprefix("batch-"))) for part in parts[-1:]):
+            raise StorageError(f"The stream in {self.folder} was stopped within a batch; catch up before closing it.")
+        self._publish("closing", self._open.read())
 
     def quarantine(self) -> DataFrame:
         """The samples set aside, with the ``reason``."""
-        return self.spark.read.schema(f"{SCHEMAS['telemetry']}, reason string").parquet(f"{self.folder}/quarantine")
+        return self._quarantine.read()
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_BINS).parquet(f"{self.folder}/bins").union(self._last_bins.read())
+        return self._published.read()
 
+    def _publish(self, part: str, bins: DataFrame) -> None:
+        self._published.put(part, bins.withColumn("mean_reading", F.col("total") / F.col("n_readings")))
 
-def _published_columns() -> list[Column]:
-    return [
-        F.col("channel_id"),
-        from_micros(F.unix_micros("window.start")).alias("bin_start"),
-        (F.col("sum") / F.col("count")).alias("mean_reading"),
-        F.col("count").alias("n_readings"),
-    ]
+    def _first_open_start(self, bins: DataFrame) -> Column:
+        """The start of the bin that lies the limit before the newest sample; null if there is none."""
+        reached = bins.select(clock_bin(F.col("last_ts") - duration(LATE_AFTER_SECONDS), self.seconds).alias("start"))
+        return time_literal(reached.agg(F.max("start")).first()[0])

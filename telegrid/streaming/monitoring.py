@@ -1,21 +1,24 @@
 """Watching a stream of samples: each channel's status, limit alarms, and the known anomaly in force."""
 
+import re
+from bisect import bisect_left, bisect_right
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegrid.functions.times import MINUTE, clock_bin, duration, period_number
 from telegrid.functions.values import is_finite, z_score
-from telegrid.jobs.updates import PERIOD_DAYS, with_period
+from telegrid.jobs.updates import PERIOD_DAYS
 from telegrid.operators.coverage import LeastHolder
 from telegrid.operators.intervals import with_episodes
 from telegrid.operators.labels import first_entries, with_classes
 from telegrid.operators.samples import BY_CHANNEL, is_usable, timed
 from telegrid.sources.store import KeyedTable, PartTable
-from telegrid.streaming.base import MicroBatchJob
+from telegrid.streaming.base import StreamJob
 from telegrid.workspace import broadcast_if_small, materialize
 
 
-class ChannelStatus(MicroBatchJob):
+class ChannelStatus(StreamJob):
     """One row per channel with running counts and its newest value by sampling time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -44,11 +47,11 @@ class ChannelStatus(MicroBatchJob):
         return self.status.read().select("channel_id", "n_samples", "n_usable", *newest)
 
 
-class AlarmEpisodes(MicroBatchJob):
+class AlarmEpisodes(StreamJob):
     """Episodes of readings more than ``limit`` spreads from nominal, each at most ``gap_seconds`` after the last.
 
-    Episodes are stored by the period of their end. A batch can only extend or bridge those that end after
-    its oldest alarm or just before, so earlier periods are neither read nor rewritten.
+    Episodes are stored by the periods of their start and end. A batch can only extend or bridge those that come
+    near one of its alarms, so no others are read or rewritten, however old an alarm is.
     """
 
     def __init__(self, channels: DataFrame, folder: str, limit: float = 3.0, gap_seconds: int = 5 * MINUTE) -> None:
@@ -58,9 +61,9 @@ class AlarmEpisodes(MicroBatchJob):
         self.data_sheets = broadcast_if_small(rated.select("channel_id", "nominal", "spread"))
         schema = (
             "channel_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, n_samples bigint, peak_z double,"
-            " period bigint"
+            " first_period bigint, last_period bigint"
         )
-        self.episodes = KeyedTable(self.spark, f"{folder}/episodes", schema, partition_by=["period"])
+        self.episodes = KeyedTable(self.spark, f"{folder}/episodes", schema, ["first_period", "last_period"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.episodes.has_applied("stream", batch_id):
@@ -74,17 +77,24 @@ class AlarmEpisodes(MicroBatchJob):
         )
         # Alarms within one gap's width belong together, so a flood of them shrinks before it is shuffled.
         bursts = materialize(_combined(alarms, clock_bin("ts", self.gap_seconds)))
-        oldest = period_number(F.min("start_time") - duration(self.gap_seconds), PERIOD_DAYS)
-        first_period = bursts.agg(oldest).first()[0]
-        if first_period is None:
+        start, end, gap = F.col("start_time"), F.col("end_time"), duration(self.gap_seconds)
+        near = F.explode(F.sequence(period_number(start - gap, PERIOD_DAYS), period_number(end + gap, PERIOD_DAYS)))
+        if not (touched := sorted(row[0] for row in bursts.select(near).distinct().collect())):
             return
-        reopened = [name for name in self.episodes.pieces() if int(name.removeprefix("period=")) >= first_period]
-        spans = self.episodes.read(reopened).drop("period").unionByName(bursts)
+        reopened = [name for name in self.episodes.pieces() if _spans_any(name, touched)]
+        spans = self.episodes.read(reopened).select(bursts.columns).union(bursts)
         merged = _combined(with_episodes(spans, BY_CHANNEL, self.gap_seconds, sparse=True), F.col("episode_start"))
-        self.episodes.replace(reopened, with_period(merged, "end_time"), "stream", batch_id)
+        periods = {"first_period": period_number(start, PERIOD_DAYS), "last_period": period_number(end, PERIOD_DAYS)}
+        self.episodes.replace(reopened, merged.withColumns(periods), "stream", batch_id)
 
     def result(self) -> DataFrame:
-        return self.episodes.read().drop("period").withColumnsRenamed({"start_time": "first_ts", "end_time": "last_ts"})
+        episodes = self.episodes.read().drop(*self.episodes.partition_by)
+        return episodes.withColumnsRenamed({"start_time": "first_ts", "end_time": "last_ts"})
+
+
+def _spans_any(partition: str, periods: list[int]) -> bool:
+    first, last = map(int, re.findall(r"=(-?\d+)", partition))
+    return bisect_left(periods, first) < bisect_right(periods, last)
 
 
 def _combined(spans: DataFrame, group: Column) -> DataFrame:
@@ -100,7 +110,7 @@ def _combined(spans: DataFrame, group: Column) -> DataFrame:
     )
 
 
-class TaggedSamples(MicroBatchJob):
+class TaggedSamples(StreamJob):
     """Every sample with the first label, in file order, that holds its time, and that label's class."""
 
     def __init__(self, labels: DataFrame, catalogue: DataFrame, folder: str) -> None:

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from telegrid.functions.tensors import from_tensor
 from telegrid.functions.times import MICROS, MINUTE, clock_bin, duration, micros_between
 from telegrid.jobs.updates import MinuteMeans, with_period
-from telegrid.models.network import CLASSIFIER, STORED_CHANNELS, Network
+from telegrid.models.network import CLASSIFIER, STORED_CHANNELS, WINDOWS_PER_STEP, Network
+from telegrid.operators.fill import fill_matrix
 from telegrid.operators.scaling import Scaling
 from telegrid.operators.timeline import occupied_bins
 from telegrid.sources.store import KeyedTable
-from telegrid.streaming.base import MicroBatchJob
+from telegrid.streaming.base import StreamJob
 from telegrid.workspace import broadcast_if_small
 
 # Windows are two steps long and a new one begins with every step.
 STEP_SECONDS = CLASSIFIER.rows * MINUTE // 2
 
 
-class WindowScores(MicroBatchJob):
+class WindowScores(StreamJob):
     """A score for every hour that begins on a full or half hour and holds a reading.
 
     The job keeps minute means. A batch is added to them, and just the windows it falls in are scored again.
@@ -72,14 +73,17 @@ def _in_windows(rows: DataFrame) -> DataFrame:
 def _filled_image(cells: Column) -> Column:
     """A window's known cells as ``[row][column]``, interpolated within the window; 0 for a silent channel."""
 
+    def filled(windows: pa.Array) -> pa.Array:
+        row, column, z = (field.to_numpy() for field in windows.flatten().flatten())
+        window = np.repeat(np.arange(len(windows)), windows.value_lengths())
+        images = np.full((CLASSIFIER.rows, len(windows), CLASSIFIER.channels), np.nan)
+        images[row, window, column] = z
+        images = fill_matrix(images.reshape(CLASSIFIER.rows, -1)).reshape(images.shape)
+        return from_tensor(np.nan_to_num(images).swapaxes(0, 1))
+
     @F.arrow_udf("array<array<double>>")
     def fill_windows(windows: pa.Array) -> pa.Array:
-        row, column, z = (field.to_numpy() for field in windows.flatten().flatten())
-        images = np.full((len(windows), CLASSIFIER.channels, CLASSIFIER.rows), np.nan)
-        images[windows.value_parent_indices().to_numpy(), column, row] = z
-        for series in images.reshape(-1, CLASSIFIER.rows):
-            seen = np.flatnonzero(~np.isnan(series))
-            series[:] = np.interp(np.arange(len(series)), seen, series[seen]) if len(seen) else 0
-        return from_tensor(images.swapaxes(1, 2))
+        starts = range(0, len(windows), WINDOWS_PER_STEP)
+        return pa.concat_arrays([filled(windows.slice(at, WINDOWS_PER_STEP)) for at in starts])
 
     return fill_windows(cells)
