@@ -1,4 +1,4 @@
-"""Command line for the main jobs. A data root is a folder of Parquet tables or of raw channel archives."""
+"""Command line for the main jobs. A data root holds Parquet tables, raw channel archives or what ingest wrote."""
 
 import argparse
 import json
@@ -8,20 +8,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from telegrid.errors import MissingDataError, TelegridError
-from telegrid.jobs.classification import apply_binary, train_binary
-from telegrid.jobs.dataset import LABEL_MODES, DatasetSpec, WindowCache, build_dataset
+from telegrid.jobs.classification import apply_binary, score_samples, train_on_cache
+from telegrid.jobs.dataset import LABEL_MODES, DatasetSpec, WindowCache, build_mission_dataset
 from telegrid.jobs.extracts import chart_extract
-from telegrid.jobs.ingest import ArchiveStore, LabelStore
+from telegrid.jobs.ingest import ArchiveStore, LabelStore, ingest_deliveries
 from telegrid.jobs.preview import preview
 from telegrid.models.descent import EPOCHS
-from telegrid.models.scorers import KINDS
 from telegrid.operators.timeline import SplitShares
 from telegrid.operators.windows import WindowShape
 from telegrid.session import create_session
-from telegrid.sources import files
-from telegrid.sources.deliveries import DeliveryFolders, listed_side_files
-from telegrid.sources.mission import RawFolder, open_mission
-from telegrid.sources.side_tables import LABEL_FILE
+from telegrid.sources import files, ingested
+from telegrid.sources.deliveries import DeliveryFolders
+from telegrid.sources.mission import Mission, open_mission
 from telegrid.sources.tables import SCHEMAS, Tables
 from telegrid.streaming.base import StreamJob, sample_stream
 from telegrid.streaming.means import FinalMeans, LiveMeans
@@ -43,31 +41,32 @@ def _show(rows: DataFrame) -> None:
     rows.show(truncate=100)
 
 
-def _mission(spark: SparkSession, args: argparse.Namespace, *, strict: bool = True) -> Tables | RawFolder:
+def _mission(spark: SparkSession, args: argparse.Namespace, *, strict: bool = True) -> Mission:
     return open_mission(spark, args.data_root, channel_ids=args.channels, allow_pickle=args.allow_pickle, strict=strict)
 
 
-def _spec(args: argparse.Namespace, label_mode: str) -> DatasetSpec:
+def _spec(args: argparse.Namespace, *layout: str | bool) -> DatasetSpec:
     shape, shares = WindowShape(args.window, args.stride), SplitShares(*args.splits)
-    return DatasetSpec(args.channels, args.start, args.end, args.full_span, args.rule, shape, shares, label_mode)
+    return DatasetSpec(args.channels, args.start, args.end, args.full_span, args.rule, shape, shares, *layout)
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the channel files, inspect one of them and show the side tables."""
     mission = open_mission(spark, args.data_root)
+    if isinstance(mission, ingested.IngestedStore):
+        raise MissingDataError(f"{args.data_root} holds ingested tables, not delivered files to preview.")
     _show(preview(mission.archives, mission.side_files, args.out, args.sample_channel, allow_pickle=args.allow_pickle))
     for report in ("sample_files", "sample_columns", "sample_heads", "side_tables"):
         _show(spark.read.parquet(f"{args.out}/{report}"))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the archives and label files that are new in the delivery_<id> folders below the data root."""
-    deliveries = DeliveryFolders(spark, args.data_root)
-    archives, labels = ArchiveStore(spark, f"{args.out}/archives"), LabelStore(spark, f"{args.out}/labels")
-    archives.ingest(deliveries, allow_pickle=args.allow_pickle)
-    labels.ingest(deliveries.fetch(listed_side_files(deliveries.listing(), LABEL_FILE)))
+    """Load the files that are new in the delivery_<id> folders below the data root. The output is a data root."""
+    ingest_deliveries(DeliveryFolders(spark, args.data_root), args.out, allow_pickle=args.allow_pickle)
+    archives = ArchiveStore(spark, f"{args.out}/{ingested.ARCHIVES}")
     _show(archives.quarantine.read().groupBy("reason").count())
-    _show(labels.ledger.read().groupBy("status").count())
+    _show(archives.ignored())
+    _show(LabelStore(spark, f"{args.out}/{ingested.LABELS}").ledger.read().groupBy("status").count())
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,24 +83,27 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build, or resume building, the cached train, val and test windows."""
-    mission = _mission(spark, args)
-    catalogue = None if args.label_mode == "binary" else mission.catalogue
-    _show(build_dataset(mission.samples, mission.labels, catalogue, _spec(args, args.label_mode), args.out).summary())
+    spec = _spec(args, args.label_mode, args.z_scored, args.channel_first)
+    _show(build_mission_dataset(spark, _mission(spark, args), spec, args.out).summary())
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save a binary anomaly classifier."""
-    mission = _mission(spark, args)
-    spec = _spec(args, "binary")
-    train_binary(mission.samples, mission.labels, args.out, args.model, spec, epochs=args.epochs, cache_dir=args.cache)
+    cache = build_mission_dataset(spark, _mission(spark, args), _spec(args), args.cache or f"{args.out}/dataset")
+    train_on_cache(cache, args.out, args.epochs)
     report = files.read_json(spark, f"{args.out}/report.json")
     print(json.dumps({key: report[key] for key in ("label_counts", "metrics")}, indent=1))
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score the windows of a built dataset, given as the data root, with a trained classifier."""
-    scores = files.write_table(apply_binary(WindowCache(spark, args.data_root), args.model_dir), args.out)
-    _show(scores.groupBy("split", "prediction").count())
+    """Score a data root's samples, which need no labels, or a built dataset with a trained classifier."""
+    if (dataset := WindowCache(spark, args.data_root)).is_finished():
+        scores = files.write_table(apply_binary(dataset, args.model_dir), args.out)
+    else:
+        mission = open_mission(spark, args.data_root, allow_pickle=args.allow_pickle)
+        scores = score_samples(mission.samples, args.model_dir, args.out)
+        print(json.dumps(files.read_json(spark, f"{args.out}/report.json")))
+    _show(scores.groupBy("prediction").count())
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,8 +111,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = _STREAM_JOBS[args.table](Tables(spark, args.data_root), args.out)
     samples = sample_stream(spark, args.landing)
     if args.every:
-        job.start(samples, processingTime=args.every)
-        spark.streams.awaitAnyTermination()
+        job.start(samples, processingTime=args.every).awaitTermination()
     else:
         job.catch_up(samples)
         _show(job.result())
@@ -143,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     dataset.add_argument("--start", help="ISO time; the start of the first label if left out")
     dataset.add_argument("--end", help="ISO time; the end of the last label if left out")
     dataset.add_argument("--full-span", action="store_true", help="without start and end, use all samples")
-    dataset.add_argument("--rule", default="1min", help="such as 10s, 7min or 1h; empty keeps the raw times")
+    dataset.add_argument("--rule", default="1min", help="such as 500ms, 7min, W or MS; empty keeps the raw times")
     dataset.add_argument("--window", type=int, default=WindowShape.rows)
     dataset.add_argument("--stride", type=int, default=WindowShape.stride)
     dataset.add_argument("--splits", type=float, nargs=2, default=(), metavar=("TRAIN", "VAL"))
@@ -162,11 +163,13 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--channels", type=_channel_list, required=True)
     extract.add_argument("--start", required=True)
     extract.add_argument("--end", required=True)
-    extract.add_argument("--rule", help="such as 10s, 7min or 1h")
+    extract.add_argument("--rule", help="such as 500ms, 7min, W or MS")
     extract.add_argument("--every", type=int, default=1, help="keep every Nth point of each channel")
-    command(_build, dataset).add_argument("--label-mode", choices=LABEL_MODES, default="binary")
+    build = command(_build, dataset)
+    build.add_argument("--label-mode", choices=LABEL_MODES, default="binary")
+    build.add_argument("--z-scored", action="store_true", help="scale by the statistics of the training windows")
+    build.add_argument("--channel-first", action="store_true", help="store x[channel][row]")
     train = command(_train, dataset)
-    train.add_argument("--model", choices=KINDS, default="conv")
     train.add_argument("--epochs", type=int, default=EPOCHS)
     train.add_argument("--cache", help="dataset folder to share between runs")
     command(_score).add_argument("--model-dir", required=True, help="the output folder of a training run")

@@ -1,34 +1,36 @@
 """Training window classifiers. Models learn from the train split, val chooses among them, test only reports."""
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from typing import Any
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegrid.errors import MissingDataError, ModelError
+from telegrid.functions.times import rule_bins
 from telegrid.jobs.dataset import DatasetSpec, WindowCache, build_dataset
 from telegrid.jobs.frames import normalized_dataset
 from telegrid.models import descent
-from telegrid.models.features import window_summary
-from telegrid.models.network import Network
-from telegrid.models.scorers import Scorer
-from telegrid.operators.align import Frame
+from telegrid.models.features import summary_width, window_summary
+from telegrid.operators.align import Frame, build_frame, select_channels
+from telegrid.operators.fill import fill_frame
 from telegrid.operators.metrics import ALARM_SCORE, auroc, evaluate_windows
-from telegrid.operators.scaling import Scaling, fit_scaling
-from telegrid.operators.windows import WINDOW_KEYS, WindowShape, class_balance
+from telegrid.operators.scaling import STATS_SCHEMA, Scaling, fit_scaling
+from telegrid.operators.timeline import unsplit
+from telegrid.operators.windows import WINDOW_KEYS, WindowShape, class_balance, cut_windows, stacked_readings
 from telegrid.sources import files
 from telegrid.workspace import in_parallel, materialize, small_table
 
 logger = logging.getLogger(__name__)
 
-_INPUT_SETTINGS = ("channel_ids", "window_rows", "resample_rule")
+_INPUT_SETTINGS = ("channel_ids", "window_rows", "resample_rule", "z_scored", "channel_first")
 _CURVE = "epoch_no int, train_loss double, val_loss double"
 _CANDIDATES = (
     "candidate_no int, settings string, n_train bigint, n_val bigint, val_auroc double, chosen boolean,"
@@ -61,46 +63,73 @@ def _training_rows(examples: DataFrame) -> DataFrame:
     return materialize(train.hint("rebalance", "window_id").sortWithinPartitions("window_id"))
 
 
+@dataclass(frozen=True)
+class Detector:
+    """A linear model of window summaries, with the scaling and the ``settings`` of the windows it learnt from."""
+
+    weights: np.ndarray
+    scaling: Scaling
+    settings: dict[str, Any]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the table ``norm_stats`` and then ``model.json``."""
+        files.write_table(self.scaling.to_table(spark), f"{folder}/norm_stats")
+        files.write_json(spark, f"{folder}/model.json", {"weights": self.weights.tolist(), "settings": self.settings})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Detector":
+        """Read what ``save`` wrote, saying what is missing."""
+        if missing := [name for name in ("model.json", "norm_stats") if not files.exists(spark, f"{folder}/{name}")]:
+            raise ModelError(f"There is no trained classifier in {folder}: it lacks {' and '.join(missing)}.")
+        saved, stats = files.read_json(spark, f"{folder}/model.json"), spark.read.schema(STATS_SCHEMA)
+        scaling = Scaling.collect(stats.parquet(f"{folder}/norm_stats"), tuple(saved["settings"]["channel_ids"]))
+        if not scaling.known_only().channel_ids:
+            raise ModelError(f"The norm_stats in {folder} have none of the model's channels.")
+        return cls(np.array(saved["weights"]), scaling, saved["settings"])
+
+    def apply(self, windows: DataFrame) -> DataFrame:
+        """Unscaled windows with their ``score`` and ``prediction`` in place of ``x``."""
+        return self.judge(windows.withColumn("inputs", window_summary(_z_scored(self.scaling))).drop("x"))
+
+    def judge(self, examples: DataFrame) -> DataFrame:
+        """``apply`` for windows that are already summarised as ``inputs``."""
+        scored = examples.withColumn("score", descent.linear_score(self.weights, F.col("inputs"))).drop("inputs")
+        return scored.withColumn("prediction", (F.col("score") > ALARM_SCORE).cast("int"))
+
+
 def train_binary(
-    samples: DataFrame,
-    labels: DataFrame,
-    folder: str,
-    kind: str = "linear",
-    spec: DatasetSpec = DatasetSpec(full_span=True),
-    *,
-    epochs: int = descent.EPOCHS,
-    cache_dir: str | None = None,
+    samples: DataFrame, labels: DataFrame, folder: str, spec: DatasetSpec = DatasetSpec(full_span=True)
 ) -> DataFrame:
+    """``train_on_cache`` for the windows of samples and labels, which are cached in ``folder`` too."""
+    if labels.isEmpty():
+        raise MissingDataError("There are no anomaly labels to learn from.")
+    return train_on_cache(build_dataset(samples, labels, None, spec, f"{folder}/dataset"), folder)
+
+
+def train_on_cache(cache: WindowCache, folder: str, epochs: int = descent.EPOCHS) -> DataFrame:
     """Train an anomaly classifier with early stopping and return its ``score`` and ``prediction`` per window.
 
-    ``folder`` receives the best model's ``layers``, the ``norm_stats``, the ``scores`` and ``report.json``
-    with label counts, history and metrics. Runs can share their windows through ``cache_dir``.
+    ``folder`` receives the best ``Detector``, the ``scores`` and ``report.json`` with label counts, history and
+    metrics.
     """
-    spark = samples.sparkSession
-    if spec.label_mode != "binary":
-        raise ValueError("A binary classifier needs binary labels; use train_multiclass for classes.")
-    files.require_unused(spark, f"{folder}/layers")
-    if labels.isEmpty():
-        raise MissingDataError("There are no anomaly labels to learn from.")
-    cache = build_dataset(samples, labels, None, spec, cache_dir or f"{folder}/dataset")
+    spark, manifest = cache.spark, cache.manifest()
+    if manifest["label_mode"] != "binary" or manifest["z_scored"] or manifest["channel_first"]:
+        raise ValueError("A binary classifier needs unscaled, time-first windows with binary labels.")
+    files.require_unused(spark, f"{folder}/norm_stats")
     scaling = _cache_scaling(cache)
-    scorer = Scorer(kind, spec.shape.rows, len(scaling.channel_ids))
-    inputs = scorer.inputs(_z_scored(scaling)).alias("inputs")
-    examples = materialize(cache.windows().select(*WINDOW_KEYS, "label", inputs))
+    inputs = window_summary(_z_scored(scaling)).alias("inputs")
+    examples = materialize(cache.windows().select(*WINDOW_KEYS, "label", inputs).hint("rebalance", "window_id"))
     balance = _Balance(examples)
     logger.info("Label counts: %s", balance.counts)
 
-    weights, history = descent.fit(scorer, examples, balance.sizes["train"], balance.weights, epochs=epochs)
-    network = scorer.network(weights)
-    files.write_table(network.to_table(spark), f"{folder}/layers")
-    files.write_table(scaling.to_table(spark), f"{folder}/norm_stats")
-    scores = files.write_table(_predictions(network, examples), f"{folder}/scores")
+    weights, history = descent.fit(examples, summary_width(len(scaling.channel_ids)), balance.weights, epochs=epochs)
+    detector = Detector(weights, scaling, {key: manifest[key] for key in (*_INPUT_SETTINGS, "stride")})
+    detector.save(spark, folder)
+    scores = files.write_table(detector.judge(examples), f"{folder}/scores")
 
     metrics = {row.split: row.asDict() for row in evaluate_windows(scores).collect()}
     logger.info("Test metrics: %s", metrics.get("test"))
     report = {
-        "model": asdict(scorer),
-        "input": {key: value for key, value in cache.manifest().items() if key in _INPUT_SETTINGS},
         "label_counts": balance.counts,
         "class_weights": balance.weights.tolist(),
         "history": [asdict(epoch) for epoch in history],
@@ -110,21 +139,33 @@ def train_binary(
     return scores
 
 
-def apply_binary(dataset: WindowCache, folder: str) -> DataFrame:
-    """A dataset's windows with, in place of ``x``, the ``score`` and ``prediction`` of a model saved in ``folder``."""
-    spark, manifest = dataset.spark, dataset.manifest()
-    report = files.read_json(spark, f"{folder}/report.json")
-    if differing := [key for key, value in report["input"].items() if manifest[key] != value]:
-        raise ModelError(f"The model in {folder} was trained with other {' and '.join(differing)}.")
-    scorer = Scorer(**report["model"])
-    scaling = Scaling.collect(spark.read.parquet(f"{folder}/norm_stats"), tuple(manifest["channel_ids"]))
-    network = Network.load(spark.read.parquet(f"{folder}/layers"), scorer.architecture)
-    return _predictions(network, dataset.windows().withColumn("inputs", scorer.inputs(_z_scored(scaling))).drop("x"))
+def apply_binary(dataset: WindowCache, model_dir: str) -> DataFrame:
+    """A dataset's windows with, in place of ``x``, the ``score`` and ``prediction`` of a saved model."""
+    detector, manifest = Detector.load(dataset.spark, model_dir), dataset.manifest()
+    if differing := [key for key in _INPUT_SETTINGS if manifest[key] != detector.settings[key]]:
+        raise ModelError(f"The model in {model_dir} was trained with other {' and '.join(differing)}.")
+    return detector.apply(dataset.windows())
+
 
+def score_samples(samples: DataFrame, model_dir: str, folder: str) -> DataFrame:
+    """Write a saved model's ``scores`` for the windows of new samples, which need no labels and are not split.
 
-def _predictions(network: Network, examples: DataFrame) -> DataFrame:
-    scored = examples.withColumn("score", network.score(F.col("inputs"))).drop("inputs")
-    return scored.withColumn("prediction", (F.col("score") > ALARM_SCORE).cast("int"))
+    ``report.json`` names the model's channels that the samples lack, which count as being at their usual level,
+    and the channels that the model does not know, which only add to the timeline.
+    """
+    spark, detector = samples.sparkSession, Detector.load(samples.sparkSession, model_dir)
+    rule, known = detector.settings["resample_rule"], detector.scaling.channel_ids
+    frame = build_frame(samples, rule_bins(rule) if rule else None)
+    shape = WindowShape(detector.settings["window_rows"], detector.settings["stride"])
+    windows = cut_windows(unsplit(fill_frame(select_channels(frame, known)).rows), stacked_readings(), shape=shape)
+    scores = files.write_table(detector.apply(windows.drop("split")), f"{folder}/scores")
+    report = {
+        "missing_channels": sorted(set(known) - set(frame.channel_ids)),
+        "unknown_channels": sorted(set(frame.channel_ids) - set(known)),
+    }
+    files.write_json(spark, f"{folder}/report.json", report)
+    logger.info("Scores in %s: %s", folder, report)
+    return scores
 
 
 def focal_learning_curve(

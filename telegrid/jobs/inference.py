@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from telegrid.jobs.frames import split_frame
 from telegrid.models.network import CLASSIFIER, FORECASTER, STORED_CHANNELS, Network
-from telegrid.operators.align import select_channels
+from telegrid.operators.align import Frame, build_frame, select_channels
+from telegrid.operators.fill import fill_frame
+from telegrid.operators.incidents import alarm_report
 from telegrid.operators.metrics import error_measures, evaluate_windows
 from telegrid.operators.scaling import Scaling, scale_frame
 from telegrid.operators.timeline import unsplit
@@ -18,9 +20,13 @@ from telegrid.workspace import materialize
 
 
 def _model_rows(samples: DataFrame, channels: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """The filled frame as the stored networks expect it: their channels only, scaled by the data sheets."""
-    frame = select_channels(split_frame(samples, labels), STORED_CHANNELS)
-    return scale_frame(frame, Scaling.from_data_sheets(channels, STORED_CHANNELS)).rows
+    return _for_stored_networks(split_frame(samples, labels), channels)
+
+
+def _for_stored_networks(filled: Frame, channels: DataFrame) -> DataFrame:
+    """A filled frame's rows as the stored networks expect them: their channels only, scaled by the data sheets."""
+    scaling = Scaling.from_data_sheets(channels, STORED_CHANNELS)
+    return scale_frame(select_channels(filled, STORED_CHANNELS), scaling).rows
 
 
 def _mission_windows(samples: DataFrame, channels: DataFrame) -> DataFrame:
@@ -45,6 +51,16 @@ def score_mission(samples: DataFrame, channels: DataFrame, layers: DataFrame, fo
     return files.write_table(scores, f"{folder}/scores")
 
 
+def report_alarms(
+    samples: DataFrame, labels: DataFrame, channels: DataFrame, layers: DataFrame, folder: str
+) -> DataFrame:
+    """Write the ``alarms`` that the scores of ``score_mission`` raise, each matched with the labels it covers."""
+    classifier, frame = Network.load(layers, CLASSIFIER), build_frame(samples)
+    windows = cut_windows(unsplit(_for_stored_networks(fill_frame(frame), channels)), stacked_readings("double"))
+    scores = windows.select("window_id", classifier.score(F.col("x")))
+    return files.write_table(alarm_report(scores, unsplit(frame.rows.drop("readings")), labels), f"{folder}/alarms")
+
+
 def forecast_mission(samples: DataFrame, channels: DataFrame, layers: DataFrame, folder: str) -> DataFrame:
     """Write the stored forecaster's flat, still scaled forecast for every window of the unsplit timeline."""
     forecast, size = Network.load(layers, FORECASTER).predict(F.col("x")), FORECASTER.layers[-1].outputs

@@ -1,33 +1,29 @@
-"""Fitting binary classifiers under class-weighted focal loss, one Spark job per epoch.
+"""Fitting linear classifiers under class-weighted focal loss, one exact gradient and one Adam step per epoch.
 
-Examples are rows of ``split``, ``window_id``, ``label`` and ``inputs``. They stay on the executors; only
-vectors of the model's size travel. The job that trains an epoch also validates the weights it starts from.
+Examples are rows of ``split``, ``label`` and ``inputs``. They stay on the executors; only vectors of the model's
+size travel. The gradient is a plain sum, so the result does not depend on how many examples a task holds.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telegrid.functions.arrays import array_literal
 from telegrid.functions.values import FOCAL_ALPHA, FOCAL_EPSILON, FOCAL_GAMMA
-from telegrid.models.scorers import Scorer
 from telegrid.models.tasks import model_input, sum_over_partitions
-from telegrid.operators.metrics import PATIENCE
-from telegrid.operators.windows import BATCH_SIZE
+from telegrid.operators.metrics import PATIENCE, auroc, loss_and_accuracy
 from telegrid.workspace import materialize
 
 EPOCHS = 20
+RATE = 0.03
 
 # Adam's decay rates and the guard in its denominator.
 _MEAN_DECAY, _SQUARE_DECAY, _ADAM_EPSILON = 0.9, 0.999, 1e-7
-_VALIDATION_BINS = 2**14
 
 
 class Adam(NamedTuple):
@@ -100,79 +96,36 @@ def full_batch_pass(
     return float(train_loss / n_train), float(val_loss / n_val) if n_val else None, gradient / n_train
 
 
+def linear_score(weights: np.ndarray, inputs: Column) -> Column:
+    """The probability that a linear model gives. The bias is the last weight."""
+    products = F.zip_with(inputs, array_literal(weights[:-1].tolist(), "double"), lambda value, weight: value * weight)
+    return 1 / (1 + F.exp(-F.aggregate(products, F.lit(float(weights[-1])), lambda total, one: total + one)))
+
+
 def fit(
-    scorer: Scorer,
-    examples: DataFrame,
-    n_train: int,
-    class_weights: np.ndarray,
-    *,
-    epochs: int = EPOCHS,
-    patience: int = PATIENCE,
-    batch_size: int = BATCH_SIZE,
-    seed: int = 0,
+    examples: DataFrame, width: int, class_weights: np.ndarray, *, epochs: int = EPOCHS, patience: int = PATIENCE
 ) -> tuple[np.ndarray, list[Epoch]]:
     """The weights of the epoch that validates best, and the history up to the early stop.
 
-    In an epoch every shard runs Adam over its own shuffled batches, and the shards' results are averaged.
-    The number of shards grows with the square root of the batches, and so does the work of each.
+    All epochs up to the next possible stop have to be run whatever they score, so they are validated together.
     """
-    n_batches = math.ceil(n_train / batch_size)
-    n_shards = min(n_batches, math.ceil(2 * math.sqrt(n_batches)))
-    shards = materialize(examples.where(F.col("split") != "test").repartition(n_shards, "window_id"))
-
-    state = Adam.start(scorer.initial_weights(seed))
-    best_weights, history = state.weights, []
-    for finished in range(epochs + 1):
-        task = partial(_shard_epoch, scorer, state, class_weights, batch_size, (seed, finished))
-        (val_loss, steps), counts, moments = np.split(sum_over_partitions(shards, task), [2, 2 + 2 * _VALIDATION_BINS])
-        if finished:
-            loss = float(val_loss / counts.sum()) if counts.any() else None
-            history.append(Epoch(finished, _auroc_of_counts(*counts.reshape(2, -1)), loss))
-            best = max(history, key=lambda epoch: epoch.merit)
-            if best is history[-1]:
-                best_weights = state.weights
-            elif finished - best.epoch_no >= patience:
-                break
-        state = Adam(*moments.reshape(3, -1) / n_train, steps / n_train)
-    return best_weights, history
-
-
-def _shard_epoch(
-    scorer: Scorer,
-    state: Adam,
-    class_weights: np.ndarray,
-    batch_size: int,
-    seed: tuple[int, int],
-    shard: Iterator[pa.RecordBatch],
-) -> Iterator[np.ndarray]:
-    """Validation sums of the given weights, then the state after training, weighted by the shard's examples."""
-    parts = list(shard)
-    if not parts:
-        return
-    rows = pa.Table.from_batches(parts).sort_by("window_id")
-    train, val = (rows.filter(pc.field("split") == split) for split in ("train", "val"))
-
-    def batches(examples: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        order = np.random.default_rng(seed).permutation(len(examples))
-        for start in range(0, len(order), batch_size):
-            batch = examples.take(order[start : start + batch_size])
-            yield model_input(batch["inputs"]).astype(np.float32), batch["label"].to_numpy()
-
-    counts, val_loss = np.zeros((2, _VALIDATION_BINS)), 0.0
-    for inputs, labels in batches(val):
-        logits = scorer.logits(state.weights, inputs)
-        np.add.at(counts, (labels, (_probability(logits) * (_VALIDATION_BINS - 1)).astype(int)), 1)
-        val_loss += focal_terms(logits, labels)[0].sum()
-
-    def loss_slope(labels: np.ndarray, logits: np.ndarray, part: slice) -> np.ndarray:
-        return focal_terms(logits, labels[part])[1] * class_weights[labels[part]] / len(labels)
-
-    for inputs, labels in batches(train):
-        state = state.step(scorer.gradient(state.weights, inputs, partial(loss_slope, labels)), scorer.learning_rate)
-    moments = np.concatenate([state.weights, state.mean, state.square]) * len(train)
-    yield np.concatenate([[val_loss, state.steps * len(train)], counts.ravel(), moments])
-
-
-def _auroc_of_counts(negatives: np.ndarray, positives: np.ndarray) -> float | None:
-    pairs = negatives.sum() * positives.sum()
-    return float(positives @ (negatives.cumsum() - negatives / 2) / pairs) if pairs else None
+    train, val = (examples.where(F.col("split") == split) for split in ("train", "val"))
+    state, trained, history, best_no = Adam.start(np.zeros(width + 1)), {0: np.zeros(width + 1)}, [], 0
+    while due := range(len(history) + 1, min(best_no + patience, epochs) + 1):
+        for epoch_no in due:
+            *_, gradient = full_batch_pass(train, state.weights, class_weights)
+            state = state.step(gradient, RATE)
+            trained[epoch_no] = state.weights
+        history += validate(val, {epoch_no: trained[epoch_no] for epoch_no in due})
+        best_no = max(history, key=lambda epoch: epoch.merit).epoch_no
+    return trained[best_no], history
+
+
+def validate(examples: DataFrame, trained: Mapping[int, np.ndarray]) -> list[Epoch]:
+    """The exact AUROC and the focal loss of each epoch's weights."""
+    scores = (column for no, own in trained.items() for column in (F.lit(no), linear_score(own, F.col("inputs"))))
+    each_epoch = F.stack(F.lit(len(trained)), *scores).alias("epoch_no", "score")
+    scored = materialize(examples.select(each_epoch, (F.col("label") == 1).alias("positive")))
+    measured = auroc(scored, ["epoch_no"]).join(loss_and_accuracy(scored, ["epoch_no"]), "epoch_no").collect()
+    found = {row.epoch_no: (row.auroc, row.focal_loss) for row in measured}
+    return [Epoch(epoch_no, *found.get(epoch_no, (None, None))) for epoch_no in trained]

@@ -1,19 +1,17 @@
 """The convolutional networks: their layout, their weights as a table, and applying them to a column of windows."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.errors import ModelError
 from telegrid.models.tasks import map_tensors
-from telegrid.sources.tables import SCHEMAS
-from telegrid.workspace import small_table
 
 # Few enough windows at a time for their convolution patches to stay in the processor's cache.
 WINDOWS_PER_STEP = 8
@@ -60,13 +58,6 @@ FORECASTER = Architecture("forecaster", (*_TRUNK, Layer("conv4", 64, 1), Layer("
 STORED_CHANNELS = tuple(range(1, CLASSIFIER.channels + 1))
 
 
-class _Trace(NamedTuple):
-    given: np.ndarray
-    patches: np.ndarray
-    linear: np.ndarray
-    output: np.ndarray
-
-
 @dataclass(frozen=True)
 class Network:
     """An architecture with weights. ``output_steps`` and ``levels`` are set once activations are quantised."""
@@ -101,12 +92,6 @@ class Network:
             raise ModelError(f"The stored {architecture.name} cannot be used: {'; '.join(problems)}.")
         return cls(architecture, tuple(kernels), tuple(biases))
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The table that ``load`` reads."""
-        named = zip(self.architecture.kernel_shapes(), self.kernels, self.biases, strict=True)
-        rows = [(name, kernel.shape, kernel.ravel().tolist(), bias.tolist()) for name, kernel, bias in named]
-        return small_table(spark, rows, SCHEMAS["model_layers"])
-
     def predict(self, windows: Column) -> Column:
         """The network's flat output for each window ``[row][channel]``. A null input counts as 0."""
         return map_tensors(self.forward, windows, "array<double>", WINDOWS_PER_STEP)
@@ -120,7 +105,7 @@ class Network:
 
         def peaks(images: np.ndarray) -> np.ndarray:
             *hidden, _ = self._run(images)
-            return np.stack([trace.output.reshape(len(images), -1).max(axis=1) for trace in hidden], axis=1)
+            return np.stack([output.reshape(len(images), -1).max(axis=1) for output in hidden], axis=1)
 
         return map_tensors(peaks, windows, "array<double>", WINDOWS_PER_STEP)
 
@@ -140,25 +125,10 @@ class Network:
     def forward(self, images: np.ndarray) -> np.ndarray:
         """The last layer's output for a stack of images."""
         *_, last = self._run(images)
-        return last.output
-
-    def gradients(self, images: np.ndarray, loss_slope: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
-        """The gradients of all kernels, then all biases, given the loss's slope as a function of the output."""
-        traces = list(self._run(images))
-        slope, kernel_slopes, bias_slopes = loss_slope(traces[-1].output), [], []
-        for layer, kernel, trace in reversed(list(zip(self.architecture.layers, self.kernels, traces, strict=True))):
-            if trace is not traces[-1]:
-                slope = slope * ((trace.output > 0) & (trace.output < self.architecture.ceiling))
-            bias_slopes.append(slope.reshape(-1, layer.outputs).sum(axis=0))
-            if layer.pooled:
-                slope = _unpool(slope, trace.linear)
-            kernel_slopes.append((trace.patches.T @ slope.reshape(-1, layer.outputs)).reshape(kernel.shape))
-            if trace is not traces[0]:
-                mirrored = kernel[::-1, ::-1].swapaxes(2, 3) if layer.size else kernel.T
-                slope = (_patches(slope, layer) @ mirrored.reshape(-1, mirrored.shape[-1])).reshape(trace.given.shape)
-        return kernel_slopes[::-1] + bias_slopes[::-1]
-
-    def _run(self, images: np.ndarray) -> Iterator[_Trace]:
+        return last
+
+    def _run(self, images: np.ndarray) -> Iterator[np.ndarray]:
+        """Each layer's output in turn."""
         given, layers = images[..., None], self.architecture.layers
         for place, (layer, kernel, bias) in enumerate(zip(layers, self.kernels, self.biases, strict=True)):
             patches = _patches(given, layer)
@@ -169,7 +139,7 @@ class Network:
                 output = output.clip(0, self.architecture.ceiling)
                 if self.levels:
                     output = (output / self.output_steps[place]).round().clip(0, self.levels) * self.output_steps[place]
-            yield _Trace(given, patches, linear, output)
+            yield output
             given = output
 
 
@@ -195,16 +165,6 @@ def _pool(images: np.ndarray) -> np.ndarray:
     return pooled
 
 
-def _unpool(slope: np.ndarray, images: np.ndarray) -> np.ndarray:
-    """Hand each block's slope to the first of its elements that holds the maximum."""
-    spread, pooled, left = np.zeros_like(images), _pool(images), slope.copy()
-    for corner, target in zip(_corners(images), _corners(spread), strict=True):
-        shared = np.s_[:, : corner.shape[1], : corner.shape[2]]
-        target[...] = left[shared] * (corner == pooled[shared])
-        left[shared] -= target
-    return spread
-
-
 def _round_weights(kernel: np.ndarray, bits: int) -> np.ndarray:
     step = np.abs(kernel).reshape(-1, kernel.shape[-1]).max(axis=0) / (2 ** (bits - 1) - 1)
     return (kernel / np.where(step > 0, step, 1)).round() * step

@@ -1,16 +1,19 @@
 """Anomalies as whole incidents: which belong together, and which a detector caught."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.functions.times import HOUR, clock_bin, duration, microsecond
 from telegrid.operators.components import connected_components
-from telegrid.operators.intervals import join_points, proper, with_episodes
-from telegrid.operators.labels import first_entries, valid_scores, with_classes
+from telegrid.operators.intervals import join_points, merged, proper, with_episodes
+from telegrid.operators.labels import first_entries, mark_anomalies, valid_scores, with_classes
 from telegrid.operators.metrics import ALARM_SCORE
+from telegrid.operators.ordered import running
+from telegrid.operators.windows import in_windows
 from telegrid.workspace import broadcast_if_small, materialize
 
 _MASK_BITS = 64
+_WINDOWS_PER_SLICE = 10_000
 
 
 def linked_groups(labels: DataFrame) -> DataFrame:
@@ -32,6 +35,42 @@ def linked_groups(labels: DataFrame) -> DataFrame:
     return grouped.select(F.col("node").alias("anomaly_id"), "group_id", "group_size")
 
 
+def alarm_report(scores: DataFrame, timeline: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per run of windows that score as anomalous, with its extent, peak and the labels on its rows.
+
+    ``scores`` has every window of the unsplit minute ``timeline``. The windows of one alarm are those with the
+    same number of quiet ones before them. An anomaly's labels are merged before they meet the rows.
+    """
+
+    def in_order(rows: DataFrame, **sums: Column) -> DataFrame:
+        slices = F.floor(F.col("window_id") / _WINDOWS_PER_SLICE)
+        return running(rows, [], ["window_id"], slices, sums=sums, bounded=True)
+
+    quiet = F.col("score") <= ALARM_SCORE
+    raised = materialize(in_order(materialize(scores), alarm=quiet.cast("int")).where(~quiet))
+    rows = materialize(in_windows(timeline).join(raised, "window_id").select("alarm", "ts").distinct())
+    peaks = raised.groupBy("alarm").agg(
+        F.min("window_id").alias("window_id"), F.count("*").alias("n_windows"), F.max("score").alias("peak_score")
+    )
+    extents = (
+        mark_anomalies(rows, labels)
+        .groupBy("alarm")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("is_anomaly").alias("n_labelled_rows"))
+    )
+    anomalies = materialize(merged(labels.where(F.col("anomaly_id").isNotNull()), ["anomaly_id"]))
+    named = join_points(rows, anomalies).groupBy("alarm").agg(F.sort_array(F.collect_set("anomaly_id")).alias("ids"))
+    return (
+        in_order(peaks, alarm_no=F.lit(1))
+        .join(extents, "alarm")
+        .join(named, "alarm", "left")
+        .select(
+            *("alarm_no", "first_ts", "last_ts", "n_windows", "peak_score", "n_labelled_rows"),
+            (F.col("n_labelled_rows") == 0).alias("false_alarm"),
+            F.coalesce("ids", F.array()).alias("anomaly_ids"),
+        )
+    )
+
+
 def detection_recall(
     scores: DataFrame, labels: DataFrame, catalogue: DataFrame, window_seconds: int = HOUR
 ) -> DataFrame:

@@ -1,14 +1,19 @@
 """Training models on the mission's telemetry, and running the stored ones over it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from telegrid.functions.times import time_literal
 from telegrid.jobs import classification, forecasting, inference
 from telegrid.jobs.frames import split_frame
 from telegrid.operators.metrics import persistence_errors
 from telegrid.operators.windows import cut_pairs
+from telegrid.plans.standard import MINUTE_NAMES
 from telegrid.sources.tables import Tables
 from telegrid.workspace import run_folder
 
+NEW_FROM = "2022-01-01"
+
 
 def train_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window's score from a linear classifier trained under focal loss with early stopping."""
@@ -16,10 +21,13 @@ def train_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.train_binary(tables.samples, tables.labels, run_folder(spark, "classifier"))
 
 
-def train_conv_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every window's score from the convolutional classifier, trained from scratch in the same way."""
-    tables = Tables(spark, data_dir)
-    return classification.train_binary(tables.samples, tables.labels, run_folder(spark, "conv-classifier"), "conv")
+def score_new_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores for the samples from 2022 on, taken as unlabelled, by a classifier trained and saved on those before."""
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "new-telemetry")
+    is_new = F.col("ts") >= time_literal(NEW_FROM)
+    classification.train_binary(tables.samples.where(~is_new), tables.labels, f"{folder}/model")
+    scores = classification.score_samples(tables.samples.where(is_new), f"{folder}/model", folder)
+    return scores.withColumnsRenamed(MINUTE_NAMES)
 
 
 def focal_logistic_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +73,13 @@ def score_stored_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumnRenamed("first_ts", "first_minute")
 
 
+def classifier_alarm_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored classifier's alarms over the whole mission, with the anomalies each covers or as false alarms."""
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "alarms")
+    alarms = inference.report_alarms(tables.samples, tables.labels, tables.channels, tables.layers, folder)
+    return alarms.withColumnsRenamed(MINUTE_NAMES)
+
+
 def forecast_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecaster's flat forecast of 30 rows by 76 channels for every window of the mission."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "forecasts")

@@ -8,18 +8,22 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from telegrid.cli import main
 from telegrid.errors import MissingDataError
+from telegrid.jobs import ingest
 from telegrid.jobs.dataset import WindowCache
 from telegrid.jobs.ingest import ArchiveStore
-from telegrid.sources import formats
-from telegrid.sources.mission import RawFolder
+from telegrid.operators.samples import in_range
+from telegrid.sources import deliveries, formats
+from telegrid.sources.mission import RawFolder, open_mission
 from telegrid.streaming.monitoring import ChannelStatus
 from tests.awkward import zipped
 from tests.rows import at, samples_of, tuples
 
 MINUTES = 120
+SHORT_WINDOWS = ["--window", "5", "--stride", "5"]
 LABELS = "ID,Channel,StartTime,EndTime\na,channel_1,2020-01-01T00:10:00Z,2020-01-01T00:29:00Z\n"
 
 
@@ -39,6 +43,20 @@ def root(tmp_path):
     return str(root)
 
 
+@pytest.fixture
+def opened(tmp_path, monkeypatch):
+    """Gives the names of the archives that tasks have opened so far."""
+    (log := tmp_path / "opened.txt").touch()
+
+    def open_and_log(file_system, path):
+        with open(log, "a") as names:
+            print(path.rpartition("/")[2], file=names)
+        return file_system.open_input_file(path)
+
+    monkeypatch.setattr(deliveries, "_open", open_and_log)
+    return lambda: sorted(name for name in log.read_text().split() if name.endswith(".zip"))
+
+
 def test_all_member_formats_give_the_same_samples_in_any_chunk_size(spark, root, monkeypatch):
     monkeypatch.setattr(formats, "RECORDS_PER_CHUNK", 11)
     expected = [(channel, at(minute), minute / 7) for channel in (1, 2, 3) for minute in range(MINUTES)]
@@ -54,8 +72,10 @@ def test_pickles_and_bad_label_times_are_refused_unless_allowed(spark, root):
     assert RawFolder(spark, root, strict=False).labels.count() == 2
 
 
-def test_build_with_class_labels(spark, root, folder):
-    main(["build", root, folder, "--channels", "1, 2,99", "--window", "5", "--stride", "5", "--label-mode", "subclass"])
+def test_build_with_class_labels_opens_each_archive_once_and_none_when_finished(spark, root, folder, opened):
+    for _ in range(2):
+        main(["build", root, folder, "--channels", "1, 2,99", *SHORT_WINDOWS, "--label-mode", "subclass"])
+    assert opened() == ["channel_1.zip", "channel_2.zip"]
     cache = WindowCache(spark, folder)
     assert cache.manifest()["feature_names"] == ["channel_1", "channel_2"]
     assert cache.manifest()["shapes"] == {"train": [2, 5, 2], "val": [0, 5, 2], "test": [0, 5, 2]}
@@ -70,6 +90,10 @@ def test_train_then_score(spark, root, folder):
     trained, scored = (tuples(spark.read.parquet(f"{folder}/{name}"), "score") for name in ("model/scores", "scores"))
     np.testing.assert_allclose(scored, trained)
 
+    Path(root, "labels.csv").write_text("")
+    main(["score", root, f"{folder}/unlabelled", "--allow-pickle", "--model-dir", f"{folder}/model"])
+    assert spark.read.parquet(f"{folder}/unlabelled/scores").count() == MINUTES // 2 - 1
+
 
 def test_extract_reports_missing_channels_and_needs_no_label_file(spark, root, folder):
     span = ["--start", "2020-01-01T01:08:00+01:00", "--end", "2020-01-01T00:12:00Z"]
@@ -84,8 +108,9 @@ def test_extract_reports_missing_channels_and_needs_no_label_file(spark, root, f
     assert not pd.read_parquet(f"{folder}/plain/points").shaded_2.any()
 
 
-def test_preview_shows_the_requested_channel(spark, root, folder, capsys):
+def test_preview_shows_the_requested_channel(spark, root, folder, capsys, opened):
     main(["preview", root, folder, "--sample-channel", "2"])
+    assert opened() == ["channel_2.zip"]
     assert "channel_2.zip" in capsys.readouterr().out
     assert tuples(spark.read.parquet(f"{folder}/sample_files"), "file_name") == [("channel_2.zip",)]
     columns = tuples(spark.read.parquet(f"{folder}/sample_columns"), "column_name", "type", "count")
@@ -100,6 +125,33 @@ def test_ingest_sets_an_unallowed_pickle_aside(spark, root, folder):
     assert tuples(store.quarantine.read()) == [(1, "channel_3.zip", "unreadable")]
 
 
+def test_an_ingest_store_is_a_data_root_that_needs_no_archive(spark, root, folder, opened, monkeypatch):
+    # A made-up pickle that names a module which does not exist.
+    Path(root, "channels", "channel_4.zip").write_bytes(zipped(member=b"\x80\x02cno_such_module\nframe\n."))
+    days = "".join(f"{at(1440 * day).isoformat()},{day}\n" for day in range(600))
+    Path(root, "channels", "channel_5.zip").write_bytes(zipped(member="time,value\n" + days))
+    monkeypatch.setattr(ingest, "SAMPLES_PER_STRETCH", 50)
+    main(["ingest", str(Path(root).parent), store := f"{folder}/store", "--allow-pickle"])
+    assert tuples(ArchiveStore(spark, f"{store}/archives").quarantine.read()) == [(1, "channel_4.zip", "unreadable")]
+
+    main(["ingest", str(Path(root).parent), store])
+    layout = ["--label-mode", "class", "--z-scored", "--channel-first"]
+    main(["build", store, f"{folder}/windows", *SHORT_WINDOWS, *layout])
+    assert opened() == [f"channel_{channel}.zip" for channel in range(1, 6)]
+    cache = WindowCache(spark, f"{folder}/windows")
+    assert cache.manifest()["shapes"]["train"] == [2, 4, 5]
+    assert tuples(cache.class_map.read(), "name") == [("Drift",)]
+    assert tuples(cache.norm_stats.read())[0] == pytest.approx((1, 14.5 / 7, np.arange(10).std() / 7))
+
+    # Files outside the range are deliberately spoilt, so reading any of them would fail.
+    samples = open_mission(spark, store).samples
+    spoilt = [path for path in Path(store).glob("archives/samples/**/*.parquet") if "first_day=18262" in str(path)]
+    for path in spoilt:
+        path.write_bytes(b"spoilt" * 99)
+    assert len(spoilt) == 4
+    assert in_range(samples, at(1440 * 300), at(1440 * 302)).agg(F.sum("reading")).first()[0] == 903
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_wrong_folder_is_reported_in_one_line(folder):
     with pytest.raises(SystemExit, match="There is no folder"):

@@ -1,5 +1,7 @@
 """The stored networks give what a direct, one-window-at-a-time computation gives."""
 
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,6 +13,7 @@ from telegrid.plans import datasets_sql, learning, streams
 from telegrid.sources.tables import Tables
 from tests import plain
 from tests.compare import assert_rows, run_sql
+from tests.rows import tuples
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +32,22 @@ def test_score_stored_classifier(spark, mission_dir, mission):
     assert_rows(learning.score_stored_classifier(spark, mission_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize("tables", ["mission_dir", "large_dir"])
+def test_classifier_alarm_report(spark, request, tables):
+    data_dir, expected = request.getfixturevalue(tables), []
+    minutes, labels = plain.minute_means(plain.usable_samples(data_dir)).index, plain.table(data_dir, "anomaly_labels")
+    scores = tuples(learning.score_stored_classifier(spark, data_dir), "window_id", "score")
+    for run in (list(windows) for raised, windows in groupby(scores, lambda window: window[1] > 0.5) if raised):
+        rows = minutes[30 * run[0][0] : 30 * run[-1][0] + 60]
+        near = [one for one in labels if one["start_time"] and one["end_time"] and one["end_time"] >= rows[0]]
+        near = [one for one in near if one["start_time"] <= rows[-1]]
+        ids = sorted({one["anomaly_id"] for one in near if plain.held(rows, [one]).any()} - {None})
+        n_held, peak = plain.held(rows, near).sum(), max(score for _, score in run)
+        expected.append((len(expected), rows[0], rows[-1], len(run), peak, n_held, n_held == 0, ids))
+    assert expected or tables == "mission_dir"
+    assert_rows(learning.classifier_alarm_report(spark, data_dir).toArrow(), expected)
+
+
 def test_forecast_stored_model(spark, mission_dir, mission):
     (minutes, rows), weights = mission, plain.layers(mission_dir, "forecaster")
     expected = [

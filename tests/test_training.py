@@ -4,22 +4,25 @@ import json
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from telegrid.errors import MissingDataError, ModelError
+from telegrid.functions.tensors import to_tensor
 from telegrid.jobs import classification, forecasting
 from telegrid.jobs.dataset import DatasetSpec, WindowCache, build_dataset
 from telegrid.models import descent
 from telegrid.models.autoregression import Autoregression
-from telegrid.models.scorers import Scorer
 from telegrid.operators.windows import WindowShape
-from telegrid.plans import datasets_sql, learning
+from telegrid.plans import anomalies_sql, datasets_sql, learning
 from telegrid.sources.tables import Tables
+from telegrid.workspace import materialize, small_table
 from tests import plain
 from tests.compare import assert_rows, assert_same_rows, run_sql
-from tests.rows import labels_of, samples_of
+from tests.rows import labels_of, samples_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -32,17 +35,29 @@ def held_out_auroc(scores):
     return plain.auroc(test.score, test.label)
 
 
-def test_the_convolutional_gradient_matches_finite_differences():
-    random, scorer, labels = np.random.default_rng(0), Scorer("conv", 7, 5), np.array([0, 1, 1, 0, 1, 0])
-    weights, inputs = scorer.initial_weights(seed=0) + 0.01, random.normal(size=(6, 7, 5))
-    gradient = scorer.gradient(weights, inputs, lambda logits, part: descent.focal_terms(logits, labels[part])[1])
-    for place in [0, 123, 400, *np.argsort(-np.abs(gradient))[:20_000:1_000], len(weights) - 1]:
-        step = np.where(np.arange(len(weights)) == place, 1e-4, 0)
-        ahead, behind = (
-            plain.focal_losses(plain.sigmoid(scorer.logits(moved, inputs)), labels).sum()
-            for moved in (weights + step, weights - step)
-        )
-        assert gradient[place] == pytest.approx((ahead - behind) / 2e-4, rel=0.01, abs=1e-7)
+def examples_of(spark, inputs, labels, splits):
+    rows = zip(splits, labels.tolist(), inputs.tolist(), strict=True)
+    return small_table(spark, rows, "split string, label int, inputs array<double>")
+
+
+def test_training_gives_the_same_weights_however_the_examples_are_partitioned(spark):
+    random = np.random.default_rng(0)
+    inputs = random.normal(size=(3_000, 4))
+    labels = (inputs @ [3, -1, 0.2, 0] + random.normal(size=3_000) > 1).astype(int)
+    examples = examples_of(spark, inputs, labels, ["train", "train", "val"] * 1_000)
+    (whole, history), (divided, same_history) = (
+        descent.fit(materialize(examples.repartition(count)), 4, np.array([1.0, 2.0]), epochs=7) for count in (1, 5)
+    )
+    np.testing.assert_allclose(divided, whole, rtol=1e-9)
+    assert [epoch.val_auroc for epoch in history] == pytest.approx([epoch.val_auroc for epoch in same_history])
+    exact = plain.auroc(inputs[2::3] @ whole[:-1], labels[2::3])
+    assert max(epoch.val_auroc for epoch in history) == pytest.approx(exact)
+
+
+def test_the_best_epoch_is_told_even_when_all_scores_are_crowded(spark):
+    examples = examples_of(spark, np.array([[0, 2], [1, 0], [2, 1], [3, 3]]) * 1.0, np.array([0, 0, 1, 1]), ["val"] * 4)
+    trained = {1: np.array([0, 1e-9, 0]), 2: np.array([1e-9, 0, 0]), 3: np.array([-1e-9, 0, 0])}
+    assert [epoch.merit for epoch in descent.validate(examples, trained)] == [0.75, 1, 0]
 
 
 def test_the_learning_curve_is_that_of_plain_adam_and_survives_a_stop(spark, mission_dir, folder):
@@ -78,13 +93,13 @@ def test_the_anomaly_classifier_stops_early_keeps_its_best_epoch_and_reloads(spa
     assert report["metrics"]["test"]["auroc"] >= 0.9
     history = [epoch["val_auroc"] for epoch in report["history"]]
     assert len(history) == min(20, np.argmax(history) + 6)
-    assert report["metrics"]["val"]["auroc"] == pytest.approx(max(history), abs=1e-3)
+    assert report["metrics"]["val"]["auroc"] == pytest.approx(max(history))
 
     again = classification.apply_binary(WindowCache(spark, f"{folder}/dataset"), folder)
     assert_same_rows(again.select(scores.columns).toArrow(), scores.toArrow())
 
 
-def test_the_convolutional_classifier_learns_shifts_in_either_direction(spark, folder):
+def test_a_classifier_learns_shifts_in_either_direction_and_scores_unlabelled_samples(spark, folder):
     random, starts = np.random.default_rng(4), range(40, 3_000, 160)
     values = random.normal(size=(3_000, 3))
     for start in starts:
@@ -92,12 +107,38 @@ def test_the_convolutional_classifier_learns_shifts_in_either_direction(spark, f
     samples = samples_of(spark, [(channel, minute, value) for (minute, channel), value in np.ndenumerate(values)])
     labels = labels_of(spark, [("shift", 0, start, start + 39) for start in starts])
     spec = DatasetSpec(full_span=True, shape=WindowShape(8, 4))
-    assert held_out_auroc(classification.train_binary(samples, labels, folder, "conv", spec)) >= 0.9
+    assert held_out_auroc(classification.train_binary(samples, labels, folder, spec)) >= 0.9
 
     narrower = build_dataset(samples, labels, None, DatasetSpec([0, 1], shape=spec.shape), f"{folder}/narrower")
     with pytest.raises(ModelError, match="other channel_ids"):
         classification.apply_binary(narrower, folder)
 
+    # The unsplit windows begin like the training split, so they must get the same scores.
+    trained = tuples(spark.read.parquet(f"{folder}/scores").where("split = 'train'"), "window_id", "score")
+    again = tuples(classification.score_samples(samples, folder, f"{folder}/again"), "window_id", "score")
+    np.testing.assert_allclose(again[: len(trained)], trained)
+
+    level = spark.read.parquet(f"{folder}/norm_stats").where("channel_id = 2").first().mean
+    is_last = F.col("channel_id") == 2
+    renamed = classification.score_samples(samples.replace(2, 9, "channel_id"), folder, f"{folder}/renamed")
+    at_level = samples.withColumn("reading", F.when(is_last, level).otherwise(F.col("reading")))
+    flat = classification.score_samples(at_level, folder, f"{folder}/flat")
+    assert_same_rows(renamed.toArrow(), flat.toArrow(), 1e-6)
+    report = json.loads(Path(folder, "renamed", "report.json").read_text())
+    assert report == {"missing_channels": [2], "unknown_channels": [9]}
+    with pytest.raises(ModelError, match=r"lacks model\.json and norm_stats"):
+        classification.score_samples(samples, f"{folder}/nowhere", f"{folder}/none")
+
+
+def test_new_telemetry_is_scored_well_by_a_model_of_the_history(spark, large_dir):
+    samples = plain.usable_samples(large_dir)
+    minutes = plain.minute_means(samples[samples.ts >= "2022-01-01"]).index
+    held, starts = plain.held(minutes, plain.table(large_dir, "anomaly_labels")), range(0, len(minutes) - 59, 30)
+    scores = learning.score_new_telemetry(spark, large_dir).toPandas().sort_values("window_id")
+    assert list(scores.columns) == ["window_id", "first_minute", "last_minute", "score", "prediction"]
+    assert list(scores.last_minute) == [minutes[start + 59] for start in starts]
+    assert plain.auroc(scores.score, [held[start : start + 60].sum() >= 30 for start in starts]) >= 0.85
+
 
 def test_training_says_what_is_missing(spark, folder):
     samples, labels = samples_of(spark, [(1, 0, 1.0)]), labels_of(spark, [("a", 1, 0, 1)])
@@ -126,6 +167,16 @@ def test_the_class_model_beats_always_answering_normal(large, folder):
     assert predictions.confidence.between(0, 1).all()
     assert set(predictions.prediction.astype(str)) <= set(PipelineModel.load(f"{folder}/model").stages[-1].getLabels())
 
+    windows = run_sql(large.data_dir, datasets_sql.BUILD_CLASS_DATASET)
+    labels = windows.drop_columns("x").to_pandas().query("split != 'train'")
+    assert sorted(map(tuple, predictions[labels.columns].to_numpy())) == sorted(map(tuple, labels.to_numpy()))
+    names = run_sql(large.data_dir, anomalies_sql.CLASS_VOCABULARY).filter(pc.field("label_mode") == "class")
+    assert_same_rows(pq.read_table(f"{folder}/class_map"), names.drop_columns("label_mode"))
+    stats = pq.read_table(f"{folder}/norm_stats").sort_by("channel_id")
+    rows = to_tensor(windows.filter(pc.field("split") == "train")["x"]).reshape(-1, len(stats))
+    np.testing.assert_allclose(stats["mean"], rows.mean(axis=0), rtol=1e-6)
+    np.testing.assert_allclose(stats["std"], rows.std(axis=0).clip(1e-4), rtol=1e-6)
+
 
 def test_the_forecaster_beats_persistence(spark, large_dir):
     test = learning.train_forecaster(spark, large_dir).where("split = 'test'")
@@ -149,4 +200,9 @@ def test_forecasts_and_their_errors_follow_from_the_saved_model(spark, mission_d
 
 
 def test_forecast_errors_single_out_anomalies(spark, large_dir):
-    assert held_out_auroc(learning.forecast_residual_detector(spark, large_dir)) >= 0.9
+    scores = materialize(learning.forecast_residual_detector(spark, large_dir))
+    assert held_out_auroc(scores) >= 0.9
+    minutes = plain.minute_means(plain.usable_samples(large_dir)).index
+    held = plain.held(minutes, plain.table(large_dir, "anomaly_labels"))
+    pairs = (pair for pair in plain.windows(len(held), 90) if pair[0] != "train")
+    assert_rows(scores.drop("score").toArrow(), [(*key, int(held[rows][60:].sum() >= 15)) for *key, rows in pairs])
