@@ -5,6 +5,7 @@ distinct ballots. The resulting probabilities are the soft labels of a logistic
 which also learns signs of quality that no heuristic looks at.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ TRAINING_DOCUMENTS = 20_000
 THRESHOLD = 0.5
 
 _REGULARISATION, _ITERATIONS = 1e-5, 30
+_EXAMPLES_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
@@ -58,13 +60,13 @@ def train(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS) ->
             yield pa.record_batch({"features": _vectors(profile), "good": label_model.posterior(profile.ballots())})
 
     drawn = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(int(counts.sum()))) < training_documents)
+    drawn = drawn.repartition(math.ceil(min(counts.sum(), training_documents) / _EXAMPLES_PER_TASK))
     labelled = materialize(drawn.mapInArrow(examples, StructType().add("features", VectorUDT()).add("good", "double")))
     both_ways = F.stack(F.lit(2), F.lit(1.0), "good", F.lit(0.0), 1 - F.col("good")).alias("label", "weight")
     regression = LogisticRegression(
         weightCol="weight", regParam=_REGULARISATION, maxIter=_ITERATIONS, standardization=False, family="binomial"
     )
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    scorer = regression.fit(labelled.coalesce(cores).select("features", both_ways))
+    scorer = regression.fit(labelled.select("features", both_ways))
     return QualityModel(label_model, scorer.coefficients.toArray(), scorer.intercept)
 
 
