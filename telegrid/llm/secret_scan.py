@@ -29,7 +29,7 @@ def find_secrets(documents: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> Da
 
     Of an assignment, the span is the value. Spans of one kind never overlap, but those of different kinds may.
     ``random`` spans are those that ``randomness`` discovers among all the long words of the document, with at
-    most ``rate`` of them expected to be false; one that a pattern found exactly is not listed again.
+    most ``rate`` of them expected to be false, whether or not a pattern finds them too.
 
     A column named ``secrets`` is replaced. Each row stands alone; a null or empty text has no secrets.
     """
@@ -62,19 +62,16 @@ def _secrets(text: Column, rate: float) -> Column:
         p_value = randomness.p_value(match["value"])
         return F.struct(p_value.alias("p_value"), whole(match).alias("weight"), match["end"].alias("end"))
 
-    def with_random(known: Column) -> Column:
-        discovered = randomness.discoveries(F.transform(matches(text, _CANDIDATE), tested), rate)
-        listed = F.transform(known, lambda span: span.withField("rank", F.lit(KINDS.index("random"))))
-        return F.concat(known, F.array_except(spans(discovered, "random", lambda word: word["weight"]), listed))
-
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["rank"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     assignments = F.filter(matches(text, _ASSIGNMENT), lambda match: assigned(match) >= _LEAST_ASSIGNED)
-    by_pattern = F.concat(
+    discovered = randomness.discoveries(F.transform(matches(text, _CANDIDATE), tested), rate)
+    found = F.concat(
         spans(assignments, "assign", assigned),
         spans(matches(text, _ACCESS_KEY), "access", whole),
         spans(matches(text, _HEXADECIMAL), "hex", whole),
+        spans(discovered, "random", lambda word: word["weight"]),
     )
-    return F.transform(F.sort_array(let(by_pattern, with_random)), named)
+    return F.transform(F.sort_array(found), named)
