@@ -50,6 +50,26 @@ def likeness(one: Column, other: Column) -> Column:
     return let(either, lambda union: F.coalesce(F.try_divide(sizes - union, union), F.lit(1.0)))
 
 
+def matched_positions(one: Column, other: Column) -> Column:
+    """Where two texts agree: for each hash they share, its last position in ``one`` and its first in ``other``."""
+
+    def entries(prints: Column, side: int) -> Column:
+        def entry(value: Column, position: Column) -> Column:
+            return F.struct(value.alias("hash"), F.lit(side).alias("side"), position.alias("position"))
+
+        return F.zip_with(prints["hashes"], prints["positions"], entry)
+
+    def neighbours(ordered: Column) -> Column:
+        def pair(entry: Column, place: Column) -> Column:
+            before = F.get(ordered, place - 1)
+            crosses = (before["hash"] == entry["hash"]) & (before["side"] < entry["side"])
+            return F.when(crosses, F.struct(before["position"].alias("one"), entry["position"].alias("other")))
+
+        return F.sort_array(F.array_compact(F.transform(ordered, pair)))
+
+    return let(F.sort_array(F.concat(entries(one, 0), entries(other, 1))), neighbours)
+
+
 def digest(fingerprints: Column) -> Column:
     """A fingerprint as 64 hexadecimal digits, for finding equal ones."""
     return F.sha2(F.concat_ws(",", *(F.xxhash64(F.lit(seed), fingerprints) for seed in range(4))), 256)

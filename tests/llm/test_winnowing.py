@@ -56,6 +56,15 @@ def test_likeness_follows_the_shared_part(spark):
     assert [row[2] for row in found] == [True, False, False, True, False]
 
 
+def test_matched_positions_line_a_moved_passage_up(spark):
+    passage = " ".join(f"word{no}" for no in range(100))
+    pair = small_table(spark, [(f"🛰{passage}", "x" * 30 + passage)], "a string, b string")
+    prints = winnowing.fingerprint(pair, {"a": "a", "b": "b"})
+    (matched,) = prints.select(winnowing.matched_positions(prints.a, prints.b)).first()
+    assert {other - one for one, other in matched} == {29}
+    assert np.diff([1, *(one for one, _ in matched)]).max() <= winnowing.WINDOW
+
+
 def test_awkward_rows_get_the_fingerprint_of_their_text_alone(spark):
     found = winnowing.fingerprint(with_clashes(rows_of(spark, awkward_rows()), "fingerprint")).collect()
     assert [row.key for row in found] == ["mine"] * len(awkward_rows())
