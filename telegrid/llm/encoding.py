@@ -16,6 +16,8 @@ MEMO_BYTES = 160 * 2**20
 
 _MEMO_ENTRY_BYTES = 130
 _WORDS_PER_CALL = 256
+# Where a pair of bytes allows a cut.
+_BETWEEN, _BEFORE = 1, 2
 # Bytes that no white space starts with: visible ASCII, and the lead bytes of other UTF-8 sequences.
 _NEVER_SPACE = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)}
 
@@ -43,10 +45,9 @@ class Encoder:
         in_added_tokens = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         breaks = set(string.punctuation + string.whitespace) - set(in_added_tokens)
         alphanumeric = string.ascii_letters + string.digits
-        # For each pair of bytes: 1 if a word may end between them, 2 if one may start with the first.
         pairs = np.zeros((256, 256), np.uint8)
-        pairs[np.ix_(list(map(ord, alphanumeric)), list(map(ord, breaks)))] = 1
-        pairs[ord(" "), list(_NEVER_SPACE)] = 2 * (" " in breaks)
+        pairs[np.ix_(list(map(ord, alphanumeric)), list(map(ord, breaks)))] = _BETWEEN
+        pairs[ord(" "), list(_NEVER_SPACE)] = _BEFORE * (" " in breaks)
         self._cuts = pairs.ravel()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,11 +64,11 @@ class Encoder:
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, offsets = flat_bytes(texts)
-        kinds = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = kinds == 1
-        cut[:-2] |= kinds == 2
-        cut[offsets] = True
+        kinds = np.empty(len(data) + 1, np.uint8)
+        kinds[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        kinds[offsets] = _BETWEEN
+        cut = kinds == _BETWEEN
+        cut[:-1] |= kinds[1:] == _BEFORE
         bounds = np.flatnonzero(cut)
         return to_binary(data, bounds), np.searchsorted(bounds, offsets)
 

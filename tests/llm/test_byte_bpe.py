@@ -1,3 +1,4 @@
+import base64
 import sys
 from pathlib import Path
 
@@ -42,6 +43,12 @@ def test_ids_are_those_of_tiktoken_and_offsets_those_of_the_library(codec, by_ra
     assert list(zip(*codec.spans(ids, offsets), strict=True)) == expected
 
 
+def test_spaces_that_end_a_text_do_not_start_the_next_texts_word():
+    tokens = [*(bytes([byte]) for byte in range(256)), b"  "]
+    ranks = b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    assert byte_bpe.Codec(ranks).encoder.encode(pa.array(["a  ", "b"]))[0].tolist() == [97, 256, 98]
+
+
 def test_every_code_point_is_classed_as_tiktoken_classes_it(codec, by_rank):
     # Whether a contraction splits off shows if the character before it counted as a letter, digit or space.
     assigned_planes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000), sys.maxunicode]
