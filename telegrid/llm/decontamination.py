@@ -19,7 +19,9 @@ from telegrid.llm.sharing import in_blocks
 from telegrid.llm.words import Words, starts_character, windows
 
 WINDOW_WORDS = 13
-SHARD_BYTES = 2**20
+
+# Small shards are the quickest to index, but each is searched for the whole benchmark, so they grow with that.
+LEAST_SHARD_BYTES, MOST_SHARD_BYTES = 2**20, 2**24
 
 # A document is contaminated if at least one of this many words is hit.
 ONE_IN = 20
@@ -33,7 +35,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     one_in: int = ONE_IN,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Add what each ``text`` shares with the benchmark's items (``item_id``, ``text``).
 
@@ -45,7 +47,8 @@ def find_contamination(
     Null and empty texts have no words and are never contaminated. Each document stands alone. Items that share
     an id are one item, and an item with a null id causes hits but is not listed.
     """
-    blocks = in_blocks(benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text")))
+    blocks, size = in_blocks(benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text")))
+    shard_bytes = shard_bytes or min(max(size, LEAST_SHARD_BYTES), MOST_SHARD_BYTES)
     found = map_texts(lambda shard: _search(shard, blocks(), window_words), or_empty("text"), _FOUND, shard_bytes)
     return with_fields(documents, found, "n_words", "n_hit", "item_ids", "spans").withColumns(
         {

@@ -29,15 +29,16 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
     return built
 
 
-def in_blocks(rows: DataFrame) -> Callable[[], Iterator[pa.RecordBatch]]:
-    """A function for tasks that goes through all of ``rows`` block by block.
+def in_blocks(rows: DataFrame) -> tuple[Callable[[], Iterator[pa.RecordBatch]], int]:
+    """A function for tasks that goes through all of ``rows`` block by block, and their size in bytes.
 
     Rows that are measured to be small are broadcast. Others are written to the shared folder and streamed.
     """
     spark, block_rows = rows.sparkSession, BLOCK_ROWS
-    if (rows.agg(F.sum(workspace.row_bytes(rows))).first()[0] or 0) < workspace.BROADCAST_BYTES:
+    size = rows.agg(F.sum(workspace.row_bytes(rows))).first()[0] or 0
+    if size < workspace.BROADCAST_BYTES:
         table = spark.sparkContext.broadcast(rows.toArrow().combine_chunks())
-        return lambda: iter(table.value.to_batches(block_rows))
+        return lambda: iter(table.value.to_batches(block_rows)), size
 
     folder = workspace.run_folder(spark, "blocks")
     files.write_table(rows, folder)
@@ -48,4 +49,4 @@ def in_blocks(rows: DataFrame) -> Callable[[], Iterator[pa.RecordBatch]]:
             with pq.ParquetFile(f"{path}/{name}", filesystem=file_system) as file:
                 yield from file.iter_batches(block_rows, use_threads=False)
 
-    return blocks
+    return blocks, size
