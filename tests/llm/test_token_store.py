@@ -59,6 +59,7 @@ def test_a_full_memo_is_forgotten_without_changing_the_ids(tokenizer, monkeypatc
 def test_awkward_rows_survive_the_round_trip(spark, folder, vocabulary, tokenizer, end_id, by_word):
     documents = with_clashes(rows_of(spark, awkward_rows()), "start", "n_tokens", "file")
     manifest = write_token_store(documents, vocabulary, folder, end_id, by_word=by_word)
+    Path(folder, "shards", "lost-attempt.zst").write_bytes(b"made-up remains of a lost task")
     assert tuples(manifest.select("id_bytes").distinct()) == [(2 if end_id < 2**16 else 4,)]
     assert_rows(read_token_store(spark, folder).toArrow(), stored(tokenizer, awkward_rows(), end_id))
 

@@ -36,6 +36,7 @@ PAGES = [
 def archive(spark, tmp_path_factory):
     written = Archive(spark, str(tmp_path_factory.mktemp("warc") / "a folder"))
     written.write(with_clashes(small_table(spark, PAGES, SCHEMA), "payload", "offset").repartition(2), file_bytes=1)
+    Path(written.folder, "records", "lost-attempt.warc.gz").write_bytes(b"made-up remains of a lost task")
     return written
 
 
