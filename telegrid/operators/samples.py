@@ -46,7 +46,8 @@ def in_range(samples: DataFrame, start: datetime | str | None, end: datetime | s
 def silenced_outside(samples: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
     """``in_range``, and samples without a time that keep every channel present."""
     if "first_day" in samples.columns:
-        return in_range(samples, start, end).unionByName(samples.select("channel_id"), allowMissingColumns=True)
+        every_channel = samples.select("channel_id").distinct()
+        return in_range(samples, start, end).unionByName(every_channel, allowMissingColumns=True)
     return samples.withColumn("ts", F.when(F.col("ts").between(time_literal(start), time_literal(end)), F.col("ts")))
 
 
