@@ -66,7 +66,7 @@ class ArchiveStore:
         file_name = F.concat(channel_name(F.col("channel_id")), F.lit(".zip"))
         in_parallel(
             archives.sparkSession,
-            lambda: self.samples.put(part, _in_stretches(samples)),
+            lambda: self._put_in_stretches(part, samples),
             lambda: self.quarantine.put(part, outcomes.dropna(subset="reason").withColumn("file_name", file_name)),
         )
         self.ledger.put(part, archives)
@@ -83,16 +83,16 @@ class ArchiveStore:
         if not new.isEmpty():
             self.load(part, new, allow_pickle=allow_pickle)
 
-
-def _in_stretches(samples: DataFrame) -> DataFrame:
-    """Add the ``first_day`` and ``last_day`` of stretches so long that a channel fills files of a good size."""
-    day = period_number(F.col("ts"), 1)
-    count, channels, first, last = samples.agg(
-        F.count("*"), F.approx_count_distinct("channel_id"), F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))
-    ).first()
-    days = math.ceil((last - first + 1) / math.ceil((count + 1) / max(channels, 1) / SAMPLES_PER_STRETCH))
-    first_day = day - (day - first) % days
-    return samples.withColumns({"first_day": first_day, "last_day": first_day + days - 1})
+    def _put_in_stretches(self, part: str, samples: DataFrame) -> None:
+        """Store samples in stretches of so many days that a channel fills files of a good size."""
+        day = period_number(F.col("ts"), 1)
+        count, channels, first, last = samples.agg(
+            F.count("*"), F.approx_count_distinct("channel_id"), F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))
+        ).first()
+        days = math.ceil((last - first + 1) / math.ceil((count + 1) / max(channels, 1) / SAMPLES_PER_STRETCH))
+        first_day = day - (day - first) % days
+        stretched = samples.withColumns({"first_day": first_day, "last_day": first_day + days - 1})
+        self.samples.put(part, stretched, few=count < SAMPLES_PER_STRETCH)
 
 
 class LabelStore:

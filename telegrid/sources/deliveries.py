@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from telegrid.errors import MissingDataError, StorageError
 from telegrid.sources import files
-from telegrid.workspace import spread
+from telegrid.workspace import spread, without_estimate
 
 ARCHIVE_FOLDER = "channels"
 
@@ -52,8 +52,7 @@ class DeliveryFolders:
         """Every file's ``delivery_id``, ``folder`` within the delivery, ``file_name``, ``n_bytes`` and location."""
         if self._file_system.get_file_info(self._path).type != fs.FileType.Directory:
             raise MissingDataError(f"There is no folder {self.root}.")
-        # Spark has no size estimate for a parallelised list, so it never takes what is read from it for small.
-        folders = self.spark.createDataFrame(self.spark.sparkContext.parallelize([("",)], 1), "path string")
+        folders = without_estimate(self.spark.range(1, numPartitions=1).select(F.lit("").alias("path")))
         if not self.single:
             top = self._entries(folders, recursive=False)
             folders = spread(top.where(~F.col("is_file") & _delivery_id(F.col("path")).isNotNull()), "path")

@@ -77,6 +77,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return join_side(rows, rows.agg(F.sum(row_bytes(rows))).first()[0])
 
 
+def without_estimate(rows: DataFrame) -> DataFrame:
+    """A few rows that stand for much, such as a folder's name, so that Spark never takes the much for small."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over: the session's shuffle partitions if it sets them, else its cores."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

@@ -9,8 +9,9 @@ from telegrid.errors import StorageError
 from telegrid.operators.resample import resample
 from telegrid.operators.samples import in_range, of_channels
 from telegrid.plans import anomalies, datasets, grid, profiles
+from telegrid.sources.deliveries import DeliveryFolders
 from telegrid.sources.tables import Tables
-from telegrid.workspace import shared_folder
+from telegrid.workspace import materialize, shared_folder
 
 
 def cluster_session(settings):
@@ -57,6 +58,11 @@ def test_flagging_samples_with_few_labels_does_not_shuffle_them(spark, given_dir
     assert "hashpartitioning" not in plan
 
 
+def test_what_is_read_from_a_folder_is_never_taken_for_small(spark, tmp_path, capsys):
+    one, other = (materialize(DeliveryFolders(spark, str(tmp_path)).listing()) for _ in range(2))
+    assert "Broadcast" not in plan_of(one.join(other, "path"), capsys)
+
+
 def test_ordering_a_channel_spreads_it_over_slices(spark, given_dir, capsys):
     plan = plan_of(profiles.sample_intervals(spark, given_dir), capsys)
     assert re.search(r"hashpartitioning\(_slice#\w+, channel_id#", plan)
