@@ -1,12 +1,15 @@
 """Exact Jaccard links within clusters of sets, counted per set without ever listing the pairs.
 
 A large cluster is described by its centre, the elements that most of its sets hold, and each set by where it
-differs from that. Jaccard distance is a metric, so the *core* of sets within half the allowed distance of the
-centre is all linked without one comparison. Every other pair is compared in a tile of two bounded blocks.
+differs from that. Elements that no other set holds need only be counted, so sets that are otherwise alike, such
+as pages from one template, become one *profile*. Jaccard distance is a metric, so the *core* of profiles within
+half the allowed distance of the centre is all linked without one comparison. Every other pair of profiles is
+compared in a tile of two bounded blocks.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,44 +33,77 @@ def exact_links(sets: DataFrame, threshold: float) -> DataFrame:
     ``n_links`` add up to the weight of the sets it is linked with. The edges from ``key`` to ``other`` connect
     exactly the sets that chains of links connect.
     """
-    members = materialize(_against_centres(sets, threshold))
-    in_core = F.col("in_core")
-    layouts = members.groupBy("cluster").agg(
-        _blocks_for(~in_core).alias("rim_blocks"),
-        _blocks_for(in_core).alias("core_blocks"),
-        F.sum(F.when(in_core, F.col("weight"))).alias("core_weight"),
-        F.min(F.when(in_core, F.col("key"))).alias("core_hub"),
-    )
-    members = members.join(broadcast_if_small(layouts), "cluster")
-    within_core = members.where(in_core).select("key", F.col("core_weight") - F.col("weight"), "core_hub")
-    compared = (
-        spread(_in_tiles(members), "tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(partial(_compare_tiles, threshold), "key binary, n_links bigint, other binary")
+    members = materialize(_profiled(sets, threshold))
+    alike = members.groupBy("cluster", "profile", "size", "n_changes", "changes", "in_core")
+    profiles = materialize(alike.agg(F.min("key").alias("key"), F.sum("weight").alias("weight")))
+    links = materialize(_profile_links(profiles, threshold))
+    totals = links.groupBy("profile", F.col("key").alias("other")).agg(F.sum("n_links").alias("n_links"))
+
+    # A profile that is linked with itself has counted each of its sets as that set's own partner.
+    size, n_private = F.col("size"), F.col("n_changes") - F.size("changes")
+    own = F.when((size - n_private) / (size + n_private) >= threshold, F.col("weight")).otherwise(0)
+    return (
+        members.join(broadcast_if_small(totals), "profile")
+        .select("key", (F.col("n_links") - own).alias("n_links"), "other")
+        .where(F.col("n_links") > 0)
+        .union(links.where(F.col("key") != F.col("other")).select("key", F.lit(0), "other"))
     )
-    return compared.union(within_core).where(F.col("n_links") > 0)
 
 
-def _against_centres(sets: DataFrame, threshold: float) -> DataFrame:
+def _profiled(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's ``size``, its ``n_changes`` from the centre, the ``changes`` that are not private, and its profile."""
     large = sets.groupBy("cluster").agg(F.count("*").alias("n_sets")).where(F.col("n_sets") >= CENTRED_FROM)
-    # More than half the sets hold each element, so a centre is smaller than twice their mean size.
-    centres = (
+    sets, n_holders = sets.withColumn("holder", F.xxhash64("key")), F.col("n_holders")
+    usage = materialize(
         sets.join(broadcast_if_small(large), "cluster")
-        .select("cluster", "n_sets", F.explode("elements").alias("element"))
+        .select("cluster", "n_sets", "holder", F.explode("elements").alias("element"))
         .groupBy("cluster", "n_sets", "element")
-        .count()
-        .where(2 * F.col("count") > F.col("n_sets"))
-        .groupBy("cluster")
-        .agg(F.collect_list("element").alias("centre"))
+        .agg(F.count("*").alias("n_holders"), F.min("holder").alias("holder"))
     )
+    # More than half the sets hold each element, so a centre is smaller than twice their mean size.
+    centres = usage.where(2 * n_holders > F.col("n_sets")).groupBy("cluster").agg(_listed("centre"))
+    private = usage.where(n_holders == 1).groupBy("cluster", "holder").agg(_listed("private"))
+
     changes = F.concat(F.array_except("elements", "centre"), F.array_except("centre", "elements"))
-    distance = 2 * F.size("changes") / (F.col("size") + F.size("centre") + F.size("changes"))
+    shareable = F.sort_array(F.coalesce(F.array_except("changes", "private"), "changes"))
+    distance = 2 * F.col("n_changes") / (F.col("size") + F.col("centre_size") + F.col("n_changes"))
+    described = F.unhex(F.sha2(F.to_json(F.struct("cluster", "size", "n_changes", "changes")), 256))
+    is_centred = F.col("centre_size").isNotNull()
     return (
         sets.join(broadcast_if_small(centres), "cluster", "left")
-        .withColumns({"changes": F.coalesce(changes, "elements"), "size": F.size("elements")})
-        .withColumn("in_core", F.when(F.col("centre").isNull(), False).otherwise(distance < (1 - threshold) / 2))
-        .drop("elements", "centre")
+        .withColumns({"size": F.size("elements"), "centre_size": F.array_size("centre")})
+        .withColumn("changes", F.coalesce(changes, "elements"))
+        .join(private.hint("merge"), ["cluster", "holder"], "left")
+        .withColumns({"changes": shareable, "n_changes": F.size("changes")})
+        .select(
+            *("cluster", "key", "weight", "size", "n_changes", "changes"),
+            (is_centred & (distance < (1 - threshold) / 2)).alias("in_core"),
+            F.when(is_centred, described).otherwise(F.col("key")).alias("profile"),
+        )
+    )
+
+
+def _listed(name: str) -> Column:
+    return F.collect_list("element").alias(name)
+
+
+def _profile_links(profiles: DataFrame, threshold: float) -> DataFrame:
+    """``exact_links`` between profiles, each with its ``profile``, where one may be linked with itself."""
+    in_core = F.col("in_core")
+    layouts = profiles.groupBy("cluster").agg(
+        _blocks_for(~in_core).alias("rim_blocks"),
+        _blocks_for(in_core).alias("core_blocks"),
+        F.sum(F.when(in_core, F.col("weight"))).alias("core_weight"),
+        F.min(F.when(in_core, F.col("key"))).alias("core_hub"),
+    )
+    profiles = profiles.join(broadcast_if_small(layouts), "cluster")
+    compared = (
+        spread(_in_tiles(profiles), "tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(partial(_compare_tiles, threshold), "profile binary, key binary, n_links bigint, other binary")
+        .where(F.col("n_links") > 0)
     )
+    return compared.union(profiles.where(in_core).select("profile", "key", "core_weight", "core_hub"))
 
 
 def _blocks_for(chosen: Column) -> Column:
@@ -89,28 +125,27 @@ def _in_tiles(members: DataFrame) -> DataFrame:
             F.concat_ws(":", F.hex("cluster"), *ends).alias("tile"),
             (F.col("block") <= F.col("partner")).alias("is_row"),
             (F.col("block") >= F.col("partner")).alias("is_column"),
-            *("key", "weight", "size", "changes"),
+            *("profile", "key", "weight", "size", "n_changes", "changes"),
         )
     )
 
 
 def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for members, offsets in whole_groups(batches, "tile"):
-        tiles = [_compare(members[start:end], threshold) for start, end in zip(offsets, offsets[1:], strict=False)]
+        tiles = [_compare(members[start:end], threshold) for start, end in pairwise(offsets)]
         n_links, roots = map(np.concatenate, zip(*tiles, strict=True))
         others = members["key"].take(roots + offsets[owners(offsets)])
-        yield pa.record_batch({"key": members["key"], "n_links": n_links, "other": others})
+        named = {name: members[name] for name in ("profile", "key")}
+        yield pa.record_batch({**named, "n_links": n_links, "other": others})
 
 
 def _compare(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """For each member of a tile: the weight it is linked with there, and the first member that links lead to."""
     rows, columns = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("is_row", "is_column"))
-    weight, size = tile["weight"].to_numpy(), tile["size"].to_numpy()
-    changes, offsets = flat_lists(tile["changes"])
-    n_changes = np.diff(offsets)
-    differing = n_changes[rows, None] + n_changes[columns] - 2 * _overlaps(changes, offsets, rows, columns)
+    weight, size, n_changes = (tile[name].to_numpy() for name in ("weight", "size", "n_changes"))
+    differing = n_changes[rows, None] + n_changes[columns] - 2 * _overlaps(*flat_lists(tile["changes"]), rows, columns)
     sizes = size[rows, None] + size[columns]
-    linked = ((sizes - differing) / (sizes + differing) >= threshold) & (rows[:, None] != columns)
+    linked = (sizes - differing) / (sizes + differing) >= threshold
     n_links = np.zeros(len(tile), np.int64)
     n_links[rows], n_links[columns] = linked @ weight[columns], weight[rows] @ linked
     one, other = np.nonzero(linked)
@@ -129,4 +164,4 @@ def _overlaps(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray, columns
         incidence = np.zeros((len(offsets) - 1, len(bounds) - 1), np.float32)
         incidence[lists[bounds[0] : bounds[-1]], owners(bounds)] = 1
         overlaps += incidence[rows] @ incidence[columns].T
-    return overlaps
+    return np.where(rows[:, None] == columns, np.diff(offsets)[columns], overlaps)
