@@ -7,6 +7,7 @@ half the allowed distance of the centre is all linked without one comparison. Ev
 compared in a tile of two bounded blocks.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 
 from telegrid.llm.batches import flat_lists, offsets_of, owners, run_starts, whole_groups
 from telegrid.operators.components import least_reachable
-from telegrid.workspace import broadcast_if_small, materialize, spread
+from telegrid.workspace import broadcast_if_small, materialize, spread, task_count
 
 CENTRED_FROM = 16
 BLOCK_SETS, BLOCK_ELEMENTS = 1_024, 2**18
 
+_LEAST_BLOCK_SETS = 64
 _MATRIX_CELLS = 2**22
 
 
@@ -90,9 +92,13 @@ def _listed(name: str) -> Column:
 def _profile_links(profiles: DataFrame, threshold: float) -> DataFrame:
     """``exact_links`` between profiles, each with its ``profile``, where one may be linked with itself."""
     in_core = F.col("in_core")
+    ordered_pairs = (F.count("*") ** 2 - F.count_if(in_core) ** 2).alias("pairs")
+    n_pairs = profiles.groupBy("cluster").agg(ordered_pairs).agg(F.sum("pairs")).first()[0] or 0
+    # Blocks shrink until there are two tiles for every task, so that even a single cluster keeps all of them busy.
+    block_sets = min(max(math.sqrt(n_pairs / task_count(profiles.sparkSession)) / 2, _LEAST_BLOCK_SETS), BLOCK_SETS)
     layouts = profiles.groupBy("cluster").agg(
-        _blocks_for(~in_core).alias("rim_blocks"),
-        _blocks_for(in_core).alias("core_blocks"),
+        _blocks_for(~in_core, block_sets).alias("rim_blocks"),
+        _blocks_for(in_core, block_sets).alias("core_blocks"),
         F.sum(F.when(in_core, F.col("weight"))).alias("core_weight"),
         F.min(F.when(in_core, F.col("key"))).alias("core_hub"),
     )
@@ -106,8 +112,8 @@ def _profile_links(profiles: DataFrame, threshold: float) -> DataFrame:
     return compared.union(profiles.where(in_core).select("profile", "key", "core_weight", "core_hub"))
 
 
-def _blocks_for(chosen: Column) -> Column:
-    load = F.greatest(F.size("changes") / BLOCK_ELEMENTS, F.lit(1 / BLOCK_SETS))
+def _blocks_for(chosen: Column, block_sets: float) -> Column:
+    load = F.greatest(F.size("changes") / BLOCK_ELEMENTS, F.lit(1 / block_sets))
     return F.ceil(F.sum(F.when(chosen, F.least(load, F.lit(1))).otherwise(0)))
 
 
