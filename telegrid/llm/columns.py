@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from telegrid.functions.arrays import array_literal
 
 _CODE_POINT_BYTES = 4
+_KEY_BYTES = 16
 
 
 def or_empty(text: Column | str) -> Column:
@@ -16,6 +17,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def text_key() -> Column:
+    """A 128-bit digest that stands in for ``text`` in joins, null being equal to empty."""
+    return F.substring(F.unhex(F.sha2(or_empty("text"), 256)), 1, _KEY_BYTES).alias("key")
+
+
 def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     """Add fields of a struct as columns, in place of any columns of those names and disturbing no others."""
     return rows.withColumn(names[0], struct).withColumns({name: F.col(names[0])[name] for name in names})

@@ -8,21 +8,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.llm.batches import map_texts, to_lists, to_structs
 from telegrid.llm.chosen_paths import candidate_clusters, signatures
-from telegrid.llm.columns import or_empty, set_aside
+from telegrid.llm.columns import or_empty, set_aside, text_key
 from telegrid.llm.set_links import exact_links
+from telegrid.llm.sharing import join_matching
 from telegrid.llm.words import Words, rolling_hashes, windows
 from telegrid.operators.components import connected_components
 from telegrid.workspace import broadcast_if_small, materialize
 
 SHINGLE_WORDS, THRESHOLD, RECALL = 5, 0.8, 0.99
 
-_KEY_BYTES = 16
-
 
 def similarity_classes(
     documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, recall: float = RECALL
@@ -40,7 +39,7 @@ def similarity_classes(
     linked = broadcast_if_small(_linked_texts(documents, threshold, shingle_words, recall).drop("is_first"))
     class_id = F.when(F.col("n_links").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
     return (
-        documents.select("doc_id", _text_key())
+        documents.select("doc_id", text_key())
         .join(linked, "key", "left")
         .select("doc_id", class_id.alias("class_id"), F.zeroifnull("n_links").alias("n_links"))
     )
@@ -52,20 +51,16 @@ def keep_one_per_class(
     """Of each class of ``similarity_classes`` one row with the least ``doc_id``, with its columns unchanged."""
     linked = broadcast_if_small(_linked_texts(documents, threshold, shingle_words, recall))
     represents = F.col("is_first") & F.col("row.doc_id").eqNullSafe(F.col("class_id"))
-    rows = set_aside(documents).select("row", _text_key()).join(linked, "key", "left")
+    rows = set_aside(documents).select("row", text_key()).join(linked, "key", "left")
     alone = rows.where(F.col("is_first").isNull())
     return alone.union(rows.where(represents).dropDuplicates(["key"])).select("row.*")
 
 
-def _text_key() -> Column:
-    return F.substring(F.unhex(F.sha2(or_empty("text"), 256)), 1, _KEY_BYTES).alias("key")
-
-
 def _linked_texts(documents: DataFrame, threshold: float, shingle_words: int, recall: float) -> DataFrame:
     """The ``key``, ``class_id`` and ``n_links`` of each text with links, and whether it ``is_first`` in its class."""
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1).")
-    keyed = documents.select("doc_id", _text_key(), or_empty("text").alias("text"))
+    keyed = documents.select("doc_id", text_key(), or_empty("text").alias("text"))
     signed = map_texts(partial(_sign, shingle_words), F.col("text"), "tokens binary, sketch binary")
     texts = materialize(
         keyed.select("doc_id", "key", signed.alias("signed"))
@@ -78,7 +73,7 @@ def _linked_texts(documents: DataFrame, threshold: float, shingle_words: int, re
     candidates = candidate_clusters(texts.where(F.col("tokens").isNotNull()), threshold, recall).join(copies, "key")
     shingled = map_texts(lambda part: to_lists(*_shingles(shingle_words, part)), F.col("text"), "array<bigint>")
     sets = (
-        keyed.join(broadcast_if_small(candidates), "key")
+        join_matching(keyed, candidates, "key")
         .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
         .dropDuplicates(["key"])
         .select("cluster", "key", "weight", F.array_distinct(shingled).alias("elements"))

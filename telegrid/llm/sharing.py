@@ -1,11 +1,12 @@
 """Getting models and lookup tables to the tasks."""
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegrid import workspace
@@ -13,6 +14,10 @@ from telegrid.sources import files
 
 BLOCK_ROWS = 4_096
 
+# A Bloom filter has at most this many 64-bit words, 40 MB as a broadcast, and sets three bits of one for each key.
+FILTER_WORDS = 2**20
+_BIT_SHIFTS = (46, 52, 58)
+
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that returns what ``build`` makes, made once in each Python worker and kept there.
@@ -50,3 +55,33 @@ def in_blocks(rows: DataFrame) -> tuple[Callable[[], Iterator[pa.RecordBatch]],
                 yield from file.iter_batches(block_rows, use_threads=False)
 
     return blocks, size
+
+
+def join_matching(rows: DataFrame, side: DataFrame, *keys: str) -> DataFrame:
+    """The inner join of heavy ``rows`` with a light ``side`` that only some of them match.
+
+    A side that is measured to be small is broadcast. Of a larger one only a Bloom filter is, and just the rows
+    that pass it are shuffled. It stops 95% of the others at ten million keys, and ever fewer beyond that.
+    """
+    side = workspace.materialize(side)
+    size = side.agg(F.sum(workspace.row_bytes(side))).first()[0] or 0
+    if size >= workspace.BROADCAST_BYTES:
+        rows = probable_matches(rows, side, *keys)
+    return rows.join(workspace.join_side(side, size), list(keys))
+
+
+def probable_matches(rows: DataFrame, side: DataFrame, *keys: str) -> DataFrame:
+    """All the rows whose ``keys`` occur in ``side`` and a few others, found without shuffling them."""
+    # Equal numbers of different types hash differently.
+    compared = rows.select(*keys).union(side.select(*keys)).schema
+    digest = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in compared))
+    places = ((F.shiftrightunsigned(digest, shift) % 64).cast("int") for shift in _BIT_SHIFTS)
+    bits = reduce(lambda some, place: some.bitwiseOR(_bit(place)), places, F.lit(0).cast("bigint"))
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    known = side.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (known["filter_word"] == word) & (known["filter_bits"].bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(known), passes, "left_semi")
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from telegrid.llm import kneser_ney
 from telegrid.llm.batches import map_texts, to_structs
 from telegrid.llm.columns import or_empty, set_aside, with_fields
-from telegrid.llm.sharing import per_worker
-from telegrid.workspace import broadcast_if_small
+from telegrid.llm.sharing import join_matching, per_worker
 
 THRESHOLD = 0.3
 
@@ -43,7 +42,7 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("marked"))
-    examples = documents.select("doc_id", or_empty("text").alias("text")).join(broadcast_if_small(verdicts), "doc_id")
+    examples = join_matching(documents.select("doc_id", or_empty("text").alias("text")), verdicts, "doc_id")
     # Copies of a text fall on the same side, so none is calibrated on what the models have seen.
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     models = kneser_ney.fit(examples.where(~calibrates))
