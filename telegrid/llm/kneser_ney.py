@@ -4,12 +4,17 @@ Models fitted apart on classes of different size disagree about every rare word,
 expressions that matter. Here a bigram or token keeps counts of its own class only if a G-test shows that the
 classes really differ on it. Any other bigram hands its mass to the unigram level, and any other token gets its
 probability from the continuation counts of both classes together.
+
+The models are computed as Spark tables and grow with the corpus. Only their commonest entries are brought into
+memory; ``likelihoods`` joins texts with the others.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,16 +28,19 @@ PIECE_BYTES = 7
 # The G statistics from which a token and a bigram count as telling the classes apart.
 TOKEN_EVIDENCE, BIGRAM_EVIDENCE = 20.0, 30.0
 
-# The most entries in each of the model's three tables, which bounds it to 24 MB whatever the corpus.
+# The most entries of each of the three levels that tasks hold in memory, 24 MB in all. No score depends on it.
 MAX_ENTRIES = 2**19
 
+LEVELS, CLASSES = ("bigram", "context", "token"), ("ordinary", "marked")
+
 _ASSUMED_VOCABULARY = 2**24
 _BOUNDARY = 0
 _TOKEN_BITS = 32
 _TOKEN_MASK = 2**_TOKEN_BITS - 1
-_CLASSES = ("ordinary", "marked")
 # A bigram seen in fewer texts is not even tested.
 _LEAST_TEXTS = 4
+# Entries are held in memory or left out by whole bands of frequency, so that they need not be sorted.
+_BANDS_PER_DOUBLING = 8
 
 
 def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,39 +63,76 @@ def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.roll(tokens, 1) << _TOKEN_BITS | tokens, offsets
 
 
+def distinct_in_texts(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct pair of a key and the number of its text, and how often that pair occurs."""
+    pairs = keys + scramble(text.view(np.uint64)).view(np.int64)
+    order = np.argsort(pairs)
+    starts = run_starts(pairs[order])
+    return order[starts], np.diff(starts, append=len(keys))
+
+
+def level_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What bigrams are looked up by at each of the ``LEVELS``."""
+    return keys, keys >> _TOKEN_BITS & _TOKEN_MASK, keys & _TOKEN_MASK
+
+
+def interpolate(discounted: np.ndarray, backoff: np.ndarray, continuation: np.ndarray) -> np.ndarray:
+    """``P(token | context)`` from the entries of the bigram, its context and its token."""
+    return discounted + backoff * continuation
+
+
 @dataclass(frozen=True)
 class Table:
     """Two numbers, one per class, for each of some sorted ``keys``; the last row is for all other keys."""
 
     keys: np.ndarray
     values: np.ndarray
+    complete: bool
 
     @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, default: float | np.ndarray) -> "Table":
-        """A table from keys in any order."""
+    def of(cls, entries: pa.Table, default: float | np.ndarray, *, complete: bool) -> "Table":
+        """A table from entries in any order. It is ``complete`` if they are all that their level has."""
+        keys, values = entries["key"].to_numpy(), np.column_stack([entries[name].to_numpy() for name in CLASSES])
         order = np.argsort(keys)
-        return cls(np.append(keys[order], 0), np.vstack([values[order], np.full(2, default)]).astype(np.float32))
+        values = np.vstack([values[order], np.full(2, default)]).astype(np.float32)
+        return cls(np.append(keys[order], 0), values, complete)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        return self.values.take(self._rows(keys), axis=0)
+
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys have no row of their own."""
+        return self._rows(keys) == len(self.keys) - 1
+
+    def _rows(self, keys: np.ndarray) -> np.ndarray:
         rows = np.searchsorted(self.keys[:-1], keys)
-        return self.values.take(np.where(self.keys[rows] == keys, rows, -1), axis=0)
+        return np.where(self.keys[rows] == keys, rows, len(self.keys) - 1)
 
 
 @dataclass(frozen=True)
 class ModelPair:
-    """``P(token | context) = discounted[bigram] + backoff[context] * continuation[token]`` for both classes."""
+    """Both models: a table in memory for each of the ``LEVELS``, and the ``rare`` entries, if any, that they lack."""
 
     discounted: Table
     backoff: Table
     continuation: Table
+    rare: DataFrame | None = None
+
+    @property
+    def tables(self) -> tuple[Table, Table, Table]:
+        """The tables in the order of ``LEVELS``."""
+        return self.discounted, self.backoff, self.continuation
+
+    def terms(self, keys: np.ndarray) -> list[np.ndarray]:
+        """What the tables hold for each bigram, as ``[level][bigram][class]``."""
+        return [table[wanted] for table, wanted in zip(self.tables, level_keys(keys), strict=True)]
 
     def probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """The probability of each bigram's second token after its first, as ``[bigram][class]``."""
-        contexts = keys >> _TOKEN_BITS & _TOKEN_MASK
-        return self.discounted[keys] + self.backoff[contexts] * self.continuation[keys & _TOKEN_MASK]
+        """By the tables alone, the probability of each bigram's second token, as ``[bigram][class]``."""
+        return interpolate(*self.terms(keys))
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The mean log-probability of each text's tokens, as ``[class][text]``."""
+        """By the tables alone, the mean log-probability of each text's tokens, as ``[class][text]``."""
         keys, offsets = bigrams(texts)
         return np.array([sums(logs, offsets) for logs in np.log(self.probabilities(keys)).T]) / np.diff(offsets)
 
@@ -96,26 +141,18 @@ def fit(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> ModelPair:
     """Fit both models on all rows of ``text`` and the boolean ``marked``, neither of them null.
 
     A bigram counts once per text, so a line that one text repeats is no evidence. Counting is distributed and
-    exact. If a table would exceed ``max_entries``, its rarest entries are left to the backoff as well.
+    exact. Up to ``max_entries`` of each level come into memory, the commonest first; no entry is dropped.
     """
     counts = materialize(_count(examples))
-    totals = {row["level"]: np.array(row[1:]) for row in counts.groupBy("level").sum(*_CLASSES, "one").collect()}
+    totals = {row["level"]: np.array(row[1:]) for row in counts.groupBy("level").sum(*CLASSES, "one").collect()}
     if not totals:
-        nothing = np.zeros(0, np.int64), np.zeros((0, 2))
-        return ModelPair(Table.of(*nothing, 0), Table.of(*nothing, 1), Table.of(*nothing, 1 / _ASSUMED_VOCABULARY))
-
-    def commonest(level: str, first: Column, wanted: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = counts.where((F.col("level") == level) & wanted).select("key", *_CLASSES, first.alias("first"))
-        order = F.desc("first"), (F.col("ordinary") + F.col("marked")).cast("float").desc(), "key"
-        keys, *by_class, flags = (column.to_numpy() for column in rows.orderBy(*order).limit(max_entries).toArrow())
-        return keys, np.column_stack(by_class), flags
+        return _in_memory(counts.withColumn("weight", _both()), (0, 1, 1 / _ASSUMED_VOCABULARY), max_entries)
 
-    everything = F.lit(True)
-    tokens = commonest("token", _g_statistic(totals["token"]) >= TOKEN_EVIDENCE, everything)
-    pairs, pair_counts, _ = commonest("bigram", everything, _g_statistic(totals["context"]) >= BIGRAM_EVIDENCE)
-    contexts, context_counts, _ = commonest("context", everything, F.col("ordinary") + F.col("marked") >= _LEAST_TEXTS)
-    upper = _bigram_level(pairs, pair_counts, contexts, context_counts)
-    return ModelPair(*upper, _token_level(*tokens, totals["token"][:2], totals["token"][2]))
+    pairs, contexts, tokens = (counts.where(F.col("level") == level) for level in LEVELS)
+    telling = pairs.where(_g_statistic(totals["context"]) >= BIGRAM_EVIDENCE)
+    continuation, unseen = _token_level(tokens, totals["token"])
+    entries = reduce(DataFrame.unionByName, _bigram_levels(telling, contexts), continuation)
+    return _in_memory(entries, (0, 1, unseen), max_entries)
 
 
 def _count(examples: DataFrame) -> DataFrame:
@@ -128,17 +165,14 @@ def _count(examples: DataFrame) -> DataFrame:
         for batch in text_slices(batches):
             keys, offsets = bigrams(batch["text"])
             text = owners(offsets)
-            within_text = keys + scramble(text.view(np.uint64)).view(np.int64)
-            order = np.argsort(within_text)
-            once = order[run_starts(within_text[order])]
+            once, _ = distinct_in_texts(keys, text)
             yield pa.record_batch({"key": keys[once], "is_marked": batch["marked"].take(text[once])})
 
-    key, ordinary, marked = F.col("key"), *map(F.col, _CLASSES)
-    both = ordinary + marked
+    key, ordinary, marked = F.col("key"), *map(F.col, CLASSES)
     levels = (
         ("bigram", key, F.lit(1)),
         ("context", F.shiftrightunsigned(key, _TOKEN_BITS), F.lit(1)),
-        ("token", key.bitwiseAND(_TOKEN_MASK), both),
+        ("token", key.bitwiseAND(_TOKEN_MASK), _both()),
     )
     stacked = [value for name, by, whole in levels for value in (F.lit(name), by, ordinary / whole, marked / whole)]
     return (
@@ -146,39 +180,77 @@ def _count(examples: DataFrame) -> DataFrame:
         .mapInArrow(distinct_bigrams, "key bigint, is_marked boolean")
         .groupBy("key")
         .agg(F.count_if(~F.col("is_marked")).alias("ordinary"), F.count_if("is_marked").alias("marked"))
-        .select(F.stack(F.lit(len(levels)), *stacked).alias("level", "key", *_CLASSES))
-        .where((F.col("level") != "bigram") | (both >= _LEAST_TEXTS))
+        .select(F.stack(F.lit(len(levels)), *stacked).alias("level", "key", *CLASSES))
+        .where((F.col("level") != "bigram") | (_both() >= _LEAST_TEXTS))
         .groupBy("level", "key")
-        .agg(*(F.sum(name).alias(name) for name in _CLASSES), F.lit(1).alias("one"))
+        .agg(*(F.sum(name).alias(name) for name in CLASSES), F.lit(1).alias("one"))
     )
 
 
+def _both() -> Column:
+    return F.col("ordinary") + F.col("marked")
+
+
 def _g_statistic(totals: np.ndarray) -> Column:
     """How unlikely a row's division between the classes is, if it only follows their ``totals``."""
-    both = F.col("ordinary") + F.col("marked")
-    shares = zip(map(F.col, _CLASSES), (totals[:2] / totals[:2].sum()).tolist(), strict=True)
-    return 2 * sum(F.when(count > 0, count * F.log(count / (both * share))).otherwise(0) for count, share in shares)
-
+    shares = zip(map(F.col, CLASSES), (totals[:2] / totals[:2].sum()).tolist(), strict=True)
+    return 2 * sum(F.when(count > 0, count * F.log(count / (_both() * share))).otherwise(0) for count, share in shares)
+
+
+def _token_level(tokens: DataFrame, totals: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Each token's continuation probabilities, and those of a token that was never seen."""
+    *class_sizes, types = totals.tolist()
+    unseen = DISCOUNT * types / sum(class_sizes) / _ASSUMED_VOCABULARY
+    shared, is_telling = (_both() - DISCOUNT) / sum(class_sizes) + unseen, _g_statistic(totals) >= TOKEN_EVIDENCE
+    discounts = {name: F.least(name, F.lit(DISCOUNT)) for name in CLASSES}
+    telling = tokens.where(is_telling).agg(
+        F.sum(shared).alias("shared"),
+        *(F.sum(name).alias(name) for name in CLASSES),
+        *(F.sum(discounts[name]).alias(f"{name}_discounts") for name in CLASSES),
+    )
+    telling = telling.fillna(0).first()
 
-def _token_level(keys: np.ndarray, counts: np.ndarray, telling: np.ndarray, totals: np.ndarray, types: int) -> Table:
-    unseen = DISCOUNT * types / totals.sum() / _ASSUMED_VOCABULARY
-    shared = (counts.sum(axis=1, keepdims=True) - DISCOUNT) / totals.sum() + unseen
-    own, shared_of_own = counts[telling], shared[telling]
     # One imagined continuation per class, half of it a telling token, keeps every probability above zero.
-    sizes, imagined = totals + 1, telling.any() / 2
-    scale = (1 - (own.sum(axis=0) + imagined) / sizes) / (1 - shared_of_own.sum())
-    probabilities, discounts = shared * scale, np.minimum(own, DISCOUNT)
-    handed_back = (discounts.sum(axis=0) + imagined) * (shared_of_own / shared_of_own.sum())
-    probabilities[telling] = (own - discounts + handed_back) / sizes
-    return Table.of(keys, probabilities, unseen * scale)
-
-
-def _bigram_level(
-    keys: np.ndarray, counts: np.ndarray, contexts: np.ndarray, context_counts: np.ndarray
-) -> tuple[Table, Table]:
-    used, context = np.unique(keys >> _TOKEN_BITS & _TOKEN_MASK, return_inverse=True)
-    after_context = Table.of(contexts, np.maximum(context_counts, 1), np.inf)[used][context]
-    discounted = np.maximum(counts - DISCOUNT, 0) / after_context
-    backoff = np.ones((len(used), 2))
-    np.subtract.at(backoff, context, discounted)
-    return Table.of(keys, discounted, 0), Table.of(used, np.maximum(backoff, np.finfo(np.float32).eps), 1)
+    imagined, probabilities, scales = (telling["shared"] > 0) / 2, [], []
+    for name, size in zip(CLASSES, class_sizes, strict=True):
+        scales.append((1 - (telling[name] + imagined) / (size + 1)) / (1 - telling["shared"]))
+        handed_back = (telling[f"{name}_discounts"] + imagined) * F.try_divide(shared, F.lit(telling["shared"]))
+        own = (F.col(name) - discounts[name] + handed_back) / (size + 1)
+        probabilities.append(F.when(is_telling, own).otherwise(shared * scales[-1]).alias(name))
+    return tokens.select("level", "key", _both().alias("weight"), *probabilities), unseen * np.array(scales)
+
+
+def _bigram_levels(pairs: DataFrame, contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each bigram's discounted probabilities, and the mass that each of their contexts leaves to the backoff."""
+    after = contexts.select(F.col("key").alias("context"), F.struct(*CLASSES, _both().alias("weight")).alias("after"))
+    placed = pairs.withColumn("context", F.shiftrightunsigned("key", _TOKEN_BITS)).join(after.hint("merge"), "context")
+    kept = {
+        name: F.greatest(F.col(name) - DISCOUNT, F.lit(0)) / F.greatest(f"after.{name}", F.lit(1)) for name in CLASSES
+    }
+    least = F.lit(float(np.finfo(np.float32).eps))
+    discounted = placed.select("level", "key", _both().alias("weight"), *(kept[name].alias(name) for name in CLASSES))
+    backoff = placed.groupBy(F.col("context").alias("key"), "after.weight").agg(
+        *(F.greatest(1 - F.sum(kept[name]), least).alias(name) for name in CLASSES)
+    )
+    return discounted, backoff.withColumn("level", F.lit("context"))
+
+
+def _in_memory(entries: DataFrame, defaults: tuple, max_entries: int) -> ModelPair:
+    """Divide each level's entries by their ``weight`` into a table and the rare ones."""
+    level, band = F.col("level"), F.floor(F.log2("weight") * _BANDS_PER_DOUBLING)
+    room, first_rare = dict.fromkeys(LEVELS, max_entries), {}
+    for name, number, size in sorted(entries.groupBy(level, band).count().collect(), reverse=True):
+        room[name] -= size
+        if room[name] < 0:
+            first_rare.setdefault(name, number)
+
+    is_rare = F.lit(False)
+    for name, number in first_rare.items():
+        is_rare |= (level == name) & (band <= number)
+    columns = "level", "key", *(F.col(name).cast("float") for name in CLASSES)
+    held = entries.where(~is_rare).select(*columns).toArrow()
+    tables = (
+        Table.of(held.filter(pc.field("level") == name), default, complete=name not in first_rare)
+        for name, default in zip(LEVELS, defaults, strict=True)
+    )
+    return ModelPair(*tables, entries.where(is_rare).select(*columns) if first_rare else None)

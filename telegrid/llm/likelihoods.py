@@ -1,0 +1,96 @@
+"""Scoring texts under a pair of Kneser-Ney models of any size.
+
+Every text is scored where it lies, by the entries that tasks hold in memory. If the models have more, the bigrams
+that miss those tables are joined with the rare entries, and the texts that use one get a correction. Common
+words, which would be hot keys, never reach that join.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from telegrid.llm.batches import map_texts, owners, text_slices, to_structs
+from telegrid.llm.columns import or_empty, text_key, with_fields
+from telegrid.llm.kneser_ney import CLASSES, LEVELS, ModelPair, bigrams, distinct_in_texts, interpolate, level_keys
+from telegrid.llm.sharing import join_matching, per_worker
+from telegrid.workspace import broadcast_if_small
+
+_MISSES = "text_key binary, bigram bigint, share double, level string, key bigint"
+_CHANGES = "text_key binary, ordinary double, marked double"
+
+
+def with_log_likelihoods(documents: DataFrame, models: ModelPair, names: tuple[str, str]) -> DataFrame:
+    """Add the mean log-probability of the tokens of ``text`` in each class, in place of any columns of the ``names``.
+
+    Each row stands alone, and a null text scores as an empty one.
+    """
+    tables = replace(models, rare=None)
+    held = per_worker(documents.sparkSession, lambda: tables)
+
+    def evaluate(texts: pa.Array) -> pa.Array:
+        return to_structs(**dict(zip(names, held().log_likelihoods(texts), strict=True)))
+
+    both = map_texts(evaluate, or_empty("text"), ", ".join(f"{name} double" for name in names))
+    scored = with_fields(documents, both, *names)
+    if models.rare is None:
+        return scored
+    changes = broadcast_if_small(_corrections(documents, held, models.rare))
+    corrected = {name: scored[name] + F.zeroifnull(changes[own]) for name, own in zip(names, CLASSES, strict=True)}
+    joined = scored.join(changes, text_key() == changes["text_key"], "left")
+    return joined.withColumns(corrected).drop(*(changes[name] for name in changes.columns))
+
+
+def _corrections(documents: DataFrame, held: Callable[[], ModelPair], rare: DataFrame) -> DataFrame:
+    """Per ``text_key`` that uses a rare entry, what that adds to each class's log-likelihood. Copies count once."""
+    misses = documents.select(text_key(), or_empty("text").alias("text")).mapInArrow(partial(_misses, held), _MISSES)
+    terms = (
+        F.max(F.when(F.col("level") == level, F.col(name))).alias(f"{level}_{name}")
+        for level in LEVELS
+        for name in CLASSES
+    )
+    return (
+        join_matching(misses, rare, "level", "key")
+        .groupBy("text_key", "bigram", "share")
+        .agg(*terms)
+        .mapInArrow(partial(_changes, held), _CHANGES)
+        .groupBy("text_key")
+        .agg(*(F.sum(name).alias(name) for name in CLASSES))
+    )
+
+
+def _misses(held: Callable[[], ModelPair], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's bigrams, with their ``share`` of its tokens, once for every level that may have a rare entry."""
+    for batch in text_slices(batches):
+        keys, offsets = bigrams(batch["text"])
+        text = owners(offsets)
+        for level, table, wanted in zip(LEVELS, held().tables, level_keys(keys), strict=True):
+            if table.complete:
+                continue
+            missed = np.flatnonzero(table.lacks(wanted))
+            once, counts = distinct_in_texts(keys[missed], text[missed])
+            at = missed[once]
+            yield pa.record_batch(
+                {
+                    "text_key": batch["key"].take(text[at]),
+                    "bigram": keys[at],
+                    "share": counts / np.diff(offsets)[text[at]],
+                    "level": pa.repeat(level, len(at)),
+                    "key": wanted[at],
+                }
+            )
+
+
+def _changes(held: Callable[[], ModelPair], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By how much each bigram moves its text's log-likelihoods, once its rare entries replace the defaults."""
+    for batch in batches:
+        assumed = np.array(held().terms(batch["bigram"].to_numpy()), np.float64)
+        found = [[batch[f"{level}_{name}"].to_numpy(zero_copy_only=False) for name in CLASSES] for level in LEVELS]
+        found = np.swapaxes(found, 1, 2)
+        ratios = interpolate(*np.where(np.isnan(found), assumed, found)) / interpolate(*assumed)
+        changes = np.log(ratios).T * batch["share"].to_numpy()
+        yield pa.record_batch({"text_key": batch["text_key"], **dict(zip(CLASSES, changes, strict=True))})

@@ -3,16 +3,16 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.llm import kneser_ney
-from telegrid.llm.batches import map_texts, to_structs
-from telegrid.llm.columns import or_empty, set_aside, with_fields
-from telegrid.llm.sharing import join_matching, per_worker
+from telegrid.llm.columns import or_empty, set_aside
+from telegrid.llm.likelihoods import with_log_likelihoods
+from telegrid.llm.sharing import join_matching
 
 THRESHOLD = 0.3
+LIKELIHOODS = ("ordinary_log_likelihood", "toxic_log_likelihood")
 
 # One labelled text in this many is kept from the models, to learn how their difference maps to a probability.
 CALIBRATION_FOLDS = 5
@@ -34,20 +34,21 @@ class ToxicityModel:
     slope: float
 
 
-def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, max_entries: int = kneser_ney.MAX_ENTRIES) -> ToxicityModel:
     """Fit on every document whose ``doc_id`` has a ``toxic`` label of 0 or 1; only its ``text`` is looked at.
 
     Null ids and other labels are ignored, and a document labelled both ways is toxic. Without examples of both
     classes the models agree and all texts get one score, which is below the threshold if none is toxic.
+    ``max_entries`` bounds what tasks hold of the models, and changes no score.
     """
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("marked"))
     examples = join_matching(documents.select("doc_id", or_empty("text").alias("text")), verdicts, "doc_id")
     # Copies of a text fall on the same side, so none is calibrated on what the models have seen.
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-    models = kneser_ney.fit(examples.where(~calibrates))
+    models = kneser_ney.fit(examples.where(~calibrates), max_entries)
     histogram = (
-        _with_log_likelihoods(examples.where(calibrates), models)
+        with_log_likelihoods(examples.where(calibrates), models, LIKELIHOODS)
         .groupBy(F.round(_difference() * _BINS_PER_UNIT) / _BINS_PER_UNIT)
         .agg(F.count_if("marked"), F.count_if(~F.col("marked")))
     )
@@ -60,7 +61,7 @@ def score(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     Columns of those names are replaced. Each row stands alone, and a null text scores as an empty one.
     """
     probability = 1 / (1 + F.exp(-model.intercept - model.slope * _difference()))
-    scored = _with_log_likelihoods(documents, model.models).withColumn("score", probability)
+    scored = with_log_likelihoods(documents, model.models, LIKELIHOODS).withColumn("score", probability)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -69,17 +70,6 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return score(set_aside(documents), model, threshold).where(F.col("predicted") == 0).select("row.*")
 
 
-def _with_log_likelihoods(documents: DataFrame, models: kneser_ney.ModelPair) -> DataFrame:
-    shared = per_worker(documents.sparkSession, lambda: models)
-
-    def evaluate(texts: pa.Array) -> pa.Array:
-        ordinary, toxic = shared().log_likelihoods(texts)
-        return to_structs(ordinary_log_likelihood=ordinary, toxic_log_likelihood=toxic)
-
-    both = map_texts(evaluate, or_empty("text"), "ordinary_log_likelihood double, toxic_log_likelihood double")
-    return with_fields(documents, both, "ordinary_log_likelihood", "toxic_log_likelihood")
-
-
 def _difference() -> Column:
     return F.asinh((F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")) / _LINEAR_NATS)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from telegrid.llm import kneser_ney, queries, toxicity
 from telegrid.llm.corpus import is_held_out, read_table
+from telegrid.llm.likelihoods import with_log_likelihoods
 from telegrid.workspace import small_table
 from tests.llm.texts import awkward_rows, by_id, documents_of, prose, rows_of, with_clashes
 from tests.plain import auroc
@@ -63,12 +64,37 @@ def test_a_word_that_only_one_class_uses_is_still_possible_in_the_other(spark):
     assert -np.inf < ordinary < marked - 1
 
 
-def test_a_model_of_limited_size_keeps_what_tells_the_classes_apart(spark):
-    rows = [(example(no, "turnip" if no % 3 else "sour"), no % 3 == 0) for no in range(150)]
-    models = kneser_ney.fit(small_table(spark, rows, "text string, marked boolean"), max_entries=5)
-    assert len(models.continuation.keys) == 6
-    ordinary, marked = models.log_likelihoods(pa.array([example("new", "sour"), example("new", "turnip")]))
-    assert list(marked > ordinary) == [True, False]
+@pytest.mark.parametrize(("max_entries", "shuffled"), [(0, True), (5, False)])
+def test_a_model_that_outgrows_memory_gives_the_same_likelihoods(spark, request, max_entries, shuffled):
+    rows = [(example(no, "turnip" if no % 3 else "sour grapes"), no % 3 == 0) for no in range(150)]
+    examples = small_table(spark, rows, "text string, marked boolean")
+    whole, divided = kneser_ney.fit(examples), kneser_ney.fit(examples, max_entries)
+    assert whole.rare is None
+    assert all(len(table.keys) <= max_entries + 1 for table in divided.tables)
+    n_entries = [sum(len(table.keys) - 1 for table in models.tables) for models in (whole, divided)]
+    assert n_entries[0] == n_entries[1] + divided.rare.count()
+
+    if shuffled:
+        request.getfixturevalue("no_broadcasts")
+    rows = [*awkward_rows(), (60, example("new", "sour grapes")), *[(61, example("new", "turnip"))] * 3]
+    documents = with_clashes(rows_of(spark, rows), "text_key", "ordinary", "level", "first")
+    scored = with_log_likelihoods(documents, divided, ("first", "second"))
+    assert scored.columns == [*documents.columns, "second"]
+    scored = scored.toPandas().fillna({"text": ""})
+    assert list(scored.text_key) == list(scored.ordinary) == ["mine"] * len(rows)
+    assert scored[["first", "second"]].to_numpy().T == pytest.approx(whole.log_likelihoods(pa.array(scored.text)))
+    likelier = dict(zip(scored.doc_id, scored["second"] > scored["first"], strict=True))
+    assert (likelier[60], likelier[61]) == (True, False)
+
+
+def test_toxic_rows_are_dropped_by_a_model_that_no_task_holds(spark):
+    documents = documents_of(spark, [example(no, "sour turnip" if no % 4 == 0 else "") for no in range(200)])
+    labels = small_table(spark, [(no, int(no % 4 == 0)) for no in range(160)], LABELS)
+    model = toxicity.train(documents, labels, max_entries=0)
+    assert len(model.models.continuation.keys) == 1
+    kept = toxicity.drop_toxic(documents, model)
+    assert kept.columns == documents.columns
+    assert by_id(kept, "doc_id") == [no for no in range(200) if no % 4]
 
 
 def test_awkward_rows_are_scored_and_kept(spark, model):
