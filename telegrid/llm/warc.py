@@ -28,6 +28,9 @@ FILE_BYTES = 2**30
 # Records are fetched in one read if no more than the gap lies between them, up to about the size of a read.
 GAP_BYTES, READ_BYTES = 2**16, 2**21
 
+# The revisits of one payload are restored in slices of about this size, which go to different tasks.
+SLICE_BYTES = 2**24
+
 _PAGE = "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string"
 _INDEX = f"{_PAGE}, payload_bytes bigint, file string, offset bigint, length bigint"
 _WRITE_BYTES = 2**21
@@ -94,15 +97,25 @@ class Archive:
         ordered = spread(places, "file", "stretch").drop("stretch").sortWithinPartitions("file", "offset")
         return ordered.mapInArrow(read_files, schema)
 
-    def pages(self, selected: DataFrame) -> DataFrame:
-        """``records`` where a revisit has the payload of its response, which is read once, selected or not."""
-        is_revisit = F.col("record_type") == "revisit"
-        revisited = selected.where(is_revisit).select("payload_digest").distinct()
+    def pages(self, selected: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+        """``records`` where a revisit has the payload of its response, which is read once, selected or not.
+
+        Revisits are tiny until they meet their payload, so Spark cannot see that a much revisited one is a hot
+        key. The index tells, and such a payload is sent to one slice of its revisits for every ``slice_bytes``.
+        """
+        is_revisit, keys = F.col("record_type") == "revisit", ["payload_digest", "slice"]
+        needed = F.ceil(F.sum("payload_bytes") / slice_bytes).alias("n_slices")
+        revisited = selected.where(is_revisit).groupBy("payload_digest").agg(needed)
+        hot, n_slices = broadcast_if_small(revisited.where(F.col("n_slices") > 1)), F.coalesce("n_slices", F.lit(1))
+
         originals = self.index().where(~is_revisit).join(revisited, "payload_digest").dropDuplicates(["payload_digest"])
+        payloads = self.records(originals).join(hot, "payload_digest", "left")
+        payloads = payloads.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1))).select(*keys, "payload")
+        revisits = self.records(selected.where(is_revisit)).drop("payload").join(hot, "payload_digest", "left")
+        revisits = revisits.withColumn("slice", F.pmod(F.xxhash64("page_id", "url", F.spark_partition_id()), n_slices))
         # Spark would estimate the payloads to be as small as their index rows, and broadcast them.
-        payloads = self.records(originals).select("payload_digest", "payload").hint("merge")
-        revisits = self.records(selected.where(is_revisit)).drop("payload").join(payloads, "payload_digest", "left")
-        return self.records(selected.where(~is_revisit)).unionByName(revisits)
+        restored = spread(revisits, *keys).join(payloads.hint("merge"), keys, "left").drop("slice", "n_slices")
+        return self.records(selected.where(~is_revisit)).unionByName(restored)
 
 
 def read_ranges(file: pa.NativeFile, offsets: np.ndarray, lengths: np.ndarray) -> Iterator[list[memoryview]]:

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from telegrid.errors import StorageError
 from telegrid.llm import queries, warc
@@ -92,3 +93,15 @@ def test_the_given_pages_survive_the_round_trip(spark, corpus_dir, corpus_rows):
         kind = ("response", None) if latest.get(payload, page_id) == page_id else ("revisit", latest[payload])
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
     assert_rows(queries.archived_pages(spark, corpus_dir).drop("url").toArrow(), expected)
+
+
+@pytest.mark.parametrize("many_hot_payloads", [False, True])
+def test_the_revisits_of_one_payload_are_restored_by_several_tasks(spark, request, folder, many_hot_payloads):
+    if many_hot_payloads:
+        request.getfixturevalue("no_broadcasts")
+    rows = [(no, f"http://example.org/{no}", LARGE if no > 1 else LARGE * 2) for no in range(400)]
+    written = Archive(spark, folder)
+    pages = written.pages(written.write(small_table(spark, rows, SCHEMA)), slice_bytes=5_000)
+    found = pages.withColumn("task", F.spark_partition_id()).toPandas().sort_values("page_id")
+    assert [bytes(payload).decode() for payload in found.payload] == [html for *_, html in rows]
+    assert found.task.value_counts().max() < len(rows) / 2
