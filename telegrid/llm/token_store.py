@@ -1,6 +1,6 @@
 """A corpus as token ids in compressed files from which single documents can be read.
 
-Each task writes one range of ``doc_id`` to a seekable Zstandard file in ``shards``. Its content is the
+Each task writes one range of the sorted rows to a seekable Zstandard file in ``shards``. Its content is the
 documents' ids as little-endian numbers of two or four bytes and then, from a new frame, an Arrow stream of each
 document's ``doc_id`` and ``n_tokens``. The Parquet table ``manifest`` lists the shards in order. It is written
 last and by Spark, so the files of attempts that were lost are never listed and never read.
@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,9 +27,13 @@ from telegrid.llm.sharing import per_worker
 from telegrid.sources import files
 from telegrid.workspace import broadcast_if_small, spread, task_count
 
-_SHARDS = "file string, last_doc_id bigint, n_documents bigint, n_tokens bigint, id_bytes bigint"
+_SHARDS = (
+    "file string, number bigint, first_doc_id bigint, last_doc_id bigint, "
+    "n_documents bigint, n_tokens bigint, id_bytes bigint"
+)
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, packed_ids binary"
 _TOKENS_PER_READ = 2**20
+_SORTED_CHARACTERS = 32
 
 
 def write_token_store(
@@ -43,7 +48,8 @@ def write_token_store(
     """Write each ``text``'s ids and ``end_id`` to a new folder in ascending ``doc_id``, and return the manifest.
 
     ``by_word`` is as for ``Encoder``. A null or empty text is just the end id. Every row is stored: rows of
-    equal id in the order of their texts, and rows with a null id first. Other columns are ignored.
+    equal id by how their texts begin and then by their hashes, and rows with a null id first. Other columns are
+    ignored.
     """
     spark, definition = documents.sparkSession, Path(tokenizer_file).read_text("utf-8")
     files.require_unused(spark, folder)
@@ -68,16 +74,12 @@ def write_token_store(
             writer.write(_serialized(directory := pa.concat_batches(listed)))
             writer.finish()
         sizes = {"n_documents": [len(directory)], "n_tokens": [pc.sum(directory["n_tokens"])], "id_bytes": [id_bytes]}
-        yield pa.record_batch({"file": [name], "last_doc_id": directory["doc_id"][-1:], **sizes})
+        ends = {"first_doc_id": pa.repeat(pc.min(directory["doc_id"]), 1), "last_doc_id": directory["doc_id"][-1:]}
+        yield pa.record_batch({"file": [name], "number": [TaskContext.get().partitionId()], **ends, **sizes})
 
-    shards = (
-        documents.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-        .repartitionByRange(task_count(spark), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(write_shard, _SHARDS)
-    )
+    shards = _in_ranges(documents).mapInArrow(write_shard, _SHARDS)
     # This window has one row per shard.
-    start = F.sum("n_tokens").over(Window.orderBy("last_doc_id")) - F.col("n_tokens")
+    start = F.sum("n_tokens").over(Window.orderBy("number")) - F.col("n_tokens")
     return files.write_table(shards.withColumn("start", start), f"{folder}/manifest")
 
 
@@ -103,11 +105,30 @@ def read_token_store(spark: SparkSession, folder: str, wanted: DataFrame | None
         return spread(manifest).mapInArrow(read_shards, _DOCUMENTS)
     addressable = manifest.dropna(subset="last_doc_id")
     bounds = sorted(addressable.select("last_doc_id").toArrow()[0].to_pylist())
-    shards = addressable.withColumn("shard", count_below(bounds, F.col("last_doc_id")))
+    # A shard that goes on with the last id of the one before it also answers for that one's range.
+    ends = F.array(*(count_below(bounds, F.col(end)) for end in ("first_doc_id", "last_doc_id")))
+    shards = addressable.withColumn("range", F.explode(F.array_distinct(ends)))
     requests = wanted.select(F.col("doc_id").cast("bigint")).dropna().distinct()
-    requests = requests.withColumn("shard", count_below(bounds, F.col("doc_id")))
-    placed = spread(requests.join(broadcast_if_small(shards), "shard"), "shard")
-    return placed.sortWithinPartitions("doc_id").mapInArrow(read_shards, _DOCUMENTS)
+    placed = (
+        requests.withColumn("range", count_below(bounds, F.col("doc_id")))
+        .join(broadcast_if_small(shards), "range")
+        .where(F.col("doc_id").between(F.col("first_doc_id"), F.col("last_doc_id")))
+    )
+    return spread(placed, "number").sortWithinPartitions("number", "doc_id").mapInArrow(read_shards, _DOCUMENTS)
+
+
+def _in_ranges(documents: DataFrame) -> DataFrame:
+    """The rows in storage order, in even ranges even if one id or one repeated row makes up much of them.
+
+    Borders are chosen from a sample of the sort keys, so those must be short. The input partition divides
+    identical rows and, unlike a random salt, is the same when a lost task runs again.
+    """
+    rows = documents.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    order = "doc_id", F.left("text", F.lit(_SORTED_CHARACTERS)), F.xxhash64("text")
+    ranges = rows.withColumn("source", F.spark_partition_id()).repartitionByRange(
+        task_count(documents.sparkSession), *order, "source"
+    )
+    return ranges.drop("source").sortWithinPartitions(*order)
 
 
 def _serialized(batch: pa.RecordBatch) -> bytes:

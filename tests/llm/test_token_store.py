@@ -106,3 +106,16 @@ def test_the_given_documents_are_stored_as_the_library_encodes_them(spark, corpu
     documents = corpus_rows("documents", "doc_id", "text")
     expected = [(*row[:3], zlib.crc32(row[3])) for row in stored(tokenizer, documents, 1)]
     assert_rows(queries.stored_tokens(spark, corpus_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    "hot", [[(7, "again")] * 300, [(7, f"text {no}") for no in range(300)], [(None, f"text {no}") for no in range(300)]]
+)
+def test_an_id_that_most_rows_have_is_divided_over_shards_and_found_in_all(spark, folder, vocabulary, tokenizer, hot):
+    rows = [*hot, *((no, prose(no, 5)) for no in range(15))]
+    manifest = write_token_store(rows_of(spark, rows, partitions=12), vocabulary, folder, 1)
+    assert max(shard.n_documents for shard in manifest.collect()) < len(rows) / 2
+    expected = stored(tokenizer, rows, 1)
+    assert sorted(read_token_store(spark, folder).collect(), key=lambda row: row.start) == expected
+    chosen = read_token_store(spark, folder, rows_of(spark, [(no, None) for no in (0, 6, 7, 8, 99, None)]))
+    assert sorted(chosen.collect(), key=lambda row: row.start) == [row for row in expected if row[0] in (0, 6, 7, 8)]
