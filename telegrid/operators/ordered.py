@@ -16,6 +16,11 @@ from telegrid.workspace import materialize, task_count
 COMFORTABLE_SLICE_ROWS = 500_000
 
 
+def slice_summary(rows: DataFrame, keys: Sequence[str], slice_by: Column, *aggregates: Column) -> DataFrame:
+    """One row for each slice of each key, with the ``aggregates`` of its rows."""
+    return rows.withColumn("_slice", slice_by).groupBy(*keys, "_slice").agg(F.count("*").alias("_size"), *aggregates)
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -26,29 +31,31 @@ def running(
     maxima: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
     bounded: bool = False,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``sums`` and ``maxima`` over the earlier rows of each key, and ``totals`` over all its rows.
 
     ``slice_by`` must never decrease along ``order``; neither it nor a key may be null. Pass ``bounded``
     when slices are small by construction. Otherwise they are measured, and any that outweighs a task's fair
-    share is divided further. ``rows`` is read twice, so it should be a scan or a checkpoint.
+    share is divided further. ``rows`` is read twice, so it should be a scan or a checkpoint. A caller
+    that wants more from the first read makes it itself, and passes as ``summary`` a checkpoint of
+    ``slice_summary`` that has the aggregate of each added column under that column's name.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     summaries = [
-        F.count("*").alias("_size"),
         *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
         *(F.max(value).alias(name) for name, value in maxima.items()),
     ]
     sliced, slices = rows.withColumn("_slice", slice_by), ["_slice"]
-    summary = sliced.groupBy(*keys, *slices).agg(*summaries)
-    if not bounded:
-        summary = materialize(summary)
-        if (is_hot := _hot_slices(summary)) is not None:
-            slices, undivided = ["_slice", "_part"], F.lit(0)
-            cool, divided = _divide(sliced, summary.where(is_hot).select(*keys, "_slice"), [*keys, *order])
-            sliced = cool.withColumn("_part", undivided).unionByName(divided)
-            summary = summary.where(~is_hot).withColumn("_part", undivided)
-            summary = summary.unionByName(divided.groupBy(*keys, *slices).agg(*summaries))
+    if summary is None:
+        summary = slice_summary(rows, keys, slice_by, *summaries)
+        summary = summary if bounded else materialize(summary)
+    if not bounded and (is_hot := _hot_slices(summary)) is not None:
+        slices, undivided = ["_slice", "_part"], F.lit(0)
+        cool, divided = _divide(sliced, summary.where(is_hot).select(*keys, "_slice"), [*keys, *order])
+        sliced = cool.withColumn("_part", undivided).unionByName(divided)
+        parts = slice_summary(divided, [*keys, "_part"], F.col("_slice"), *summaries)
+        summary = summary.where(~is_hot).withColumn("_part", undivided).select(parts.columns).union(parts)
 
     earlier_slices = Window.partitionBy(*keys).orderBy(slices).rowsBetween(Window.unboundedPreceding, -1)
     all_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

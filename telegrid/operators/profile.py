@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telegrid.functions.times import HOUR, MICROS, clock_bin, floor_div, micros_between, to_micros
+from telegrid.functions.times import HOUR, MICROS, clock_bin, floor_div, from_micros, micros_between, to_micros
 from telegrid.functions.values import finite
-from telegrid.operators.ordered import running
+from telegrid.operators.ordered import running, slice_summary
 from telegrid.operators.samples import BY_CHANNEL, is_usable, timed
 from telegrid.workspace import broadcast_if_small, materialize
 
@@ -68,15 +68,16 @@ def sample_gaps(samples: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFra
 
 
 def sampling_rates(samples: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> DataFrame:
-    """The ``extent`` of each series with ``q99_seconds``, the exact outage quantile, and ``sampling_hz``.
+    """Each series' rows and time range, with ``q99_seconds``, the exact outage quantile, and ``sampling_hz``.
 
     The rate is one over the mean of the gaps above zero and strictly below the quantile. It is null for a
     series with a null time, and for a perfectly regular one, where no gap lies below the quantile.
     """
     gap, count = F.col("gap_micros"), F.col("count")
+    extents, gaps = _extents_and_gaps(samples.select(*keys, "ts"), keys)
     # A slice is one second of gap lengths, so it has at most a million distinct ones.
     lengths = running(
-        materialize(sample_gaps(samples, keys).groupBy(*keys, "gap_micros").count()),
+        materialize(gaps.groupBy(*keys, "gap_micros").count()),
         keys,
         [gap],
         floor_div(gap, MICROS),
@@ -97,11 +98,22 @@ def sampling_rates(samples: DataFrame, keys: Sequence[str] = BY_CHANNEL) -> Data
     rate = F.try_divide(F.col("n_moving") + n_lower, (F.col("micros_shorter") + gap * n_lower) / MICROS)
     rates = around.select(*keys, quantile.alias("q99_seconds"), rate.alias("sampling_hz"))
     trusted = (F.col("n_null_times") == 0) & (F.col("n_rows") >= 3)
-    return (
-        extent(samples, keys)
-        .join(rates, list(keys), "left")
-        .withColumn("sampling_hz", F.when(trusted, F.col("sampling_hz")))
-    )
+    return extents.join(rates, list(keys), "left").withColumn("sampling_hz", F.when(trusted, F.col("sampling_hz")))
+
+
+def _extents_and_gaps(times: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each series' counts and time range, and its gaps. The hourly summary that links the gaps gives both."""
+    ts = F.col("ts")
+    # Rows without a time are counted in the first hour of 1970, where they change no other row's gap.
+    hour = clock_bin(F.coalesce(ts, from_micros(F.lit(0))), HOUR)
+    counts = F.count("*").alias("n_rows"), F.count_if(ts.isNull()).alias("n_null_times")
+    ends = F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")
+    hours = materialize(slice_summary(times, keys, hour, *counts, *ends))
+    merges = {"n_rows": F.sum, "n_null_times": F.sum, "first_ts": F.min, "last_ts": F.max}
+    extents = hours.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    ordered = running(times.where(ts.isNotNull()), keys, [ts], hour, maxima={"last_ts": ts}, summary=hours)
+    gap = micros_between(F.col("last_ts"), ts).alias("gap_micros")
+    return extents, ordered.where(F.col("last_ts").isNotNull()).select(*keys, gap)
 
 
 def approx_gap_quantiles(samples: DataFrame, rank_error: float = 0.0002) -> DataFrame:

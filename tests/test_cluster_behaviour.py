@@ -52,6 +52,12 @@ def test_the_raw_samples_are_scanned_once(spark, given_dir, plans, query):
     assert len(re.findall(r"FileScan parquet \[channel_id#\w+,ts#", plans())) == 1
 
 
+def test_sampling_rates_read_only_the_times_once_to_summarise_and_once_to_order_them(spark, given_dir, plans):
+    profiles.sampling_rate(spark, given_dir).explain()
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plans())
+    assert [re.sub(r"#\w+", "", columns) for columns in scans] == ["channel_id,ts"] * 2
+
+
 def test_flagging_samples_with_few_labels_does_not_shuffle_them(spark, given_dir, capsys):
     plan = plan_of(anomalies.sample_anomaly_flags(spark, given_dir), capsys)
     assert "BroadcastHashJoin" in plan
