@@ -3,23 +3,26 @@
 import itertools
 import os
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from telegrid.llm.batches import flat_bytes, to_binary
+from telegrid.llm.batches import flat_bytes, offsets_of, to_binary
+from telegrid.llm.words import rolling_hashes
 
 ENCODING_SLICE_BYTES = 2**21
-MEMO_BYTES = 160 * 2**20
+MEMO_BYTES = 64 * 2**20
 
-_MEMO_ENTRY_BYTES = 130
 _WORDS_PER_CALL = 256
 # Where a pair of bytes allows a cut.
 _BETWEEN, _BEFORE = 1, 2
 # Bytes that no white space starts with: visible ASCII, and the lead bytes of other UTF-8 sequences.
 _NEVER_SPACE = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)}
+# The Latin letters, which neither combine with nor change their neighbours under any usual normalisation.
+_LATIN = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -27,21 +30,75 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def plain_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What a leading space and each Latin letter that never splits a word have become on reaching the model.
+
+    The tokenizer's own normaliser and pre-tokenizer are asked. The table is empty if they do more to such a word
+    than respell it letter by letter, or if an added token could be part of one.
+    """
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(set(content) <= {" ", *_LATIN} for content in added):
+        return {}
+    alone = {letter: "".join(pieces(letter)) for letter in _LATIN}
+    spelled = {letter: own for letter, own in alone.items() if pieces(f"a{letter}a") == [f"a{own}a"]}
+    table, word = str.maketrans({**spelled, " ": "".join(pieces(" a")).removesuffix("a")}), "".join(spelled)
+    return table if word and all(pieces(one) == [one.translate(table)] for one in (word, f" {word}")) else {}
+
+
+class Memo:
+    """Words and their packed ids in flat arrays. A word is found by its hash and confirmed by its bytes."""
+
+    def __init__(self) -> None:
+        # The empty word is filed under the greatest hash, so that every search ends on an entry.
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._words = self._ids = pa.array([b""], pa.binary())
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    @property
+    def nbytes(self) -> int:
+        """The memory that the entries take."""
+        return sum(part.nbytes for part in (self._hashes, self._rows, self._words, self._ids))
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. ``encode`` gives those of the words that are new, which are then kept."""
+        data, offsets = flat_bytes(words)
+        hashes = rolling_hashes(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        places = np.empty_like(order)
+        places[order] = np.searchsorted(self._hashes, hashes[order])
+        rows = self._rows[places]
+        new = order[pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)[order]]
+        if len(new):
+            fresh, rows[new] = words.take(new), len(self) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, encode(fresh)])
+            self._words = pa.concat_arrays([self._words, fresh])
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._rows = np.insert(self._rows, places[new], rows[new])
+        return self._ids.take(rows)
+
+
 class Encoder:
     """Encodes texts without adding special tokens.
 
     With ``by_word`` the library sees each distinct word once rather than each time it occurs, which is about ten
     times faster. The ids are the same provided that the tokenizer itself always splits before a space that
     starts a word and between an ASCII letter or digit and ASCII punctuation or white space, as the usual
-    byte-level patterns do, and treats the start of a text like any other place.
+    byte-level patterns do, and treats the start of a text like any other place. Words of Latin letters alone go
+    straight to the tokenizer's model, in their ``plain_spellings``.
     """
 
     def __init__(self, tokenizer: Tokenizer, *, by_word: bool) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer, self._by_word = tokenizer, by_word
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo, self._model, self._spellings = Memo(), Tokenizer(tokenizer.model), plain_spellings(tokenizer)
         in_added_tokens = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         breaks = set(string.punctuation + string.whitespace) - set(in_added_tokens)
         alphanumeric = string.ascii_letters + string.digits
@@ -58,7 +115,9 @@ class Encoder:
             return data.view("<u4"), offsets // 4
         words, first_words = self._words(texts)
         coded = pc.dictionary_encode(words)
-        distinct = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        if self._memo.nbytes > MEMO_BYTES:
+            self._memo = Memo()
+        distinct = self._memo.ids_of(coded.dictionary, self._encode_new).cast(pa.large_binary())
         data, offsets = flat_bytes(distinct.take(coded.indices))
         return data.view("<u4"), offsets[first_words] // 4
 
@@ -72,16 +131,22 @@ class Encoder:
         bounds = np.flatnonzero(cut)
         return to_binary(data, bounds), np.searchsorted(bounds, offsets)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, words))
-        for places in itertools.batched([place for place, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            new = [words[place].decode() for place in places]
-            encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            bounds = (4 * np.searchsorted(encoding.word_ids, range(len(new) + 1))).tolist()
-            for place, start, end in zip(places, bounds, bounds[1:], strict=False):
-                found[place] = self._memo[words[place]] = ids[start:end]
-            self._memo_bytes += len(ids) + sum(map(len, new)) + _MEMO_ENTRY_BYTES * len(new)
-        return found
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        words, letters = words.cast(pa.string()), "".join(map(chr, self._spellings)).replace(" ", "")
+        if not letters:
+            return _packed_ids(self.tokenizer, words.to_pylist())
+        is_plain = pc.match_substring_regex(words, f"^ ?[{letters}]+$").to_numpy(zero_copy_only=False)
+        words = words.to_numpy(zero_copy_only=False)
+        respelled = [word.translate(self._spellings) for word in words[is_plain]]
+        ids = [_packed_ids(self._model, respelled), _packed_ids(self.tokenizer, words[~is_plain].tolist())]
+        places = np.where(is_plain, np.cumsum(is_plain), len(respelled) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(ids).take(places)
+
+
+def _packed_ids(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+    ids, sizes = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+    for some in itertools.batched(words, _WORDS_PER_CALL):
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, "<u4"))
+        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+    return to_binary(np.concatenate(ids), offsets_of(np.concatenate(sizes)))

@@ -8,7 +8,7 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from telegrid.errors import StorageError
 from telegrid.llm import encoding, queries, seekable
@@ -47,6 +47,37 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, texts)
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("name", [queries.WORD_VOCABULARY, "byte_bpe_50k.json"])
+def test_every_pair_of_latin_characters_gets_the_ids_of_the_whole_tokenizer(name):
+    tokenizer = Tokenizer.from_file(encoding.vocabulary_file(name))
+    assert {ord("a"), ord("É"), ord(" ")} < set(encoding.plain_spellings(tokenizer))
+    text = " ".join(map("".join, itertools.product(map(chr, range(0x41, 0x180)), repeat=2)))
+    ids, _ = encoding.Encoder(tokenizer, by_word=True).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize(
+    "alter",
+    [
+        lambda one: one.add_tokens(["melCa"]),
+        lambda one: setattr(one, "pre_tokenizer", pre_tokenizers.Split(Regex(" ?[A-Z]?[a-z]+"), "isolated")),
+    ],
+)
+def test_words_that_a_tokenizer_takes_apart_do_not_go_straight_to_its_model(alter):
+    tokenizer, text = Tokenizer.from_file(encoding.vocabulary_file("byte_bpe_50k.json")), "camelCase iPhone words"
+    alter(tokenizer)
+    assert ord("C") not in encoding.plain_spellings(tokenizer)
+    ids, _ = encoding.Encoder(tokenizer, by_word=True).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_whose_hashes_collide_keep_their_own_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr(encoding, "rolling_hashes", lambda data, starts, ends: (ends - starts).astype(np.uint64))
+    encoder = encoding.Encoder(tokenizer, by_word=True)
+    for text in (prose(1, 500), prose(2, 500), "", prose(1, 500)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_full_memo_is_forgotten_without_changing_the_ids(tokenizer, monkeypatch):
     monkeypatch.setattr(encoding, "MEMO_BYTES", 1_000)
     encoder = encoding.Encoder(tokenizer, by_word=True)
