@@ -39,11 +39,13 @@ def map_texts(
     """Apply a function of an array of texts to a column, ``limit`` bytes at a time."""
 
     @F.arrow_udf(result_type)
-    def over_texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (function(array[part]) for array in arrays for part in slices(text_bytes(array), limit))
+    def over_texts(arrays: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return (function(array[part]) for array, _ in arrays for part in slices(text_bytes(array), limit))
 
-    # Otherwise a filter on the result is pushed below it, and every text is processed a second time.
-    return over_texts.asNondeterministic()(texts)
+    # Were it deterministic, a filter on the result would be pushed below it and process every text a second time.
+    # Spark inlines a computed column that is named once, and may then fail to run a Python function over its lambdas.
+    # Named twice, the texts stay a column of their own, and are still sent once.
+    return over_texts.asNondeterministic()(texts, texts)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -17,6 +17,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def spaced_words(text: Column | str) -> Column:
+    """All that lies between ASCII white space in a text; null for null."""
+    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
 def text_key() -> Column:
     """A 128-bit digest that stands in for ``text`` in joins, null being equal to empty."""
     return F.substring(F.unhex(F.sha2(or_empty("text"), 256)), 1, _KEY_BYTES).alias("key")

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telegrid.llm import byte_bpe, quality, toxicity
+from telegrid.functions.times import floor_div
+from telegrid.llm import byte_bpe, fill_in_middle, quality, toxicity
 from telegrid.llm.corpus import is_held_out, read_table
 from telegrid.llm.decontamination import find_contamination
 from telegrid.llm.encoding import vocabulary_file
 from telegrid.llm.jaccard_join import similarity_classes
+from telegrid.llm.mixing import Mix, weights_in_turn
+from telegrid.llm.periodic_runs import find_runs
 from telegrid.llm.pseudonyms import pseudonymize
 from telegrid.llm.secret_scan import KINDS, find_secrets
 from telegrid.llm.token_store import read_token_store, write_token_store
@@ -16,6 +19,8 @@ from telegrid.workspace import run_folder
 
 BYTE_VOCABULARY, WORD_VOCABULARY, END_ID = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", 1
 
+SOURCE_WEIGHTS = (1, 2, 3)
+
 SECRET_SETTING = "spark.telegrid.pseudonyms.secret"
 PUBLIC_SECRET = "anyone can reverse pseudonyms made with this"
 
@@ -109,5 +114,46 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def middle_last_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document was cut between lines for fill-in-the-middle, with digests of the result and its undoing."""
+    return fill_in_middle.transform(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, the first of its longest, and digests of all and of what is left."""
+
+    def longer(best: Column, run: Column) -> Column:
+        return F.when(run["length"] > best["length"], run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    found = find_runs(documents.select("doc_id", "text"))
+    return found.withColumn("longest", F.aggregate("runs", F.get("runs", 0), longer)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        floor_div(1_000 * F.col("longest.length"), F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words go into a mix of the corpus's size whose sources weigh 1, 2 and 3 in turn."""
+    documents = read_table(spark, data_dir, "documents")
+    return Mix(documents, weights_in_turn(documents, *SOURCE_WEIGHTS)).usage()
+
+
 def _listed(structs: Column | str, *fields: str) -> Column:
     return F.array_join(F.transform(structs, lambda one: F.concat_ws(":", *(one[name] for name in fields))), ",")

@@ -46,8 +46,13 @@ def starts_character(data: np.ndarray) -> np.ndarray:
     return (data & 0xC0) != 0x80
 
 
+def is_white_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are a space, or one of the five controls from tab to carriage return."""
+    return (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)
+
+
 class Words(NamedTuple):
-    """The words of consecutive texts, as byte spans ``starts`` to ``ends`` of their lower-cased ``data``."""
+    """The words of consecutive texts, as byte spans ``starts`` to ``ends`` of their ``data``."""
 
     data: np.ndarray
     text_offsets: np.ndarray
@@ -61,6 +66,16 @@ class Words(NamedTuple):
         """Split texts that are not null. Text ``i`` has the words ``offsets[i]`` to ``offsets[i + 1]``."""
         data, text_offsets = flat_bytes(pc.ascii_lower(texts))
         in_word = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data > 127)
+        return cls._runs_of(data, text_offsets, in_word)
+
+    @classmethod
+    def between_spaces(cls, texts: pa.Array) -> "Words":
+        """``of`` where a word is all that lies between ASCII white space, with its case and punctuation."""
+        data, text_offsets = flat_bytes(texts)
+        return cls._runs_of(data, text_offsets, ~is_white_space(data))
+
+    @classmethod
+    def _runs_of(cls, data: np.ndarray, text_offsets: np.ndarray, in_word: np.ndarray) -> "Words":
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = in_word[1:] & in_word[:-1]
         joined[text_offsets] = False

@@ -105,3 +105,21 @@ def rank_encoding(rank_file):
 def passes_luhn(number):
     digits = [int(digit) for digit in reversed(number) if digit.isdigit()]
     return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits)) % 10 == 0
+
+
+def spaced_words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def periodic_runs(words, least_words=6, least_repeats=4):
+    """The runs as ``(start, length, period)``, from comparing the words at every lag, and the words that are kept."""
+    numbers, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for lag in range(1, len(words) // 2 + 1):
+        agreeing = np.concatenate([[False], numbers[lag:] == numbers[:-lag], [False]])
+        starts, ends = np.flatnonzero(np.diff(agreeing)).reshape(-1, 2).T
+        is_run = ends - starts + lag >= max(least_words, least_repeats * lag)
+        for start, end in zip(starts[is_run].tolist(), ends[is_run].tolist(), strict=True):
+            periods.setdefault((start, end - start + lag), lag)
+    runs = sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return runs, [word for place, word in enumerate(words) if place not in dropped]
