@@ -33,6 +33,12 @@ def is_late() -> Column:
     return F.col("received_at") > F.col("ts") + duration(LATE_AFTER_SECONDS)
 
 
+def untimely_reason() -> Column:
+    """Why a sample's own two times keep it out of final results; null if they do not."""
+    early = F.col("received_at") < F.col("ts")
+    return F.when(F.col("ts").isNull(), "no_time").when(early, "received_early").when(is_late(), "received_late")
+
+
 def with_period(rows: DataFrame, time: str = "ts", days: int = PERIOD_DAYS) -> DataFrame:
     """Add the partition column ``period``."""
     return rows.withColumn("period", period_number(F.col(time), days))

@@ -1,19 +1,15 @@
 """Training models on the mission's telemetry, and running the stored ones over it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from telegrid.functions.times import time_literal
 from telegrid.jobs import classification, forecasting, inference
 from telegrid.jobs.frames import split_frame
 from telegrid.operators.metrics import persistence_errors
 from telegrid.operators.windows import cut_pairs
-from telegrid.plans.standard import MINUTE_NAMES
+from telegrid.plans.standard import MINUTE_NAMES, is_history
 from telegrid.sources.tables import Tables
 from telegrid.workspace import run_folder
 
-NEW_FROM = "2022-01-01"
-
 
 def train_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window's score from a linear classifier trained under focal loss with early stopping."""
@@ -24,9 +20,8 @@ def train_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for the samples from 2022 on, taken as unlabelled, by a classifier trained and saved on those before."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "new-telemetry")
-    is_new = F.col("ts") >= time_literal(NEW_FROM)
-    classification.train_binary(tables.samples.where(~is_new), tables.labels, f"{folder}/model")
-    scores = classification.score_samples(tables.samples.where(is_new), f"{folder}/model", folder)
+    classification.train_binary(tables.samples.where(is_history()), tables.labels, f"{folder}/model")
+    scores = classification.score_samples(tables.samples.where(~is_history()), f"{folder}/model", folder)
     return scores.withColumnsRenamed(MINUTE_NAMES)
 
 

@@ -3,10 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from telegrid.functions.times import time_literal
+
 # The mission's routine phase, which leaves out its first and last hours.
 ROUTINE_START = "2011-01-04 01:00:00"
 ROUTINE_END = "2024-12-20 18:00:00"
 
+# Models that are applied to new telemetry learn from the samples before this day.
+NEW_FROM = "2022-01-01"
+
 # The bin widths, in seconds, that are compared when choosing a resample rule. All are multiples of the first.
 CANDIDATE_WIDTHS = (10, 60, 300)
 
@@ -14,6 +19,11 @@ CANDIDATE_WIDTHS = (10, 60, 300)
 MINUTE_NAMES = {"first_ts": "first_minute", "last_ts": "last_minute", "target_ts": "target_minute"}
 
 
+def is_history() -> Column:
+    """Whether a sample was taken before ``NEW_FROM``."""
+    return F.col("ts") < time_literal(NEW_FROM)
+
+
 def minute_start() -> Column:
     """The timeline's ``ts`` under the name it has in results at the standard one-minute rule."""
     return F.col("ts").alias("minute_start")

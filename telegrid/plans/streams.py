@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telegrid.plans.standard import minute_start
+from telegrid.jobs.classification import train_binary
+from telegrid.plans.standard import MINUTE_NAMES, is_history, minute_start
+from telegrid.sources import files
 from telegrid.sources.deliveries import DeliveryFolders
 from telegrid.sources.tables import Tables
 from telegrid.streaming.archives import ArchiveTotals, archive_stream
 from telegrid.streaming.base import BATCH_BYTES, LEAST_BATCHES, replay
+from telegrid.streaming.detection import LiveDetector
+from telegrid.streaming.frames import LiveFrames
 from telegrid.streaming.means import FinalMeans, LiveMeans
 from telegrid.streaming.monitoring import AlarmEpisodes, ChannelStatus, TaggedSamples
 from telegrid.streaming.scoring import WindowScores
@@ -29,6 +33,26 @@ def stream_timely_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def stream_minute_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute frame of all channels, each minute published once sample time is an hour past its end.
+
+    ``report.json`` in the job's folder says how many samples came too late.
+    """
+    job = LiveFrames(spark, run_folder(spark, "live-frames"))
+    replay(Tables(spark, data_dir).samples, job, finish=job.close)
+    files.write_json(spark, f"{job.folder}/report.json", job.report())
+    return job.result().withColumnRenamed("ts", "minute_start")
+
+
+def stream_trained_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows of the samples from 2022 on, cut live without looking ahead and scored by a model of those before."""
+    tables, folder = Tables(spark, data_dir), run_folder(spark, "live-detector")
+    train_binary(tables.samples.where(is_history()), tables.labels, f"{folder}/model")
+    job = LiveDetector(spark, f"{folder}/model", f"{folder}/stream")
+    replay(tables.samples.where(~is_history() | F.col("ts").isNull()), job, finish=job.close)
+    return job.result().withColumnsRenamed(MINUTE_NAMES)
+
+
 def stream_channel_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live status table: each channel's newest value and running counts."""
     job = ChannelStatus(spark, run_folder(spark, "channel-status"))

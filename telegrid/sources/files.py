@@ -81,6 +81,20 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     publish(spark, draft, path)
 
 
+def is_recorded(spark: SparkSession, path: str, content: Any) -> bool:
+    """Whether ``record`` has written the JSON file. One that says something else is refused."""
+    recorded, (folder, _, name) = exists(spark, path), path.removesuffix(".json").rpartition("/")
+    if recorded and read_json(spark, path) != json.loads(json.dumps(content, default=str)):
+        raise StorageError(f"The work in {folder} was begun with other {name}; choose a new folder.")
+    return recorded
+
+
+def record(spark: SparkSession, path: str, content: Any) -> None:
+    """Write down something that any later run on the same folder must agree with."""
+    if not is_recorded(spark, path, content):
+        write_json(spark, path, content)
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Make a file or folder that this run has written visible under its final, unused name."""
     file_system, location = _locate(spark, path)

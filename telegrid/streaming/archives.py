@@ -1,9 +1,11 @@
 """Ingesting channel archives as they land in delivery folders."""
 
+import time
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from telegrid.functions.channels import archive_channel_id
 from telegrid.jobs.ingest import ArchiveStore
@@ -12,6 +14,8 @@ from telegrid.sources.store import KeyedTable
 from telegrid.streaming.base import StreamJob, file_options
 from telegrid.workspace import materialize
 
+RECONCILE_SECONDS = 3_600
+
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ARCHIVE_PATH = rf"/(delivery_-?\d+/{ARCHIVE_FOLDER}/[^/]+)\z"
 
@@ -32,7 +36,8 @@ def _is_streamed() -> Column:
 class ArchiveTotals(StreamJob):
     """Appends each archive's samples to a store, and keeps archive and sample counts and the range per channel.
 
-    Each batch also takes in the files that the stream cannot show, so that they too are quarantined or listed.
+    The files that the stream cannot show are quarantined or listed too. Finding them means listing the whole tree,
+    so only the first batch after a start looks for them, and then one batch every ``RECONCILE_SECONDS``.
     """
 
     def __init__(self, landing: DeliveryFolders, folder: str) -> None:
@@ -41,6 +46,11 @@ class ArchiveTotals(StreamJob):
         self.store = ArchiveStore(spark, folder)
         schema = "channel_id bigint, n_archives bigint, n_samples bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
         self.totals = KeyedTable(spark, f"{folder}/totals", schema)
+        self._reconcile_at = time.monotonic()
+
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        self._reconcile_at = time.monotonic()
+        return super().start(stream, **trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def add_up(rows: DataFrame) -> DataFrame:
@@ -49,9 +59,11 @@ class ArchiveTotals(StreamJob):
             return rows.groupBy("channel_id").agg(*counts, *extent)
 
         part = f"batch-{batch_id}"
-        unshown = self.store.unseen(listed_archives(self.landing.listing()).where(~_is_streamed()), part)
+        if time.monotonic() >= self._reconcile_at:
+            unshown = self.store.unseen(listed_archives(self.landing.listing()).where(~_is_streamed()), part)
+            batch, self._reconcile_at = unshown.unionByName(batch), time.monotonic() + RECONCILE_SECONDS
         per_archive = (
-            self.store.load(part, materialize(unshown.unionByName(batch)))
+            self.store.load(part, materialize(batch))
             .groupBy("channel_id", "delivery_id")
             .agg(F.count("*").alias("n_samples"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
             .withColumn("n_archives", F.lit(1))

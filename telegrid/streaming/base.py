@@ -1,7 +1,9 @@
 """What all streaming jobs share: starting, catching up, and being fed a stored table."""
 
 import math
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +18,19 @@ from telegrid.workspace import task_count
 BATCH_BYTES = 16 * 2**30
 LEAST_BATCHES = 3
 
-_SAMPLE_BYTES = 32
+_SAMPLE_BYTES, _TASK_BYTES = 32, 2**28
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint and its state, which is its own tables, in ``folder``."""
+    """A job that keeps its checkpoint, its state and its tables in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The stream whose batches ``process`` gets. Steps that keep state in Spark belong here."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. After a stop Spark offers the last one again, which must then change nothing."""
@@ -35,7 +41,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Run in the background from the last checkpoint, for instance with ``processingTime="1 minute"``."""
-        writer = stream.writeStream.foreachBatch(self.process)
+        writer = self.prepare(stream).writeStream.foreachBatch(self.process)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.start(checkpointLocation=f"{self.folder}/checkpoints/batches")
 
@@ -59,22 +65,47 @@ def file_options(**options: Any) -> dict[str, Any]:
     return {"recursiveFileLookup": True, "maxFileAge": "36500d", **limit, **options}
 
 
-def replay(samples: DataFrame, job: StreamJob, batch_bytes: int = BATCH_BYTES) -> None:
+def replay(
+    samples: DataFrame,
+    job: StreamJob,
+    batch_bytes: int = BATCH_BYTES,
+    finish: Callable[[StreamingQuery], None] | None = None,
+) -> None:
     """Backfill ``job`` from stored samples in the order they were received, about ``batch_bytes`` at a time.
 
     The samples are cut into stretches of equal size, however unevenly they arrived, and each is written to a
-    folder below the job's ``landing`` under a name that Spark does not list. They are then published one by one,
-    each picked up by a restart from the checkpoint just as a scheduled run would find it.
+    folder below the job's ``landing`` under a name that Spark does not list. One query runs throughout. A stretch is
+    shown to it only until its batch is committed, so a batch lists no files but its own. ``finish`` is then given
+    the query, still running. After a stop, calling this again carries on.
     """
     spark, landing = job.spark, f"{job.folder}/landing"
-    batches = max(LEAST_BATCHES, math.ceil(samples.count() * _SAMPLE_BYTES / batch_bytes))
-    tasks_per_batch = math.ceil(task_count(spark) / batches)
+    if not files.exists(spark, plan := f"{landing}/_stretches.json"):
+        files.write_json(spark, plan, _write_stretches(samples, landing, batch_bytes))
+    pending, n_stretches = files.read_json(spark, plan)
+    files.make_folder(spark, f"{landing}/_replayed")
+    query = job.start(sample_stream(spark, landing, maxBytesPerTrigger=2**62))
+    try:
+        for number in range(n_stretches):
+            waiting, shown = f"{landing}/{pending}/stretch={number}", f"{landing}/stretch-{number}"
+            if files.exists(spark, waiting):
+                files.publish(spark, waiting, shown)
+            if files.exists(spark, shown):
+                query.processAllAvailable()
+                files.publish(spark, shown, f"{landing}/_replayed/stretch-{number}")
+        if finish:
+            finish(query)
+    finally:
+        query.stop()
+
+
+def _write_stretches(samples: DataFrame, landing: str, batch_bytes: int) -> tuple[str, int]:
+    """Write the samples to a new hidden folder in stretches of reception, and return its name and their number."""
+    size, pending = samples.count() * _SAMPLE_BYTES, f"_pending-{uuid.uuid4().hex}"
+    batches = max(LEAST_BATCHES, math.ceil(size / batch_bytes))
+    tasks_per_batch = math.ceil(max(task_count(samples.sparkSession), size / _TASK_BYTES) / batches)
     # The further keys divide even a flood of samples that were received in one instant.
     order = ("received_at", F.hash(*samples.columns), "source")
     ranges = samples.withColumn("source", F.spark_partition_id()).repartitionByRange(batches * tasks_per_batch, *order)
     stretches = ranges.drop("source").withColumn("stretch", F.floor(F.spark_partition_id() / tasks_per_batch))
-    stretches.write.partitionBy("stretch").parquet(f"{landing}/_pending")
-    for number in range(batches):
-        if files.exists(spark, pending := f"{landing}/_pending/stretch={number}"):
-            files.publish(spark, pending, f"{landing}/stretch-{number}")
-            job.catch_up(sample_stream(spark, landing, maxBytesPerTrigger=2**62))
+    stretches.write.partitionBy("stretch").parquet(f"{landing}/{pending}")
+    return pending, batches

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telegrid.errors import StorageError
 from telegrid.functions.times import MINUTE, clock_bin, duration, time_literal
-from telegrid.jobs.updates import LATE_AFTER_SECONDS, MinuteMeans, is_late
+from telegrid.jobs.updates import LATE_AFTER_SECONDS, MinuteMeans, untimely_reason
 from telegrid.operators.samples import is_usable
 from telegrid.sources.store import KeyedTable, PartTable
 from telegrid.sources.tables import SCHEMAS
@@ -57,12 +57,7 @@ class FinalMeans(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._open.has_applied("stream", batch_id):
             return
-        reason = (
-            F.when(F.col("ts").isNull(), "no_time")
-            .when(F.col("received_at") < F.col("ts"), "received_early")
-            .when(is_late(), "received_late")
-            .when(F.col("ts") < self._first_open_start(self._open.read()), "out_of_order")
-        )
+        reason = untimely_reason().when(F.col("ts") < self._first_open_start(self._open.read()), "out_of_order")
         singles = batch.where(reason.isNull() & is_usable()).select(
             "channel_id", clock_bin("ts", self.seconds), "reading", F.lit(1), "ts"
         )
