@@ -14,6 +14,8 @@ DAY = 86_400
 # Longer than the years 1 to 9999, so any wider bin groups samples in the same way.
 ALL_TIME = 4_000_000 * DAY
 
+TIME_TEXT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
+
 # How time is cut: into so many seconds, or by one of the calendar rules.
 Bins = int | Fraction | str
 
@@ -29,7 +31,6 @@ _CALENDAR_RULES = {
 }
 _RULE_UNITS = {"s": 1, "min": MINUTE, "h": HOUR}
 _RULE = r"^0*([1-9][0-9]*)(s|min|h)\z"
-_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 
 
 def _epoch() -> Column:
@@ -102,7 +103,7 @@ def parse_time(text: Column) -> Column:
     minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
     offset = duration(MINUTE) * F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
     local = F.when(sign.isin("+", "-"), F.left(text, F.length(text) - 6)).otherwise(text)
-    return F.when(text.rlike(_TIME_TEXT), local.try_cast("timestamp_ntz") - offset)
+    return F.when(text.rlike(TIME_TEXT) & ~text.startswith("0000"), local.try_cast("timestamp_ntz") - offset)
 
 
 def rule_bins(rule: str) -> Bins:

@@ -14,7 +14,7 @@ FOCAL_ALPHA = 0.25
 FOCAL_GAMMA = 2.0
 FOCAL_EPSILON = 1e-7
 
-_DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -29,7 +29,7 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number that ``text`` spells, else null."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+    return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
 def at_least(value: Column, floor: float) -> Column:

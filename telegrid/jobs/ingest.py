@@ -1,21 +1,29 @@
 """Loading delivered files into tables. Bad files are set aside with a reason and never stop a job."""
 
-import math
+import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegrid.functions.channels import archive_channel_id, channel_name
-from telegrid.functions.times import MINUTE, period_number
+from telegrid.functions.times import MINUTE, to_micros
 from telegrid.operators.align import gather, in_channel_order
 from telegrid.operators.coverage import flag_covered
 from telegrid.operators.fill import fill_linear
 from telegrid.operators.resample import resample
+from telegrid.operators.samples import stored_time
 from telegrid.operators.timeline import number_timeline
 from telegrid.sources import files, ingested
 from telegrid.sources.archives import archive_outcomes, archive_samples, channel_files, open_archives
 from telegrid.sources.decoding import REJECTED_FILES, one_row_per_file, rejected_files
-from telegrid.sources.deliveries import DeliveryFolders, listed_archives, listed_side_files, with_payloads
+from telegrid.sources.deliveries import (
+    DeliveryFolders,
+    dealt_in_order,
+    listed_archives,
+    listed_side_files,
+    with_payloads,
+)
 from telegrid.sources.side_tables import (
     CATALOGUE_COLUMNS,
     CATALOGUE_FILE,
@@ -31,7 +39,6 @@ from telegrid.sources.store import PartTable
 from telegrid.workspace import in_parallel, materialize
 
 BY_DELIVERY = ["delivery_id"]
-SAMPLES_PER_STRETCH = 20_000_000
 
 _FILE = ["delivery_id", "file_name"]
 
@@ -40,13 +47,14 @@ class ArchiveStore:
     """The ``samples`` of ingested archives, the ``quarantine`` of rejected ones, and a ``ledger`` of all files seen."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder = folder
         self.samples = ingested.sample_table(spark, folder)
         self.quarantine = PartTable(spark, f"{folder}/quarantine", REJECTED_FILES)
         self.ledger = PartTable(spark, f"{folder}/ledger", "delivery_id bigint, file_name string")
 
-    def read(self) -> DataFrame:
-        """The samples, each with the delivery and record it came from."""
-        return self.samples.read().drop("first_day", "last_day")
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The samples, or those of some ``parts``, each with the delivery and record it came from."""
+        return self.samples.read(parts).select("delivery_id", "channel_id", "record_no", stored_time(), "reading")
 
     def ignored(self) -> DataFrame:
         """The files in archive folders that were left alone because they are not named as channel files."""
@@ -59,18 +67,30 @@ class ArchiveStore:
     def load(self, part: str, archives: DataFrame, *, allow_pickle: bool = False) -> DataFrame:
         """Store the outcome of a checkpoint of listed files as ``part``, and return their samples.
 
-        Each archive is read and decoded once, in one task. The ledger is written last.
+        A task decodes consecutive archives of a channel and writes their samples itself, so no sample is shuffled or
+        written twice. The ledger is written last.
         """
-        outcomes = materialize(archive_outcomes(open_archives(archives, allow_pickle=allow_pickle)))
-        samples = outcomes.dropna(subset="ts").drop("reason")
-        file_name = F.concat(channel_name(F.col("channel_id")), F.lit(".zip"))
-        in_parallel(
-            archives.sparkSession,
-            lambda: self._put_in_stretches(part, samples),
-            lambda: self.quarantine.put(part, outcomes.dropna(subset="reason").withColumn("file_name", file_name)),
+        dealt = dealt_in_order(archives, archive_channel_id(F.col("file_name")), "delivery_id")
+        rejected, pending = F.col("reason").isNotNull(), f"{self.folder}/_pending-{uuid.uuid4().hex}"
+        placed = {
+            "rejected": rejected,
+            "channel_id": F.when(rejected, 0).otherwise(F.col("channel_id")),
+            "ts_micros": to_micros(F.col("ts")),
+            "file_name": F.when(rejected, F.concat(channel_name(F.col("channel_id")), F.lit(".zip"))),
+        }
+        (
+            archive_outcomes(open_archives(dealt, allow_pickle=allow_pickle))
+            .where(rejected | F.col("ts").isNotNull())
+            .withColumns(placed)
+            .drop("ts")
+            .sortWithinPartitions("rejected", "channel_id", "ts_micros")
+            .write.partitionBy("rejected", "channel_id")
+            .parquet(pending)
         )
+        self.samples.adopt(part, f"{pending}/rejected=false")
+        self.quarantine.adopt(part, f"{pending}/rejected=true/channel_id=0")
         self.ledger.put(part, archives)
-        return samples
+        return self.read([part])
 
     def ingest(self, deliveries: DeliveryFolders, *, allow_pickle: bool = False) -> None:
         """Load the archives that the ledger does not list yet.
@@ -83,17 +103,6 @@ class ArchiveStore:
         if not new.isEmpty():
             self.load(part, new, allow_pickle=allow_pickle)
 
-    def _put_in_stretches(self, part: str, samples: DataFrame) -> None:
-        """Store samples in stretches of so many days that a channel fills files of a good size."""
-        day = period_number(F.col("ts"), 1)
-        count, channels, first, last = samples.agg(
-            F.count("*"), F.approx_count_distinct("channel_id"), F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))
-        ).first()
-        days = math.ceil((last - first + 1) / math.ceil((count + 1) / max(channels, 1) / SAMPLES_PER_STRETCH))
-        first_day = day - (day - first) % days
-        stretched = samples.withColumns({"first_day": first_day, "last_day": first_day + days - 1})
-        self.samples.put(part, stretched, few=count < SAMPLES_PER_STRETCH)
-
 
 class LabelStore:
     """The ``labels`` of strictly loaded label files, and the ``quarantine`` that keeps rejected files whole."""

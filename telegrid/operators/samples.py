@@ -1,14 +1,15 @@
 """Selecting and thinning samples: rows of ``channel_id``, ``ts`` and ``reading``."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telegrid.functions.times import HOUR, clock_bin, floor_div, period_number, time_literal, to_micros
+from telegrid.functions.times import HOUR, clock_bin, floor_div, from_micros, time_literal, to_micros
 from telegrid.functions.values import finite, is_finite
 from telegrid.operators.ordered import running
+from telegrid.workspace import small_table
 
 BY_CHANNEL = ("channel_id",)
 
@@ -31,24 +32,32 @@ def of_channels(samples: DataFrame, channel_ids: Sequence[int] | None) -> DataFr
     return samples if channel_ids is None else samples.where(F.col("channel_id").isin(list(channel_ids)))
 
 
+def stored_time() -> Column:
+    """The ``ts`` of a store that keeps it as the integer ``ts_micros``."""
+    return from_micros(F.col("ts_micros")).alias("ts")
+
+
 def in_range(samples: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
     """The samples from ``start`` to ``end``, both included. An unknown bound admits nothing.
 
-    Of a table that is partitioned by ``first_day`` and ``last_day``, only the files of that time are read.
+    Of a table that has ``ts_micros``, only the row groups of that time are read.
     """
     first, last = time_literal(start), time_literal(end)
-    if "first_day" in samples.columns:
-        samples = samples.where(F.col("last_day") >= period_number(first, 1))
-        samples = samples.where(F.col("first_day") <= period_number(last, 1))
+    if "ts_micros" in samples.columns:
+        return samples.where(F.col("ts_micros").between(to_micros(first), to_micros(last)))
     return samples.where(F.col("ts").between(first, last))
 
 
 def silenced_outside(samples: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
-    """``in_range``, and samples without a time that keep every channel present."""
-    if "first_day" in samples.columns:
-        every_channel = samples.select("channel_id").distinct()
-        return in_range(samples, start, end).unionByName(every_channel, allowMissingColumns=True)
-    return samples.withColumn("ts", F.when(F.col("ts").between(time_literal(start), time_literal(end)), F.col("ts")))
+    """``in_range``, and samples without a time that keep every channel present. Those cost a read of the ids alone."""
+    return in_range(samples, start, end).unionByName(samples.select("channel_id").distinct(), allowMissingColumns=True)
+
+
+def with_silent_channels(samples: DataFrame, channel_ids: Collection[int]) -> DataFrame:
+    """The samples, which are read twice, and a row of nothing but its id for each of ``channel_ids`` that has none."""
+    chosen = small_table(samples.sparkSession, zip(set(channel_ids)), "channel_id bigint")
+    silent = chosen.join(samples.select("channel_id").distinct(), "channel_id", "left_anti")
+    return samples.unionByName(silent, allowMissingColumns=True)
 
 
 def list_channels(samples: DataFrame) -> tuple[int, ...]:

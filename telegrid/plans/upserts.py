@@ -9,6 +9,7 @@ from telegrid.operators.timeline import split_timeline
 from telegrid.operators.windows import cut_windows, majority_label
 from telegrid.sources.archives import archive_samples, open_archives
 from telegrid.sources.side_tables import LABEL_COLUMNS, LABEL_FILE, label_records, open_side_files
+from telegrid.sources.sorted_store import SortedStore
 from telegrid.sources.tables import Tables
 from telegrid.workspace import materialize, run_folder
 
@@ -29,6 +30,13 @@ def delivery_sample_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def compact_sample_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day index of the store that all telemetry is rewritten to, in time order within each channel."""
+    store = SortedStore(spark, run_folder(spark, "sorted-store"))
+    store.compact(Tables(spark, data_dir).samples)
+    return store.index().drop("first_shard", "last_shard")
+
+
 def late_sample_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute means stored from timely samples and then corrected by the late ones, with what each minute underwent."""
     samples, means = Tables(spark, data_dir).samples, MinuteMeans(spark, run_folder(spark, "minute-means"))

@@ -1,6 +1,6 @@
-"""The DuckDB statement of the one query in ``upserts`` that reads no delivered file."""
+"""DuckDB statements of the queries in ``upserts`` that read no delivered file."""
 
-from telegrid.plans.shared_sql import USABLE, statement
+from telegrid.plans.shared_sql import CLEANED, USABLE, statement
 
 LATE_SAMPLE_UPSERT = statement(
     USABLE,
@@ -9,3 +9,12 @@ SELECT channel_id, date_trunc('minute', ts) AS minute_start, count(*) AS n_readi
        CASE WHEN bool_and(late) THEN 'inserted' WHEN bool_or(late) THEN 'updated' ELSE 'kept' END AS outcome
 FROM (SELECT *, received_at > ts + INTERVAL 1 HOUR AS late FROM usable) GROUP BY ALL""",
 )
+
+COMPACT_SAMPLE_STORE = statement(
+    CLEANED,
+    """
+SELECT channel_id, date_trunc('day', ts)::TIMESTAMP AS day_start, count(*) AS n_samples,
+       (sum(count(*)) OVER (PARTITION BY channel_id ORDER BY day_start) - count(*))::BIGINT AS first_sample_no,
+       min(ts) AS first_ts, max(ts) AS last_ts, min(reading) AS min_reading, max(reading) AS max_reading
+FROM cleaned WHERE ts IS NOT NULL GROUP BY channel_id, day_start""",
+)

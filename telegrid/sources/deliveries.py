@@ -5,7 +5,9 @@ the list of files distributed, and lets a job drop the files it has already load
 """
 
 import io
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -15,9 +17,10 @@ from pyspark.sql import functions as F
 
 from telegrid.errors import MissingDataError, StorageError
 from telegrid.sources import files
-from telegrid.workspace import spread, without_estimate
+from telegrid.workspace import spread, task_count, without_estimate
 
 ARCHIVE_FOLDER = "channels"
+TASK_BYTES = 64 * 2**20
 
 # A file is a row that has either its bytes, ``payload``, or these columns.
 LOCATION = ("root_uri", "path")
@@ -111,8 +114,15 @@ def stored_name(name: Column) -> Column:
 
 
 def for_reading(listed: DataFrame) -> DataFrame:
-    """Files dealt out to the tasks that will open them. Bytes that are in the rows already stay where they are."""
-    return listed if "payload" in listed.columns else spread(listed, "path")
+    """Files dealt out to the tasks that will open them, unless they have been or their bytes are in the rows."""
+    return listed if {"payload", "dealt"} & set(listed.columns) else spread(listed, "path")
+
+
+def dealt_in_order(listed: DataFrame, *order: Column | str) -> DataFrame:
+    """A checkpoint of listed files dealt out in runs of ``order``, to as many tasks as their size needs."""
+    n_bytes = listed.agg(F.sum("n_bytes")).first()[0] or 0
+    n_tasks = max(task_count(listed.sparkSession), math.ceil(n_bytes / TASK_BYTES))
+    return listed.repartitionByRange(n_tasks, *order).withColumn("dealt", F.lit(True))
 
 
 def opened_files(batch: pa.RecordBatch) -> Iterator[BinaryIO]:
@@ -123,8 +133,15 @@ def opened_files(batch: pa.RecordBatch) -> Iterator[BinaryIO]:
     roots = {uri: fs.FileSystem.from_uri(uri) for uri in batch["root_uri"].unique().to_pylist()}
     for file in batch.select(LOCATION).to_pylist():
         file_system, root = roots[file["root_uri"]]
-        with _open(file_system, f"{root}/{file['path']}") as stored:
-            yield io.BufferedReader(_StoredFile(stored), _BUFFER_BYTES)
+        with opened_file(file_system, f"{root}/{file['path']}") as stream:
+            yield stream
+
+
+@contextmanager
+def opened_file(file_system: fs.FileSystem, path: str) -> Iterator[BinaryIO]:
+    """Inside a task: a stored file as a seekable stream."""
+    with _open(file_system, path) as stored:
+        yield io.BufferedReader(_StoredFile(stored), _BUFFER_BYTES)
 
 
 def _open(file_system: fs.FileSystem, path: str) -> pa.NativeFile:

@@ -10,10 +10,10 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from telegrid.sources.csv_blocks import read_blocks
+from telegrid.sources.members import Member, ParquetMember
 
 RECORDS_PER_CHUNK = 10_000
 
@@ -34,7 +34,6 @@ DAMAGE = (
 )
 
 _TEXTS, _TIME = pa.list_(pa.string()), pa.timestamp("us")
-_PARQUET_MAGIC, _PICKLE_MAGIC = b"PAR1", b"\x80"
 
 
 class Chunk(NamedTuple):
@@ -83,24 +82,13 @@ def read_archive(stream: BinaryIO, allow_pickle: bool) -> Content:
     archive = zipfile.ZipFile(stream)
     if not archive.infolist():
         return Content("no_member")
-    member = archive.open(archive.infolist()[0])
-    start = member.read(len(_PARQUET_MAGIC))
-    if start == _PARQUET_MAGIC and (content := start + member.read()).endswith(_PARQUET_MAGIC):
-        return _read_frame(pd.read_parquet(io.BytesIO(content)))
-    member.seek(0)
-    if start.startswith(_PICKLE_MAGIC) and allow_pickle:
-        return _read_frame(_unpickled(member.read()))
-    return read_csv(member)
-
-
-def _unpickled(content: bytes) -> pd.DataFrame:
-    try:
-        return pd.DataFrame(pd.read_pickle(io.BytesIO(content)))
-    except MemoryError:
-        raise
-    except Exception as error:
-        # A pickle runs code of its own choosing, so a bad one can fail in any way.
-        raise pickle.UnpicklingError(str(error)) from error
+    member = Member(archive)
+    if parquet := member.as_parquet():
+        return _read_parquet(parquet)
+    if member.is_pickle and allow_pickle:
+        table = member.unpickled()
+        return Content("ok", table.column_names, len(table), list(_chunks([table])))
+    return read_csv(member.stream())
 
 
 def list_archive(payload: bytes) -> list[tuple[str, int]] | None:
@@ -112,11 +100,13 @@ def list_archive(payload: bytes) -> list[tuple[str, int]] | None:
         return None
 
 
-def _read_frame(frame: pd.DataFrame) -> Content:
-    if isinstance(frame.index, pd.DatetimeIndex):
-        frame = frame.rename_axis("time").reset_index()
-    chunks = list(_chunks([pa.Table.from_pandas(frame, preserve_index=False)]))
-    return Content("ok", [str(name) for name in frame.columns], len(frame), chunks)
+def _read_parquet(parquet: ParquetMember) -> Content:
+    """Like a CSV, the member is gone through once to check it and again to hand it over, and never held whole."""
+
+    def chunks() -> Iterator[Chunk]:
+        return _chunks(parquet.tables(range(parquet.n_row_groups), range(len(parquet.header))))
+
+    return Content("ok", parquet.header, sum(len(chunk.records) for chunk in chunks()), chunks())
 
 
 def _chunks(tables: Iterable[pa.Table]) -> Iterator[Chunk]:

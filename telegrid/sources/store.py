@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from telegrid.sources import files
-from telegrid.workspace import small_table, spread
+from telegrid.workspace import small_table
 
 
 def _new_folder() -> str:
@@ -46,12 +46,10 @@ class _VersionedTable(ABC):
     def _publish(self, after: int, **content: Any) -> None:
         files.write_json(self.spark, self._version_file(after + 1), content)
 
-    def _write(self, rows: DataFrame, *, few: bool = False) -> str:
+    def _write(self, rows: DataFrame) -> str:
         folder = _new_folder()
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._fields])
-        if self.partition_by and few:
-            rows = spread(rows, *self.partition_by)
-        elif self.partition_by:
+        if self.partition_by:
             # Rebalancing gathers each partition into files of a good size and splits the ones that are hot.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/data/{folder}")
@@ -93,12 +91,9 @@ class PartTable(_VersionedTable):
             self._versions_read = version
         return self._parts
 
-    def put(self, part: str, rows: DataFrame, *, few: bool = False) -> None:
-        """Add ``rows`` as ``part``, in place of whatever an interrupted run put under that name.
-
-        Rows known to be ``few`` cost only the making of their files, which is then shared among all tasks.
-        """
-        self._publish(self._latest(), folders={part: self._write(rows, few=few)})
+    def put(self, part: str, rows: DataFrame) -> None:
+        """Add ``rows`` as ``part``, in place of whatever an interrupted run put under that name."""
+        self._publish(self._latest(), folders={part: self._write(rows)})
 
     def adopt(self, part: str, written: str) -> None:
         """``put`` for the rows that this run has just written to a folder; no folder means no rows."""
@@ -124,6 +119,15 @@ class KeyedTable(_VersionedTable):
     def _folders(self) -> dict[str, str]:
         return self._current()["folders"]
 
+    def version(self) -> int:
+        """How many changes the table has had."""
+        return self._latest()
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows as they were after so many changes."""
+        folders = files.read_json(self.spark, self._version_file(version))["folders"] if version else {}
+        return self._read(folders.values())
+
     def has_applied(self, source: str, sequence: int = 0) -> bool:
         """Whether this change is already part of the table."""
         return self._current()["applied"].get(source, -1) >= sequence

@@ -1,6 +1,7 @@
 """Shorthand for the small tables that tests build."""
 
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 from telegrid.sources.tables import SCHEMAS
 from telegrid.workspace import small_table
@@ -35,3 +36,12 @@ def tuples(rows, *columns):
     """A DataFrame's rows, or some of their columns, as sorted tuples."""
     chosen = rows.select(*columns) if columns else rows
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is None, value) for value in row])
+
+
+def scanned(rows):
+    """Run a query without shuffles, and give how many ``files`` and ``rows`` its scans read by their metrics."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [leaves.apply(place).metrics() for place in range(leaves.size())]
+    files, read = (sum(one.apply(name).value() for one in metrics) for name in ("numFiles", "numOutputRows"))
+    return SimpleNamespace(files=files, rows=read)

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from telegrid.cli import main
 from telegrid.errors import MissingDataError
-from telegrid.jobs import ingest
 from telegrid.jobs.dataset import WindowCache
 from telegrid.jobs.ingest import ArchiveStore
 from telegrid.operators.samples import in_range
-from telegrid.sources import deliveries, formats
+from telegrid.sources import deliveries, formats, members
+from telegrid.sources.archives import archive_samples, open_archives
 from telegrid.sources.mission import RawFolder, open_mission
 from telegrid.streaming.monitoring import ChannelStatus
 from tests.awkward import zipped
-from tests.rows import at, samples_of, tuples
+from tests.rows import at, samples_of, scanned, tuples
 
 MINUTES = 120
 SHORT_WINDOWS = ["--window", "5", "--stride", "5"]
@@ -59,8 +59,11 @@ def opened(tmp_path, monkeypatch):
 
 def test_all_member_formats_give_the_same_samples_in_any_chunk_size(spark, root, monkeypatch):
     monkeypatch.setattr(formats, "RECORDS_PER_CHUNK", 11)
+    monkeypatch.setattr(members, "ROWS_PER_BATCH", 50)
     expected = [(channel, at(minute), minute / 7) for channel in (1, 2, 3) for minute in range(MINUTES)]
-    assert tuples(RawFolder(spark, root, allow_pickle=True).samples) == expected
+    mission = RawFolder(spark, root, allow_pickle=True)
+    ingested = archive_samples(open_archives(mission.archives, allow_pickle=True))
+    assert tuples(mission.samples) == tuples(ingested, "channel_id", "ts", "reading") == expected
 
 
 def test_pickles_and_bad_label_times_are_refused_unless_allowed(spark, root):
@@ -125,12 +128,11 @@ def test_ingest_sets_an_unallowed_pickle_aside(spark, root, folder):
     assert tuples(store.quarantine.read()) == [(1, "channel_3.zip", "unreadable")]
 
 
-def test_an_ingest_store_is_a_data_root_that_needs_no_archive(spark, root, folder, opened, monkeypatch):
+def test_an_ingest_store_is_a_data_root_that_needs_no_archive(spark, root, folder, opened):
     # A made-up pickle that names a module which does not exist.
     Path(root, "channels", "channel_4.zip").write_bytes(zipped(member=b"\x80\x02cno_such_module\nframe\n."))
     days = "".join(f"{at(1440 * day).isoformat()},{day}\n" for day in range(600))
     Path(root, "channels", "channel_5.zip").write_bytes(zipped(member="time,value\n" + days))
-    monkeypatch.setattr(ingest, "SAMPLES_PER_STRETCH", 50)
     main(["ingest", str(Path(root).parent), store := f"{folder}/store", "--allow-pickle"])
     assert tuples(ArchiveStore(spark, f"{store}/archives").quarantine.read()) == [(1, "channel_4.zip", "unreadable")]
 
@@ -143,13 +145,10 @@ def test_an_ingest_store_is_a_data_root_that_needs_no_archive(spark, root, folde
     assert tuples(cache.class_map.read(), "name") == [("Drift",)]
     assert tuples(cache.norm_stats.read())[0] == pytest.approx((1, 14.5 / 7, np.arange(10).std() / 7))
 
-    # Files outside the range are deliberately spoilt, so reading any of them would fail.
+    # Only the one row group that reaches into a range is read, and none for a range beyond them all.
     samples = open_mission(spark, store).samples
-    spoilt = [path for path in Path(store).glob("archives/samples/**/*.parquet") if "first_day=18262" in str(path)]
-    for path in spoilt:
-        path.write_bytes(b"spoilt" * 99)
-    assert len(spoilt) == 4
     assert in_range(samples, at(1440 * 300), at(1440 * 302)).agg(F.sum("reading")).first()[0] == 903
+    assert [scanned(in_range(samples, at(1440 * day), at(1440 * 700))).rows for day in (0, 300, 600)] == [960, 600, 0]
 
 
 @pytest.mark.usefixtures("spark")
