@@ -12,6 +12,12 @@ def array_literal(values: Iterable[float | None], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def array_mean(values: Column) -> Column:
+    """The mean of an array's non-null values; null without any."""
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: F.coalesce(so_far + value, so_far))
+    return F.try_divide(total, F.size(F.array_compact(values)))
+
+
 def collect_in_order(value: Column, order: Column) -> Column:
     """Aggregate a bounded group into an array sorted by ``order``, keeping nulls in their place."""
     return F.sort_array(F.collect_list(F.struct(order.alias("order"), value.alias("value"))))["value"]

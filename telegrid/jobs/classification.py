@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from telegrid.errors import MissingDataError, ModelError
 from telegrid.functions.times import rule_bins
-from telegrid.jobs.dataset import DatasetSpec, WindowCache, build_dataset
+from telegrid.jobs.dataset import DatasetSpec, WindowDataset, build_dataset
 from telegrid.jobs.frames import normalized_dataset
 from telegrid.models import descent
 from telegrid.models.features import summary_width, window_summary
@@ -38,7 +38,7 @@ _CANDIDATES = (
 )
 
 
-class _Balance:
+class Balance:
     """The label counts of the three splits, and the training weights of the two classes."""
 
     def __init__(self, windows: DataFrame) -> None:
@@ -48,8 +48,8 @@ class _Balance:
         self.weights = np.array([rows["train"].weight_normal, rows["train"].weight_anomalous])
 
 
-def _cache_scaling(cache: WindowCache) -> Scaling:
-    rows = cache.splits["train"].read().select(F.explode("x").alias("readings"))
+def _cache_scaling(cache: WindowDataset) -> Scaling:
+    rows = cache.split("train").select(F.explode("x").alias("readings"))
     return fit_scaling(Frame(rows, tuple(cache.manifest()["channel_ids"])), F.lit(1))
 
 
@@ -57,7 +57,7 @@ def _z_scored(scaling: Scaling) -> Column:
     return F.transform("x", lambda row: scaling.apply(row))
 
 
-def _training_rows(examples: DataFrame) -> DataFrame:
+def training_rows(examples: DataFrame) -> DataFrame:
     """The train split in partitions sized to it, because MLlib runs a job over all of them per iteration."""
     train = examples.where(F.col("split") == "train")
     return materialize(train.hint("rebalance", "window_id").sortWithinPartitions("window_id"))
@@ -106,7 +106,7 @@ def train_binary(
     return train_on_cache(build_dataset(samples, labels, None, spec, f"{folder}/dataset"), folder)
 
 
-def train_on_cache(cache: WindowCache, folder: str, epochs: int = descent.EPOCHS) -> DataFrame:
+def train_on_cache(cache: WindowDataset, folder: str, epochs: int = descent.EPOCHS) -> DataFrame:
     """Train an anomaly classifier with early stopping and return its ``score`` and ``prediction`` per window.
 
     ``folder`` receives the best ``Detector``, the ``scores`` and ``report.json`` with label counts, history and
@@ -119,7 +119,7 @@ def train_on_cache(cache: WindowCache, folder: str, epochs: int = descent.EPOCHS
     scaling = _cache_scaling(cache)
     inputs = window_summary(_z_scored(scaling)).alias("inputs")
     examples = materialize(cache.windows().select(*WINDOW_KEYS, "label", inputs).hint("rebalance", "window_id"))
-    balance = _Balance(examples)
+    balance = Balance(examples)
     logger.info("Label counts: %s", balance.counts)
 
     weights, history = descent.fit(examples, summary_width(len(scaling.channel_ids)), balance.weights, epochs=epochs)
@@ -139,7 +139,7 @@ def train_on_cache(cache: WindowCache, folder: str, epochs: int = descent.EPOCHS
     return scores
 
 
-def apply_binary(dataset: WindowCache, model_dir: str) -> DataFrame:
+def apply_binary(dataset: WindowDataset, model_dir: str) -> DataFrame:
     """A dataset's windows with, in place of ``x``, the ``score`` and ``prediction`` of a saved model."""
     detector, manifest = Detector.load(dataset.spark, model_dir), dataset.manifest()
     if differing := [key for key in _INPUT_SETTINGS if manifest[key] != detector.settings[key]]:
@@ -180,7 +180,7 @@ def focal_learning_curve(
     examples = materialize(
         windows.where(F.col("split") != "test").select("split", "label", F.flatten("x").alias("inputs"))
     )
-    balance = _Balance(examples)
+    balance = Balance(examples)
     if not balance.sizes["train"]:
         return small_table(spark, [], _CURVE)
 
@@ -219,7 +219,7 @@ def select_classifier(
     label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     features = array_to_vector(window_summary(F.col("x"))).alias("features")
     examples = materialize(windows.select(*WINDOW_KEYS, label, features))
-    balance = _Balance(examples)
+    balance = Balance(examples)
     if not balance.sizes["train"]:
         raise MissingDataError("There is no training window to fit a classifier on: the timeline is too short.")
 
@@ -236,7 +236,7 @@ def select_classifier(
         return {row.candidate_no: row.auroc for row in auroc(together, ["candidate_no"]).collect()}
 
     weight = F.lit(balance.weights.tolist())[F.col("label")]
-    train = _training_rows(examples.withColumn("weight", weight))
+    train = training_rows(examples.withColumn("weight", weight))
     fitted = in_parallel(spark, *(partial(estimator.fit, train) for estimator in candidates.values()))
     models = {no: PipelineModel([model]) for no, model in enumerate(fitted, 1)}
     on_val = aurocs(*(scores(model, "val", no) for no, model in models.items()))
@@ -267,7 +267,7 @@ def train_multiclass(
     scaling = _cache_scaling(cache)
     features = array_to_vector(window_summary(_z_scored(scaling))).alias("features")
     examples = materialize(cache.windows().select(*WINDOW_KEYS, "label", features))
-    train = _training_rows(examples)
+    train = training_rows(examples)
 
     seen = StringIndexer(inputCol="label", outputCol="seen_idx").fit(train)
     softmax = LogisticRegression(labelCol="seen_idx", family="multinomial", regParam=0.05, maxIter=30)

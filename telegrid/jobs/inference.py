@@ -3,15 +3,18 @@
 import math
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.jobs.frames import split_frame
-from telegrid.models.network import CLASSIFIER, FORECASTER, STORED_CHANNELS, Network
+from telegrid.models.network import CLASSIFIER, FORECASTER, STORED_CHANNELS, WINDOWS_PER_STEP, Network
+from telegrid.models.tasks import map_tensors
 from telegrid.operators.align import Frame, build_frame, select_channels
 from telegrid.operators.fill import fill_frame
 from telegrid.operators.incidents import alarm_report
 from telegrid.operators.metrics import error_measures, evaluate_windows
+from telegrid.operators.samples import of_channels
 from telegrid.operators.scaling import Scaling, scale_frame
 from telegrid.operators.timeline import unsplit
 from telegrid.operators.windows import cut_pairs, cut_windows, majority_label, stacked_readings
@@ -61,6 +64,36 @@ def report_alarms(
     return files.write_table(alarm_report(scores, unsplit(frame.rows.drop("readings")), labels), f"{folder}/alarms")
 
 
+def isolate_subsystems(samples: DataFrame, channels: DataFrame, layers: DataFrame) -> DataFrame:
+    """For each window that ``score_mission`` flags and each subsystem, the logit with its channels held nominal.
+
+    The ``suspect`` is the subsystem whose muting lowers the logit most, the first by name in a tie.
+    """
+    classifier, windows = Network.load(layers, CLASSIFIER), _mission_windows(samples, channels)
+    listed = dict(of_channels(channels, STORED_CHANNELS).select("channel_id", "subsystem").dropna().collect())
+    names = sorted(set(listed.values()))
+    masks = [np.array([listed.get(channel) != name for channel in STORED_CHANNELS]) for name in names]
+
+    def logits(images: np.ndarray) -> np.ndarray:
+        """Each window's own logit and then, only if that is positive, one per muted subsystem."""
+        found = np.repeat(classifier.forward(images), 1 + len(masks), axis=1)
+        if (flagged := found[:, 0] > 0).any():
+            for place, mask in enumerate(masks, 1):
+                found[flagged, place] = classifier.forward(images[flagged] * mask)[:, 0]
+        return found
+
+    scored = windows.withColumn("logits", map_tensors(logits, F.col("x"), "array<double>", WINDOWS_PER_STEP))
+    logit, muted = F.col("logits")[0], F.slice("logits", 2, len(names))
+    return scored.select("*", F.posexplode(F.when(logit > 0, muted)).alias("place", "muted_logit")).select(
+        "window_id",
+        F.lit(names).cast("array<string>")[F.col("place")].alias("subsystem"),
+        "first_ts",
+        logit.alias("logit"),
+        "muted_logit",
+        (F.array_position(muted, F.array_min(muted)) == F.col("place") + 1).alias("suspect"),
+    )
+
+
 def forecast_mission(samples: DataFrame, channels: DataFrame, layers: DataFrame, folder: str) -> DataFrame:
     """Write the stored forecaster's flat, still scaled forecast for every window of the unsplit timeline."""
     forecast, size = Network.load(layers, FORECASTER).predict(F.col("x")), FORECASTER.layers[-1].outputs

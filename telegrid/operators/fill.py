@@ -1,10 +1,10 @@
 """Filling the gaps of an aligned timeline.
 
 Every method needs the same thing: for each channel in each row, the nearest observation on either side.
-The timeline is cut into blocks of about the square root of its length. A window over one summary row per
-block and channel finds the observations beyond each block's edges; with those a block is self-contained
-and is filled as one dense matrix. Neither a long channel nor a long gap ends up in one task, and rows are
-shuffled once, whole, instead of being taken apart and sorted cell by cell.
+The timeline is cut into blocks of about the square root of its length, and of at most ``MAX_BLOCK_CELLS``.
+A window over one summary row per block and channel finds the observations beyond each block's edges; with
+those a block is self-contained and is filled as one dense matrix. Neither a long channel nor a long gap ends
+up in one task, and rows are shuffled once, whole, instead of being taken apart and sorted cell by cell.
 
 ``keys`` name timelines that are filled independently, such as splits or deliveries.
 """
@@ -25,6 +25,10 @@ from telegrid.operators.align import Frame, to_cells
 from telegrid.workspace import broadcast_if_small
 
 MIN_BLOCK_ROWS = 256
+MAX_BLOCK_CELLS = 2**20
+
+# A frame of more blocks than this gets a second level of summaries, one for each group of so many blocks.
+GROUP_BLOCKS = 2**15
 
 # Picks, by the column ``block``, the rows of the blocks to be filled. The others only lend their observations.
 BlockChoice = Callable[[DataFrame], DataFrame]
@@ -42,7 +46,12 @@ class _Nearest(NamedTuple):
 
 
 def fill_linear(
-    rows: DataFrame, keys: Sequence[str] = (), *, by_time: bool = False, chosen: BlockChoice | None = None
+    rows: DataFrame,
+    keys: Sequence[str] = (),
+    *,
+    by_time: bool = False,
+    chosen: BlockChoice | None = None,
+    grouped: bool = False,
 ) -> DataFrame:
     """Interpolate the nulls in ``readings`` and hold the nearest value at the edges.
 
@@ -53,7 +62,7 @@ def fill_linear(
         return {"readings": from_tensor(_between(block["at"].to_numpy(), before, after))}
 
     axis = to_micros(F.col("ts")) if by_time else F.col("row_pos")
-    return _per_block(rows, axis, keys, interpolate, {"readings": DoubleType()}, chosen)
+    return _per_block(rows, axis, keys, interpolate, {"readings": DoubleType()}, chosen, grouped=grouped)
 
 
 def fill_matrix(readings: np.ndarray) -> np.ndarray:
@@ -74,22 +83,21 @@ def fill_hold(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return _per_block(rows, to_micros(F.col("ts")), keys, hold, produced)
 
 
-def fill_frame(frame: Frame) -> Frame:
+def fill_frame(frame: Frame, chosen: BlockChoice | None = None) -> Frame:
     """The frame with its gaps interpolated by row position."""
-    return replace(frame, rows=fill_linear(frame.rows))
+    grouped = frame.n_rows * len(frame.channel_ids) > GROUP_BLOCKS * MAX_BLOCK_CELLS
+    return replace(frame, rows=fill_linear(frame.rows, chosen=chosen, grouped=grouped))
 
 
 def fill_start(frame: Frame, n_rows: int) -> Frame:
     """The blocks of ``fill_frame`` that hold the first ``n_rows``."""
-    needed = F.col("block") <= _block_of(F.lit(n_rows - 1), F.lit(frame.n_rows))
-    return replace(frame, rows=fill_linear(frame.rows, chosen=lambda rows: rows.where(needed)))
+    return fill_frame(frame, lambda rows: rows.where(F.col("block") <= _block_in(frame, F.lit(n_rows - 1))))
 
 
 def fill_around(frame: Frame, positions: DataFrame) -> Frame:
     """The blocks of ``fill_frame`` that hold any ``row_pos`` of ``positions``."""
-    needed = positions.select(_block_of(F.col("row_pos"), F.lit(frame.n_rows)).alias("block")).distinct()
-    needed = broadcast_if_small(needed)
-    return replace(frame, rows=fill_linear(frame.rows, chosen=lambda rows: rows.join(needed, "block", "left_semi")))
+    needed = broadcast_if_small(positions.select(_block_in(frame, F.col("row_pos")).alias("block")).distinct())
+    return fill_frame(frame, lambda rows: rows.join(needed, "block", "left_semi"))
 
 
 def gap_summary(rows: DataFrame) -> DataFrame:
@@ -120,6 +128,8 @@ def _per_block(
     compute: Callable[[pa.Table, _Nearest, _Nearest], dict[str, pa.Array]],
     produced: Mapping[str, DataType],
     chosen: BlockChoice | None = None,
+    *,
+    grouped: bool = False,
 ) -> DataFrame:
     """Replace ``readings`` by the arrays that ``compute`` makes of the observations around each cell."""
     kept = [field for field in rows.schema if field.name != "readings"]
@@ -134,36 +144,55 @@ def _per_block(
         added = compute(block, *_around(block["at"].to_numpy(), to_tensor(block["readings"]), *edges))
         return pa.table({field.name: block[field.name] for field in kept} | added)
 
-    blocks = rows.withColumns({"at": axis, "block": _block_of(F.col("row_pos"), F.col("n_rows"))})
+    blocks = rows.withColumns({"at": axis, "block": _block_of(F.col("row_pos"), F.col("n_rows"), F.size("readings"))})
     # Both sides of a cogroup must have columns of their own, which ``toDF`` gives the second one.
-    beyond = _beyond_blocks(blocks.toDF(*blocks.columns), keys)
+    beyond = _beyond_blocks(blocks.toDF(*blocks.columns), keys, grouped)
     blocks, beyond = ((chosen(side) if chosen else side).groupBy(*keys, "block") for side in (blocks, beyond))
     return blocks.cogroup(beyond).applyInArrow(fill_block, schema)
 
 
-def _block_of(position: Column, n_rows: Column) -> Column:
-    return F.floor(position / F.greatest(F.floor(F.sqrt(n_rows)), F.lit(MIN_BLOCK_ROWS)))
+def _block_of(position: Column, n_rows: Column, n_channels: Column) -> Column:
+    balanced = F.greatest(F.floor(F.sqrt(n_rows)), F.lit(MIN_BLOCK_ROWS))
+    fitting = F.greatest(F.floor(F.try_divide(F.lit(MAX_BLOCK_CELLS), n_channels)), F.lit(1))
+    return F.floor(position / F.least(balanced, fitting))
+
 
+def _block_in(frame: Frame, position: Column) -> Column:
+    return _block_of(position, F.lit(frame.n_rows), F.lit(len(frame.channel_ids)))
 
-def _beyond_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def _beyond_blocks(blocks: DataFrame, keys: Sequence[str], grouped: bool) -> DataFrame:
     """Per block and channel, the nearest observations before and after the block."""
-    seen_at = F.when(F.col("reading").isNotNull(), F.col("at"))
-    ends = (
-        to_cells(blocks)
-        .groupBy(*keys, "block", "channel_no")
-        .agg(
-            F.min(seen_at).alias("first_at"),
-            F.min_by("reading", seen_at).alias("first_reading"),
-            F.max(seen_at).alias("last_at"),
-            F.max_by("reading", seen_at).alias("last_reading"),
-        )
-    )
-    channel = Window.partitionBy(*keys, "channel_no").rowsBetween(Window.unboundedPreceding, -1)
-    earlier, later = channel.orderBy("block"), channel.orderBy(F.desc("block"))
+    seen = F.when(F.col("reading").isNotNull(), F.col("at")), "reading"
+    series, beyond = [*keys, "channel_no"], ["previous_at", "previous_reading", "next_at", "next_reading"]
+    ends = to_cells(blocks).groupBy(*series, "block").agg(*_outermost(seen, seen))
+    if not grouped:
+        return _neighbours(ends, series, "block")
+    ends = ends.withColumn("group", F.floor(F.col("block") / GROUP_BLOCKS))
+    of_groups = _outermost(("first_at", "first_reading"), ("last_at", "last_reading"))
+    outer = _neighbours(ends.groupBy(*series, "group").agg(*of_groups), series, "group")
+    outer = outer.select(*series, "group", F.struct(beyond).alias("outer"))
+    both = _neighbours(ends, [*series, "group"], "block").join(outer.hint("merge"), [*series, "group"])
+    return both.select(*series, "block", *(F.coalesce(name, f"outer.{name}").alias(name) for name in beyond))
+
+
+def _outermost(first: tuple[Column | str, str], last: tuple[Column | str, str]) -> list[Column]:
+    """Aggregates: the earliest of the ``first`` and the latest of the ``last`` observations, each a place and value."""
+    return [
+        F.min(first[0]).alias("first_at"),
+        F.min_by(first[1], first[0]).alias("first_reading"),
+        F.max(last[0]).alias("last_at"),
+        F.max_by(last[1], last[0]).alias("last_reading"),
+    ]
+
+
+def _neighbours(ends: DataFrame, series: Sequence[str], order: str) -> DataFrame:
+    """For each summary in a series, the nearest observations in those before and after it."""
+    others = Window.partitionBy(*series).rowsBetween(Window.unboundedPreceding, -1)
+    earlier, later = others.orderBy(order), others.orderBy(F.desc(order))
     return ends.select(
-        *keys,
-        "block",
-        "channel_no",
+        *series,
+        order,
         F.last("last_at", ignorenulls=True).over(earlier).alias("previous_at"),
         F.last("last_reading", ignorenulls=True).over(earlier).alias("previous_reading"),
         F.last("first_at", ignorenulls=True).over(later).alias("next_at"),

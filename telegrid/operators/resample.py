@@ -64,15 +64,25 @@ def frame_cells(samples: DataFrame, bins: Bins | None) -> DataFrame:
     Without bins every sample's time counts, whatever its reading. Unlike a mean, the checksum does not depend
     on the order in which samples are added up.
     """
-    time = F.col("bin") if bins is None else F.when(is_usable(), F.col("bin"))
     return (
         _with_bin(samples, bins, BY_CHANNEL)
-        .select("channel_id", time.alias("ts"), "reading", F.shiftright(F.hash("ts", "reading"), 12).alias("hash"))
+        .select("channel_id", _cell_time(bins), "reading", F.shiftright(F.hash("ts", "reading"), 12).alias("hash"))
         .groupBy("channel_id", "ts")
         .agg(F.avg(finite(F.col("reading"))).alias("reading"), F.sum("hash").alias("checksum"))
     )
 
 
+def frame_totals(samples: DataFrame, bins: Bins | None) -> DataFrame:
+    """The cells of ``frame_cells`` as ``total`` and ``n_readings``, to which later samples can be added."""
+    reading, cells = finite(F.col("reading")), _with_bin(samples, bins, BY_CHANNEL)
+    sums = F.sum(reading).alias("total"), F.count(reading).alias("n_readings")
+    return cells.groupBy("channel_id", _cell_time(bins)).agg(*sums)
+
+
+def _cell_time(bins: Bins | None) -> Column:
+    return (F.col("bin") if bins is None else F.when(is_usable(), F.col("bin"))).alias("ts")
+
+
 def _means() -> list[Column]:
     return [F.count("*").alias("n_readings"), F.avg("reading").alias("reading")]
 

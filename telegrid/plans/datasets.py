@@ -8,10 +8,14 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telegrid.functions.times import MICROS, from_micros, to_micros
-from telegrid.jobs.dataset import DatasetSpec, WindowCache, build_mission_dataset
+from telegrid.functions.arrays import array_mean
+from telegrid.functions.times import DAY, MICROS, duration, from_micros, time_literal, to_micros
+from telegrid.jobs.dataset import DatasetSpec, MemoryCache, WindowCache, build_mission_dataset
+from telegrid.jobs.feed import TrainingFeed
 from telegrid.jobs.frames import normalized_dataset, sampled_scaling, split_frame, training_scaling
 from telegrid.jobs.ingest import ingest_deliveries
+from telegrid.jobs.refresh import RefreshableCache
+from telegrid.models.descent import EPOCHS
 from telegrid.operators.align import build_frame
 from telegrid.operators.labels import mark_anomalies, winning_classes
 from telegrid.operators.scaling import split_drift
@@ -42,6 +46,9 @@ CANDIDATE_SHAPES = (WindowShape(60, 30), WindowShape(60, 60), WindowShape(45, 20
 NORM_STATS_BATCHES = 80
 CLASS_WEIGHT_BATCHES = 200
 
+# The cache that is later refreshed holds what was received before this day, and within so many days of being sampled.
+FIRST_CACHED_BEFORE, FIRST_CACHED_WITHIN_DAYS = "2024-01-01", 60
+
 
 def _build(spark: SparkSession, data_dir: str, spec: DatasetSpec) -> WindowCache:
     return build_mission_dataset(spark, Tables(spark, data_dir), spec, run_folder(spark, "dataset"))
@@ -82,6 +89,26 @@ def dataset_cache_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir, DatasetSpec(full_span=True)).summary()
 
 
+def refresh_window_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard dataset, cached without the newest and latest samples and then refreshed, with what that changed."""
+    tables, cache = Tables(spark, data_dir), RefreshableCache(spark, run_folder(spark, "refreshed-dataset"))
+    received, deadline = F.col("received_at"), F.col("ts") + duration(FIRST_CACHED_WITHIN_DAYS * DAY)
+    in_first = F.coalesce((received < time_literal(FIRST_CACHED_BEFORE)) & (received <= deadline), F.lit(False))
+    cache.create(tables.samples.where(in_first), tables.labels)
+    cache.refresh(tables.samples.where(~in_first), "new and late samples")
+    return cache.compared_with(1).withColumnsRenamed(MINUTE_NAMES)
+
+
+def epoch_training_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a trainer is handed in each of 20 epochs: every z-scored train window's place, batch, weight and mean."""
+    tables, spec = Tables(spark, data_dir), DatasetSpec(full_span=True, z_scored=True)
+    with MemoryCache(tables.samples, tables.labels, None, spec) as dataset:
+        feed = TrainingFeed(dataset, run_folder(spark, "training-feed"))
+        feed.deliver(range(1, EPOCHS + 1))
+    delivered = feed.delivered().withColumn("feature_mean", array_mean(F.col("features")))
+    return delivered.select("epoch_no", "window_id", "order_no", "batch_id", "label", "weight", "feature_mean")
+
+
 def window_binary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index of all windows with their extent, anomalous rows and majority label. No reading is aligned for it."""
     tables, n_anomalous = Tables(spark, data_dir), F.sum("is_anomaly").cast("int").alias("n_anomalous")

@@ -183,3 +183,17 @@ SPLIT_DRIFT_REPORT = statement(
 SELECT split, channel_id, avg((value - mean) / std) AS z_mean, stddev_pop((value - mean) / std) AS z_std
 FROM filled LEFT JOIN stats USING (channel_id) GROUP BY ALL""",
 )
+
+REFRESH_WINDOW_CACHE = f"""
+WITH refreshed AS ({BUILD_WINDOW_DATASET}),
+early AS (SELECT * FROM telemetry WHERE received_at < '2024-01-01' AND received_at <= ts + INTERVAL 60 DAY),
+old AS (WITH telemetry AS (FROM early) FROM ({BUILD_WINDOW_DATASET}))
+SELECT refreshed.*, CASE
+    WHEN old.window_id IS NULL THEN 'added'
+    WHEN (old.first_minute, old.last_minute, old.label, len(old.x[1]))
+         = (refreshed.first_minute, refreshed.last_minute, refreshed.label, len(refreshed.x[1]))
+     AND list_bool_and([
+             coalesce(abs(pair[1] - pair[2]) <= 1e-5 * abs(pair[2]), pair[1] IS NOT DISTINCT FROM pair[2])
+             FOR pair IN list_zip(flatten(refreshed.x), flatten(old.x))]) THEN 'kept'
+    ELSE 'changed' END AS outcome
+FROM refreshed LEFT JOIN old ON (old.split, old.window_id) = (refreshed.split, refreshed.window_id)"""

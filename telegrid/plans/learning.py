@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telegrid.jobs import classification, forecasting, inference
+from telegrid.jobs import boosted, classification, forecasting, inference
 from telegrid.jobs.frames import split_frame
 from telegrid.operators.metrics import persistence_errors
 from telegrid.operators.windows import cut_pairs
@@ -17,6 +17,12 @@ def train_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.train_binary(tables.samples, tables.labels, run_folder(spark, "classifier"))
 
 
+def train_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window's score after each round of class-weighted boosted trees, and that of the best round on val."""
+    tables = Tables(spark, data_dir)
+    return boosted.train_boosted(tables.samples, tables.labels, run_folder(spark, "boosted-classifier"))
+
+
 def score_new_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for the samples from 2022 on, taken as unlabelled, by a classifier trained and saved on those before."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "new-telemetry")
@@ -75,6 +81,12 @@ def classifier_alarm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.withColumnsRenamed(MINUTE_NAMES)
 
 
+def isolate_alarm_subsystems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each window that the stored classifier flags, its logit with one subsystem at a time held nominal."""
+    tables = Tables(spark, data_dir)
+    return inference.isolate_subsystems(tables.samples, tables.channels, tables.layers).withColumnsRenamed(MINUTE_NAMES)
+
+
 def forecast_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecaster's flat forecast of 30 rows by 76 channels for every window of the mission."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "forecasts")

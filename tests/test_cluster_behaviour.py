@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from telegrid.errors import StorageError
+from telegrid.jobs.dataset import DatasetSpec, select_samples
 from telegrid.operators.resample import resample
 from telegrid.operators.samples import in_range, of_channels
 from telegrid.plans import anomalies, datasets, grid, profiles
@@ -52,6 +53,13 @@ def test_the_raw_samples_are_scanned_once(spark, given_dir, plans, query):
     assert len(re.findall(r"FileScan parquet \[channel_id#\w+,ts#", plans())) == 1
 
 
+def test_a_dataset_over_a_range_pushes_it_to_the_scan(spark, given_dir, capsys):
+    samples = select_samples(Tables(spark, given_dir).samples, None, DatasetSpec(start="2012-01-01", end="2020-01-01"))
+    (ranged, _), (_, ids_only) = re.findall(r"(?:PushedFilters: (.*)\n)?ReadSchema: (.*)", plan_of(samples, capsys))
+    assert re.search(r"GreaterThanOrEqual\(ts,2012.*LessThanOrEqual\(ts,2020", ranged)
+    assert ids_only == "struct<channel_id:bigint>"
+
+
 def test_sampling_rates_read_only_the_times_once_to_summarise_and_once_to_order_them(spark, given_dir, plans):
     profiles.sampling_rate(spark, given_dir).explain()
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plans())

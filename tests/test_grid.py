@@ -77,6 +77,27 @@ def test_gaps_are_filled_across_many_blocks(spark, monkeypatch):
         assert set(filled[:, 3]) == {None}
 
 
+def test_blocks_of_bounded_size_in_groups_fill_alike(spark, monkeypatch):
+    chance, around = np.random.default_rng(1), fill._around
+    rows = [
+        (channel, int(minute), chance.random())
+        for channel, count in ((1, 300), (2, 25), (3, 2))
+        for minute in chance.choice(400, count, replace=False)
+    ]
+    frame = build_frame(samples_of(spark, [*rows, (4, None, 1.0)]))
+    expected = tuples(fill.fill_frame(frame).rows, "ts", "readings")
+
+    def around_few_cells(at, readings, *beyond):
+        assert readings.size <= 22
+        return around(at, readings, *beyond)
+
+    monkeypatch.setattr(fill, "MAX_BLOCK_CELLS", 22)
+    monkeypatch.setattr(fill, "GROUP_BLOCKS", 4)
+    monkeypatch.setattr(fill, "_around", around_few_cells)
+    assert tuples(fill.fill_frame(frame).rows, "ts", "readings") == expected
+    assert tuples(fill.fill_start(frame, 12).rows, "ts", "readings") == expected[:15]
+
+
 def test_without_a_rule_raw_times_are_the_timeline(spark):
     frame = build_frame(samples_of(spark, [(1, 0.5, 1.0), (1, 0.5, 3.0), (2, 0.75, 4.0)]), bins=None)
     assert tuples(frame.rows, "row_pos", "ts", "readings") == [(0, at(0.5), [2.0, None]), (1, at(0.75), [None, 4.0])]

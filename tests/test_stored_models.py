@@ -132,3 +132,18 @@ def test_every_unusable_layer_is_named(spark, given_dir):
     )
     with pytest.raises(ModelError, match=r"conv2 is missing; classifier/head should be \(64, 1\)"):
         Network.load(damaged, CLASSIFIER)
+
+
+def test_each_subsystem_of_a_flagged_window_is_muted_in_turn(spark, given_dir):
+    frame = plain.filled(plain.minute_means(plain.usable_samples(given_dir)))
+    listed = {sheet["channel_id"]: sheet["subsystem"] for sheet in plain.table(given_dir, "channels")}
+    images, subsystems = plain.model_input(given_dir, frame), np.array([listed.get(no) for no in range(1, 77)])
+    weights, expected = plain.layers(given_dir, "classifier"), []
+    for window_id, start in enumerate(range(0, len(frame) - 59, 30)):
+        if (logit := plain.run_network(weights, image := images[start : start + 60])[0]) > 0:
+            names = sorted(set(subsystems) - {None})
+            muted = {name: plain.run_network(weights, image * (subsystems != name))[0] for name in names}
+            suspect = min(names, key=muted.get)
+            expected += [(window_id, name, frame.index[start], logit, muted[name], name == suspect) for name in names]
+    assert expected
+    assert_rows(learning.isolate_alarm_subsystems(spark, given_dir).toArrow(), expected, tolerance=1e-4)
