@@ -1,6 +1,6 @@
 """Arithmetic and parsing for UTC times, which the library holds as ``timestamp_ntz``."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from fractions import Fraction
 
 from pandas.tseries.frequencies import to_offset
@@ -16,19 +16,12 @@ ALL_TIME = 4_000_000 * DAY
 
 TIME_TEXT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 
-# How time is cut: into so many seconds, or by one of the calendar rules.
+# How time is cut: into so many seconds, or by a calendar rule.
 Bins = int | Fraction | str
 
-# Each calendar rule's unit, and from the unit's first day, the months and days to the day that names it.
-_CALENDAR_RULES = {
-    "W-SUN": ("week", 0, 6),
-    "MS": ("month", 0, 0),
-    "ME": ("month", 1, -1),
-    "QS-JAN": ("quarter", 0, 0),
-    "QE-DEC": ("quarter", 3, -1),
-    "YS-JAN": ("year", 0, 0),
-    "YE-DEC": ("year", 12, -1),
-}
+# The months in one unit of each calendar rule but the weekly one, ``W``.
+_UNIT_MONTHS = {"MS": 1, "ME": 1, "QS": 3, "QE": 3, "YS": 12, "YE": 12}
+_FIRST_DAY = date(1970, 1, 1)
 _RULE_UNITS = {"s": 1, "min": MINUTE, "h": HOUR}
 _RULE = r"^0*([1-9][0-9]*)(s|min|h)\z"
 
@@ -75,10 +68,35 @@ def clock_bin(time: Column | str, seconds: int | Fraction) -> Column:
     return F.window(time, f"{seconds * MICROS} microseconds")["start"]
 
 
-def calendar_bin(time: Column, rule: str) -> Column:
-    """The midnight that names the week, month, quarter or year of ``time``: of its first day, or of its last."""
-    unit, months, days = _CALENDAR_RULES[rule]
-    return F.date_add(F.add_months(F.trunc(time.cast("date"), unit), months), days).cast("timestamp_ntz")
+def calendar_bin(time: Column, rule: str, first: Column | None = None) -> Column:
+    """The midnight that names the weeks, months, quarters or years of ``time``: of their first day, or of their last.
+
+    Under a multiple such as ``3MS`` or ``2W``, the unit that holds the series' ``first`` time names the first bin.
+    """
+    offset, day = to_offset(rule), F.lit(_FIRST_DAY)
+    kind = offset.name.partition("-")[0]
+    by_end, length = not kind.endswith("S"), _UNIT_MONTHS.get(kind, 7)
+    # Units are counted in days or months from 1970, and one of them begins after ``phase`` of those.
+    if kind == "W":
+        phase = offset.weekday - _FIRST_DAY.weekday() + 1
+    else:
+        phase = getattr(offset, "startingMonth", getattr(offset, "month", 1)) - 1 + by_end
+
+    def unit_of(moment: Column) -> Column:
+        months = 12 * (F.year(moment) - _FIRST_DAY.year) + F.month(moment) - 1
+        return floor_div((F.unix_date(moment.cast("date")) if kind == "W" else months) - phase, length)
+
+    unit = unit_of(time)
+    if offset.n > 1:
+        towards = 1 if by_end else -1
+        unit = unit + towards * F.pmod(towards * (unit_of(first) - unit), F.lit(offset.n))
+    border = (F.date_add if kind == "W" else F.add_months)(day, ((unit + int(by_end)) * length + phase).cast("int"))
+    return F.date_sub(border, int(by_end)).cast("timestamp_ntz")
+
+
+def runs_from_first_sample(bins: Bins | None) -> bool:
+    """Whether a time's bin depends on when its series began."""
+    return to_offset(bins).n > 1 if isinstance(bins, str) else bool(bins and DAY % bins)
 
 
 def period_number(time: Column, days: int) -> Column:
@@ -107,10 +125,10 @@ def parse_time(text: Column) -> Column:
 
 
 def rule_bins(rule: str) -> Bins:
-    """The bins of a pandas frequency: a fixed one such as ``500ms``, ``7min`` or ``1D``, or ``W``, ``MS``, ``YE``."""
+    """The bins of a pandas frequency: a fixed one such as ``500ms`` or ``1D``, or one such as ``W-MON`` or ``3MS``."""
     try:
         offset = to_offset(rule)
-        if offset.freqstr in _CALENDAR_RULES:
+        if offset.n > 0 and offset.name.partition("-")[0] in {"W", *_UNIT_MONTHS}:
             return offset.freqstr
         micros, rest = divmod(offset.nanos, 1_000)
     except ValueError:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegrid.errors import StorageError
-from telegrid.functions.times import DAY, floor_div, period_number
+from telegrid.functions.times import floor_div, period_number, runs_from_first_sample
 from telegrid.jobs.dataset import (
     WINDOW_SCHEMA,
     DatasetSpec,
@@ -73,8 +73,8 @@ class RefreshableCache(WindowDataset):
     ) -> None:
         """Cache the windows that ``build_dataset`` would, or none if there is no channel data yet."""
         spec.require(catalogue)
-        if spec.z_scored or (spec.bins and not isinstance(spec.bins, str) and DAY % spec.bins):
-            raise ValueError("With z-scores, or bins that do not divide a day, one sample could change every window.")
+        if spec.z_scored or runs_from_first_sample(spec.bins):
+            raise ValueError("With z-scores, or bins that run from the first sample, one can change every window.")
         given = ({} if catalogue is None else {self._catalogue: catalogue}) | {self._labels: labels}
         checksums = [table_checksum(rows) for rows in given.values()]
         settings = {"spec": asdict(spec), "part_windows": part_windows, "label_checksums": checksums}

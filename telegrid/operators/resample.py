@@ -12,7 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.functions.arrays import array_literal
-from telegrid.functions.times import DAY, MICROS, Bins, calendar_bin, clock_bin, from_micros, rule_bins, to_micros
+from telegrid.functions.times import (
+    DAY,
+    MICROS,
+    Bins,
+    calendar_bin,
+    clock_bin,
+    from_micros,
+    rule_bins,
+    runs_from_first_sample,
+    to_micros,
+)
 from telegrid.functions.values import finite
 from telegrid.operators.samples import BY_CHANNEL, is_usable, timed
 from telegrid.workspace import broadcast_if_small, materialize
@@ -91,6 +101,8 @@ def _with_bin(samples: DataFrame, bins: Bins | None, keys: Sequence[str]) -> Dat
     """Add each sample's ``bin``. Those without a time stay, with a bin that means nothing."""
     if bins is None:
         return samples.withColumn("bin", F.col("ts"))
+    if isinstance(bins, str) and runs_from_first_sample(bins):
+        return _with_bin_from_origin(samples, calendar_bin(F.col("ts"), bins, from_micros(F.col("origin"))), keys)
     if isinstance(bins, str):
         return samples.withColumn("bin", calendar_bin(F.col("ts"), bins))
     if DAY % bins:
@@ -126,7 +138,11 @@ def resample_each(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _with_bin_from_midnight(rows: DataFrame, width_micros: Column, keys: Sequence[str]) -> DataFrame:
-    origins = rows.groupBy(*keys).agg(to_micros(F.min("ts").cast("date").cast("timestamp_ntz")).alias("origin"))
     micros = to_micros(F.col("ts"))
-    start = from_micros(micros - (micros - F.col("origin")) % width_micros)
-    return rows.join(broadcast_if_small(origins), list(keys)).withColumn("bin", start).drop("origin")
+    return _with_bin_from_origin(rows, from_micros(micros - (micros - F.col("origin")) % width_micros), keys)
+
+
+def _with_bin_from_origin(rows: DataFrame, bin_time: Column, keys: Sequence[str]) -> DataFrame:
+    """Add a ``bin`` that depends on ``origin``, the midnight before the series' first sample in microseconds."""
+    origins = rows.groupBy(*keys).agg(to_micros(F.min("ts").cast("date").cast("timestamp_ntz")).alias("origin"))
+    return rows.join(broadcast_if_small(origins), list(keys)).withColumn("bin", bin_time).drop("origin")

@@ -42,11 +42,11 @@ def test_requests_take_only_plain_rules(check):
     check(times.parse_rule, good | dict.fromkeys(["0min", "5 min", "1d", "min", "-1s", "1.5h"]))
 
 
-def test_jobs_take_any_fixed_frequency_and_whole_calendar_units():
+def test_jobs_take_any_fixed_frequency_and_calendar_rules():
     good = {"10s": 10, "007min": 420, "25h": 90_000, "min": 60, "1.5h": 5_400, "2D": 172_800}
-    good |= {"500ms": 0.5, "1500ms": 1.5, "1MS": "MS", "W": "W-SUN"}
+    good |= {"500ms": 0.5, "1500ms": 1.5, "1MS": "MS", "W": "W-SUN", "2MS": "2MS", "W-WED": "W-WED"}
     assert {rule: times.rule_bins(rule) for rule in good} == good
-    for rule in ["0min", "-1s", "1500ns", "2MS", "W-WED", "fast"]:
+    for rule in ["0min", "-1s", "1500ns", "0MS", "-1W", "BME", "fast"]:
         with pytest.raises(ValueError, match="resample rule"):
             times.rule_bins(rule)
 

@@ -11,7 +11,7 @@ from telegrid.functions.times import rule_bins
 from telegrid.jobs.frames import split_frame
 from telegrid.operators import fill, windows
 from telegrid.operators.align import build_frame
-from telegrid.operators.resample import resample
+from telegrid.operators.resample import resample, resample_by_rules
 from telegrid.operators.samples import CHANNEL_LIMIT_SETTING
 from telegrid.operators.scaling import Scaling, channel_moments, training_coverage, with_coverage
 from telegrid.operators.timeline import SplitShares, unsplit, with_splits
@@ -48,6 +48,21 @@ def test_sub_second_and_calendar_bins_are_those_of_pandas(spark, rule):
     assert_rows(build_frame(samples, rule_bins(rule)).rows.select("ts", F.col("readings")[0]).toArrow(), expected)
 
 
+def test_multiples_and_anchors_of_calendar_rules_equal_pandas_for_each_channel(spark):
+    rules = ["W-MON", "2W", "3W-THU", "3MS", "2ME", "QS-FEB", "2QE-MAY", "YE-JUN", "2YS-APR", "3YE"]
+    # The channels begin before 1970, on the first of a month, in a month's last minute, and on a Sunday.
+    beginnings, later = [-27_000_000, 0, 31 * 1440 - 1, 4 * 1440 + 5], [0, *range(7, 3_000_000, 9_973)]
+    rows = [(channel, first + step, float(step)) for channel, first in enumerate(beginnings) for step in later]
+    frame = pd.DataFrame(rows, [at(row[1]) for row in rows], ["channel", "minute", "reading"])
+    expected = [
+        (rule, channel, label, mean)
+        for rule in rules
+        for channel, own in frame.groupby("channel").reading
+        for label, mean in own.resample(rule).mean().dropna().items()
+    ]
+    assert_rows(resample_by_rules(samples_of(spark, rows), rules).drop("n_readings").toArrow(), expected)
+
+
 def test_the_channel_limit_is_a_setting(spark):
     narrow = spark.newSession()
     narrow.conf.set(CHANNEL_LIMIT_SETTING, 2)
