@@ -120,8 +120,8 @@ def evaluate_forecaster(samples: DataFrame, channels: DataFrame, layers: DataFra
     return elements.groupBy("step_no").agg(_window_count(), *error_measures(F.col("first") - F.zeroifnull("second")))
 
 
-def compare_quantized(samples: DataFrame, channels: DataFrame, layers: DataFrame) -> DataFrame:
-    """How far the quantised forecaster departs from the stored one at each step of the horizon.
+def compare_quantized(samples: DataFrame, channels: DataFrame, layers: DataFrame, folder: str) -> DataFrame:
+    """How far the quantised forecaster, as saved in ``folder``, departs from the stored one at each forecast step.
 
     A first pass calibrates each layer's activation range to its mean peak per window, so that a rare spike
     does not use up the sixteen levels.
@@ -130,7 +130,8 @@ def compare_quantized(samples: DataFrame, channels: DataFrame, layers: DataFrame
     windows = materialize(_mission_windows(samples, channels).select("x"))
     peaks = windows.select(forecaster.activation_peaks(F.col("x")).alias("peaks"))
     mean_peaks = (F.zeroifnull(F.avg(F.col("peaks")[layer])) for layer in range(len(FORECASTER.layers) - 1))
-    return _agreement(windows, forecaster, forecaster.quantized(list(peaks.agg(*mean_peaks).first())))
+    forecaster.quantized(list(peaks.agg(*mean_peaks).first())).save(samples.sparkSession, folder)
+    return _agreement(windows, forecaster, Network.load_saved(samples.sparkSession, folder, FORECASTER))
 
 
 def compare_bounded(samples: DataFrame, channels: DataFrame, layers: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegrid.errors import ModelError
 from telegrid.models.tasks import map_tensors
+from telegrid.sources import files
+from telegrid.sources.tables import SCHEMAS
+from telegrid.workspace import small_table
 
 # Few enough windows at a time for their convolution patches to stay in the processor's cache.
 WINDOWS_PER_STEP = 8
@@ -92,6 +95,22 @@ class Network:
             raise ModelError(f"The stored {architecture.name} cannot be used: {'; '.join(problems)}.")
         return cls(architecture, tuple(kernels), tuple(biases))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the table ``layers``, as ``load`` takes it, and then the steps of any quantised activations."""
+        layers = zip(self.architecture.kernel_shapes(), self.kernels, self.biases, strict=True)
+        rows = [(name, kernel.shape, kernel.ravel(), bias) for name, kernel, bias in layers]
+        files.write_table(small_table(spark, rows, SCHEMAS["model_layers"]), f"{folder}/layers")
+        files.write_json(spark, f"{folder}/activations.json", {"steps": self.output_steps, "levels": self.levels})
+
+    @classmethod
+    def load_saved(cls, spark: SparkSession, folder: str, architecture: Architecture) -> "Network":
+        """Read what ``save`` wrote."""
+        if not files.exists(spark, f"{folder}/activations.json"):
+            raise ModelError(f"There is no saved {architecture.name} in {folder}.")
+        activations = files.read_json(spark, f"{folder}/activations.json")
+        network = cls.load(spark.read.schema(SCHEMAS["model_layers"]).parquet(f"{folder}/layers"), architecture)
+        return replace(network, output_steps=tuple(activations["steps"]), levels=activations["levels"])
+
     def predict(self, windows: Column) -> Column:
         """The network's flat output for each window ``[row][channel]``. A null input counts as 0."""
         return map_tensors(self.forward, windows, "array<double>", WINDOWS_PER_STEP)

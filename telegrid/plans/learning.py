@@ -109,7 +109,7 @@ def evaluate_stored_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantized_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per forecast step, how much the forecaster changes with 8-bit input weights and 4-bit weights and activations."""
     tables = Tables(spark, data_dir)
-    return inference.compare_quantized(tables.samples, tables.channels, tables.layers)
+    return inference.compare_quantized(tables.samples, tables.channels, tables.layers, run_folder(spark, "quantized"))
 
 
 def bounded_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
