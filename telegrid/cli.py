@@ -4,36 +4,48 @@ import argparse
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telegrid.errors import MissingDataError, TelegridError
+from telegrid.errors import MissingDataError, ModelError, TelegridError
+from telegrid.jobs.boosted import train_boosted
 from telegrid.jobs.classification import apply_binary, score_samples, train_on_cache
-from telegrid.jobs.dataset import LABEL_MODES, DatasetSpec, WindowCache, build_mission_dataset
+from telegrid.jobs.dataset import LABEL_MODES, DatasetSpec, MemoryCache, WindowCache, build_mission_dataset
+from telegrid.jobs.delivery_profile import DeliveryProfile
 from telegrid.jobs.extracts import chart_extract
+from telegrid.jobs.feed import TrainingFeed
 from telegrid.jobs.ingest import ArchiveStore, LabelStore, ingest_deliveries
 from telegrid.jobs.preview import preview
+from telegrid.jobs.refresh import RefreshableCache
+from telegrid.models.boosting import Boosting
 from telegrid.models.descent import EPOCHS
 from telegrid.operators.timeline import SplitShares
-from telegrid.operators.windows import WindowShape
+from telegrid.operators.windows import BATCH_SIZE, WindowShape
 from telegrid.session import create_session
 from telegrid.sources import files, ingested
-from telegrid.sources.deliveries import DeliveryFolders
-from telegrid.sources.mission import Mission, open_mission
+from telegrid.sources.deliveries import DeliveryFolders, listed_archives
+from telegrid.sources.mission import Mission, RawFolder, open_mission
+from telegrid.sources.mission_export import export_mission_folder
+from telegrid.sources.sorted_store import SortedStore
 from telegrid.sources.tables import SCHEMAS, Tables
 from telegrid.streaming.base import StreamJob, sample_stream
+from telegrid.streaming.detection import LiveDetector
+from telegrid.streaming.frames import LiveFrames
 from telegrid.streaming.means import FinalMeans, LiveMeans
 from telegrid.streaming.monitoring import AlarmEpisodes, ChannelStatus, TaggedSamples
 from telegrid.streaming.scoring import WindowScores
 from telegrid.workspace import small_table
 
-_STREAM_JOBS: dict[str, Callable[[Tables, str], StreamJob]] = {
-    "means": lambda tables, out: LiveMeans(tables.spark, out),
-    "final-means": lambda tables, out: FinalMeans(tables.spark, out),
-    "status": lambda tables, out: ChannelStatus(tables.spark, out),
-    "alarms": lambda tables, out: AlarmEpisodes(tables.channels, out),
-    "tags": lambda tables, out: TaggedSamples(tables.labels, tables.catalogue, out),
-    "scores": lambda tables, out: WindowScores(tables.channels, tables.layers, out),
+_STREAM_JOBS: dict[str, Callable[[Tables, argparse.Namespace], StreamJob]] = {
+    "means": lambda tables, args: LiveMeans(tables.spark, args.out),
+    "final-means": lambda tables, args: FinalMeans(tables.spark, args.out),
+    "frames": lambda tables, args: LiveFrames(tables.spark, args.out),
+    "status": lambda tables, args: ChannelStatus(tables.spark, args.out),
+    "alarms": lambda tables, args: AlarmEpisodes(tables.channels, args.out),
+    "tags": lambda tables, args: TaggedSamples(tables.labels, tables.catalogue, args.out),
+    "scores": lambda tables, args: WindowScores(tables.channels, tables.layers, args.out),
+    "detections": lambda tables, args: LiveDetector(tables.spark, args.model_dir, args.out),
 }
 
 
@@ -53,8 +65,8 @@ def _spec(args: argparse.Namespace, *layout: str | bool) -> DatasetSpec:
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the channel files, inspect one of them and show the side tables."""
     mission = open_mission(spark, args.data_root)
-    if isinstance(mission, ingested.IngestedStore):
-        raise MissingDataError(f"{args.data_root} holds ingested tables, not delivered files to preview.")
+    if not isinstance(mission, Tables | RawFolder):
+        raise MissingDataError(f"{args.data_root} holds stored tables, not delivered files to preview.")
     _show(preview(mission.archives, mission.side_files, args.out, args.sample_channel, allow_pickle=args.allow_pickle))
     for report in ("sample_files", "sample_columns", "sample_heads", "side_tables"):
         _show(spark.read.parquet(f"{args.out}/{report}"))
@@ -69,6 +81,26 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(LabelStore(spark, f"{args.out}/{ingested.LABELS}").ledger.read().groupBy("status").count())
 
 
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the archives that are new in the delivery_<id> folders to each channel's profile of gaps and readings."""
+    profile = DeliveryProfile(spark, args.out)
+    profile.update(listed_archives(DeliveryFolders(spark, args.data_root).listing()), allow_pickle=args.allow_pickle)
+    _show(profile.read())
+    _show(profile.rejected())
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the samples in time order, so that narrow ranges read little. The output is a data root."""
+    mission = open_mission(spark, args.data_root, allow_pickle=args.allow_pickle)
+    (store := SortedStore(spark, args.out)).compact(mission.samples, mission.labels, mission.catalogue)
+    _show(store.index())
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the samples as one zipped Parquet file per channel."""
+    export_mission_folder(open_mission(spark, args.data_root, allow_pickle=args.allow_pickle).samples, args.out)
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the chart-ready table of some channels over a time range."""
     mission = _mission(spark, args, strict=False)
@@ -83,8 +115,41 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build, or resume building, the cached train, val and test windows."""
-    spec = _spec(args, args.label_mode, args.z_scored, args.channel_first)
-    _show(build_mission_dataset(spark, _mission(spark, args), spec, args.out).summary())
+    spec, mission = _spec(args, args.label_mode, args.z_scored, args.channel_first), _mission(spark, args)
+    if args.refreshable:
+        catalogue = None if spec.label_mode == "binary" else mission.catalogue
+        (dataset := RefreshableCache(spark, args.out)).create(mission.samples, mission.labels, catalogue, spec)
+    else:
+        dataset = build_mission_dataset(spark, mission, spec, args.out)
+    _show(dataset.summary())
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a data root's samples to a dataset that was built with --refreshable, rewriting only what they affect."""
+    mission = open_mission(spark, args.data_root, allow_pickle=args.allow_pickle)
+    (cache := RefreshableCache(spark, args.out)).refresh(mission.samples, args.change)
+    _show(cache.summary())
+
+
+def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write epochs of z-scored training windows, each in a new order, for a trainer of your own to read."""
+    spec, mission = _spec(args, "binary", True, args.channel_first), _mission(spark, args)
+    with ExitStack() as held:
+        if args.cache == "memory":
+            dataset = held.enter_context(MemoryCache(mission.samples, mission.labels, None, spec))
+        else:
+            dataset = build_mission_dataset(spark, mission, spec, args.cache or f"{args.out}/dataset")
+        feed = TrainingFeed(dataset, args.out, args.batch_size, args.seed)
+        for epoch_no in range(1, args.epochs + 1):
+            feed.deliver([epoch_no])
+
+
+def _boost(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train, evaluate and save boosted trees on the standard windows of all samples."""
+    mission = open_mission(spark, args.data_root, allow_pickle=args.allow_pickle)
+    if train_boosted(mission.samples, mission.labels, args.out, Boosting(args.rounds)).isEmpty():
+        raise MissingDataError("There is no training window: the timeline is too short.")
+    print(json.dumps(files.read_json(spark, f"{args.out}/report.json"), indent=1))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,7 +173,9 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the samples that land as Parquet files in a folder."""
-    job = _STREAM_JOBS[args.table](Tables(spark, args.data_root), args.out)
+    if args.table == "detections" and not args.model_dir:
+        raise ModelError("Detections need --model-dir, the output folder of a training run.")
+    job = _STREAM_JOBS[args.table](Tables(spark, args.data_root), args)
     samples = sample_stream(spark, args.landing)
     if args.every:
         job.start(samples, processingTime=args.every).awaitTermination()
@@ -158,7 +225,8 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     command(_preview).add_argument("--sample-channel", type=int, default=1)
-    command(_ingest)
+    for plain in (_ingest, _profile, _compact, _export):
+        command(plain)
     extract = command(_extract)
     extract.add_argument("--channels", type=_channel_list, required=True)
     extract.add_argument("--start", required=True)
@@ -169,6 +237,15 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--label-mode", choices=LABEL_MODES, default="binary")
     build.add_argument("--z-scored", action="store_true", help="scale by the statistics of the training windows")
     build.add_argument("--channel-first", action="store_true", help="store x[channel][row]")
+    build.add_argument("--refreshable", action="store_true", help="keep what the refresh command needs")
+    command(_refresh).add_argument("--change", required=True, help="a name under which these samples count once")
+    feed = command(_feed, dataset)
+    feed.add_argument("--epochs", type=int, default=EPOCHS)
+    feed.add_argument("--batch-size", type=int, default=BATCH_SIZE)
+    feed.add_argument("--seed", type=int, default=0)
+    feed.add_argument("--channel-first", action="store_true", help="hand over x[channel][row]")
+    feed.add_argument("--cache", help="'memory', or a dataset folder to share between runs")
+    command(_boost).add_argument("--rounds", type=int, default=Boosting.rounds)
     train = command(_train, dataset)
     train.add_argument("--epochs", type=int, default=EPOCHS)
     train.add_argument("--cache", help="dataset folder to share between runs")
@@ -176,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream)
     stream.add_argument("--table", choices=_STREAM_JOBS, required=True)
     stream.add_argument("--landing", required=True)
+    stream.add_argument("--model-dir", help="for detections, the output folder of a training run")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
     command(_query).add_argument("--name", type=_plan, required=True, help="such as profiles.sampling_rate")
     return parser

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from telegrid.cli import main
 from telegrid.errors import MissingDataError
 from telegrid.jobs.dataset import WindowCache
+from telegrid.jobs.delivery_profile import DeliveryProfile
+from telegrid.jobs.feed import read_batches
 from telegrid.jobs.ingest import ArchiveStore
+from telegrid.jobs.refresh import RefreshableCache
 from telegrid.operators.samples import in_range
 from telegrid.sources import deliveries, formats, members
 from telegrid.sources.archives import archive_samples, open_archives
@@ -151,6 +154,20 @@ def test_an_ingest_store_is_a_data_root_that_needs_no_archive(spark, root, folde
     assert [scanned(in_range(samples, at(1440 * day), at(1440 * 700))).rows for day in (0, 300, 600)] == [960, 600, 0]
 
 
+def test_a_compacted_store_is_a_data_root_to_feed_from_refresh_with_and_export(spark, root, folder):
+    main(["compact", root, store := f"{folder}/store", "--allow-pickle"])
+    main(["feed", store, f"{folder}/feed", *SHORT_WINDOWS, "--full-span", "--epochs", "2", "--cache", "memory"])
+    assert [batch.features.shape for batch in read_batches(f"{folder}/feed")] == [(16, 5, 3)] * 2
+    main(["build", store, f"{folder}/windows", *SHORT_WINDOWS, "--full-span", "--refreshable", "--channel-first"])
+    main(["refresh", store, f"{folder}/windows", "--change", "every sample once more"])
+    compared = RefreshableCache(spark, f"{folder}/windows").compared_with(1)
+    assert tuples(compared, "outcome", F.size("x")) == [("kept", 3)] * 22
+    main(["export", store, f"{folder}/copy/delivery_1"])
+    main(["profile", f"{folder}/copy", f"{folder}/profile"])
+    profile = DeliveryProfile(spark, f"{folder}/profile").read()
+    assert tuples(profile, "n_samples", "gap_quantiles") == [(MINUTES, [60.0] * 3)] * 3
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_wrong_folder_is_reported_in_one_line(folder):
     with pytest.raises(SystemExit, match="There is no folder"):
