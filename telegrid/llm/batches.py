@@ -86,6 +86,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def places_in(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands among sorted ones, or -1. Looking them up in order spares the cache."""
+    if not len(ascending):
+        return np.full(len(wanted), -1)
+    coded = pc.dictionary_encode(pa.array(wanted))
+    distinct = coded.dictionary.to_numpy()
+    order, places = np.argsort(distinct), np.empty(len(distinct), np.int64)
+    places[order] = np.searchsorted(ascending[:-1], distinct[order])
+    return np.where(ascending[places] == distinct, places, -1)[coded.indices.to_numpy()]
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each list; 0 for an empty one."""
     totals, filled = np.zeros(len(offsets) - 1), np.diff(offsets) > 0

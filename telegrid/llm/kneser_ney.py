@@ -1,53 +1,66 @@
 """A pair of interpolated Kneser-Ney bigram models, one per class, that back off to counts they share.
 
-Models fitted apart on classes of different size disagree about every rare word, and that noise drowns the few
-expressions that matter. Here a bigram or token keeps counts of its own class only if a G-test shows that the
-classes really differ on it. Any other bigram hands its mass to the unigram level, and any other token gets its
-probability from the continuation counts of both classes together.
+Models fitted apart on classes of different size disagree about every rare expression, and that noise drowns the few
+that matter. So every count, and its discount, is divided between the classes by a smoothed *share*. A bigram's share
+backs off to that of its token's continuation counts, and a token's to that of the whole corpus, each as far as its
+own counts leave doubt that the classes differ on it. Both models hold every bigram that either class has used.
 
-The models are computed as Spark tables and grow with the corpus. Only their commonest entries are brought into
-memory; ``likelihoods`` joins texts with the others.
+In back-off form, a text's log-likelihood is a sum of one weight for each token and one for each bigram. ``fit``
+computes those weights with Spark, and ``weight_table`` stores and adds them however many they are.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telegrid.llm.batches import offsets_of, owners, ranges, run_starts, sums, text_slices
+from telegrid.llm.batches import offsets_of, owners, ranges, run_starts, text_slices
+from telegrid.llm.sharing import stored
+from telegrid.llm.weight_table import HALF_BITS, HALF_MASK, HELD_ENTRIES, WeightTable
 from telegrid.llm.words import Words, rolling_hashes, scramble
-from telegrid.workspace import materialize
+from telegrid.workspace import broadcast_if_small
 
 DISCOUNT = 0.75
-PIECE_BYTES = 7
+PIECE_BYTES = 5
 
-# The G statistics from which a token and a bigram count as telling the classes apart.
-TOKEN_EVIDENCE, BIGRAM_EVIDENCE = 20.0, 30.0
+# The chance that the classes differ on an expression, before looking at its counts. At 1 the models are fitted apart.
+DIFFERENCE_PRIOR = 1e-5
 
-# The most entries of each of the three levels that tasks hold in memory, 24 MB in all. No score depends on it.
-MAX_ENTRIES = 2**19
+# The lowest level spreads what it is handed evenly over this many tokens.
+VOCABULARY = 2**24
 
-LEVELS, CLASSES = ("bigram", "context", "token"), ("ordinary", "marked")
+CLASSES = ("ordinary", "marked")
 
-_ASSUMED_VOCABULARY = 2**24
 _BOUNDARY = 0
-_TOKEN_BITS = 32
-_TOKEN_MASK = 2**_TOKEN_BITS - 1
-# A bigram seen in fewer texts is not even tested.
-_LEAST_TEXTS = 4
-# Entries are held in memory or left out by whole bands of frequency, so that they need not be sorted.
-_BANDS_PER_DOUBLING = 8
+# The upper half of the key under which a token's own weight is kept.
+_ANY_CONTEXT = -1 << HALF_BITS
+
+
+@dataclass(frozen=True)
+class ModelPair:
+    """Each class's log-probability of an ``unseen`` token, and the ``weights`` that known tokens and bigrams add."""
+
+    unseen: dict[str, float]
+    weights: WeightTable
+
+    def log_likelihoods(self, texts: DataFrame) -> DataFrame:
+        """For each binary ``key``, the mean log-probability of the tokens of its ``text`` in each of the ``CLASSES``.
+
+        No text may be null, and rows of one key must have one text.
+        """
+        means = (self.unseen[name] + 2 * F.col(name) / F.col("n_entries") for name in CLASSES)
+        return self.weights.totals(texts, _entries).select("key", *means).toDF("key", *CLASSES)
 
 
 def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's tokens as 32-bit hashes, with the token before in the upper half, and the texts' offsets.
 
     Words are cut into pieces, so that words of one stem share counts and scripts without spaces have tokens.
-    Every text, even an empty one, ends in a boundary token.
+    Every text, even an empty one, ends in a boundary token, which is also the context of its first.
     """
     words = Words.of(texts)
     pieces = offsets_of(-(-(words.ends - words.starts) // PIECE_BYTES))
@@ -59,198 +72,88 @@ def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(pieces[words.offsets])
     offsets = offsets_of(counts + 1)
     tokens = np.full(offsets[-1], _BOUNDARY, np.int64)
-    tokens[ranges(offsets[:-1], counts)] = (hashes.view(np.int64) + (place > 0)) & _TOKEN_MASK
-    return np.roll(tokens, 1) << _TOKEN_BITS | tokens, offsets
-
-
-def distinct_in_texts(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct pair of a key and the number of its text, and how often that pair occurs."""
-    pairs = keys + scramble(text.view(np.uint64)).view(np.int64)
-    order = np.argsort(pairs)
-    starts = run_starts(pairs[order])
-    return order[starts], np.diff(starts, append=len(keys))
-
-
-def level_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What bigrams are looked up by at each of the ``LEVELS``."""
-    return keys, keys >> _TOKEN_BITS & _TOKEN_MASK, keys & _TOKEN_MASK
-
-
-def interpolate(discounted: np.ndarray, backoff: np.ndarray, continuation: np.ndarray) -> np.ndarray:
-    """``P(token | context)`` from the entries of the bigram, its context and its token."""
-    return discounted + backoff * continuation
-
-
-@dataclass(frozen=True)
-class Table:
-    """Two numbers, one per class, for each of some sorted ``keys``; the last row is for all other keys."""
-
-    keys: np.ndarray
-    values: np.ndarray
-    complete: bool
-
-    @classmethod
-    def of(cls, entries: pa.Table, default: float | np.ndarray, *, complete: bool) -> "Table":
-        """A table from entries in any order. It is ``complete`` if they are all that their level has."""
-        keys, values = entries["key"].to_numpy(), np.column_stack([entries[name].to_numpy() for name in CLASSES])
-        order = np.argsort(keys)
-        values = np.vstack([values[order], np.full(2, default)]).astype(np.float32)
-        return cls(np.append(keys[order], 0), values, complete)
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self.values.take(self._rows(keys), axis=0)
-
-    def lacks(self, keys: np.ndarray) -> np.ndarray:
-        """Which keys have no row of their own."""
-        return self._rows(keys) == len(self.keys) - 1
+    tokens[ranges(offsets[:-1], counts)] = (hashes.view(np.int64) + (place > 0)) & HALF_MASK
+    return np.roll(tokens, 1) << HALF_BITS | tokens, offsets
 
-    def _rows(self, keys: np.ndarray) -> np.ndarray:
-        rows = np.searchsorted(self.keys[:-1], keys)
-        return np.where(self.keys[rows] == keys, rows, len(self.keys) - 1)
 
-
-@dataclass(frozen=True)
-class ModelPair:
-    """Both models: a table in memory for each of the ``LEVELS``, and the ``rare`` entries, if any, that they lack."""
-
-    discounted: Table
-    backoff: Table
-    continuation: Table
-    rare: DataFrame | None = None
-
-    @property
-    def tables(self) -> tuple[Table, Table, Table]:
-        """The tables in the order of ``LEVELS``."""
-        return self.discounted, self.backoff, self.continuation
-
-    def terms(self, keys: np.ndarray) -> list[np.ndarray]:
-        """What the tables hold for each bigram, as ``[level][bigram][class]``."""
-        return [table[wanted] for table, wanted in zip(self.tables, level_keys(keys), strict=True)]
-
-    def probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """By the tables alone, the probability of each bigram's second token, as ``[bigram][class]``."""
-        return interpolate(*self.terms(keys))
-
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """By the tables alone, the mean log-probability of each text's tokens, as ``[class][text]``."""
-        keys, offsets = bigrams(texts)
-        return np.array([sums(logs, offsets) for logs in np.log(self.probabilities(keys)).T]) / np.diff(offsets)
-
-
-def fit(examples: DataFrame, max_entries: int = MAX_ENTRIES) -> ModelPair:
+def fit(examples: DataFrame, max_entries: int = HELD_ENTRIES, prior: float = DIFFERENCE_PRIOR) -> ModelPair:
     """Fit both models on all rows of ``text`` and the boolean ``marked``, neither of them null.
 
     A bigram counts once per text, so a line that one text repeats is no evidence. Counting is distributed and
-    exact. Up to ``max_entries`` of each level come into memory, the commonest first; no entry is dropped.
+    exact, and nothing is pruned: ``max_entries`` only says how many weights every task holds in memory.
     """
-    counts = materialize(_count(examples))
-    totals = {row["level"]: np.array(row[1:]) for row in counts.groupBy("level").sum(*CLASSES, "one").collect()}
-    if not totals:
-        return _in_memory(counts.withColumn("weight", _both()), (0, 1, 1 / _ASSUMED_VOCABULARY), max_entries)
+    n, context, token = F.col("n"), F.shiftrightunsigned("key", HALF_BITS), F.col("key").bitwiseAND(HALF_MASK)
+    uses = examples.select("text", "marked").mapInArrow(_distinct_bigrams, "key bigint, marked boolean")
+    counts = stored(uses.groupBy("key").agg(F.count("*").alias("n"), F.count_if("marked").alias("n_marked")))
+    pairs = counts.withColumns({"context": context, "token": token})
+
+    tokens, unseen = _continuations(pairs, prior)
+    pairs = pairs.join(broadcast_if_small(tokens), "token").withColumn("share", _smoothed_share(F.col("share"), prior))
+    handed_down = (F.sum(share * DISCOUNT).alias(f"{name}_discounts") for name, share in _shares().items())
+    followed = (F.sum(share * n).alias(f"{name}_count") for name, share in _shares().items())
+    contexts = stored(pairs.groupBy("context").agg(F.sum(n).alias("n"), *handed_down, *followed))
+
+    def over_backoff(name: str, share: Column) -> Column:
+        return F.log1p(share * (n - DISCOUNT) / (F.col(f"{name}_discounts") * F.col(name))).alias(name)
+
+    def over_unseen(name: str) -> Column:
+        # A token is the context of the next, so its weight includes the share that it hands to the lower level.
+        return F.log(F.col(name) / unseen[name] * F.col(f"{name}_discounts") / F.col(f"{name}_count")).alias(name)
+
+    discounts = broadcast_if_small(contexts.select("context", *(f"{name}_discounts" for name in CLASSES)))
+    of_pairs = pairs.join(discounts, "context").select("key", n, *(over_backoff(*one) for one in _shares().items()))
+    of_tokens = tokens.join(contexts.withColumnRenamed("context", "token").hint("merge"), "token").select(
+        F.col("token").bitwiseOR(_ANY_CONTEXT), n, *map(over_unseen, CLASSES)
+    )
+    weights = WeightTable.write(of_pairs.union(of_tokens), counts.select(n).union(contexts.select(n)), max_entries)
+    return ModelPair({name: math.log(unseen[name]) for name in CLASSES}, weights)
 
-    pairs, contexts, tokens = (counts.where(F.col("level") == level) for level in LEVELS)
-    telling = pairs.where(_g_statistic(totals["context"]) >= BIGRAM_EVIDENCE)
-    continuation, unseen = _token_level(tokens, totals["token"])
-    entries = reduce(DataFrame.unionByName, _bigram_levels(telling, contexts), continuation)
-    return _in_memory(entries, (0, 1, unseen), max_entries)
 
+def _entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The two keys of every token of each text, and the texts' offsets."""
+    keys, offsets = bigrams(texts)
+    return np.column_stack([keys, keys | _ANY_CONTEXT]).ravel(), 2 * offsets
 
-def _count(examples: DataFrame) -> DataFrame:
-    """Per ``level`` and ``key``, each class's counts: of a bigram, after a context, and a token's continuations.
 
-    A distinct bigram is one continuation of its second token, divided between the classes that used it.
-    """
+def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        keys, offsets = bigrams(batch["text"])
+        text = owners(offsets)
+        in_text = keys + scramble(text.view(np.uint64)).view(np.int64)
+        order = np.argsort(in_text)
+        once = order[run_starts(in_text[order])]
+        yield pa.record_batch({"key": keys[once], "marked": batch["marked"].take(text[once])})
 
-    def distinct_bigrams(batches):
-        for batch in text_slices(batches):
-            keys, offsets = bigrams(batch["text"])
-            text = owners(offsets)
-            once, _ = distinct_in_texts(keys, text)
-            yield pa.record_batch({"key": keys[once], "is_marked": batch["marked"].take(text[once])})
-
-    key, ordinary, marked = F.col("key"), *map(F.col, CLASSES)
-    levels = (
-        ("bigram", key, F.lit(1)),
-        ("context", F.shiftrightunsigned(key, _TOKEN_BITS), F.lit(1)),
-        ("token", key.bitwiseAND(_TOKEN_MASK), _both()),
-    )
-    stacked = [value for name, by, whole in levels for value in (F.lit(name), by, ordinary / whole, marked / whole)]
-    return (
-        examples.select("text", "marked")
-        .mapInArrow(distinct_bigrams, "key bigint, is_marked boolean")
-        .groupBy("key")
-        .agg(F.count_if(~F.col("is_marked")).alias("ordinary"), F.count_if("is_marked").alias("marked"))
-        .select(F.stack(F.lit(len(levels)), *stacked).alias("level", "key", *CLASSES))
-        .where((F.col("level") != "bigram") | (_both() >= _LEAST_TEXTS))
-        .groupBy("level", "key")
-        .agg(*(F.sum(name).alias(name) for name in CLASSES), F.lit(1).alias("one"))
-    )
+
+def _shares() -> dict[str, Column]:
+    return dict(zip(CLASSES, (1 - F.col("share"), F.col("share")), strict=True))
 
 
-def _both() -> Column:
-    return F.col("ordinary") + F.col("marked")
+def _smoothed_share(backoff: Column, prior: float) -> Column:
+    """The marked class's share of a count ``n``: that of the ``backoff``, moved towards the observed ``n_marked``.
 
+    It moves by the posterior chance that the two differ, with Schwarz's approximation of the Bayes factor.
+    """
+    n, marked = F.col("n"), F.col("n_marked")
+    sides = (marked, backoff), (n - marked, 1 - backoff)
+    log_ratio = sum(F.when(count > 0, count * F.log(count / (n * share))).otherwise(0) for count, share in sides)
+    differs = 1 / (1 + (1 / prior - 1) * F.sqrt(n) * F.exp(-log_ratio))
+    return backoff + differs * (marked - n * backoff) / (n + 1)
 
-def _g_statistic(totals: np.ndarray) -> Column:
-    """How unlikely a row's division between the classes is, if it only follows their ``totals``."""
-    shares = zip(map(F.col, CLASSES), (totals[:2] / totals[:2].sum()).tolist(), strict=True)
-    return 2 * sum(F.when(count > 0, count * F.log(count / (_both() * share))).otherwise(0) for count, share in shares)
 
+def _continuations(pairs: DataFrame, prior: float) -> tuple[DataFrame, dict[str, float]]:
+    """Each ``token``'s ``share`` and continuation probability per class, and that of a token that was never seen.
 
-def _token_level(tokens: DataFrame, totals: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Each token's continuation probabilities, and those of a token that was never seen."""
-    *class_sizes, types = totals.tolist()
-    unseen = DISCOUNT * types / sum(class_sizes) / _ASSUMED_VOCABULARY
-    shared, is_telling = (_both() - DISCOUNT) / sum(class_sizes) + unseen, _g_statistic(totals) >= TOKEN_EVIDENCE
-    discounts = {name: F.least(name, F.lit(DISCOUNT)) for name in CLASSES}
-    telling = tokens.where(is_telling).agg(
-        F.sum(shared).alias("shared"),
-        *(F.sum(name).alias(name) for name in CLASSES),
-        *(F.sum(discounts[name]).alias(f"{name}_discounts") for name in CLASSES),
-    )
-    telling = telling.fillna(0).first()
-
-    # One imagined continuation per class, half of it a telling token, keeps every probability above zero.
-    imagined, probabilities, scales = (telling["shared"] > 0) / 2, [], []
-    for name, size in zip(CLASSES, class_sizes, strict=True):
-        scales.append((1 - (telling[name] + imagined) / (size + 1)) / (1 - telling["shared"]))
-        handed_back = (telling[f"{name}_discounts"] + imagined) * F.try_divide(shared, F.lit(telling["shared"]))
-        own = (F.col(name) - discounts[name] + handed_back) / (size + 1)
-        probabilities.append(F.when(is_telling, own).otherwise(shared * scales[-1]).alias(name))
-    return tokens.select("level", "key", _both().alias("weight"), *probabilities), unseen * np.array(scales)
-
-
-def _bigram_levels(pairs: DataFrame, contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each bigram's discounted probabilities, and the mass that each of their contexts leaves to the backoff."""
-    after = contexts.select(F.col("key").alias("context"), F.struct(*CLASSES, _both().alias("weight")).alias("after"))
-    placed = pairs.withColumn("context", F.shiftrightunsigned("key", _TOKEN_BITS)).join(after.hint("merge"), "context")
-    kept = {
-        name: F.greatest(F.col(name) - DISCOUNT, F.lit(0)) / F.greatest(f"after.{name}", F.lit(1)) for name in CLASSES
-    }
-    least = F.lit(float(np.finfo(np.float32).eps))
-    discounted = placed.select("level", "key", _both().alias("weight"), *(kept[name].alias(name) for name in CLASSES))
-    backoff = placed.groupBy(F.col("context").alias("key"), "after.weight").agg(
-        *(F.greatest(1 - F.sum(kept[name]), least).alias(name) for name in CLASSES)
-    )
-    return discounted, backoff.withColumn("level", F.lit("context"))
-
-
-def _in_memory(entries: DataFrame, defaults: tuple, max_entries: int) -> ModelPair:
-    """Divide each level's entries by their ``weight`` into a table and the rare ones."""
-    level, band = F.col("level"), F.floor(F.log2("weight") * _BANDS_PER_DOUBLING)
-    room, first_rare = dict.fromkeys(LEVELS, max_entries), {}
-    for name, number, size in sorted(entries.groupBy(level, band).count().collect(), reverse=True):
-        room[name] -= size
-        if room[name] < 0:
-            first_rare.setdefault(name, number)
-
-    is_rare = F.lit(False)
-    for name, number in first_rare.items():
-        is_rare |= (level == name) & (band <= number)
-    columns = "level", "key", *(F.col(name).cast("float") for name in CLASSES)
-    held = entries.where(~is_rare).select(*columns).toArrow()
-    tables = (
-        Table.of(held.filter(pc.field("level") == name), default, complete=name not in first_rare)
-        for name, default in zip(LEVELS, defaults, strict=True)
-    )
-    return ModelPair(*tables, entries.where(is_rare).select(*columns) if first_rare else None)
+    A distinct bigram is one continuation of its token, divided between the classes as they used it.
+    """
+    n = F.col("n")
+    tokens = stored(pairs.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.col("n_marked") / n).alias("n_marked")))
+    whole, marked = tokens.agg(F.sum(n), F.sum("n_marked")).fillna(0).first()
+    tokens = tokens.withColumn("share", _smoothed_share(F.lit((marked + 0.5) / (whole + 1)), prior))
+    sums = tokens.agg(*(F.struct(F.sum(share), F.sum(share * n)).alias(name) for name, share in _shares().items()))
+
+    unseen, probabilities = {}, []
+    for (name, share), (types, size) in zip(_shares().items(), sums.first(), strict=True):
+        unseen[name] = (DISCOUNT * types / size if size else 1) / VOCABULARY
+        probabilities.append((share * (n - DISCOUNT) / (size or 1) + unseen[name]).alias(name))
+    return tokens.select("token", "share", *probabilities), unseen

@@ -1,6 +1,7 @@
 """Getting models and lookup tables to the tasks."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -18,6 +19,25 @@ BLOCK_ROWS = 4_096
 FILTER_WORDS = 2**20
 _BIT_SHIFTS = (46, 52, 58)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For the actions inside, let Spark free each one's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a Parquet table in the shared folder, with the shuffles that led to them no longer taking room."""
+    with discarding_shuffles(rows.sparkSession):
+        return files.write_table(rows, workspace.run_folder(rows.sparkSession, "table"))
+
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that returns what ``build`` makes, made once in each Python worker and kept there.

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.llm import kneser_ney
-from telegrid.llm.columns import or_empty, set_aside
-from telegrid.llm.likelihoods import with_log_likelihoods
-from telegrid.llm.sharing import join_matching
+from telegrid.llm.columns import or_empty, text_key
+from telegrid.llm.sharing import join_matching, stored
+from telegrid.llm.weight_table import HELD_ENTRIES
+from telegrid.workspace import broadcast_if_small
 
 THRESHOLD = 0.3
 LIKELIHOODS = ("ordinary_log_likelihood", "toxic_log_likelihood")
@@ -23,6 +24,8 @@ _BINS_PER_UNIT = 100
 # A weak prior on the intercept and the slope, which decides where there are too few labels to.
 _PRIOR, _PRIOR_PRECISION = np.array([-2.0, 2.0]), 0.25
 _FITTING_STEPS = 2_000
+# A text that both models find equally likely is not toxic, however many of the labelled ones are.
+_MOST_INTERCEPT = -2.0
 
 
 @dataclass(frozen=True)
@@ -34,25 +37,38 @@ class ToxicityModel:
     slope: float
 
 
-def train(documents: DataFrame, labels: DataFrame, max_entries: int = kneser_ney.MAX_ENTRIES) -> ToxicityModel:
+def train(
+    documents: DataFrame, labels: DataFrame, max_entries: int = HELD_ENTRIES, prior: float = kneser_ney.DIFFERENCE_PRIOR
+) -> ToxicityModel:
     """Fit on every document whose ``doc_id`` has a ``toxic`` label of 0 or 1; only its ``text`` is looked at.
 
     Null ids and other labels are ignored, and a document labelled both ways is toxic. Without examples of both
     classes the models agree and all texts get one score, which is below the threshold if none is toxic.
-    ``max_entries`` bounds what tasks hold of the models, and changes no score.
+    ``max_entries`` bounds what every task holds of the models, not their size; ``prior`` sets their smoothing.
     """
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("marked"))
     examples = join_matching(documents.select("doc_id", or_empty("text").alias("text")), verdicts, "doc_id")
     # Copies of a text fall on the same side, so none is calibrated on what the models have seen.
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-    models = kneser_ney.fit(examples.where(~calibrates), max_entries)
+    models = kneser_ney.fit(examples.where(~calibrates), max_entries, prior)
     histogram = (
-        with_log_likelihoods(examples.where(calibrates), models, LIKELIHOODS)
+        with_log_likelihoods(examples.where(calibrates), models)
         .groupBy(F.round(_difference() * _BINS_PER_UNIT) / _BINS_PER_UNIT)
         .agg(F.count_if("marked"), F.count_if(~F.col("marked")))
     )
-    return ToxicityModel(models, *_platt_scaling(*np.array(sorted(histogram.collect())).reshape(-1, 3).T))
+    intercept, slope = _platt_scaling(*np.array(sorted(histogram.collect())).reshape(-1, 3).T)
+    return ToxicityModel(models, min(intercept, _MOST_INTERCEPT), slope)
+
+
+def with_log_likelihoods(documents: DataFrame, models: kneser_ney.ModelPair) -> DataFrame:
+    """Add the mean log-probability of the tokens of ``text`` in each class, in place of any ``LIKELIHOODS``."""
+    found = _log_likelihoods(documents, models).hint("merge")
+    joined = documents.select(F.struct("*").alias("row"), _row_key(documents)).join(found, "key")
+    row = F.col("row")
+    for name in LIKELIHOODS:
+        row = row.withField(name, F.col(name))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def score(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -60,14 +76,30 @@ def score(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
     Columns of those names are replaced. Each row stands alone, and a null text scores as an empty one.
     """
-    probability = 1 / (1 + F.exp(-model.intercept - model.slope * _difference()))
-    scored = with_log_likelihoods(documents, model.models, LIKELIHOODS).withColumn("score", probability)
+    scored = with_log_likelihoods(documents, model.models).withColumn("score", _probability(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``score`` would not predict as toxic, with their columns unchanged."""
-    return score(set_aside(documents), model, threshold).where(F.col("predicted") == 0).select("row.*")
+    toxic = _log_likelihoods(documents, model.models).where(_probability(model) >= threshold).select("key")
+    rows = documents.select(F.struct("*").alias("row"), _row_key(documents))
+    return rows.join(broadcast_if_small(toxic), "key", "left_anti").select("row.*")
+
+
+def _log_likelihoods(documents: DataFrame, models: kneser_ney.ModelPair) -> DataFrame:
+    texts = documents.select(_row_key(documents), or_empty("text").alias("text"))
+    return stored(models.log_likelihoods(texts).toDF("key", *LIKELIHOODS))
+
+
+def _row_key(documents: DataFrame) -> Column:
+    """A ``key`` that stands for one text. Where there is a ``doc_id``, it spreads a text's copies over many keys."""
+    salt = F.hash("doc_id") if "doc_id" in documents.columns else F.lit(0)
+    return F.concat(text_key(), F.unhex(F.hex(salt.bitwiseAND(0xFFFF)))).alias("key")
+
+
+def _probability(model: ToxicityModel) -> Column:
+    return 1 / (1 + F.exp(-model.intercept - model.slope * _difference()))
 
 
 def _difference() -> Column:

@@ -1,18 +1,18 @@
+import math
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from telegrid.llm import kneser_ney, queries, toxicity
+from telegrid.llm import kneser_ney, queries, toxicity, weight_table
 from telegrid.llm.corpus import is_held_out, read_table
-from telegrid.llm.likelihoods import with_log_likelihoods
 from telegrid.workspace import small_table
+from tests.llm.plain_models import VOCABULARY, KneserNey
 from tests.llm.texts import awkward_rows, by_id, documents_of, prose, rows_of, with_clashes
 from tests.plain import auroc
 
-LABELS = "doc_id bigint, toxic int"
+LABELS, EXAMPLES = "doc_id bigint, toxic int", "text string, marked boolean"
 
 
 def example(seed, phrase):
@@ -37,61 +37,67 @@ def test_word_order_alone_can_make_a_text_toxic(spark, model):
     assert by_id(toxicity.score(documents_of(spark, texts), model), "predicted") == [1, 0] * 20
 
 
-def test_probabilities_follow_the_kneser_ney_formula(spark):
-    rows = [("a b", True)] * 60 + [("a c", True)] * 4 + [("a c", False)] * 64
-    models = kneser_ney.fit(small_table(spark, rows, "text string, marked boolean"))
-    keys, _ = kneser_ney.bigrams(pa.array(["a b"]))
-    # Both bigrams after "a" tell the classes apart. Of five distinct bigrams one ends in "b"; no token is telling.
-    continuation = (1 - 0.75) / 5
-    expected = [0.75 / 64 * continuation, (60 - 0.75) / 64 + 2 * 0.75 / 64 * continuation]
-    assert models.probabilities(keys)[1] == pytest.approx(expected, rel=1e-4)
-
-
-def test_each_model_is_a_distribution_after_any_context(spark):
-    rows = [(example(no, "turnip" if no % 3 else "sour grapes"), no % 3 == 0) for no in range(150)]
-    models = kneser_ney.fit(small_table(spark, rows, "text string, marked boolean"))
-    tokens, unseen = models.continuation.keys[:-1], np.array([2**32 - 1])
-    assert len(models.backoff.keys) > 1
-    for context in [*models.backoff.keys[:-1], *tokens[:3]]:
-        seen, rest = (models.probabilities(context << 32 | some).sum(axis=0, dtype=float) for some in (tokens, unseen))
-        assert seen + rest * (2**24 - len(tokens)) == pytest.approx([1, 1], abs=1e-4)
-
-
-def test_a_word_that_only_one_class_uses_is_still_possible_in_the_other(spark):
-    rows = [(example(no, "" if no % 3 else "turnip"), no % 3 == 0) for no in range(150)]
-    models = kneser_ney.fit(small_table(spark, rows, "text string, marked boolean"))
-    ordinary, marked = models.log_likelihoods(pa.array(["turnip"]))
-    assert -np.inf < ordinary < marked - 1
-
-
-@pytest.mark.parametrize(("max_entries", "shuffled"), [(0, True), (5, False)])
-def test_a_model_that_outgrows_memory_gives_the_same_likelihoods(spark, request, max_entries, shuffled):
-    rows = [(example(no, "turnip" if no % 3 else "sour grapes"), no % 3 == 0) for no in range(150)]
-    examples = small_table(spark, rows, "text string, marked boolean")
-    whole, divided = kneser_ney.fit(examples), kneser_ney.fit(examples, max_entries)
-    assert whole.rare is None
-    assert all(len(table.keys) <= max_entries + 1 for table in divided.tables)
-    n_entries = [sum(len(table.keys) - 1 for table in models.tables) for models in (whole, divided)]
-    assert n_entries[0] == n_entries[1] + divided.rare.count()
+def assert_plain_likelihoods(scored, rows):
+    models, found = [KneserNey(rows, marked) for marked in (False, True)], scored.collect()
+    expected = [[model.log_likelihood(row.text) for model in models] for row in found]
+    actual = [[row[name] for name in toxicity.LIKELIHOODS] for row in found]
+    assert np.array(actual) == pytest.approx(np.array(expected), abs=1e-6)
+
 
+def test_probabilities_follow_the_kneser_ney_formula(spark):
+    models = kneser_ney.fit(small_table(spark, [("a b", True), ("a b", False), ("c b", True), ("c b", False)], EXAMPLES))
+    # The classes agree. Of five distinct bigrams two end in "b", and one each in "a", "c" and the boundary.
+    once, twice = ((count - 0.75) / 5 + 0.75 * 4 / 5 / VOCABULARY for count in (1, 2))
+    seen = (1.25 + 1.5 * once) / 4 * (1.25 + 0.75 * twice) / 2 * (3.25 + 0.75 * once) / 4
+    unseen = 1.5 * twice / 4 * 0.75 * once / 4 * 0.75 * once / 2
+    found = by_id(toxicity.with_log_likelihoods(documents_of(spark, ["a b", "b a"]), models), *toxicity.LIKELIHOODS)
+    assert found == [pytest.approx((math.log(chance) / 3,) * 2) for chance in (seen, unseen)]
+
+
+@pytest.mark.parametrize("marked", [False, True])
+def test_each_model_is_a_distribution_after_any_context(marked):
+    model = KneserNey([(example(no, "turnip" if no % 3 else "sour grapes"), no % 3 == 0) for no in range(150)], marked)
+    for context in [None, (b"sour", False), "unknown", *list(model.continuations)[:20]]:
+        rest = model.probability(context, "unknown") * (VOCABULARY - len(model.continuations))
+        assert sum(model.probability(context, token) for token in model.continuations) + rest == pytest.approx(1)
+
+
+def test_the_given_documents_match_plain_models_with_every_entry(spark, corpus_dir, corpus_rows):
+    texts = dict(corpus_rows("documents", "doc_id", "text"))
+    rows = [(texts[doc_id], toxic == 1) for doc_id, toxic in corpus_rows("labels", "doc_id", "toxic")]
+    models, plain = kneser_ney.fit(small_table(spark, rows, EXAMPLES)), KneserNey(rows, marked=True)
+    assert (models.weights.n_held, models.weights.n_rare) == (len(plain.counts) + len(plain.continuations), 0)
+    assert_plain_likelihoods(toxicity.with_log_likelihoods(read_table(spark, corpus_dir, "documents"), models), rows)
+
+
+@pytest.mark.parametrize(("max_entries", "shuffled"), [(0, True), (500, False)])
+def test_a_model_that_outgrows_memory_gives_the_same_likelihoods(spark, request, monkeypatch, max_entries, shuffled):
+    monkeypatch.setattr(weight_table, "SHARD_ENTRIES", 1_000)
     if shuffled:
         request.getfixturevalue("no_broadcasts")
-    rows = [*awkward_rows(), (60, example("new", "sour grapes")), *[(61, example("new", "turnip"))] * 3]
-    documents = with_clashes(rows_of(spark, rows), "text_key", "ordinary", "level", "first")
-    scored = with_log_likelihoods(documents, divided, ("first", "second"))
-    assert scored.columns == [*documents.columns, "second"]
-    scored = scored.toPandas().fillna({"text": ""})
-    assert list(scored.text_key) == list(scored.ordinary) == ["mine"] * len(rows)
-    assert scored[["first", "second"]].to_numpy().T == pytest.approx(whole.log_likelihoods(pa.array(scored.text)))
-    likelier = dict(zip(scored.doc_id, scored["second"] > scored["first"], strict=True))
-    assert (likelier[60], likelier[61]) == (True, False)
+    examples = [(example(no, "turnip" if no % 3 else "sour grapes"), no % 3 == 0) for no in range(150)]
+    models, plain = kneser_ney.fit(small_table(spark, examples, EXAMPLES), max_entries), KneserNey(examples, True)
+    assert max_entries / 2 <= models.weights.n_held <= max_entries
+    assert models.weights.n_held + models.weights.n_rare == len(plain.counts) + len(plain.continuations)
+    assert models.weights.n_shards > 4
+
+    rows = [*awkward_rows(), (60, example("new", "sour grapes")), *[(61, example("new", "turnip"))] * 3, (62, "sour")]
+    documents = with_clashes(rows_of(spark, rows), "ordinary", "shard", "ordinary_log_likelihood")
+    scored = toxicity.with_log_likelihoods(documents, models)
+    assert scored.columns == [*documents.columns, "toxic_log_likelihood"]
+    assert_plain_likelihoods(scored, examples)
+    found = scored.collect()
+    assert [(row.key, row.ordinary) for row in found] == [("mine", "mine")] * len(rows)
+    leads = {row.doc_id: row.toxic_log_likelihood - row.ordinary_log_likelihood for row in found}
+    # A word that only one class uses is still possible in the other.
+    assert leads[61] < 0 < leads[60] < 1 < leads[62] < math.inf
 
 
 def test_toxic_rows_are_dropped_by_a_model_that_no_task_holds(spark):
     documents = documents_of(spark, [example(no, "sour turnip" if no % 4 == 0 else "") for no in range(200)])
     labels = small_table(spark, [(no, int(no % 4 == 0)) for no in range(160)], LABELS)
     model = toxicity.train(documents, labels, max_entries=0)
-    assert len(model.models.continuation.keys) == 1
+    assert model.models.weights.n_held == 0
     kept = toxicity.drop_toxic(documents, model)
     assert kept.columns == documents.columns
     assert by_id(kept, "doc_id") == [no for no in range(200) if no % 4]
