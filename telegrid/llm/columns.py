@@ -47,9 +47,9 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def count_below(bounds: Sequence[int], value: Column) -> Column:
+def count_below(bounds: Sequence, value: Column, kind: str = "bigint") -> Column:
     """How many of the ascending ``bounds`` are less than the value, by binary search; 0 for null."""
-    known, strides = array_literal(bounds, "bigint"), [2**bit for bit in reversed(range(len(bounds).bit_length()))]
+    known, strides = array_literal(bounds, kind), [2**bit for bit in reversed(range(len(bounds).bit_length()))]
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(known, passed + stride - 1) < value, passed + stride).otherwise(passed)
@@ -84,6 +84,17 @@ def matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
+def merged_spans(spans: Column) -> Column:
+    """The ``start`` and ``end`` of the stretches that spans cover, in order. Spans that touch count as one."""
+
+    def merged(ordered: Column, reach: Column) -> Column:
+        starts = F.filter(ordered["start"], lambda start, no: (no == 0) | (start > F.get(reach, no - 1)))
+        ends = F.filter(reach, lambda end, no: F.coalesce(F.get(ordered, no + 1)["start"] > end, F.lit(True)))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    return let(F.sort_array(spans), lambda known: let(_scan(known["end"], F.greatest), lambda ends: merged(known, ends)))
+
+
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """The text with its spans, sorted by ``start``, replaced. Spans that overlap or touch count as one."""
 

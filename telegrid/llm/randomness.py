@@ -3,9 +3,12 @@
 A word's encoding is taken to be the smallest alphabet that holds it. Four statistics are standard normal if its
 characters were drawn evenly and independently from that alphabet. Names, paths and prose miss by an amount that
 grows with their length, so a long word that fits well is unlikely to be one of them, while a short one proves
-little. That is the p-value, and a length-weighted Benjamini-Hochberg rule decides among a document's words.
+little. That is the p-value, and a length-weighted Benjamini-Hochberg rule decides among a document's words. Words
+whose length or shape rules out a significant p-value are no hypotheses (Tarone, 1990), and are not even tested.
 """
 
+import itertools
+import math
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -30,10 +33,33 @@ ENCODINGS = {
 # The least that each character of a word that is not random is assumed to add to the sum of squared statistics.
 MISFIT_PER_CHARACTER = 0.8
 
+# Abbreviations and model numbers of this length may fit perfectly. Beyond it the assumed misfit catches up at this pace.
+FREE_CHARACTERS, CATCH_UP_PER_CHARACTER = 10, 1.8
+
+# One run of digits or of letters, perhaps after a capital, misses so clearly that its p-value is above this.
+PLAIN_WORD, PLAIN_P_VALUE = "[A-Z]?[a-z]{1,256}+|[A-Z]{1,256}+|[0-9]{1,256}+", 0.1
+
+# The coefficients of Page's approximation of the standard normal distribution function, good to 0.0002.
+_LINEAR, _CUBIC = 1.5976, 0.070566
+
 # A long word is tested in blocks of 256 to 511 characters, as taking it apart needs many times its memory.
 _BLOCK = r".{256}(?=.{256})|.+"
 
 
+def testable_words(marks: str, rate: float) -> str:
+    """A pattern for the longest runs of letters, digits and these ``marks`` that could be significant at ``rate``."""
+    if not 0 < rate < 1:
+        raise ValueError("The false discovery rate must lie between 0 and 1.")
+
+    def can_pass(length: int) -> bool:
+        best = math.sqrt(CATCH_UP_PER_CHARACTER * max(length - FREE_CHARACTERS, 0))
+        return _LINEAR * best + _CUBIC * best**3 >= math.log(1 / rate - 1)
+
+    symbol, least_length = f"[A-Za-z0-9{_escaped((marks,))}]", next(filter(can_pass, itertools.count(1)))
+    not_plain = f"(?!(?:{PLAIN_WORD})(?!{symbol}))" if rate <= PLAIN_P_VALUE else ""
+    return f"(?<!{symbol})(?={symbol}{{{least_length}}}){not_plain}{symbol}++"
+
+
 def battery(word: Column) -> Column:
     """A word's ``encoding`` and its statistics ``uniformity``, ``groups``, ``runs`` and ``serial``.
 
@@ -59,7 +85,9 @@ def p_value(word: Column) -> Column:
 
     def from_blocks(blocks: Column) -> Column:
         found = total(F.transform(blocks, lambda block: let(battery(block), misfit)))
-        return _normal_below(F.sqrt(found) - F.sqrt(MISFIT_PER_CHARACTER * F.length(word) + 2 * F.size(blocks)))
+        if_short = CATCH_UP_PER_CHARACTER * F.greatest(F.length(word) - FREE_CHARACTERS, F.lit(0))
+        assumed = F.least(MISFIT_PER_CHARACTER * F.length(word) + 2 * F.size(blocks), if_short)
+        return _normal_below(F.sqrt(found) - F.sqrt(assumed))
 
     return F.coalesce(let(F.regexp_extract_all(word, F.lit(_BLOCK), 0), from_blocks), F.lit(1.0))
 
@@ -132,5 +160,4 @@ def _normalised(chi_squared: Column, freedom: Column) -> Column:
 
 
 def _normal_below(z: Column) -> Column:
-    """The standard normal distribution function, to within 0.0002 by Page's approximation."""
-    return let(z, lambda known: 1 / (1 + F.exp(-1.5976 * known - 0.070566 * known**3)))
+    return let(z, lambda known: 1 / (1 + F.exp(-_LINEAR * known - _CUBIC * known**3)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.llm import randomness
-from telegrid.llm.columns import let, matches, or_empty, replace_spans
+from telegrid.llm.columns import let, matches, merged_spans, or_empty, replace_spans
 
 FALSE_DISCOVERY_RATE = 0.05
 PLACEHOLDER = "<secret>"
@@ -20,16 +20,17 @@ _ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 _HEXADECIMAL = r"[0-9a-f]{24,}"
 _LEAST_ASSIGNED = 6
 
-# Words of any encoding that are long enough to test.
-_CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+# What the encodings have beside letters and digits. The same marks also join a key to a path or a prefix.
+_MARKS = ("+/", "-_")
 
 
 def find_secrets(documents: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each one in ``text``, by start and then by kind.
 
     Of an assignment, the span is the value. Spans of one kind never overlap, but those of different kinds may.
-    ``random`` spans are those that ``randomness`` discovers among all the long words of the document, with at
-    most ``rate`` of them expected to be false, whether or not a pattern finds them too.
+    ``random`` spans cover the words that ``randomness`` discovers in the document, with at most ``rate`` of them
+    expected to be false, whether or not a pattern finds them too. The text is read as words of letters and digits,
+    and again with each encoding's marks, so a key is found both inside a path and across its own marks.
 
     A column named ``secrets`` is replaced. Each row stands alone; a null or empty text has no secrets.
     """
@@ -62,16 +63,34 @@ def _secrets(text: Column, rate: float) -> Column:
         p_value = randomness.p_value(match["value"])
         return F.struct(p_value.alias("p_value"), whole(match).alias("weight"), match["end"].alias("end"))
 
+    def extent(word: Column) -> Column:
+        return F.struct((word["end"] - word["weight"]).alias("start"), word["end"].alias("end"))
+
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["rank"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     assignments = F.filter(matches(text, _ASSIGNMENT), lambda match: assigned(match) >= _LEAST_ASSIGNED)
-    discovered = randomness.discoveries(F.transform(matches(text, _CANDIDATE), tested), rate)
+    discovered = F.transform(randomness.discoveries(F.transform(_words(text, rate), tested), rate), extent)
     found = F.concat(
         spans(assignments, "assign", assigned),
         spans(matches(text, _ACCESS_KEY), "access", whole),
         spans(matches(text, _HEXADECIMAL), "hex", whole),
-        spans(discovered, "random", lambda word: word["weight"]),
+        spans(merged_spans(discovered), "random", lambda span: span["end"] - span["start"]),
     )
     return F.transform(F.sort_array(found), named)
+
+
+def _words(text: Column, rate: float) -> Column:
+    """The ``value`` and ``end`` of each testable word of every reading, once. Only one search covers the whole text."""
+    readings = [randomness.testable_words("", rate)]
+    readings += [f"(?<![A-Za-z0-9])(?=[A-Za-z0-9]*+[{one}]){randomness.testable_words(one, rate)}" for one in _MARKS]
+
+    def words_in(stretch: Column) -> Column:
+        def placed(start: Column) -> Column:
+            found = F.concat(*(matches(stretch["value"], reading) for reading in readings))
+            return F.transform(found, lambda word: word.withField("end", start + word["end"]))
+
+        return let(stretch["end"] - F.length(stretch["value"]), placed)
+
+    return F.flatten(F.transform(matches(text, randomness.testable_words("".join(_MARKS), rate)), words_in))
