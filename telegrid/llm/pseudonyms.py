@@ -8,22 +8,33 @@ they are punctuated, different values never collide, and the holder of the secre
 The secret appears in query plans. Keep those private, or mask it with ``spark.sql.redaction.string.regex``.
 """
 
+import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telegrid.llm.columns import let, with_fields
+from telegrid.functions.arrays import array_literal
+from telegrid.llm.columns import count_below, let, with_fields
 
 FEISTEL_STEPS = 10
 
-# Dates are permuted within the 17 * 4297 days of the years 1900 to 2099.
-_FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
+# The calling codes of one and two digits other than +1. All the rest have three.
+_CALLING_CODE = r"7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+# How many digits usually follow the calling codes of countries whose numbers have one length.
+_NATIONAL_DIGITS = {
+    8: "45 47 65 852",
+    9: "27 31 33 34 40 41 48 56 61 351 380 420",
+    10: "7 30 44 52 57 90 91",
+}
 
-# The ranges of characters that stand in for each other in a mailbox name.
-_ALPHABETS = ("09", "az", "AZ", "ÀÖ", "ØÞ", "ßö", "øÿ", "Āž", "αω", "АЯ", "ая")
+# A day that its month lacks is enciphered again. One in thirty is, so this many times leave nothing to chance.
+_DATE_WALKS = 32
+# A shorter stretch of letters of one case is part of an alphabet in which capital and small letters alternate.
+_LEAST_CASE_LETTERS = 7
 
 Cipher = Callable[[Column, Column], Column]
 
@@ -73,16 +84,50 @@ def _luhn_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(weighted, F.lit(0), lambda sum_, one: sum_ + one - 9 * (one > 9).cast("int")), F.lit(10))
 
 
+def _card_digits(value: Column) -> Column:
+    return F.split(_digits_of(value), "").cast("array<int>")
+
+
+def _passes_luhn(digits: Column) -> Column:
+    return _luhn_digit(F.slice(digits, 1, F.size(digits) - 1)) == F.element_at(digits, -1)
+
+
 def _card(value: Column, cipher: Cipher) -> Column:
-    """Keeps the first digit, which tells the network, and gets a new check digit."""
+    """Keeps the first two digits, which tell the network, and gets a new check digit."""
 
     def permuted(digits: Column) -> Column:
-        inner = F.size(digits) - 2
-        body = F.concat(F.slice(digits, 1, 1), cipher(F.slice(digits, 2, inner), F.array_repeat(F.lit(10), inner)))
+        inner = F.size(digits) - 3
+        body = F.concat(F.slice(digits, 1, 2), cipher(F.slice(digits, 3, inner), F.array_repeat(F.lit(10), inner)))
         checked = let(body, lambda known: _joined(F.array_append(known, _luhn_digit(known))))
-        return F.when(_luhn_digit(F.slice(digits, 1, inner + 1)) == digits[inner + 1], _with_digits(value, checked))
+        return F.when(_passes_luhn(digits), _with_digits(value, checked))
+
+    return let(_card_digits(value), permuted)
+
+
+def _cut_at_cards(value: Column) -> Column:
+    """A match in pieces. Of a row of four-digit groups, any four in a row are tried, and each card is a piece.
+
+    Where valid numbers overlap, those that do not begin with a year go first, and among those the leftmost.
+    """
+
+    def pieces(row: Column) -> Column:
+        def part(group: Column, length: int, skipped: int = 0) -> Column:
+            return F.substring(row, 5 * group + skipped + 1, F.lit(length)).cast("string")
+
+        def rated(four: Column) -> Column:
+            is_card = F.when(four.rlike(f"^(?:{_CARD})$"), let(_card_digits(four), _passes_luhn))
+            return F.when(is_card, F.when(four.rlike(f"^{_YEAR}"), "y").otherwise("c")).otherwise("-")
+
+        def piece(mark: Column, group: Column) -> Column:
+            card = F.array(part(group, 19), part(group, 1, skipped=19))
+            return F.when(mark == "C", card).when(mark == "_", F.array()).otherwise(F.array(part(group, 5)))
 
-    return let(F.split(_digits_of(value), "").cast("array<int>"), permuted)
+        groups = F.sequence(F.lit(0), (F.length(row) / 5).cast("int"))
+        ratings = _joined(F.transform(groups, lambda group: let(part(group, 19), rated)))
+        chosen = F.regexp_replace(F.regexp_replace(ratings, "c...", "C___"), "y[y-]{3}", "C___")
+        return F.flatten(F.transform(F.split(chosen, ""), piece))
+
+    return F.when(value.rlike(f"^{_GROUPS}$"), let(value.cast("binary"), pieces)).otherwise(F.array(value))
 
 
 def _north_american_phone(value: Column, cipher: Cipher) -> Column:
@@ -97,11 +142,12 @@ def _north_american_phone(value: Column, cipher: Cipher) -> Column:
 
 
 def _international_phone(value: Column, cipher: Cipher) -> Column:
-    """Keeps the first two digits, which tell the region."""
+    """The calling code stays."""
     digits = _digits_of(value)
-    rest = F.split(F.substr(digits, F.lit(3)), "")
-    permuted = _joined(cipher(rest, F.array_repeat(F.lit(10), F.length(digits) - 2)))
-    return _with_digits(value, F.concat(F.substring(digits, 1, 2), permuted))
+    code = F.regexp_extract(digits, _CALLING_CODE, 0)
+    national = F.split(F.substr(digits, F.length(code) + 1), "")
+    permuted = let(national, lambda known: _joined(cipher(known, F.array_repeat(F.lit(10), F.size(known)))))
+    return _with_digits(value, F.concat(code, permuted))
 
 
 def _social_security_number(value: Column, cipher: Cipher) -> Column:
@@ -121,24 +167,66 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
     return F.when(valid, _joined(cipher(octets, F.lit([256] * 4)), "."))
 
 
-def _date(layout: str) -> Callable[[Column, Cipher], Column]:
-    def permuted(value: Column, cipher: Cipher) -> Column:
-        rows, columns = _DAY_RADICES
-        day = F.datediff(F.try_to_timestamp(value, F.lit(layout)), F.lit(_FIRST_DAY))
-        digits = cipher(F.array(F.floor(day / columns), day % columns), F.lit([rows, columns]))
-        moved = let(digits, lambda new: F.date_add(F.lit(_FIRST_DAY), new[0] * columns + new[1]))
-        return F.when(day.isNotNull(), F.date_format(moved, layout))
+def _is_real(date: Column) -> Column:
+    last_day = F.when(date[1].between(1, 12), F.dayofmonth(F.last_day(F.make_date(date[0], date[1], F.lit(1)))))
+    return date[2].between(1, F.zeroifnull(last_day))
+
 
-    return permuted
+def _date(value: Column, cipher: Cipher) -> Column:
+    """Month and day stay below 10, from 10 to 12 or above that, so a date keeps its length and its reading.
+
+    Before the year, the day comes first if dots separate them or if it cannot be a month.
+    """
+    fields = F.split(value, "[-/.]")
+    numbers = fields.cast("array<int>")
+    day_first = value.contains(".") | (numbers[0] > 12)
+    order = F.when(numbers[0] > 99, "ymd").when(day_first, "dmy").otherwise("mdy")
+
+    def permuted(date: Column) -> Column:
+        month, day = date[1], date[2]
+        least_day, n_days = F.when(day < 10, 1).when(day < 13, 10), F.when(day < 10, 9).when(day < 13, 3)
+        least = F.array(F.lit(1900), F.when(month < 10, 1).otherwise(10), least_day.otherwise(13))
+        radices = F.array(F.lit(200), F.when(month < 10, 9).otherwise(3), n_days.otherwise(19))
+
+        def walk(reached: Column, step: Column) -> Column:
+            digits = cipher(F.zip_with(reached, least, lambda part, lowest: part - lowest), radices)
+            moved = F.zip_with(digits, least, lambda digit, lowest: digit + lowest)
+            return F.when((step > 1) & _is_real(reached), reached).otherwise(moved)
+
+        return F.when(_is_real(date), F.aggregate(F.sequence(F.lit(1), F.lit(_DATE_WALKS)), date, walk, written))
+
+    def written(date: Column) -> Column:
+        def field(old: Column, name: Column) -> Column:
+            return F.lpad(date[F.position(name, F.lit("ymd")) - 1].cast("string"), F.length(old), "0")
+
+        return _with_digits(value, _joined(F.zip_with(fields, F.split(order, ""), field)))
+
+    return let(F.array(*(numbers[F.position(F.lit(name), order) - 1] for name in "ymd")), permuted)
+
+
+@cache
+def alphabets() -> list[range]:
+    """The code points that stand in for each other: the digits, and each stretch of consecutive letters of one case.
+
+    They come from Unicode 3.2, which is frozen, so no upgrade changes a pseudonym.
+    """
+    found, follows_short = [range(ord("0"), ord("9") + 1)], False
+    for category, stretch in groupby(range(0x30000), lambda code: unicodedata.ucd_3_2_0.category(chr(code))):
+        codes, is_letter = list(stretch), category.startswith("L")
+        is_short = is_letter and len(codes) < _LEAST_CASE_LETTERS
+        if is_letter:
+            found.append(range(found.pop().start if is_short and follows_short else codes[0], codes[-1] + 1))
+        follows_short = is_short
+    return found
 
 
 def _mailbox(value: Column, cipher: Cipher) -> Column:
     """The name before the @ of an address. Each letter or digit stays in its alphabet; all else stays as it is."""
-    alphabets = F.lit([[ord(first), ord(last) - ord(first) + 1] for first, last in _ALPHABETS])
+    known = array_literal([[alphabet.start, len(alphabet)] for alphabet in alphabets()], "array<int>")
 
     def alphabet_of(code: Column) -> Column:
-        holding = F.filter(alphabets, lambda alphabet: code.between(alphabet[0], alphabet[0] + alphabet[1] - 1))
-        return F.coalesce(F.get(holding, 0), F.array(code, F.lit(1)))
+        nearest = F.get(known, count_below([alphabet.start for alphabet in alphabets()], code + 1) - 1)
+        return let(nearest, lambda one: F.when(code < one[0] + one[1], one).otherwise(F.array(code, F.lit(1))))
 
     def permuted(codes: Column, own: Column) -> Column:
         digits = F.zip_with(codes, own, lambda code, alphabet: code - alphabet[0])
@@ -159,51 +247,66 @@ class Kind:
     pseudonym: Callable[[Column, Cipher], Column]
 
 
+def _international_pattern() -> str:
+    """A number ends at its country's length or, failing that, before a short group that follows a long one."""
+    digit, trailing = r"(?:[ -]?\d)", r"(?<=\d{4}) \d\d?(?!\d)"
+    by_length = (f"(?:{codes.replace(' ', '|')}){digit}{{{length}}}" for length, codes in _NATIONAL_DIGITS.items())
+    return rf"\+(?:{'|'.join(by_length)}|[2-9]{digit}{{7}}(?:(?!{trailing}){digit}){{0,7}})"
+
+
 _YEAR = r"(?:19|20)\d\d"
+_CARD = r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -](?:\d{5}|\d{4}(?!(?:[ -]\d{4}){3})))"
+_GROUPS = r"\d{4}(?:[ -]\d{4}(?![-/.]\d\d?[-/.]\d\d?(?!\d))){3,}"
+_DATE = "|".join(rf"{_YEAR}[{mark}]\d\d?[{mark}]\d\d?|\d\d?[{mark}]\d\d?[{mark}]{_YEAR}" for mark in "-/.")
 NUMBERS = (
-    Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    Kind("card", _CARD, _card),
     Kind("phone", r"(?:1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}", _north_american_phone),
     Kind("phone", r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}", _north_american_phone),
-    Kind("international_phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
+    Kind("international_phone", _international_pattern(), _international_phone),
     Kind("social_security_number", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Kind("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    Kind("date", rf"{_YEAR}-\d\d-\d\d", _date("yyyy-MM-dd")),
-    Kind("date", rf"\d\d/\d\d/{_YEAR}", _date("MM/dd/yyyy")),
-    Kind("date", rf"\d\d\.\d\d\.{_YEAR}", _date("dd.MM.yyyy")),
+    Kind("date", _DATE, _date),
 )
 
 _NUMBER = (
     r"(?=[\d(+])(?<![A-Za-z\d])(?<!\d\.)"
-    f"(?:{'|'.join(kind.pattern for kind in NUMBERS)})"
+    f"(?:{'|'.join([_GROUPS, *(kind.pattern for kind in NUMBERS)])})"
     r"(?:(?![A-Za-z\d]|\.\d)|(?=T\d\d:))"
 )
-_MAILBOX = Kind("email", r"[\p{L}\d._%+-]{1,64}+", _mailbox)
-_ADDRESS = rf"(?<![\p{{L}}\d._%+-]){_MAILBOX.pattern}(?=@[\p{{L}}\d-]++\.[\p{{L}}\d])"
+
+# Thai, Japanese and Chinese put no space before an address, so a Latin letter after one of theirs begins the name.
+_IN_NAME, _NEW_NAME = r"[\p{L}\p{M}\d._%+-]", r"(?<=[\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF])(?=[A-Za-z])"
+_MAILBOX = Kind("email", f"{_IN_NAME}(?:(?!{_NEW_NAME}){_IN_NAME})*+", _mailbox)
+_ADDRESS = rf"(?:(?<!{_IN_NAME})|{_NEW_NAME}){_MAILBOX.pattern}(?=@[\p{{L}}\d-]++\.[\p{{L}}\d])"
 
 
 def pseudonymize(documents: DataFrame, secret: str, *, reverse: bool = False) -> DataFrame:
-    """Replace personal data in ``text``, and add ``replaced``, the name of the kind of each replacement.
+    """Replace personal data in ``text``, and add ``replaced``, the name of the kind of each value that changed.
 
     The kinds are card, telephone and social security numbers, IPv4 addresses, dates from 1900 to 2099, and the
-    mailbox names of email addresses. What only looks like one, such as a card number with a wrong check digit or
-    30 February, stays. ``reverse`` turns pseudonyms back into the values they stand for.
+    mailbox names of email addresses, of any length and script. What only looks like one, such as a card number with
+    a wrong check digit or 30 February, stays. So, by chance, may a very short value such as a name of one letter.
+
+    ``reverse`` turns pseudonyms back into the values they stand for. It can mistake a card that has further groups
+    of four digits next to it, if one of them makes another valid number with three groups of the pseudonym.
 
     A column named ``replaced`` is overwritten. Each row stands alone; a null text stays null, with no kinds.
     """
     if not secret:
         raise ValueError("Pseudonyms need a secret.")
-    passes = [(_NUMBER, NUMBERS, ""), (_ADDRESS, [_MAILBOX], "@")]
+    passes = [(_NUMBER, _cut_at_cards, NUMBERS, ""), (_ADDRESS, F.array, [_MAILBOX], "@")]
     result = F.struct("text", F.array().cast("array<string>").alias("replaced"))
-    for pattern, kinds, needle in reversed(passes) if reverse else passes:
-        result = let(result, _Pass(pattern, kinds, needle, secret, reverse).apply)
+    for search in reversed(passes) if reverse else passes:
+        result = let(result, _Pass(*search, secret, reverse).apply)
     return with_fields(documents, result, "replaced", "text")
 
 
 @dataclass(frozen=True)
 class _Pass:
-    """One search for a ``pattern`` whose matches are of some ``kinds``, in texts that contain the ``needle``."""
+    """One search, in texts that contain the ``needle``, for matches that are ``cut`` into values of some ``kinds``."""
 
     pattern: str
+    cut: Callable[[Column], Column]
     kinds: Sequence[Kind]
     needle: str
     secret: str
@@ -213,11 +316,14 @@ class _Pass:
         text = before["text"]
 
         def rewritten(found: Column) -> Column:
-            pieces = F.zip_with(F.split(text, self.pattern), found["value"], lambda gap, new: F.concat_ws("", gap, new))
-            replaced = F.concat(before["replaced"], F.array_compact(found["kind"]))
+            pieces = F.zip_with(F.split(text, self.pattern), found, lambda gap, new: F.concat_ws("", gap, new["value"]))
+            replaced = F.concat(before["replaced"], F.array_compact(F.flatten(found)["kind"]))
             return F.when(F.size(found) > 0, F.struct(_joined(pieces).alias("text"), replaced.alias("replaced")))
 
-        found = F.transform(F.regexp_extract_all(text, F.lit(self.pattern), 0), lambda value: self._replacement(value))
+        def replacements(match: Column) -> Column:
+            return F.transform(self.cut(match), lambda value: self._replacement(value))
+
+        found = F.transform(F.regexp_extract_all(text, F.lit(self.pattern), 0), replacements)
         return F.coalesce(F.when(text.contains(self.needle), let(found, rewritten)), before)
 
     def _replacement(self, value: Column) -> Column:
@@ -229,6 +335,6 @@ class _Pass:
                 return let(radices, lambda known: feistel(digits, known, self.secret, kind.name, reverse=self.reverse))
 
             new = F.when(value.rlike(f"^(?:{kind.pattern})$"), kind.pseudonym(value, cipher))
-            return let(new, lambda known: F.when(known.isNotNull(), described(known, kind.name)))
+            return let(new, lambda known: F.when(known != value, described(known, kind.name)))
 
         return F.coalesce(*map(attempt, self.kinds), described(value, None))

@@ -1,5 +1,7 @@
 """Each operator with its standard settings over a whole corpus folder, reduced to columns that are easy to compare."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +61,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with pseudonyms for personal data. They protect nothing unless ``SECRET_SETTING`` is set."""
-    rewritten = pseudonymize(read_table(spark, data_dir, "documents"), spark.conf.get(SECRET_SETTING, PUBLIC_SECRET))
+    secret = spark.conf.get(SECRET_SETTING, PUBLIC_SECRET)
+    if secret == PUBLIC_SECRET:
+        logging.getLogger(__name__).warning("Anyone can reverse these pseudonyms. Set %s to a secret.", SECRET_SETTING)
+    rewritten = pseudonymize(read_table(spark, data_dir, "documents"), secret)
     return rewritten.select("doc_id", "text", F.size("replaced").cast("bigint").alias("n_replaced"))
 
 

@@ -1,8 +1,9 @@
 """All numbers, addresses and secrets here are made up for the tests."""
 
 import ipaddress
+import random
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from telegrid.llm import queries
 from telegrid.llm.pseudonyms import feistel, pseudonymize
 from tests.llm.plain import passes_luhn
+from tests.llm.plain_pseudonyms import pseudonym
 from tests.llm.texts import assert_native, awkward_rows, by_id, documents_of, rows_of, with_clashes
 
 SECRET = "made-up secret"
@@ -23,14 +25,23 @@ VALID = {
     "202.555.0143": ("phone", re.compile(r"[2-9]\d\d\.[2-9]").match),
     "+1 (017) 555-0143": ("phone", re.compile(r"\+1 \([01]").match),
     "+44 20 7946 0958": ("international_phone", re.compile(r"\+44 ").match),
+    "+49 30 123456": ("international_phone", re.compile(r"\+49 ").match),
+    "+353 1 234 5678": ("international_phone", re.compile(r"\+353 ").match),
     "123-45-6789": ("social_security_number", re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)").match),
     "192.0.2.17": ("ip_address", ipaddress.ip_address),
     "2000-02-29": ("date", lambda text: datetime.strptime(text, "%Y-%m-%d")),
     "02/29/2000": ("date", lambda text: datetime.strptime(text, "%m/%d/%Y")),
     "29.02.2000": ("date", lambda text: datetime.strptime(text, "%d.%m.%Y")),
+    "25/12/1990": ("date", lambda text: datetime.strptime(text, "%d/%m/%Y")),
+    "1990-12-25": ("date", lambda text: datetime.strptime(text, "%Y-%m-%d")),
+    "5/6/1990": ("date", lambda text: datetime.strptime(text, "%m/%d/%Y")),
+    "06.05.1990": ("date", lambda text: datetime.strptime(text, "%d.%m.%Y")),
     "1900-01-01": ("date", lambda text: "1900" <= text < "2100"),
     "2099-12-31": ("date", lambda text: "1900" <= text < "2100"),
     "Zoë.doe+7@mail.example.org": ("email", re.compile(r"[A-Z][a-z][ß-ö]\.[a-z]{3}\+\d@mail\.example\.org$").match),
+    "田中@example.org": ("email", re.compile(r"[\u4E00-\u9FA5]{2}@").match),
+    "محمد@example.org": ("email", re.compile(r"[\u0621-\u064A]{4}@").match),
+    "x" * 70 + "@example.org": ("email", re.compile(r"[a-z]{70}@").match),
 }
 LOOK_ALIKES = [
     *("4111111111111112", "41111111111111111111", "id4111111111111111", "666-45-6789", "123-00-6789"),
@@ -64,6 +75,29 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert digits["4111111111111111"] == digits["4111 1111 1111 1111"]
     assert digits["+1 (202) 555-0143"] == "1" + digits["202.555.0143"]
     assert len({VALID[day][1](pseudonyms[day][0]) for day in ("2000-02-29", "02/29/2000", "29.02.2000")}) == 1
+    for days in (("25/12/1990", "1990-12-25"), ("5/6/1990", "06.05.1990")):
+        assert len({VALID[day][1](pseudonyms[day][0]) for day in days}) == 1
+
+
+def test_values_get_the_plain_pseudonym_whatever_surrounds_them(spark):
+    chance, card = random.Random(0), "4111 1111 1111 1111"
+    kinds = {value: kind for value, (kind, _) in VALID.items()}
+    kinds |= {str(date(1900, 1, 1) + timedelta(days)): "date" for days in range(0, 73_049, 61)}
+    new = {value: pseudonym(value, kind, SECRET) for value, kind in kinds.items()} | {one: one for one in LOOK_ALIKES}
+    assert len(set(new.values())) == len(new)
+    cases = [(f"paid {year} {{}} ok", [card]) for year in range(2015, 2035)]
+    cases += [("{} {} 0001", [card, card]), ("0001 0002 0003 {}", ["2000-02-29"]), ("0000 " * 30_000 + "{}", [card])]
+    cases += [("{} 12 people", [phone]) for phone in ("+44 20 7946 0958", "+49 30 123456", "+353 1 234 5678")]
+    cases += [("{} 2024", ["+44 20 7946 0958"]), ("请联系{}", ["Zoë.doe+7@mail.example.org"])]
+    cases += [("{}, é {}\n{}", [value, *chance.sample([*VALID, *LOOK_ALIKES], 2)]) for value in kinds]
+    found = by_id(pseudonymize(documents_of(spark, [form.format(*values) for form, values in cases]), SECRET), "text")
+    assert found == [form.format(*map(new.get, values)) for form, values in cases]
+
+
+def test_a_value_that_stays_is_not_reported(spark):
+    texts = [f"{name}@example.org" for name in ["_", "-.-", *"abcdefghijklmnopqrstuvwxyz0123456789"]]
+    found = by_id(pseudonymize(documents_of(spark, texts), SECRET), "text", "replaced")
+    assert [kinds for _, kinds in found] == [["email"] * (new != old) for old, (new, _) in zip(texts, found, strict=True)]
 
 
 def test_the_network_permutes_its_whole_domain_and_depends_on_the_secret(spark):
@@ -91,12 +125,15 @@ def test_no_rows_and_no_secret(spark):
         pseudonymize(documents_of(spark, []), "")
 
 
-def test_the_given_documents_lose_their_personal_data_and_nothing_else(spark, corpus_dir, corpus_rows):
+def test_the_given_documents_lose_their_personal_data_and_nothing_else(spark, corpus_dir, corpus_rows, caplog):
     personal = re.compile(r"\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+|\b[\w.]+@")
     rewritten, n_found = dict(queries.pseudonymized_documents(spark, corpus_dir).select("doc_id", "text").collect()), 0
     for doc_id, text in corpus_rows("documents", "doc_id", "text"):
         assert personal.split(rewritten[doc_id]) == personal.split(text)
         for old, new in zip(personal.findall(text), personal.findall(rewritten[doc_id]), strict=True):
             assert (old != new) == (not old.isdigit() or (passes_luhn(old) and old[0] in "23456"))
+            kind = "card" if old.isdigit() else "email" if "@" in old else "phone" if "+" in old else "ip_address"
+            assert new in (old, pseudonym(old, kind, queries.PUBLIC_SECRET))
             n_found += 1
     assert n_found > 20
+    assert queries.SECRET_SETTING in caplog.text
