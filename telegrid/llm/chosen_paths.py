@@ -53,10 +53,11 @@ def runs_for(threshold: float, recall: float) -> int:
 
 
 def candidate_clusters(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """The ``key`` and ``cluster`` of every set that may have a similar one; similar sets share their cluster.
+    """The ``key``, ``cluster`` and ascending ``buckets`` of every set that may have a similar one.
 
-    ``sets`` is a checkpoint with a unique binary ``key`` and the ``tokens`` and ``sketch`` of ``signatures``.
-    Candidate pairs are never listed: a bucket passes on only enough of them to connect its sets.
+    Similar sets share a bucket, and a cluster is all that buckets connect. ``sets`` is a checkpoint with a unique
+    binary ``key`` and the ``tokens`` and ``sketch`` of ``signatures``. Candidate pairs are never listed: a bucket
+    passes on only enough of them to connect its sets, and each connected part counts as a bucket of its own.
     """
     least_agreeing = math.ceil(TOKENS * threshold - _SLACK_DEVIATIONS * math.sqrt(TOKENS * threshold * (1 - threshold)))
     small, dense = _leaves(sets, threshold, runs_for(threshold, recall), max(least_agreeing, 1))
@@ -68,11 +69,12 @@ def candidate_clusters(sets: DataFrame, threshold: float, recall: float) -> Data
         .join(sets.select("key", "sketch"), "key")
         .repartition("path")
         .sortWithinPartitions("path")
-        .mapInArrow(partial(_brute_force, least_agreeing), "node binary, other binary")
+        .mapInArrow(partial(_brute_force, least_agreeing), "node binary, other binary, path bigint")
     )
     edges = materialize(reduce(DataFrame.union, dense, found))
-    nodes = edges.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    return connected_components(nodes, edges).toDF("key", "cluster")
+    ends = edges.select(F.explode(F.array("node", "other")).alias("node"), F.xxhash64("path", "other").alias("bucket"))
+    nodes = materialize(ends.groupBy("node").agg(F.sort_array(F.collect_set("bucket")).alias("buckets")))
+    return connected_components(nodes, edges.drop("path")).join(nodes, "node").toDF("key", "cluster", "buckets")
 
 
 def _leaves(sets: DataFrame, threshold: float, runs: int, least_agreeing: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -91,7 +93,7 @@ def _leaves(sets: DataFrame, threshold: float, runs: int, least_agreeing: int) -
         large = join_side(large.drop("size"), size)
         small.append(children.select("path", "key").join(large, "path", "left_anti"))
         crowded = materialize(children.join(large, "path")).coalesce(max(cores, n_members // _MEMBERS_PER_TASK))
-        dense.append(crowded.where(F.col("hub").isNotNull()).select("key", "hub"))
+        dense.append(crowded.where(F.col("hub").isNotNull()).select("key", "hub", "path"))
         if not n_open:
             break
         members = crowded.where(F.col("hub").isNull()).drop("hub")
@@ -145,4 +147,5 @@ def _brute_force(least_agreeing: int, batches: Iterator[pa.RecordBatch]) -> Iter
             if len(alike):
                 root = least_reachable(len(root), root[alike], root[alike + distance])[root]
         linked = np.flatnonzero(root != everyone)
-        yield pa.record_batch({"node": members["key"].take(linked), "other": members["key"].take(root[linked])})
+        ends = {"node": members["key"].take(linked), "other": members["key"].take(root[linked])}
+        yield pa.record_batch({**ends, "path": members["path"].take(linked)})

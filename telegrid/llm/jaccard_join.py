@@ -1,7 +1,7 @@
 """The n-gram Jaccard self-join: which documents share most of their runs of words.
 
 Equal texts are collapsed first, so a group of copies costs as much as one text. ``chosen_paths`` proposes
-clusters, and ``set_links`` settles every pair inside them on the whole shingle sets, so no link is false.
+buckets, and ``set_links`` settles every pair inside them on the whole shingle sets, so no link is false.
 """
 
 from functools import partial
@@ -76,7 +76,7 @@ def _linked_texts(documents: DataFrame, threshold: float, shingle_words: int, re
         join_matching(keyed, candidates, "key")
         .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
         .dropDuplicates(["key"])
-        .select("cluster", "key", "weight", F.array_distinct(shingled).alias("elements"))
+        .select("cluster", "buckets", "key", "weight", F.array_distinct(shingled).alias("elements"))
     )
     links = materialize(exact_links(materialize(sets), threshold))
 

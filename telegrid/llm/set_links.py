@@ -3,8 +3,9 @@
 A large cluster is described by its centre, the elements that most of its sets hold, and each set by where it
 differs from that. Elements that no other set holds need only be counted, so sets that are otherwise alike, such
 as pages from one template, become one *profile*. Jaccard distance is a metric, so the *core* of profiles within
-half the allowed distance of the centre is all linked without one comparison. Every other pair of profiles is
-compared in a tile of two bounded blocks.
+half the allowed distance of the centre is all linked without one comparison. Other pairs of profiles are compared
+in tiles of two bounded blocks: a compact cluster as a whole, and a sprawling one, such as a chain of revisions,
+bucket by bucket. There a pair counts in the first bucket that it shares, and the work follows the candidates.
 """
 
 import math
@@ -26,18 +27,22 @@ BLOCK_SETS, BLOCK_ELEMENTS = 1_024, 2**18
 
 _LEAST_BLOCK_SETS = 64
 _MATRIX_CELLS = 2**22
+# Handing a profile to one more tile costs about as much as this many comparisons.
+_HANDOVER_PAIRS = 64
 
 
 def exact_links(sets: DataFrame, threshold: float) -> DataFrame:
     """Rows of ``key``, ``n_links`` and ``other`` for the sets that have a similar one in their cluster.
 
-    ``sets`` is a checkpoint of ``cluster``, a unique ``key``, distinct ``elements`` and a ``weight``. A key's
-    ``n_links`` add up to the weight of the sets it is linked with. The edges from ``key`` to ``other`` connect
-    exactly the sets that chains of links connect.
+    ``sets`` is a checkpoint of ``cluster``, ascending ``buckets``, a unique ``key``, distinct ``elements`` and a
+    ``weight``. Profiles are compared at least if their first sets share a bucket. A key's ``n_links`` add up to the
+    weight of the sets it is linked with. The edges from ``key`` to ``other`` connect exactly the sets that chains
+    of links connect.
     """
     members = materialize(_profiled(sets, threshold))
     alike = members.groupBy("cluster", "profile", "size", "n_changes", "changes", "in_core")
-    profiles = materialize(alike.agg(F.min("key").alias("key"), F.sum("weight").alias("weight")))
+    first = F.min("key").alias("key"), F.min_by("buckets", "key").alias("buckets")
+    profiles = materialize(alike.agg(*first, F.sum("weight").alias("weight")))
     links = materialize(_profile_links(profiles, threshold))
     totals = links.groupBy("profile", F.col("key").alias("other")).agg(F.sum("n_links").alias("n_links"))
 
@@ -78,7 +83,7 @@ def _profiled(sets: DataFrame, threshold: float) -> DataFrame:
         .join(private.hint("merge"), ["cluster", "holder"], "left")
         .withColumns({"changes": shareable, "n_changes": F.size("changes")})
         .select(
-            *("cluster", "key", "weight", "size", "n_changes", "changes"),
+            *("cluster", "buckets", "key", "weight", "size", "n_changes", "changes"),
             (is_centred & (distance < (1 - threshold) / 2)).alias("in_core"),
             F.when(is_centred, described).otherwise(F.col("key")).alias("profile"),
         )
@@ -91,20 +96,29 @@ def _listed(name: str) -> Column:
 
 def _profile_links(profiles: DataFrame, threshold: float) -> DataFrame:
     """``exact_links`` between profiles, each with its ``profile``, where one may be linked with itself."""
-    in_core = F.col("in_core")
-    ordered_pairs = (F.count("*") ** 2 - F.count_if(in_core) ** 2).alias("pairs")
-    n_pairs = profiles.groupBy("cluster").agg(ordered_pairs).agg(F.sum("pairs")).first()[0] or 0
-    # Blocks shrink until there are two tiles for every task, so that even a single cluster keeps all of them busy.
-    block_sets = min(max(math.sqrt(n_pairs / task_count(profiles.sparkSession)) / 2, _LEAST_BLOCK_SETS), BLOCK_SETS)
-    layouts = profiles.groupBy("cluster").agg(
-        _blocks_for(~in_core, block_sets).alias("rim_blocks"),
-        _blocks_for(in_core, block_sets).alias("core_blocks"),
+    in_core, cost = F.col("in_core"), F.col("cost")
+    ordered_pairs = F.count("*") ** 2 - F.count_if(in_core) ** 2
+    effort = F.when(ordered_pairs > 0, ordered_pairs + _HANDOVER_PAIRS * F.count("*")).otherwise(0).alias("cost")
+    in_buckets = profiles.withColumn("bucket", F.explode("buckets")).groupBy("cluster", "bucket").agg(effort)
+    cores = (
         F.sum(F.when(in_core, F.col("weight"))).alias("core_weight"),
         F.min(F.when(in_core, F.col("key"))).alias("core_hub"),
     )
-    profiles = profiles.join(broadcast_if_small(layouts), "cluster")
+    by_bucket = in_buckets.groupBy("cluster").agg(F.sum(cost).alias("bucket_cost"))
+    clusters = broadcast_if_small(profiles.groupBy("cluster").agg(effort, *cores).join(by_bucket, "cluster"))
+    n_pairs = clusters.agg(F.sum(F.least(cost, "bucket_cost"))).first()[0] or 0
+    # Blocks shrink until there are two tiles for every task, so that even a single cluster keeps all of them busy.
+    block_sets = min(max(math.sqrt(n_pairs / task_count(profiles.sparkSession)) / 2, _LEAST_BLOCK_SETS), BLOCK_SETS)
+
+    buckets = F.when(F.col("bucket_cost") < cost, F.col("buckets")).otherwise(F.lit([0]))
+    profiles = profiles.join(clusters, "cluster").withColumn("buckets", buckets)
+    members = profiles.select("*", F.posexplode("buckets").alias("place", "bucket"))
+    layouts = members.groupBy("cluster", "bucket").agg(
+        _blocks_for(~in_core, block_sets).alias("rim_blocks"), _blocks_for(in_core, block_sets).alias("core_blocks")
+    )
+    members = members.join(broadcast_if_small(layouts), ["cluster", "bucket"])
     compared = (
-        spread(_in_tiles(profiles), "tile")
+        spread(_in_tiles(members.withColumn("earlier", F.slice("buckets", 1, F.col("place")))), "tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_compare_tiles, threshold), "profile binary, key binary, n_links bigint, other binary")
         .where(F.col("n_links") > 0)
@@ -128,10 +142,10 @@ def _in_tiles(members: DataFrame) -> DataFrame:
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .select(
-            F.concat_ws(":", F.hex("cluster"), *ends).alias("tile"),
+            F.concat_ws(":", F.hex("cluster"), F.hex("bucket"), *ends).alias("tile"),
             (F.col("block") <= F.col("partner")).alias("is_row"),
             (F.col("block") >= F.col("partner")).alias("is_column"),
-            *("profile", "key", "weight", "size", "n_changes", "changes"),
+            *("profile", "key", "weight", "size", "n_changes", "changes", "earlier"),
         )
     )
 
@@ -151,7 +165,8 @@ def _compare(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.nda
     weight, size, n_changes = (tile[name].to_numpy() for name in ("weight", "size", "n_changes"))
     differing = n_changes[rows, None] + n_changes[columns] - 2 * _overlaps(*flat_lists(tile["changes"]), rows, columns)
     sizes = size[rows, None] + size[columns]
-    linked = (sizes - differing) / (sizes + differing) >= threshold
+    is_new = _overlaps(*flat_lists(tile["earlier"]), rows, columns) == 0
+    linked = is_new & ((sizes - differing) / (sizes + differing) >= threshold)
     n_links = np.zeros(len(tile), np.int64)
     n_links[rows], n_links[columns] = linked @ weight[columns], weight[rows] @ linked
     one, other = np.nonzero(linked)

@@ -11,7 +11,7 @@ from tests.llm import plain
 from tests.llm.texts import awkward_rows, documents_of, prose, rows_of, with_clashes
 from tests.rows import tuples
 
-SETS = "cluster binary, key binary, weight bigint, elements array<bigint>"
+SETS = "cluster binary, key binary, weight bigint, elements array<bigint>, buckets array<bigint>"
 
 
 def numbered(name, start, end):
@@ -55,9 +55,9 @@ def test_large_buckets_are_split_and_large_groups_tiled_without_losing_a_link(sp
 
 def test_a_tight_group_is_counted_without_any_comparison(spark, monkeypatch):
     monkeypatch.setattr(set_links, "_compare", None)
-    rows = [(b"c", bytes([no]), 1 + no % 2, [*range(100), 1_000 + no]) for no in range(200)]
+    rows = [(b"c", bytes([no]), 1 + no % 2, [*range(100), 1_000 + no], [0]) for no in range(200)]
     links = set_links.exact_links(materialize(small_table(spark, rows, SETS)), 0.8).groupBy("key").agg(F.sum("n_links"))
-    assert tuples(links) == [(key, 300 - weight) for _, key, weight, _ in rows]
+    assert tuples(links) == [(key, 300 - weight) for _, key, weight, *_ in rows]
 
 
 def test_pages_from_one_template_are_compared_once_per_length_of_their_own_part(spark, monkeypatch):
@@ -65,11 +65,20 @@ def test_pages_from_one_template_are_compared_once_per_length_of_their_own_part(
     monkeypatch.setattr(set_links, "_compare", lambda tile, threshold: len(tile) <= 4 and compare(tile, threshold))
     own_sizes = [12, 13, 14, 30] * 50
     elements = ([*range(100), *range(-100 * no - own, -100 * no)] for no, own in enumerate(own_sizes))
-    rows = [(b"c", bytes([no]), 1, own) for no, own in enumerate(elements)]
+    rows = [(b"c", bytes([no]), 1, own, [0]) for no, own in enumerate(elements)]
     links = set_links.exact_links(materialize(small_table(spark, rows, SETS)), 0.8).groupBy("key").agg(F.sum("n_links"))
     assert tuples(links) == [(bytes([no]), 99 if own == 12 else 50) for no, own in enumerate(own_sizes) if own < 14]
 
 
+def test_a_long_chain_of_revisions_is_compared_bucket_by_bucket(spark, monkeypatch):
+    compare, n_compared = set_links._compare, spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(set_links, "_compare", lambda tile, at: n_compared.add(len(tile) ** 2) or compare(tile, at))
+    chain = [numbered("chain", start, start + 104) for start in range(0, 15_000, 5)]
+    rows = list(enumerate([*chain, *chain[:5], *(edited(chain[9], 1, no) for no in range(40))]))
+    assert_rows(similarity_classes(rows_of(spark, rows)).toArrow(), plain.similarity_classes(rows))
+    assert 0 < n_compared.value < 600 * len(rows)
+
+
 def test_more_recall_and_lower_thresholds_take_more_runs():
     assert chosen_paths.runs_for(1, 0.99) == 1
     assert 1 < chosen_paths.runs_for(0.8, 0.9) < chosen_paths.runs_for(0.8, 0.99) < chosen_paths.runs_for(0.5, 0.99)
