@@ -1,10 +1,14 @@
 """Finding and removing passages of test items in training documents.
 
 Each task cuts its documents into shards, builds an FM-index of a shard's words and searches it for the windows
-of all items, block by block. The documents are never shuffled, and the result does not depend on the sharding.
+of the items, block by block. The documents are never shuffled, and the result does not depend on the sharding.
+
+Items are encoded once, as hashes of *anchors*: runs of half a window, laid end to end, so that every window holds
+a whole one. An item of which a shard has no anchor cannot occur there, and is not even split into words.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telegrid.llm.batches import map_texts, offsets_of, owners, ranges, text_slices, to_lists, to_structs
-from telegrid.llm.columns import or_empty, replace_spans, set_aside, with_fields
+from telegrid.llm.batches import (
+    flat_lists,
+    map_texts,
+    offsets_of,
+    owners,
+    places_in,
+    ranges,
+    sums,
+    text_slices,
+    to_lists,
+    to_structs,
+)
+from telegrid.llm.columns import or_empty, set_aside, with_fields
 from telegrid.llm.fm_index import FMIndex
 from telegrid.llm.sharing import in_blocks
-from telegrid.llm.words import Words, starts_character, windows
+from telegrid.llm.words import Words, rolling_hashes, starts_character, windows
 
 WINDOW_WORDS = 13
 
@@ -47,9 +62,8 @@ def find_contamination(
     Null and empty texts have no words and are never contaminated. Each document stands alone. Items that share
     an id are one item, and an item with a null id causes hits but is not listed.
     """
-    blocks, size = in_blocks(benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text")))
-    shard_bytes = shard_bytes or min(max(size, LEAST_SHARD_BYTES), MOST_SHARD_BYTES)
-    found = map_texts(lambda shard: _search(shard, blocks(), window_words), or_empty("text"), _FOUND, shard_bytes)
+    search, suitable_bytes = _searcher(benchmark, window_words)
+    found = map_texts(search, or_empty("text"), _FOUND, shard_bytes or suitable_bytes)
     return with_fields(documents, found, "n_words", "n_hit", "item_ids", "spans").withColumns(
         {
             "item_ids": F.sort_array(F.array_compact(F.array_distinct("item_ids"))),
@@ -61,10 +75,73 @@ def find_contamination(
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, one_in: int = ONE_IN
 ) -> DataFrame:
-    """Drop contaminated rows, and cut the hit spans out of the others. Rows without hits are unchanged."""
-    kept = find_contamination(set_aside(documents), benchmark, window_words, one_in).where(~F.col("contaminated"))
-    row = F.col("row").withField("text", replace_spans(F.col("text"), F.col("spans"), ""))
-    return kept.select(row.alias("row")).select("row.*")
+    """Drop contaminated rows, and cut the hit spans out of the others. Rows without hits are unchanged.
+
+    A cut joins its neighbours, which may then form a window. So a text is searched and cut until it has no hits,
+    and the words of all its cuts count towards being contaminated.
+    """
+    search, shard_bytes = _searcher(benchmark, window_words)
+    cleaned = map_texts(partial(_clean, search, one_in), or_empty("text"), "is_kept boolean, text string", shard_bytes)
+    kept = set_aside(documents).withColumn("cleaned", cleaned).where("cleaned.is_kept")
+    return kept.select(F.col("row").withField("text", F.coalesce("cleaned.text", "text")).alias("row")).select("row.*")
+
+
+def _searcher(benchmark: DataFrame, window_words: int) -> tuple[Callable[[pa.Array], pa.Array], int]:
+    """The function by which tasks search a shard for the benchmark, and the size of shard that suits it."""
+    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
+    anchors = map_texts(partial(_anchors, window_words), F.col("text"), "anchor_words bigint, anchors array<bigint>")
+    blocks, size = in_blocks(with_fields(items, anchors, "anchor_words", "anchors"))
+    return lambda shard: _search(shard, blocks(), window_words), min(max(size, LEAST_SHARD_BYTES), MOST_SHARD_BYTES)
+
+
+def _anchors(window_words: int, texts: pa.Array) -> pa.Array:
+    """An item that is shorter than an anchor has one of a power of two words, so that there are few lengths."""
+    words, usual = Words.of(texts), (window_words + 1) // 2
+    sizes = np.diff(words.offsets)
+    widths = np.where(sizes >= usual, usual, 2 ** np.log2(np.maximum(sizes, 1)).astype(np.int64))
+    offsets = offsets_of(sizes // widths)
+    item = owners(offsets)
+    starts = words.offsets[item] + (np.arange(len(item)) - offsets[item]) * widths[item]
+    hashes = rolling_hashes(words.hashes(), starts, starts + widths[item]).view(np.int64)
+    return to_structs(anchor_words=widths, anchors=to_lists(hashes, offsets))
+
+
+def _with_anchor_in(words: Words, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each block, the items that have an anchor among the words."""
+    hashes = words.hashes()
+
+    @cache
+    def runs_of(width: int) -> np.ndarray:
+        return np.sort(rolling_hashes(hashes, slice(None, -width), slice(width, None)).view(np.int64))
+
+    for items in blocks:
+        (anchors, offsets), widths = flat_lists(items["anchors"]), items["anchor_words"].to_numpy()
+        occurs = np.zeros(len(anchors), bool)
+        for width in np.unique(widths[np.diff(offsets) > 0]):
+            of_width = np.repeat(widths == width, np.diff(offsets))
+            occurs[of_width] = places_in(runs_of(width), anchors[of_width]) >= 0
+        yield items.filter(sums(occurs, offsets) > 0)
+
+
+def _clean(search: Callable[[pa.Array], pa.Array], one_in: int, texts: pa.Array) -> pa.Array:
+    """Whether each text ``is_kept``, and what is left of its ``text`` if anything was cut."""
+    found, rows, left = search(texts), np.arange(len(texts)), np.full(len(texts), None)
+    n_words, n_cut = found.field("n_words").to_numpy(), np.zeros(len(texts), np.int64)
+    while True:
+        n_hit = found.field("n_hit").to_numpy()
+        n_cut[rows] += n_hit
+        is_kept = (n_cut == 0) | (one_in * n_cut < n_words)
+        to_cut = (n_hit > 0) & is_kept[rows]
+        if not to_cut.any():
+            return to_structs(is_kept=is_kept, text=pa.array(left, pa.string()))
+        rows, spans = rows[to_cut], found.field("spans").filter(to_cut)
+        texts = pa.array(map(_without, texts.filter(to_cut).to_pylist(), spans.to_pylist()))
+        left[rows], found = texts.to_numpy(zero_copy_only=False), search(texts)
+
+
+def _without(text: str, spans: list[dict[str, int]]) -> str:
+    kept = zip([0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), None], strict=True)
+    return "".join(text[start:end] for start, end in kept)
 
 
 def _search(shard: pa.Array, blocks: Iterable[pa.RecordBatch], window_words: int) -> pa.Array:
@@ -78,7 +155,7 @@ def _search(shard: pa.Array, blocks: Iterable[pa.RecordBatch], window_words: int
 
     depth_changes = np.zeros(len(symbols), np.int64)
     holders, held = [np.zeros(0, np.int64)], [pa.array([], pa.string())]
-    for items in text_slices(blocks):
+    for items in text_slices(_with_anchor_in(words, blocks)):
         phrases = Words.of(items["text"])
         known = pc.index_in(phrases.spelled(), coded.dictionary)
         starts, ends, window_offsets = windows(phrases.offsets, window_words)

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from telegrid.llm import queries, sharing
+from telegrid.llm import decontamination, queries, sharing
 from telegrid.llm.decontamination import decontaminate, find_contamination
 from telegrid.llm.fm_index import FMIndex, WaveletTree, suffix_array
 from telegrid.workspace import small_table
@@ -73,6 +73,25 @@ def test_contaminated_documents_go_and_lesser_hits_are_cut_out(spark):
     assert tuples(kept, "doc_id", "text", "contaminated") == expected
 
 
+def test_what_a_cut_joins_is_searched_again(spark):
+    nested = "ends here ends here no id starts there starts there"
+    texts = [f"{prose(1, 200)} {nested} End", f"{prose(2, 150)} {nested} End"]
+    benchmark = small_table(spark, ITEMS, SCHEMA)
+    kept = decontaminate(documents_of(spark, texts), benchmark)
+    assert tuples(find_contamination(kept, benchmark), "text", "n_hit") == [(f"{prose(1, 200)}  End", 0)]
+
+
+def test_no_window_is_lost_to_the_anchors_and_absent_items_are_not_searched(spark, monkeypatch):
+    items = [(size, " ".join(f"item{size}word{no}" for no in range(size))) for size in range(1, 42)]
+    texts = [" ".join(window) for _, text in items for window in sorted(plain.runs_of(text, 13))]
+    absent = [(100 + no, f"item41word0 absent{no} " * 30) for no in range(500)]
+    windows = decontamination.windows
+    monkeypatch.setattr(decontamination, "windows", lambda at, width: np.diff(at).max() < 60 and windows(at, width))
+    found = find_contamination(documents_of(spark, texts), small_table(spark, items + absent, SCHEMA), shard_bytes=1)
+    for row in found.collect():
+        assert (row.n_words, row.n_hit, row.item_ids) == plain.contamination(row.text, *plain.items_by_window(items))[:3]
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents_of(spark, [QUESTION]), small_table(spark, [], SCHEMA)).count() == 1
     assert decontaminate(documents_of(spark, []), small_table(spark, ITEMS, SCHEMA)).collect() == []
