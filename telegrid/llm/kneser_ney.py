@@ -3,7 +3,8 @@
 Models fitted apart on classes of different size disagree about every rare expression, and that noise drowns the few
 that matter. So every count, and its discount, is divided between the classes by a smoothed *share*. A bigram's share
 backs off to that of its token's continuation counts, and a token's to that of the whole corpus, each as far as its
-own counts leave doubt that the classes differ on it. Both models hold every bigram that either class has used.
+own counts leave doubt that the classes differ on it. What removes doubt is being seen after many different tokens,
+so a thousand copies of one passage prove no more than one. Both models hold every bigram that either class has used.
 
 In back-off form, a text's log-likelihood is a sum of one weight for each token and one for each bigram. ``fit``
 computes those weights with Spark, and ``weight_table`` stores and adds them however many they are.
@@ -28,7 +29,7 @@ DISCOUNT = 0.75
 PIECE_BYTES = 5
 
 # The chance that the classes differ on an expression, before looking at its counts. At 1 the models are fitted apart.
-DIFFERENCE_PRIOR = 1e-5
+DIFFERENCE_PRIOR = 1e-7
 
 # The lowest level spreads what it is handed evenly over this many tokens.
 VOCABULARY = 2**24
@@ -48,12 +49,13 @@ class ModelPair:
     weights: WeightTable
 
     def log_likelihoods(self, texts: DataFrame) -> DataFrame:
-        """For each binary ``key``, the mean log-probability of the tokens of its ``text`` in each of the ``CLASSES``.
+        """Per binary ``key``, the mean log-probability in each of the ``CLASSES`` of its ``text``'s ``n_tokens``.
 
         No text may be null, and rows of one key must have one text.
         """
-        means = (self.unseen[name] + 2 * F.col(name) / F.col("n_entries") for name in CLASSES)
-        return self.weights.totals(texts, _entries).select("key", *means).toDF("key", *CLASSES)
+        n_tokens = (F.col("n_entries") / 2).cast("bigint")
+        means = ((self.unseen[name] + F.col(name) / n_tokens).alias(name) for name in CLASSES)
+        return self.weights.totals(texts, _entries).select("key", *means, n_tokens.alias("n_tokens"))
 
 
 def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,12 +85,14 @@ def fit(examples: DataFrame, max_entries: int = HELD_ENTRIES, prior: float = DIF
     exact, and nothing is pruned: ``max_entries`` only says how many weights every task holds in memory.
     """
     n, context, token = F.col("n"), F.shiftrightunsigned("key", HALF_BITS), F.col("key").bitwiseAND(HALF_MASK)
-    uses = examples.select("text", "marked").mapInArrow(_distinct_bigrams, "key bigint, marked boolean")
-    counts = stored(uses.groupBy("key").agg(F.count("*").alias("n"), F.count_if("marked").alias("n_marked")))
+    uses = examples.select("text", "marked").mapInArrow(_distinct_bigrams, "key bigint, marked boolean, after bigint")
+    in_class = (F.when(F.col("marked") == is_marked, F.col("after")).otherwise(0) for is_marked in (False, True))
+    variety = F.array(*(F.bit_count(F.bit_or(after)) for after in in_class)).alias("variety")
+    counts = stored(uses.groupBy("key").agg(F.count("*").alias("n"), F.count_if("marked").alias("n_marked"), variety))
     pairs = counts.withColumns({"context": context, "token": token})
 
     tokens, unseen = _continuations(pairs, prior)
-    pairs = pairs.join(broadcast_if_small(tokens), "token").withColumn("share", _smoothed_share(F.col("share"), prior))
+    pairs = pairs.join(broadcast_if_small(tokens), "token").withColumn("share", _bigram_share(F.col("share"), prior))
     handed_down = (F.sum(share * DISCOUNT).alias(f"{name}_discounts") for name, share in _shares().items())
     followed = (F.sum(share * n).alias(f"{name}_count") for name, share in _shares().items())
     contexts = stored(pairs.groupBy("context").agg(F.sum(n).alias("n"), *handed_down, *followed))
@@ -116,29 +120,39 @@ def _entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each bigram of each text, with one of 64 bits set by the hash of every token that it comes ``after``."""
     for batch in text_slices(batches):
         keys, offsets = bigrams(batch["text"])
         text = owners(offsets)
         in_text = keys + scramble(text.view(np.uint64)).view(np.int64)
         order = np.argsort(in_text)
-        once = order[run_starts(in_text[order])]
-        yield pa.record_batch({"key": keys[once], "marked": batch["marked"].take(text[once])})
+        starts, before = run_starts(in_text[order]), np.roll(keys, 1) >> HALF_BITS
+        before[offsets[:-1]] = _BOUNDARY
+        once, after = order[starts], np.bitwise_or.reduceat(1 << before[order] % 64, starts)
+        yield pa.record_batch({"key": keys[once], "marked": batch["marked"].take(text[once]), "after": after})
 
 
 def _shares() -> dict[str, Column]:
     return dict(zip(CLASSES, (1 - F.col("share"), F.col("share")), strict=True))
 
 
-def _smoothed_share(backoff: Column, prior: float) -> Column:
-    """The marked class's share of a count ``n``: that of the ``backoff``, moved towards the observed ``n_marked``.
+def _bigram_share(of_token: Column, prior: float) -> Column:
+    """A bigram departs from its token only as far as both its count and the ``variety`` of its uses do."""
+    variety = F.col("variety")[0] + F.col("variety")[1]
+    observed = F.col("n_marked") / F.col("n"), F.col("variety")[1] / variety
+    nearest = F.greatest(F.least(*observed), F.least(F.greatest(*observed), of_token))
+    return _smoothed_share(nearest, variety, of_token, prior)
+
+
+def _smoothed_share(observed: Column, size: Column, backoff: Column, prior: float) -> Column:
+    """The marked class's share: that of the ``backoff``, moved towards the one ``observed`` in so many cases.
 
     It moves by the posterior chance that the two differ, with Schwarz's approximation of the Bayes factor.
     """
-    n, marked = F.col("n"), F.col("n_marked")
-    sides = (marked, backoff), (n - marked, 1 - backoff)
-    log_ratio = sum(F.when(count > 0, count * F.log(count / (n * share))).otherwise(0) for count, share in sides)
-    differs = 1 / (1 + (1 / prior - 1) * F.sqrt(n) * F.exp(-log_ratio))
-    return backoff + differs * (marked - n * backoff) / (n + 1)
+    sides = (observed, backoff), (1 - observed, 1 - backoff)
+    divergence = sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in sides)
+    differs = 1 / (1 + (1 / prior - 1) * F.sqrt(size) * F.exp(-size * divergence))
+    return backoff + differs * (observed - backoff) * size / (size + 1)
 
 
 def _continuations(pairs: DataFrame, prior: float) -> tuple[DataFrame, dict[str, float]]:
@@ -149,7 +163,8 @@ def _continuations(pairs: DataFrame, prior: float) -> tuple[DataFrame, dict[str,
     n = F.col("n")
     tokens = stored(pairs.groupBy("token").agg(F.count("*").alias("n"), F.sum(F.col("n_marked") / n).alias("n_marked")))
     whole, marked = tokens.agg(F.sum(n), F.sum("n_marked")).fillna(0).first()
-    tokens = tokens.withColumn("share", _smoothed_share(F.lit((marked + 0.5) / (whole + 1)), prior))
+    overall = F.lit((marked + 0.5) / (whole + 1))
+    tokens = tokens.withColumn("share", _smoothed_share(F.col("n_marked") / n, n, overall, prior))
     sums = tokens.agg(*(F.struct(F.sum(share), F.sum(share * n)).alias(name) for name, share in _shares().items()))
 
     unseen, probabilities = {}, []

@@ -21,6 +21,8 @@ CALIBRATION_FOLDS = 5
 # Differences beyond this many nats per token count logarithmically, so that extreme texts do not set the slope.
 _LINEAR_NATS = 0.02
 _BINS_PER_UNIT = 100
+# Every text counts as this many tokens longer, so that a trifle does not decide a very short one.
+_NEUTRAL_TOKENS = 10
 # A weak prior on the intercept and the slope, which decides where there are too few labels to.
 _PRIOR, _PRIOR_PRECISION = np.array([-2.0, 2.0]), 0.25
 _FITTING_STEPS = 2_000
@@ -62,17 +64,17 @@ def train(
 
 
 def with_log_likelihoods(documents: DataFrame, models: kneser_ney.ModelPair) -> DataFrame:
-    """Add the mean log-probability of the tokens of ``text`` in each class, in place of any ``LIKELIHOODS``."""
+    """Add the ``n_tokens`` of ``text`` and their mean ``LIKELIHOODS``, in place of any columns of those names."""
     found = _log_likelihoods(documents, models).hint("merge")
     joined = documents.select(F.struct("*").alias("row"), _row_key(documents)).join(found, "key")
     row = F.col("row")
-    for name in LIKELIHOODS:
+    for name in (*LIKELIHOODS, "n_tokens"):
         row = row.withField(name, F.col(name))
     return joined.select(row.alias("row")).select("row.*")
 
 
 def score(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Add both log-likelihoods per token, the probability ``score`` that ``text`` is toxic, and ``predicted``.
+    """Add what ``with_log_likelihoods`` does, the probability ``score`` that ``text`` is toxic, and ``predicted``.
 
     Columns of those names are replaced. Each row stands alone, and a null text scores as an empty one.
     """
@@ -89,7 +91,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 def _log_likelihoods(documents: DataFrame, models: kneser_ney.ModelPair) -> DataFrame:
     texts = documents.select(_row_key(documents), or_empty("text").alias("text"))
-    return stored(models.log_likelihoods(texts).toDF("key", *LIKELIHOODS))
+    return stored(models.log_likelihoods(texts).toDF("key", *LIKELIHOODS, "n_tokens"))
 
 
 def _row_key(documents: DataFrame) -> Column:
@@ -103,7 +105,8 @@ def _probability(model: ToxicityModel) -> Column:
 
 
 def _difference() -> Column:
-    return F.asinh((F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")) / _LINEAR_NATS)
+    in_all = (F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")) * F.col("n_tokens")
+    return F.asinh(in_all / (F.col("n_tokens") + _NEUTRAL_TOKENS) / _LINEAR_NATS)
 
 
 def _platt_scaling(differences: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> list[float]:

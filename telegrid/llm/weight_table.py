@@ -105,7 +105,7 @@ class WeightTable:
         return cls(*files.for_tasks(spark, folder), names, n_held, n_entries - n_held, n_shards)
 
     def totals(self, texts: DataFrame, keys_of: KeysOf) -> DataFrame:
-        """Per binary ``key``: the ``n_entries`` that ``keys_of`` finds in its rows' ``text``, and their weights."""
+        """Per binary ``key``: the ``n_entries`` that ``keys_of`` finds in its one ``text``, and their weights."""
         spark, added = texts.sparkSession, ", ".join(f"{name} double" for name in ("n_entries", *self.names))
         ask = partial(self._ask, per_worker(spark, partial(self._read, _HELD)), keys_of)
         parts = texts.select("key", "text").mapInArrow(ask, f"key binary, {added}, shard bigint, wanted binary")
@@ -114,8 +114,9 @@ class WeightTable:
             salt = F.pmod(F.xxhash64("key"), F.lit(math.ceil(_SHARDS_PER_TASK * task_count(spark) / self.n_shards)))
             by_shard = parts.repartition(task_count(spark), "shard", salt).sortWithinPartitions("shard")
             parts = by_shard.mapInArrow(self._answer, f"key binary, {added}")
-        weights = ((F.sum(name) / _UNITS).alias(name) for name in self.names)
-        return parts.groupBy("key").agg(F.sum("n_entries").alias("n_entries"), *weights)
+        copies = F.count_if(F.col("n_entries") > 0)
+        weights = ((F.sum(name) / F.greatest(copies, F.lit(1)) / _UNITS).alias(name) for name in self.names)
+        return parts.groupBy("key").agg(F.max("n_entries").alias("n_entries"), *weights)
 
     def _read(self, shard: int) -> _Shard:
         if shard == _HELD and not self.n_held:

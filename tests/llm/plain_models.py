@@ -1,9 +1,12 @@
 """The statistical models once more, with dictionaries and loops."""
 
 import math
+import statistics
 from collections import Counter, defaultdict
+from functools import cache
+from itertools import pairwise
 
-from tests.llm.plain import WORD, words
+from tests.llm.plain import LOWER, WORD, words
 
 DISCOUNT, VOCABULARY = 0.75, 2**24
 
@@ -18,32 +21,36 @@ def token_pairs(text):
 class KneserNey:
     """The interpolated bigram model of one class, from rows of ``(text, is_marked)`` of both."""
 
-    def __init__(self, rows, marked, prior=1e-5):
-        self.prior, self.counts, own = prior, Counter(), Counter()
+    def __init__(self, rows, marked, prior=1e-7):
+        self.prior, self.counts, own, after = prior, Counter(), Counter(), defaultdict(set)
         for text, is_marked in rows:
-            self.counts.update(distinct := set(token_pairs(text)))
+            self.counts.update(distinct := set(pairs := token_pairs(text)))
             own.update(distinct if is_marked == marked else ())
+            for (before, _), pair in pairwise([(None, None), *pairs]):
+                after[pair, is_marked].add((hashed(before[0]) + before[1]) % 64 if before else 0)
         self.continuations, own_continuations = Counter(token for _, token in self.counts), Counter()
         for pair, count in self.counts.items():
             own_continuations[pair[1]] += own[pair] / count
 
         overall = (own_continuations.total() + 0.5) / (len(self.counts) + 1)
         self.token_shares = {
-            token: self.share(own_continuations[token], count, overall) for token, count in self.continuations.items()
+            token: self.share(own_continuations[token] / n, n, overall) for token, n in self.continuations.items()
         }
         self.n_types = sum(self.token_shares.values())
         self.n_continuations = sum(self.token_shares[token] * count for token, count in self.continuations.items())
         self.pair_shares, self.types_after, self.count_after = {}, defaultdict(float), defaultdict(float)
         for pair, count in self.counts.items():
-            self.pair_shares[pair] = share = self.share(own[pair], count, self.token_shares[pair[1]])
+            backoff, variety = self.token_shares[pair[1]], len(after[pair, False]) + len(after[pair, True])
+            observed = statistics.median([backoff, own[pair] / count, len(after[pair, marked]) / variety])
+            self.pair_shares[pair] = share = self.share(observed, variety, backoff)
             self.types_after[pair[0]] += share
             self.count_after[pair[0]] += share * count
 
-    def share(self, own, count, backoff):
-        sides = (own, backoff), (count - own, 1 - backoff)
-        log_ratio = sum(seen * math.log(seen / (count * expected)) for seen, expected in sides if seen > 0)
-        differs = self.prior / (self.prior + (1 - self.prior) * math.sqrt(count) * math.exp(-log_ratio))
-        return differs * (own + backoff) / (count + 1) + (1 - differs) * backoff
+    def share(self, observed, size, backoff):
+        sides = (observed, backoff), (1 - observed, 1 - backoff)
+        log_ratio = sum(size * seen * math.log(seen / expected) for seen, expected in sides if seen > 0)
+        differs = self.prior / (self.prior + (1 - self.prior) * math.sqrt(size) * math.exp(-log_ratio))
+        return differs * (size * observed + backoff) / (size + 1) + (1 - differs) * backoff
 
     def probability(self, context, token):
         kept = self.token_shares.get(token, 0) * (self.continuations[token] - DISCOUNT)
@@ -60,7 +67,8 @@ class KneserNey:
 
 def label_posteriors(ballots):
     """For each text's votes, 0 to abstain, 1 for bad, 2 for good or None, the chance after EM that it is good."""
-    good, imagined = [1 / (1 + 3 ** (votes.count(1) - 1.5)) for votes in ballots], [(0.45, 0.45, 0.1), (0.45, 0.01, 0.54)]
+    imagined = [(0.45, 0.45, 0.1), (0.45, 0.01, 0.54)]
+    good = [1 / (1 + 3 ** (votes.count(1) - 1.5)) for votes in ballots]
     for _ in range(200):
         joint = []
         for weights, extra in zip(([1 - chance for chance in good], good), imagined, strict=True):
@@ -82,18 +90,19 @@ def scrambled(value):
     return value ^ value >> 31
 
 
-def hashed(text):
-    return scrambled(sum(byte * pow(0x9E3779B97F4A7C15, place, 2**64) for place, byte in enumerate(text.encode())))
+@cache
+def hashed(content):
+    return scrambled(sum(byte * pow(0x9E3779B97F4A7C15, place, 2**64) for place, byte in enumerate(content)))
 
 
 def quality_score(text, weights, intercept):
     """The hashed linear scorer on a text of at least four words in an alphabet."""
-    spelled, lowered = WORD.findall(text), words(text)
+    spelled, lowered = [text[slice(*word.span())] for word in WORD.finditer(text.translate(LOWER))], words(text)
     phrases = list(zip(lowered, lowered[1:], lowered[2:], lowered[3:], strict=False))
     families = (
-        map(hashed, lowered),
+        (hashed(word.encode()) for word in lowered),
         (4 * min(len(word), 24) + 2 * word[0].isupper() + word[-1].isupper() for word in spelled),
-        map(hashed, WORD.split(text)[1:]),
+        (hashed(gap.encode()) for gap in WORD.split(text.translate(LOWER))[1:]),
         (int(math.log2(phrases.count(phrase))) for phrase in phrases),
         [int(2 * math.log2(len(spelled) + 1))] * len(spelled),
     )

@@ -45,7 +45,8 @@ def assert_plain_likelihoods(scored, rows):
 
 
 def test_probabilities_follow_the_kneser_ney_formula(spark):
-    models = kneser_ney.fit(small_table(spark, [("a b", True), ("a b", False), ("c b", True), ("c b", False)], EXAMPLES))
+    rows = [("a b", True), ("a b", False), ("c b", True), ("c b", False)]
+    models = kneser_ney.fit(small_table(spark, rows, EXAMPLES))
     # The classes agree. Of five distinct bigrams two end in "b", and one each in "a", "c" and the boundary.
     once, twice = ((count - 0.75) / 5 + 0.75 * 4 / 5 / VOCABULARY for count in (1, 2))
     seen = (1.25 + 1.5 * once) / 4 * (1.25 + 0.75 * twice) / 2 * (3.25 + 0.75 * once) / 4
@@ -62,6 +63,13 @@ def test_each_model_is_a_distribution_after_any_context(marked):
         assert sum(model.probability(context, token) for token in model.continuations) + rest == pytest.approx(1)
 
 
+def test_copies_of_one_text_do_not_mark_its_phrases(spark):
+    rows = [(prose(no, 60), no % 5 == 0) for no in range(500)] + [(prose("copied", 60), True)] * 300
+    models = kneser_ney.fit(small_table(spark, rows, EXAMPLES))
+    quoting = toxicity.with_log_likelihoods(documents_of(spark, [prose("copied", 30)]), models).first()
+    assert quoting.toxic_log_likelihood == pytest.approx(quoting.ordinary_log_likelihood, abs=1e-4)
+
+
 def test_the_given_documents_match_plain_models_with_every_entry(spark, corpus_dir, corpus_rows):
     texts = dict(corpus_rows("documents", "doc_id", "text"))
     rows = [(texts[doc_id], toxic == 1) for doc_id, toxic in corpus_rows("labels", "doc_id", "toxic")]
@@ -84,7 +92,7 @@ def test_a_model_that_outgrows_memory_gives_the_same_likelihoods(spark, request,
     rows = [*awkward_rows(), (60, example("new", "sour grapes")), *[(61, example("new", "turnip"))] * 3, (62, "sour")]
     documents = with_clashes(rows_of(spark, rows), "ordinary", "shard", "ordinary_log_likelihood")
     scored = toxicity.with_log_likelihoods(documents, models)
-    assert scored.columns == [*documents.columns, "toxic_log_likelihood"]
+    assert scored.columns == [*documents.columns, "toxic_log_likelihood", "n_tokens"]
     assert_plain_likelihoods(scored, examples)
     found = scored.collect()
     assert [(row.key, row.ordinary) for row in found] == [("mine", "mine")] * len(rows)
