@@ -6,21 +6,51 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from telegrid.llm.batches import flat_bytes, owners, run_starts, sums
-from telegrid.llm.words import Words, rolling_hashes, scramble, windows
+from telegrid.llm.words import Words, rolling_hashes, scramble, starts_character, windows
 
 ABSTAIN, BAD, GOOD = VOTES = range(3)
 
 _PHRASE_WORDS = 4
 _EM_STEPS = 200
 
+# Scripts by the first and last byte with which UTF-8 begins their letters. Digits and symbols count as Latin.
+SCRIPTS = {
+    "Latin": (0x00, 0xCC),
+    "Greek": (0xCD, 0xCF),
+    "Cyrillic": (0xD0, 0xD3),
+    "Armenian": (0xD4, 0xD6),
+    "Hebrew": (0xD7, 0xD7),
+    "Arabic": (0xD8, 0xDF),
+    "South and Southeast Asian": (0xE0, 0xE1),
+    "Chinese and Japanese": (0xE3, 0xE9),
+    "Korean": (0xEA, 0xED),
+}
+_FIRST_CASELESS = list(SCRIPTS).index("Hebrew")
+_SCRIPT_OF_BYTE = np.select(
+    [np.isin(np.arange(256), range(first, last + 1)) for first, last in SCRIPTS.values()], range(len(SCRIPTS))
+)
+_IS_CAPITAL = np.array([chr(code).isupper() for code in range(0x800)])
+
+# Scripts without spaces get one after every two letters, and other scripts' full stops and commas become Latin ones.
+_RESPELLINGS = {
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]{2}": r"\0 ",
+    " ?[。！？।۔؟] ?": ". ",
+    " ?[，、；：،؛] ?": ", ",
+}
+
 
 class Labeller(NamedTuple):
-    """Calls a text good if a measure is within ``good``, bad if it is not even within ``tolerable``."""
+    """Calls a text good if a measure is within ``good``, bad if it is not even within ``tolerable``.
+
+    One that is ``for_alphabets`` counts letters or capitals, and is not asked about scripts without case.
+    """
 
     good: tuple[float, float]
     tolerable: tuple[float, float]
+    for_alphabets: bool = False
 
 
 _NEVER = (math.inf, math.inf)
@@ -30,10 +60,10 @@ LABELLERS = {
     "distinct_words": Labeller(good=(40, math.inf), tolerable=(4, math.inf)),
     "sentence_ends_per_word": Labeller(good=(0.02, 0.2), tolerable=(0.005, 0.4)),
     "symbols_per_word": Labeller(good=(0, 0.05), tolerable=(0, 0.3)),
-    "letter_share": Labeller(good=(0.75, 0.95), tolerable=(0.7, 1)),
+    "letter_share": Labeller(good=(0.75, 0.95), tolerable=(0.7, 1), for_alphabets=True),
     "plain_gap_share": Labeller(good=(0.7, 0.98), tolerable=(0.4, 1)),
-    "capital_share": Labeller(good=(0.002, 0.1), tolerable=(0, 0.4)),
-    "short_word_share": Labeller(good=(0.2, 0.7), tolerable=(0.08, 0.9)),
+    "capital_share": Labeller(good=(0.002, 0.1), tolerable=(0, 0.4), for_alphabets=True),
+    "short_word_share": Labeller(good=(0.2, 0.7), tolerable=(0.08, 0.9), for_alphabets=True),
     "repeated_word_share": Labeller(good=_NEVER, tolerable=(0, 0.9)),
     "repeated_phrase_share": Labeller(good=(0, 0.1), tolerable=(0, 0.5)),
 }
@@ -43,10 +73,16 @@ class Profile:
     """What the labellers and the scorer both look at in some texts that are not null."""
 
     def __init__(self, texts: pa.Array) -> None:
+        for pattern, replacement in _RESPELLINGS.items():
+            texts = pc.replace_substring_regex(texts, pattern, replacement)
         self.words = words = Words.of(texts)
         self.hashes, self.text_of_word = words.hashes(), owners(words.offsets)
         self.n_words = np.diff(words.offsets)
-        self.is_capital = flat_bytes(texts)[0] != words.data
+        self.is_capital = _capitals(flat_bytes(texts)[0])
+        continued = np.searchsorted(words.ends, np.flatnonzero(~starts_character(words.data)), "right")
+        self.lengths = words.ends - words.starts - np.bincount(continued, minlength=len(words.starts))
+        written_in = len(SCRIPTS) * self.text_of_word + _SCRIPT_OF_BYTE[words.data[words.starts]]
+        self.scripts = np.bincount(written_in, minlength=len(SCRIPTS) * len(texts)).reshape(len(texts), -1).argmax(1)
         following = np.append(words.starts, len(words.data))[1:]
         self.gap_ends = np.minimum(following, words.text_offsets[self.text_of_word + 1])
         starts, ends, self.phrase_offsets = windows(words.offsets, _PHRASE_WORDS)
@@ -60,32 +96,42 @@ class Profile:
             return sums(np.isin(np.arange(256), list(characters))[data[between]], between_offsets)
 
         between = np.flatnonzero(~words.in_word)
-        between_offsets, lengths = np.searchsorted(between, words.text_offsets), words.ends - words.starts
-        letters, sentence_ends = sums(lengths, words.offsets), among(b".!?")
+        between_offsets = np.searchsorted(between, words.text_offsets)
+        letters, sentence_ends = sums(self.lengths, words.offsets), among(b".!?")
         distinct = sums(1 / _uses(self.hashes, self.text_of_word), words.offsets).round()
         repeated_phrases = sums(1 - 1 / self.phrase_uses, self.phrase_offsets).round()
-        capitals = np.diff(np.searchsorted(np.flatnonzero(self.is_capital), words.text_offsets))
+        capitals = np.flatnonzero(self.is_capital)
+        capitals = np.diff(np.searchsorted(capitals[starts_character(data[capitals])], words.text_offsets))
         return {
             "distinct_words": distinct,
             "sentence_ends_per_word": sentence_ends / n_words,
             "symbols_per_word": among(b"!#$%&*+<=>@[\\]^_`{|}~") / n_words,
-            "letter_share": letters / np.maximum(np.diff(words.text_offsets), 1),
+            "letter_share": letters / np.maximum(letters + np.diff(between_offsets), 1),
             "plain_gap_share": sums(self.gap_ends - words.ends <= 1, words.offsets) / n_words,
             "capital_share": capitals / np.maximum(letters, 1),
-            "short_word_share": sums(lengths <= 3, words.offsets) / n_words,
+            "short_word_share": sums(self.lengths <= 3, words.offsets) / n_words,
             "repeated_word_share": 1 - distinct / n_words,
             "repeated_phrase_share": repeated_phrases / np.maximum(np.diff(self.phrase_offsets), 1),
         }
 
     def ballots(self) -> np.ndarray:
-        """Each text's votes as the digits of one number in base three, the first labeller's last."""
-        ballots, measures = 0, self.measures()
-        for name, (good, tolerable) in reversed(LABELLERS.items()):
+        """Each text's votes as digits in base three, the first labeller's last, under a bit for each one not asked."""
+        not_asked = sum(labeller.for_alphabets << no for no, labeller in enumerate(LABELLERS.values()))
+        ballots, measures = not_asked * (self.scripts >= _FIRST_CASELESS), self.measures()
+        for name, (good, tolerable, _) in reversed(LABELLERS.items()):
             is_good, is_tolerable = (np.clip(measures[name], *limits) == measures[name] for limits in (good, tolerable))
             ballots = len(VOTES) * ballots + np.select([is_good, is_tolerable], [GOOD, ABSTAIN], BAD)
         return ballots
 
 
+def _capitals(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a capital of one or two bytes, as those of the Latin, Greek and Cyrillic alphabets are."""
+    is_capital, firsts = data - np.uint8(ord("A")) < 26, np.flatnonzero(data & 0xE0 == 0xC0)
+    codes = (data[firsts] & 0x1F).astype(np.int32) << 6 | data[firsts + 1] & 0x3F
+    is_capital[firsts] = is_capital[firsts + 1] = _IS_CAPITAL[codes]
+    return is_capital
+
+
 def _uses(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     """For each hash, how often it occurs in its text."""
     keys = hashes + scramble(text.view(np.uint64))
@@ -109,7 +155,7 @@ class LabelModel:
         It starts from the guess that every vote against a text makes it three times likelier to be bad. One
         imagined good and one bad text keep the model defined where a corpus has only one kind, or nothing.
         """
-        cast = np.eye(len(VOTES))[_votes(ballots, n_labellers)]
+        cast = _votes(ballots, n_labellers)
         imagined = np.array([[[0.45, 0.45, 0.1]], [[0.45, 0.01, 0.54]]])
         good = 1 / (1 + 3 ** (cast[:, :, BAD].sum(axis=1) - 1.5))
         for _ in range(_EM_STEPS):
@@ -124,7 +170,7 @@ class LabelModel:
     def posterior(self, ballots: np.ndarray) -> np.ndarray:
         """The probability that a text with each ballot is good."""
         evidence = np.log(self.rates[1] / self.rates[0])
-        log_odds = evidence[np.arange(len(evidence)), _votes(ballots, len(evidence))].sum(axis=1)
+        log_odds = np.tensordot(_votes(ballots, len(evidence)), evidence)
         return 1 / (1 + (1 / self.good_share - 1) * np.exp(-log_odds))
 
     def accuracies(self) -> np.ndarray:
@@ -135,4 +181,7 @@ class LabelModel:
 
 
 def _votes(ballots: np.ndarray, n_labellers: int) -> np.ndarray:
-    return ballots[:, None] // len(VOTES) ** np.arange(n_labellers) % len(VOTES)
+    """A 1 at ``[ballot][labeller][vote]`` for the vote of each labeller that was asked."""
+    labellers = np.arange(n_labellers)
+    is_asked = ballots[:, None] // len(VOTES) ** n_labellers >> labellers & 1 == 0
+    return np.eye(len(VOTES))[ballots[:, None] // len(VOTES) ** labellers % len(VOTES)] * is_asked[:, :, None]

@@ -6,6 +6,7 @@ which also learns signs of quality that no heuristic looks at.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from telegrid.llm.batches import map_texts, owners, run_starts, sums, text_slices, to_lists, to_structs
 from telegrid.llm.columns import or_empty, with_fields
-from telegrid.llm.labellers import LabelModel, Profile
+from telegrid.llm.labellers import SCRIPTS, LabelModel, Profile
 from telegrid.llm.sharing import per_worker
 from telegrid.llm.words import rolling_hashes, scramble
 from telegrid.workspace import materialize
@@ -28,17 +29,21 @@ FEATURE_BITS = 16
 TRAINING_DOCUMENTS = 20_000
 THRESHOLD = 0.5
 
+# The scorer knows too little of a script in which less than this share of its examples are written.
+FAMILIAR_SHARE = 0.01
+
 _REGULARISATION, _ITERATIONS = 1e-5, 30
 _EXAMPLES_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The label model, and the scorer trained on its posterior."""
+    """The label model, the scorer trained on its posterior, and the scripts that the scorer does not know."""
 
     label_model: LabelModel
     weights: np.ndarray
     intercept: float
+    unfamiliar: tuple[int, ...] = ()
 
 
 def train(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> QualityModel:
@@ -57,24 +62,28 @@ def train(documents: DataFrame, training_documents: int = TRAINING_DOCUMENTS) ->
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for profile in (Profile(batch["text"]) for batch in text_slices(batches)):
-            yield pa.record_batch({"features": _vectors(profile), "good": label_model.posterior(profile.ballots())})
+            good = label_model.posterior(profile.ballots())
+            yield pa.record_batch({"features": _vectors(profile), "good": good, "script": profile.scripts})
 
     drawn = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(int(counts.sum()))) < training_documents)
     drawn = drawn.repartition(math.ceil(min(counts.sum(), training_documents) / _EXAMPLES_PER_TASK))
-    labelled = materialize(drawn.mapInArrow(examples, StructType().add("features", VectorUDT()).add("good", "double")))
+    schema = StructType().add("features", VectorUDT()).add("good", "double").add("script", "long")
+    labelled = materialize(drawn.mapInArrow(examples, schema))
+    seen = Counter(dict(labelled.groupBy("script").count().collect()))
+    unfamiliar = tuple(script for script in range(len(SCRIPTS)) if seen[script] < FAMILIAR_SHARE * seen.total())
     both_ways = F.stack(F.lit(2), F.lit(1.0), "good", F.lit(0.0), 1 - F.col("good")).alias("label", "weight")
     regression = LogisticRegression(
         weightCol="weight", regParam=_REGULARISATION, maxIter=_ITERATIONS, standardization=False, family="binomial"
     )
     scorer = regression.fit(labelled.select("features", both_ways))
-    return QualityModel(label_model, scorer.coefficients.toArray(), scorer.intercept)
+    return QualityModel(label_model, scorer.coefficients.toArray(), scorer.intercept, unfamiliar)
 
 
 def score(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add the label model's ``posterior``, the scorer's ``score`` that ``text`` is good, and whether to ``keep`` it.
 
     Columns of those names are replaced. Each row stands alone. A null text counts as empty, and a text without
-    words scores 0.
+    words scores 0. A text in a script that the scorer has hardly seen scores its posterior.
     """
     shared = per_worker(documents.sparkSession, lambda: model)
 
@@ -82,8 +91,9 @@ def score(documents: DataFrame, model: QualityModel, threshold: float = THRESHOL
         profile = Profile(texts)
         features, values, offsets = _features(profile)
         margins = sums(shared().weights[features] * values, offsets) + shared().intercept
-        scores = np.where(profile.n_words > 0, (1 + np.tanh(margins / 2)) / 2, 0)
-        return to_structs(posterior=shared().label_model.posterior(profile.ballots()), score=scores)
+        posterior = shared().label_model.posterior(profile.ballots())
+        scores = np.where(np.isin(profile.scripts, shared().unfamiliar), posterior, (1 + np.tanh(margins / 2)) / 2)
+        return to_structs(posterior=posterior, score=np.where(profile.n_words > 0, scores, 0))
 
     both = map_texts(evaluate, or_empty("text"), "posterior double, score double")
     return with_fields(documents, both, "posterior", "score").withColumn("keep", F.col("score") >= threshold)
@@ -99,7 +109,7 @@ def _features(profile: Profile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     case = 2 * profile.is_capital[words.starts] + profile.is_capital[words.ends - 1]
     families = (
         (text, profile.hashes),
-        (text, 4 * np.minimum(words.ends - words.starts, 24) + case),
+        (text, 4 * np.minimum(profile.lengths, 24) + case),
         (text, rolling_hashes(words.data, words.ends, profile.gap_ends)),
         (owners(profile.phrase_offsets), np.log2(profile.phrase_uses)),
         (text, 2 * np.log2(profile.n_words + 1)[text]),

@@ -4,6 +4,7 @@ import pytest
 
 from telegrid.llm import quality, queries
 from telegrid.llm.labellers import ABSTAIN, BAD, GOOD, LabelModel, Profile
+from tests.llm.plain_models import label_posteriors, quality_score
 from tests.llm.texts import awkward_rows, by_id, documents_of, prose, rows_of, with_clashes
 from tests.plain import auroc
 
@@ -14,6 +15,14 @@ SPOILERS = [
     lambda text: f"{text.split()[0]} " * 90,
 ]
 
+# The same made-up paragraph in Russian and in Chinese.
+OTHER_SCRIPTS = [
+    "Утром мы вышли из дома и пошли к реке. На берегу уже сидели рыбаки, а над водой ещё лежал туман. "
+    "Мы взяли лодку и поплыли на другой берег, где растёт старый лес. К вечеру все устали, но были очень довольны.",
+    "早上我们走出家门，来到河边。岸上已经坐着几位渔夫，水面上还有一层薄雾。"
+    "我们租了一条小船划到对岸，那里有一片古老的森林。到了傍晚，大家虽然都累了，心里却非常高兴。",
+]
+
 
 def mixed(seed, count):
     """Texts of which every fourth is spoilt."""
@@ -40,6 +49,28 @@ def test_accuracies_are_recovered_without_any_labels():
     assert ((model.posterior(ballots) > 0.5) == good).mean() > (majority == good).mean() + 0.02
 
 
+def test_the_label_model_equals_plain_expectation_maximisation():
+    random = np.random.default_rng(1)
+    truth = np.where(random.random((300, 1)) < 0.7, GOOD, BAD)
+    votes = np.where(random.random((300, 5)) < 0.6, truth, random.integers(0, 3, (300, 5)))
+    not_asked = random.random(votes.shape) < 0.2
+    ballots = votes @ 3 ** np.arange(5) + 3**5 * (not_asked @ 2 ** np.arange(5))
+    model = LabelModel.fit(*np.unique(ballots, return_counts=True), n_labellers=5)
+    expected = label_posteriors(np.where(not_asked, None, votes).tolist())
+    assert model.posterior(ballots) == pytest.approx(expected, abs=1e-6)
+
+
+def test_scores_equal_a_plain_hashed_scorer(spark, model):
+    texts = mixed("plain", 24)
+    expected = [quality_score(text, model.weights, model.intercept) for text in texts]
+    assert by_id(quality.score(documents_of(spark, texts), model), "score") == pytest.approx(expected, abs=1e-9)
+
+
+def test_other_scripts_are_kept_if_clean_and_dropped_if_spoilt(spark, model):
+    documents = documents_of(spark, OTHER_SCRIPTS + [f"{text[:8]}@@@ " * 40 for text in OTHER_SCRIPTS])
+    assert by_id(quality.score(documents, model), "keep") == [True, True, False, False]
+
+
 def test_measures_belong_to_their_own_text():
     measures = Profile(pa.array(["Go go GO. #1", "", "a b c d a b c d"])).measures()
     assert measures["distinct_words"].tolist() == [2, 0, 4]
