@@ -2,6 +2,7 @@
 
 import codecs
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ def merged_spans(spans: Column) -> Column:
         ends = F.filter(reach, lambda end, no: F.coalesce(F.get(ordered, no + 1)["start"] > end, F.lit(True)))
         return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return let(F.sort_array(spans), lambda known: let(_scan(known["end"], F.greatest), lambda ends: merged(known, ends)))
+    return let(F.sort_array(spans), lambda ordered: let(_scan(ordered["end"], F.greatest), partial(merged, ordered)))
 
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:

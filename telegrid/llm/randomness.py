@@ -33,7 +33,7 @@ ENCODINGS = {
 # The least that each character of a word that is not random is assumed to add to the sum of squared statistics.
 MISFIT_PER_CHARACTER = 0.8
 
-# Abbreviations and model numbers of this length may fit perfectly. Beyond it the assumed misfit catches up at this pace.
+# Abbreviations and model numbers of this length may fit perfectly. From there the misfit catches up at this pace.
 FREE_CHARACTERS, CATCH_UP_PER_CHARACTER = 10, 1.8
 
 # One run of digits or of letters, perhaps after a capital, misses so clearly that its p-value is above this.

@@ -13,8 +13,8 @@ def permuted(values, choices, secret, tweak):
     """Each value replaced by one of its own sequence of choices."""
     digits = [among.index(value) for value, among in zip(values, choices, strict=True)]
     for step in range(10):
-        fixed = digits[1 - step % 2 :: 2]
-        seed = xxhash.xxh64_intdigest(sha256(":".join(map(str, [secret, tweak, len(digits), step, *fixed, secret]))), 42)
+        keyed = [secret, tweak, len(digits), step, *digits[1 - step % 2 :: 2], secret]
+        seed = xxhash.xxh64_intdigest(sha256(":".join(map(str, keyed))), 42)
         for place in range(step % 2, len(digits), 2):
             shift = int.from_bytes(xxhash.xxh64_digest(place.to_bytes(4, "little"), seed), signed=True)
             digits[place] = (digits[place] + shift) % len(choices[place])

@@ -88,8 +88,9 @@ def test_no_window_is_lost_to_the_anchors_and_absent_items_are_not_searched(spar
     windows = decontamination.windows
     monkeypatch.setattr(decontamination, "windows", lambda at, width: np.diff(at).max() < 60 and windows(at, width))
     found = find_contamination(documents_of(spark, texts), small_table(spark, items + absent, SCHEMA), shard_bytes=1)
+    known = plain.items_by_window(items)
     for row in found.collect():
-        assert (row.n_words, row.n_hit, row.item_ids) == plain.contamination(row.text, *plain.items_by_window(items))[:3]
+        assert (row.n_words, row.n_hit, row.item_ids) == plain.contamination(row.text, *known)[:3]
 
 
 def test_empty_tables(spark):

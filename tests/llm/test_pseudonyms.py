@@ -97,7 +97,7 @@ def test_values_get_the_plain_pseudonym_whatever_surrounds_them(spark):
 def test_a_value_that_stays_is_not_reported(spark):
     texts = [f"{name}@example.org" for name in ["_", "-.-", *"abcdefghijklmnopqrstuvwxyz0123456789"]]
     found = by_id(pseudonymize(documents_of(spark, texts), SECRET), "text", "replaced")
-    assert [kinds for _, kinds in found] == [["email"] * (new != old) for old, (new, _) in zip(texts, found, strict=True)]
+    assert all(kinds == ["email"] * (new != old) for old, (new, kinds) in zip(texts, found, strict=True))
 
 
 def test_the_network_permutes_its_whole_domain_and_depends_on_the_secret(spark):
