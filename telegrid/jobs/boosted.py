@@ -1,22 +1,20 @@
-"""Training, saving and applying boosted trees on window summaries."""
-
-from dataclasses import asdict, dataclass
+"""Training and saving boosted trees on window summaries."""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telegrid.errors import ModelError
 from telegrid.jobs.classification import Balance, training_rows
+from telegrid.jobs.dataset import DatasetSpec
 from telegrid.jobs.frames import normalized_dataset
 from telegrid.models.boosting import Boosting, best_round
+from telegrid.models.detectors import BoostedDetector, Detector
 from telegrid.models.features import window_summary
-from telegrid.operators.metrics import ALARM_SCORE, evaluate_windows
-from telegrid.operators.scaling import STATS_SCHEMA, Scaling
+from telegrid.operators.metrics import evaluate_windows
 from telegrid.operators.windows import WINDOW_KEYS, WindowShape
 from telegrid.sources import files
-from telegrid.workspace import in_parallel, materialize, small_table
+from telegrid.workspace import materialize, small_table
 
 _SCORES = (
     "split string, window_id bigint, label int, round_scores array<double>, best_round int, score double,"
@@ -24,44 +22,6 @@ _SCORES = (
 )
 
 
-@dataclass(frozen=True)
-class BoostedDetector:
-    """The trees up to the best round, with the settings they were grown by and the scaling of their windows."""
-
-    trees: PipelineModel
-    boosting: Boosting
-    scaling: Scaling
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the MLlib model ``trees``, the table ``norm_stats`` and then ``boosting.json``."""
-        in_parallel(
-            spark,
-            lambda: self.trees.write().session(spark).save(f"{folder}/trees"),
-            lambda: files.write_table(self.scaling.to_table(spark), f"{folder}/norm_stats"),
-        )
-        described = {"boosting": asdict(self.boosting), "channel_ids": self.scaling.channel_ids}
-        files.write_json(spark, f"{folder}/boosting.json", described)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "BoostedDetector":
-        """Read what ``save`` wrote."""
-        if not files.exists(spark, f"{folder}/boosting.json"):
-            raise ModelError(f"There are no boosted trees in {folder}.")
-        saved, stats = files.read_json(spark, f"{folder}/boosting.json"), spark.read.schema(STATS_SCHEMA)
-        scaling = Scaling.collect(stats.parquet(f"{folder}/norm_stats"), tuple(saved["channel_ids"]))
-        return cls(PipelineModel.load(f"{folder}/trees"), Boosting(**saved["boosting"]), scaling)
-
-    def apply(self, windows: DataFrame) -> DataFrame:
-        """Windows z-scored by ``scaling``, with their ``score`` and ``prediction`` in place of ``x``."""
-        return self.judge(windows.withColumn("features", _features()).drop("x"))
-
-    def judge(self, examples: DataFrame) -> DataFrame:
-        """``apply`` for windows that are already summarised as ``features``."""
-        score = F.element_at("round_scores", -1)
-        scored = self.boosting.with_round_scores(examples, self.trees).withColumn("score", score)
-        return scored.withColumn("prediction", (score > ALARM_SCORE).cast("int")).drop("features", "round_scores")
-
-
 def train_boosted(
     samples: DataFrame,
     labels: DataFrame,
@@ -75,20 +35,22 @@ def train_boosted(
     model as loaded again, and ``report.json`` with the validation AUROC of each round and the metrics of each split.
     """
     spark = samples.sparkSession
-    files.require_unused(spark, f"{folder}/trees")
+    files.require_unused(spark, f"{folder}/norm_stats")
     windows, scaling = normalized_dataset(samples, labels, shape)
-    examples = materialize(windows.select(*WINDOW_KEYS, "label", _features()))
+    summaries = materialize(windows.select(*WINDOW_KEYS, "label", window_summary(F.col("x")).alias("inputs")))
+    examples = summaries.withColumn("features", array_to_vector("inputs"))
     balance = Balance(examples)
     if not balance.sizes["train"]:
         return small_table(spark, [], _SCORES)
 
-    train = training_rows(examples.withColumn("weight", F.lit(balance.weights.tolist())[F.col("label")]))
+    train = training_rows(examples.drop("inputs").withColumn("weight", F.lit(balance.weights.tolist())[F.col("label")]))
     all_rounds, history = boosting.fit(train, examples.where(F.col("split") == "val"))
     best = best_round(history)
-    BoostedDetector(PipelineModel(all_rounds.stages[:best]), boosting, scaling).save(spark, folder)
+    settings = DatasetSpec(shape=shape).window_settings(scaling.channel_ids)
+    BoostedDetector(PipelineModel(all_rounds.stages[:best]), boosting, scaling, settings).save(spark, folder)
 
     staged = boosting.with_round_scores(examples, all_rounds).withColumnRenamed("round_scores", "of_all_rounds")
-    judged = BoostedDetector.load(spark, folder).judge(staged.withColumn("best_round", F.lit(best)))
+    judged = Detector.load(spark, folder).judge(staged.withColumn("best_round", F.lit(best)))
     scores = files.write_table(judged.withColumnRenamed("of_all_rounds", "round_scores"), f"{folder}/scores")
     report = {
         "label_counts": balance.counts,
@@ -99,7 +61,3 @@ def train_boosted(
     }
     files.write_json(spark, f"{folder}/report.json", report)
     return scores
-
-
-def _features() -> Column:
-    return array_to_vector(window_summary(F.col("x"))).alias("features")

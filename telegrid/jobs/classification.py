@@ -1,28 +1,27 @@
 """Training window classifiers. Models learn from the train split, val chooses among them, test only reports."""
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from functools import partial, reduce
-from typing import Any
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.errors import MissingDataError, ModelError
-from telegrid.functions.times import rule_bins
 from telegrid.jobs.dataset import DatasetSpec, WindowDataset, build_dataset
 from telegrid.jobs.frames import normalized_dataset
 from telegrid.models import descent
+from telegrid.models.detectors import Detector, LinearDetector, scaled_summary
 from telegrid.models.features import summary_width, window_summary
 from telegrid.operators.align import Frame, build_frame, select_channels
 from telegrid.operators.fill import fill_frame
-from telegrid.operators.metrics import ALARM_SCORE, auroc, evaluate_windows
-from telegrid.operators.scaling import STATS_SCHEMA, Scaling, fit_scaling
+from telegrid.operators.metrics import auroc, evaluate_windows
+from telegrid.operators.scaling import Scaling, fit_scaling
 from telegrid.operators.timeline import unsplit
 from telegrid.operators.windows import WINDOW_KEYS, WindowShape, class_balance, cut_windows, stacked_readings
 from telegrid.sources import files
@@ -53,50 +52,12 @@ def _cache_scaling(cache: WindowDataset) -> Scaling:
     return fit_scaling(Frame(rows, tuple(cache.manifest()["channel_ids"])), F.lit(1))
 
 
-def _z_scored(scaling: Scaling) -> Column:
-    return F.transform("x", lambda row: scaling.apply(row))
-
-
 def training_rows(examples: DataFrame) -> DataFrame:
     """The train split in partitions sized to it, because MLlib runs a job over all of them per iteration."""
     train = examples.where(F.col("split") == "train")
     return materialize(train.hint("rebalance", "window_id").sortWithinPartitions("window_id"))
 
 
-@dataclass(frozen=True)
-class Detector:
-    """A linear model of window summaries, with the scaling and the ``settings`` of the windows it learnt from."""
-
-    weights: np.ndarray
-    scaling: Scaling
-    settings: dict[str, Any]
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the table ``norm_stats`` and then ``model.json``."""
-        files.write_table(self.scaling.to_table(spark), f"{folder}/norm_stats")
-        files.write_json(spark, f"{folder}/model.json", {"weights": self.weights.tolist(), "settings": self.settings})
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Detector":
-        """Read what ``save`` wrote, saying what is missing."""
-        if missing := [name for name in ("model.json", "norm_stats") if not files.exists(spark, f"{folder}/{name}")]:
-            raise ModelError(f"There is no trained classifier in {folder}: it lacks {' and '.join(missing)}.")
-        saved, stats = files.read_json(spark, f"{folder}/model.json"), spark.read.schema(STATS_SCHEMA)
-        scaling = Scaling.collect(stats.parquet(f"{folder}/norm_stats"), tuple(saved["settings"]["channel_ids"]))
-        if not scaling.known_only().channel_ids:
-            raise ModelError(f"The norm_stats in {folder} have none of the model's channels.")
-        return cls(np.array(saved["weights"]), scaling, saved["settings"])
-
-    def apply(self, windows: DataFrame) -> DataFrame:
-        """Unscaled windows with their ``score`` and ``prediction`` in place of ``x``."""
-        return self.judge(windows.withColumn("inputs", window_summary(_z_scored(self.scaling))).drop("x"))
-
-    def judge(self, examples: DataFrame) -> DataFrame:
-        """``apply`` for windows that are already summarised as ``inputs``."""
-        scored = examples.withColumn("score", descent.linear_score(self.weights, F.col("inputs"))).drop("inputs")
-        return scored.withColumn("prediction", (F.col("score") > ALARM_SCORE).cast("int"))
-
-
 def train_binary(
     samples: DataFrame, labels: DataFrame, folder: str, spec: DatasetSpec = DatasetSpec(full_span=True)
 ) -> DataFrame:
@@ -117,13 +78,13 @@ def train_on_cache(cache: WindowDataset, folder: str, epochs: int = descent.EPOC
         raise ValueError("A binary classifier needs unscaled, time-first windows with binary labels.")
     files.require_unused(spark, f"{folder}/norm_stats")
     scaling = _cache_scaling(cache)
-    inputs = window_summary(_z_scored(scaling)).alias("inputs")
+    inputs = scaled_summary(scaling)
     examples = materialize(cache.windows().select(*WINDOW_KEYS, "label", inputs).hint("rebalance", "window_id"))
     balance = Balance(examples)
     logger.info("Label counts: %s", balance.counts)
 
     weights, history = descent.fit(examples, summary_width(len(scaling.channel_ids)), balance.weights, epochs=epochs)
-    detector = Detector(weights, scaling, {key: manifest[key] for key in (*_INPUT_SETTINGS, "stride")})
+    detector = LinearDetector(weights, scaling, {key: manifest[key] for key in (*_INPUT_SETTINGS, "stride")})
     detector.save(spark, folder)
     scores = files.write_table(detector.judge(examples), f"{folder}/scores")
 
@@ -154,9 +115,7 @@ def score_samples(samples: DataFrame, model_dir: str, folder: str) -> DataFrame:
     and the channels that the model does not know, which only add to the timeline.
     """
     spark, detector = samples.sparkSession, Detector.load(samples.sparkSession, model_dir)
-    rule, known = detector.settings["resample_rule"], detector.scaling.channel_ids
-    frame = build_frame(samples, rule_bins(rule) if rule else None)
-    shape = WindowShape(detector.settings["window_rows"], detector.settings["stride"])
+    frame, known, shape = build_frame(samples, detector.bins), detector.scaling.channel_ids, detector.shape
     windows = cut_windows(unsplit(fill_frame(select_channels(frame, known)).rows), stacked_readings(), shape=shape)
     scores = files.write_table(detector.apply(windows.drop("split")), f"{folder}/scores")
     report = {
@@ -265,7 +224,7 @@ def train_multiclass(
     """
     cache = build_dataset(samples, labels, catalogue, spec, f"{folder}/dataset")
     scaling = _cache_scaling(cache)
-    features = array_to_vector(window_summary(_z_scored(scaling))).alias("features")
+    features = array_to_vector(scaled_summary(scaling)).alias("features")
     examples = materialize(cache.windows().select(*WINDOW_KEYS, "label", features))
     train = training_rows(examples)
 

@@ -1,14 +1,13 @@
-"""Real-time anomaly detection with a classifier that was trained and saved on history."""
+"""Real-time anomaly detection with a linear or boosted classifier that was trained and saved on history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telegrid.errors import ModelError
-from telegrid.functions.times import DAY, MICROS, rule_bins
-from telegrid.jobs.classification import Detector
+from telegrid.functions.times import DAY, MICROS
 from telegrid.jobs.updates import untimely_reason
+from telegrid.models.detectors import Detector
 from telegrid.operators.samples import is_usable
-from telegrid.operators.windows import WindowShape
 from telegrid.sources import files
 from telegrid.sources.store import PartTable
 from telegrid.sources.tables import SCHEMAS
@@ -30,12 +29,10 @@ class LiveDetector(EventTimeJob):
     def __init__(self, spark: SparkSession, model_dir: str, folder: str) -> None:
         super().__init__(spark, folder)
         self.detector = Detector.load(spark, model_dir)
-        settings = self.detector.settings
-        bins = rule_bins(settings["resample_rule"]) if settings["resample_rule"] else None
+        bins = self.detector.bins
         if bins is None or isinstance(bins, str) or DAY % bins:
             raise ModelError(f"The model in {model_dir} cannot run live: its resample rule does not divide a day.")
-        shape = WindowShape(settings["window_rows"], settings["stride"])
-        self._rows = RowWindows(self.detector.scaling.channel_ids, int(bins * MICROS), shape)
+        self._rows = RowWindows(self.detector.scaling.channel_ids, int(bins * MICROS), self.detector.shape)
         self._scored = PartTable(spark, f"{folder}/windows", _SCORED)
         self._quarantine = PartTable(spark, f"{folder}/quarantine", f"{SCHEMAS['telemetry']}, reason string")
         self._dropped = PartTable(spark, f"{folder}/dropped", "channel_id bigint, ts timestamp_ntz, n_dropped bigint")

@@ -9,13 +9,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from telegrid.errors import ModelError
-from telegrid.jobs.boosted import BoostedDetector, train_boosted
+from telegrid.jobs.boosted import train_boosted
+from telegrid.jobs.classification import score_samples
 from telegrid.jobs.frames import normalized_dataset
 from telegrid.models.boosting import Boosting, best_round
+from telegrid.models.detectors import BoostedDetector, Detector
+from telegrid.models.features import summary_width, window_summary
+from telegrid.operators.scaling import Scaling
 from telegrid.sources.tables import Tables
+from telegrid.streaming.detection import LiveDetector
 from telegrid.workspace import small_table
 from tests import plain
 from tests.rows import labels_of, samples_of, tuples
+from tests.stopping import receive
 
 
 def test_the_best_round_is_the_earliest_of_the_highest_or_else_the_last():
@@ -55,12 +61,30 @@ def test_training_stops_early_saves_the_best_round_and_generalises(spark, large_
     report = json.loads(Path(folder, "report.json").read_text())
     assert report["val_auroc"] == pytest.approx(history)
     assert report["metrics"]["test"]["focal_loss"] == pytest.approx(plain.focal_losses(test.score, test.label).mean())
-    saved, (z_scored, scaling) = BoostedDetector.load(spark, folder), normalized_dataset(tables.samples, tables.labels)
+    saved, (z_scored, scaling) = Detector.load(spark, folder), normalized_dataset(tables.samples, tables.labels)
     assert (len(saved.trees.stages), saved.scaling.stds) == (best, pytest.approx(scaling.stds))
-    assert tuples(saved.apply(z_scored), "split", "window_id", "score") == tuples(scored, "split", "window_id", "score")
+    again = saved.judge(z_scored.withColumn("inputs", window_summary(F.col("x"))))
+    assert tuples(again, "split", "window_id", "score") == tuples(scored, "split", "window_id", "score")
+    assert (saved.bins, saved.shape.rows, saved.shape.stride) == (60, 60, 30)
+
+
+def test_saved_trees_score_new_samples_in_bulk_and_live(spark, folder):
+    # One stump on the channel's mean z-score, which takes the logit to -1 or 1.
+    rows = [([3.0 * label] + [0.0] * (summary_width(1) - 1), label, 1.0) for label in (0, 1)]
+    examples = small_table(spark, rows, "inputs array<double>, label int, weight double")
+    examples, boosting = examples.withColumn("features", array_to_vector("inputs")), Boosting(rounds=1, trees=1)
+    settings = {"channel_ids": [12], "window_rows": 4, "stride": 4, "resample_rule": "1min"}
+    trees, _ = boosting.fit(examples, examples)
+    BoostedDetector(trees, boosting, Scaling((12,), (10.0,), (2.0,)), settings).save(spark, f"{folder}/model")
+
+    samples = [(12, minute, 16.0 if 4 <= minute < 8 else 10.0) for minute in (*range(12), 100)]
+    receive(job := LiveDetector(spark, f"{folder}/model", f"{folder}/live"), samples)
+    for scored in (job.result(), score_samples(samples_of(spark, samples), f"{folder}/model", f"{folder}/bulk")):
+        scores = [score for _, score in tuples(scored, "window_id", "score")]
+        assert scores == pytest.approx(plain.sigmoid(np.array([-1, 1, -1])))
 
 
 def test_a_timeline_without_train_windows_gives_no_rows_and_no_model(spark, folder):
     assert train_boosted(samples_of(spark, [(1, 0, 1.0)]), labels_of(spark, []), folder).count() == 0
-    with pytest.raises(ModelError, match="no boosted trees"):
-        BoostedDetector.load(spark, folder)
+    with pytest.raises(ModelError, match="no trained classifier"):
+        Detector.load(spark, folder)

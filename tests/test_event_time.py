@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from telegrid.errors import ModelError, StorageError
-from telegrid.jobs.classification import Detector
+from telegrid.models.detectors import LinearDetector
 from telegrid.models.features import summary_width
 from telegrid.operators.scaling import Scaling
 from telegrid.plans import streams
@@ -49,7 +49,7 @@ def saved_detector(spark, folder, rows, stride, rule="1min"):
     """A made-up model that weighs only each channel's mean z-score, with its id as its usual level."""
     weights = np.pad(LEVEL_WEIGHTS, (0, summary_width(len(CHANNELS)) + 1 - len(CHANNELS)))
     settings = {"channel_ids": CHANNELS, "window_rows": rows, "stride": stride, "resample_rule": rule}
-    Detector(weights, Scaling(CHANNELS, tuple(map(float, CHANNELS)), (2.0,) * 5), settings).save(spark, folder)
+    LinearDetector(weights, Scaling(CHANNELS, tuple(map(float, CHANNELS)), (2.0,) * 5), settings).save(spark, folder)
     return folder
 
 
