@@ -73,7 +73,9 @@ def test_a_minute_closes_an_hour_after_its_end_and_later_samples_are_counted_as_
     assert tuples(job.dropped()) == [(at(-5), 1), (at(0), 3)]
 
 
-def test_live_frames_count_every_timely_sample_and_else_equal_the_batch_result(spark, given_dir):
+def test_live_frames_count_every_timely_sample_and_else_equal_the_batch_result(spark, given_dir, monkeypatch):
+    # With only a few batches, every late sample may happen to share one with its minute.
+    monkeypatch.setattr("telegrid.streaming.base.LEAST_BATCHES", 7)
     samples = plain.usable_samples(given_dir).assign(minute=lambda own: own.ts.dt.floor("min"))
     newest = samples.received_at.map(samples.groupby("received_at").ts.max().cummax())
     cells = samples.assign(timely=samples.minute + MINUTE + HOUR > newest).groupby(["minute", "channel_id"])
