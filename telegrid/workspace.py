@@ -63,9 +63,14 @@ def row_bytes(rows: DataFrame) -> Column:
     return sum((size(rows[field.name], field.dataType) for field in rows.schema), F.lit(_ROW_BYTES).cast("long"))
 
 
+def fits_broadcast(measured_bytes: int | None) -> bool:
+    """Whether a join side of this size may go to every executor. None is the size of no rows."""
+    return (measured_bytes or 0) < BROADCAST_BYTES
+
+
 def join_side(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
     """Mark a join side of known size for broadcast or, if it is large, for a shuffle."""
-    return rows.hint("broadcast" if (measured_bytes or 0) < BROADCAST_BYTES else "merge")
+    return rows.hint("broadcast" if fits_broadcast(measured_bytes) else "merge")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
