@@ -20,7 +20,7 @@ from telegrid.llm.batches import offsets_of, run_starts, slices, text_bytes
 from telegrid.llm.columns import or_empty
 from telegrid.llm.warc_records import info_record, page_record, parse_record
 from telegrid.sources import files
-from telegrid.workspace import broadcast_if_small, spread
+from telegrid.workspace import broadcast_if_small, fits_broadcast, materialize, row_bytes, spread, task_count
 
 REVISIT_FROM_BYTES = 1_000
 FILE_BYTES = 2**30
@@ -133,14 +133,8 @@ def _with_record_types(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
     described = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload")).withColumns(
         {"payload_digest": F.sha1("payload"), "payload_bytes": F.length("payload").cast("bigint")}
     )
-    originals = (
-        described.where(F.col("payload_bytes") >= revisit_from_bytes)
-        .groupBy("payload_digest")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") > 1)
-    )
     is_revisit = F.col("original.page_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    return described.join(broadcast_if_small(originals), "payload_digest", "left").select(
+    return _with_originals(described, revisit_from_bytes).select(
         "page_id",
         "url",
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
@@ -152,6 +146,27 @@ def _with_record_types(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
     )
 
 
+def _with_originals(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
+    """Each page with the ``original`` of its payload, if that is large enough to be revisited and has copies.
+
+    Where the originals are too many to broadcast, pages go to them by digest. Small pages then stay where they are,
+    and so do the copies of a payload that outweighs a task's share. There are fewer of those payloads than tasks.
+    """
+    is_large, key = F.col("payload_bytes") >= revisit_from_bytes, "payload_digest"
+    latest, weight = F.max(F.struct("page_id", "url")).alias("original"), F.sum("payload_bytes").alias("weight")
+    groups = pages.where(is_large).groupBy(key).agg(latest, weight, F.count("*").alias("n_pages"))
+    copied = materialize(groups.where(F.col("n_pages") > 1).drop("n_pages"))
+    size, total_weight = copied.agg(F.sum(row_bytes(copied)), F.zeroifnull(F.sum("weight"))).first()
+    if fits_broadcast(size):
+        return pages.join(F.broadcast(copied.drop("weight")), key, "left")
+
+    is_hot = F.col("weight") > total_weight / task_count(pages.sparkSession)
+    hot, cool = (copied.where(which).drop("weight") for which in (is_hot, ~is_hot))
+    marked, stays = pages.join(F.broadcast(hot), key, "left"), ~is_large | F.col("original").isNotNull()
+    moved = marked.where(~stays).drop("original").join(cool.hint("merge"), key, "left")
+    return marked.where(stays).unionByName(moved)
+
+
 def _append(file: pa.NativeFile, name: str, pages: pa.RecordBatch, date: str) -> pa.RecordBatch:
     """Write the pages' records and return their index rows."""
     members = [page_record(page, date) for page in pages.to_pylist()]

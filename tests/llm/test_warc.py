@@ -105,3 +105,13 @@ def test_the_revisits_of_one_payload_are_restored_by_several_tasks(spark, reques
     found = pages.withColumn("task", F.spark_partition_id()).toPandas().sort_values("page_id")
     assert [bytes(payload).decode() for payload in found.payload] == [html for *_, html in rows]
     assert found.task.value_counts().max() < len(rows) / 2
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("hot", [LARGE, None], ids=["copied", "empty"])
+def test_a_payload_that_most_pages_have_is_written_by_many_tasks(spark, folder, hot):
+    rows = [(no, None, hot if no < 300 else f"{no // 2}{LARGE}") for no in range(341)]
+    index = Archive(spark, folder).write(small_table(spark, rows, SCHEMA).repartition(6))
+    expected = {no: no + 1 for no in range(300, 340, 2)} | (dict.fromkeys(range(299), 299) if hot else {})
+    assert sorted(tuples(index, "page_id", "refers_to")) == [(no, expected.get(no)) for no in range(341)]
+    assert index.groupBy("file").count().agg(F.max("count")).first()[0] < len(rows) / 4
