@@ -1,7 +1,7 @@
 """A corpus as token ids in compressed files from which single documents can be read.
 
-Each task writes one range of the sorted rows to a seekable Zstandard file in ``shards``. Its content is the
-documents' ids as little-endian numbers of two or four bytes and then, from a new frame, an Arrow stream of each
+Each task writes one range of the sorted rows to seekable Zstandard files of bounded size in ``shards``. A file holds
+its documents' ids as little-endian numbers of two or four bytes and then, from a new frame, an Arrow stream of each
 document's ``doc_id`` and ``n_tokens``. The Parquet table ``manifest`` lists the shards in order. It is written
 last and by Spark, so the files of attempts that were lost are never listed and never read.
 """
@@ -27,6 +27,9 @@ from telegrid.llm.sharing import per_worker
 from telegrid.sources import files
 from telegrid.workspace import broadcast_if_small, spread, task_count
 
+# A shard is closed once it has this many bytes of ids, or this many documents, whose directory a task holds whole.
+SHARD_BYTES, SHARD_DOCUMENTS = 2**30, 2**21
+
 _SHARDS = (
     "file string, number bigint, first_doc_id bigint, last_doc_id bigint, "
     "n_documents bigint, n_tokens bigint, id_bytes bigint"
@@ -44,12 +47,14 @@ def write_token_store(
     *,
     by_word: bool = False,
     frame_bytes: int = seekable.FRAME_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    shard_documents: int = SHARD_DOCUMENTS,
 ) -> DataFrame:
     """Write each ``text``'s ids and ``end_id`` to a new folder in ascending ``doc_id``, and return the manifest.
 
     ``by_word`` is as for ``Encoder``. A null or empty text is just the end id. Every row is stored: rows of
     equal id by how their texts begin and then by their hashes, and rows with a null id first. Other columns are
-    ignored.
+    ignored. No document is divided between shards, so one may pass its bounds by the last slice that was encoded.
     """
     spark, definition = documents.sparkSession, Path(tokenizer_file).read_text("utf-8")
     files.require_unused(spark, folder)
@@ -58,29 +63,37 @@ def write_token_store(
     encoder = per_worker(spark, lambda: Encoder(Tokenizer.from_str(definition), by_word=by_word))
     id_bytes = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else 4
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, name, listed = text_slices(batches, ENCODING_SLICE_BYTES), f"{uuid.uuid4().hex}.zst", []
-        if (first := next(parts, None)) is None:
-            return
-        with file_system.open_output_stream(f"{path}/{name}", compression=None) as file:
-            writer = seekable.Writer(file, frame_bytes)
-            for part in itertools.chain([first], parts):
-                ids, offsets = encoder().encode(part["text"])
-                writer.write(np.insert(ids.astype(f"<u{id_bytes}"), offsets[1:], end_id).tobytes())
-                # A copy of the ids, as a slice would keep all the batch's texts in memory.
-                doc_ids = pa.concat_arrays([part["doc_id"]])
-                listed.append(pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(offsets) + 1}))
-            writer.end_frame()
-            writer.write(_serialized(directory := pa.concat_batches(listed)))
-            writer.finish()
-        sizes = {"n_documents": [len(directory)], "n_tokens": [pc.sum(directory["n_tokens"])], "id_bytes": [id_bytes]}
-        ends = {"first_doc_id": pa.repeat(pc.min(directory["doc_id"]), 1), "last_doc_id": directory["doc_id"][-1:]}
-        yield pa.record_batch({"file": [name], "number": [TaskContext.get().partitionId()], **ends, **sizes})
-
-    shards = _in_ranges(documents).mapInArrow(write_shard, _SHARDS)
+    def fill(writer: seekable.Writer, parts: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        """Write parts until the shard is full, then its directory, which is returned."""
+        listed, n_bytes, n_documents = [], 0, 0
+        for part in parts:
+            ids, offsets = encoder().encode(part["text"])
+            writer.write(content := np.insert(ids.astype(f"<u{id_bytes}"), offsets[1:], end_id).tobytes())
+            # A copy of the ids, as a slice would keep all the batch's texts in memory.
+            doc_ids = pa.concat_arrays([part["doc_id"]])
+            listed.append(pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(offsets) + 1}))
+            n_bytes, n_documents = n_bytes + len(content), n_documents + len(part)
+            if n_bytes >= shard_bytes or n_documents >= shard_documents:
+                break
+        writer.end_frame()
+        writer.write(_serialized(directory := pa.concat_batches(listed)))
+        writer.finish()
+        return directory
+
+    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = text_slices(batches, ENCODING_SLICE_BYTES)
+        for number, first in enumerate(parts, TaskContext.get().partitionId() << 32):
+            name = f"{uuid.uuid4().hex}.zst"
+            with file_system.open_output_stream(f"{path}/{name}", compression=None) as file:
+                directory = fill(seekable.Writer(file, frame_bytes), itertools.chain([first], parts))
+            yield _manifest_row(name, number, directory, id_bytes)
+
+    shards = _in_ranges(documents).mapInArrow(write_shards, _SHARDS)
     # This window has one row per shard.
-    start = F.sum("n_tokens").over(Window.orderBy("number")) - F.col("n_tokens")
-    return files.write_table(shards.withColumn("start", start), f"{folder}/manifest")
+    in_order = Window.orderBy("number")
+    places = {"start": F.sum("n_tokens").over(in_order) - F.col("n_tokens"), "number": F.rank().over(in_order) - 1}
+    placed = shards.withColumns({name: place.cast("bigint") for name, place in places.items()})
+    return files.write_table(placed, f"{folder}/manifest")
 
 
 def read_token_store(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
@@ -131,6 +144,12 @@ def _in_ranges(documents: DataFrame) -> DataFrame:
     return ranges.drop("source").sortWithinPartitions(*order)
 
 
+def _manifest_row(name: str, number: int, directory: pa.RecordBatch, id_bytes: int) -> pa.RecordBatch:
+    sizes = {"n_documents": [len(directory)], "n_tokens": [pc.sum(directory["n_tokens"])], "id_bytes": [id_bytes]}
+    ends = {"first_doc_id": pa.repeat(pc.min(directory["doc_id"]), 1), "last_doc_id": directory["doc_id"][-1:]}
+    return pa.record_batch({"file": [name], "number": [number], **ends, **sizes})
+
+
 def _serialized(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema) as stream:

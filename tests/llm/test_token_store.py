@@ -150,3 +150,20 @@ def test_an_id_that_most_rows_have_is_divided_over_shards_and_found_in_all(spark
     assert sorted(read_token_store(spark, folder).collect(), key=lambda row: row.start) == expected
     chosen = read_token_store(spark, folder, rows_of(spark, [(no, None) for no in (0, 6, 7, 8, 99, None)]))
     assert sorted(chosen.collect(), key=lambda row: row.start) == [row for row in expected if row[0] in (0, 6, 7, 8)]
+
+
+@pytest.mark.parametrize("bound", [{"shard_bytes": 2_000}, {"shard_documents": 7}])
+def test_a_task_starts_a_new_shard_when_one_is_full(spark, folder, vocabulary, tokenizer, monkeypatch, bound):
+    monkeypatch.setattr("telegrid.llm.token_store.ENCODING_SLICE_BYTES", 1)
+    rows = [*((no, prose(no, 40)) for no in range(100, 220)), *[(150, prose(150, 40))] * 30, (None, "no id")]
+    manifest = write_token_store(rows_of(spark, rows), vocabulary, folder, 1, **bound)
+    shards, expected = manifest.orderBy("start").collect(), stored(tokenizer, rows, 1)
+    assert [shard.number for shard in shards] == list(range(len(shards))) and len(shards) > 8
+    longest = max(row[2] for row in expected)
+    assert max(2 * (shard.n_tokens - longest) for shard in shards) < bound.get("shard_bytes", np.inf)
+    assert max(shard.n_documents for shard in shards) <= bound.get("shard_documents", np.inf)
+
+    assert sorted(read_token_store(spark, folder).collect(), key=lambda row: row.start) == expected
+    wanted = (100, 149, 150, 151, 219, 500)
+    chosen = read_token_store(spark, folder, rows_of(spark, [(no, None) for no in wanted]))
+    assert sorted(chosen.collect(), key=lambda row: row.start) == [row for row in expected if row[0] in wanted]
