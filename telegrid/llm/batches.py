@@ -28,9 +28,26 @@ def text_bytes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 
 
+def releasing[T](batches: Iterable[T]) -> Iterator[T]:
+    """The same batches. Before each and after the last, memory that has been freed goes back to the system.
+
+    Spark keeps a Python worker for task after task, and its allocators would hold on to the most that any needed.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        # This one is the C library's, which numpy draws on too.
+        pa.system_memory_pool().release_unused()
+
+    for batch in batches:
+        release()
+        yield batch
+    release()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``limit`` bytes in the column ``text``. No text is cut."""
-    return (batch[part] for batch in batches for part in slices(text_bytes(batch["text"]), limit))
+    return (batch[part] for batch in releasing(batches) for part in slices(text_bytes(batch["text"]), limit))
 
 
 def map_texts(
@@ -40,7 +57,7 @@ def map_texts(
 
     @F.arrow_udf(result_type)
     def over_texts(arrays: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        return (function(array[part]) for array, _ in arrays for part in slices(text_bytes(array), limit))
+        return (function(array[part]) for array, _ in releasing(arrays) for part in slices(text_bytes(array), limit))
 
     # Were it deterministic, a filter on the result would be pushed below it and process every text a second time.
     # Spark inlines a computed column that is named once, and may then fail to run a Python function over its lambdas.
@@ -51,7 +68,7 @@ def map_texts(
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Batches sorted by ``key``, cut anew so that no group is divided, each with the offsets of its groups."""
     rest = None
-    for batch in filter(len, batches):
+    for batch in filter(len, releasing(batches)):
         rows = batch if rest is None else pa.concat_batches([rest, batch])
         offsets = run_starts(rows[key].to_numpy(zero_copy_only=False))
         rest = rows[offsets[-1] :]

@@ -9,8 +9,8 @@ a sum the same in whatever order it is taken.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import pairwise
+from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,7 @@ from telegrid.llm.batches import (
     flat_bytes,
     owners,
     places_in,
+    releasing,
     run_starts,
     slices,
     sums,
@@ -51,6 +52,7 @@ _SHORT_KEY_SHIFT = 8 * _SHORT_KEY_BYTES - HALF_BITS
 _BANDS_PER_DOUBLING = 8
 _SHARDS_PER_TASK = 4
 _REQUEST_BYTES = 2**21
+_READ_ENTRIES, _PAGE_BUFFER_BYTES = 2**16, 2**20
 
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -121,9 +123,18 @@ class WeightTable:
     def _read(self, shard: int) -> _Shard:
         if shard == _HELD and not self.n_held:
             return _Shard(np.zeros(0, np.int64), dict.fromkeys(self.names, np.zeros(1, np.int32)))
-        entries = pq.read_table(f"{self.path}/shard={shard}", filesystem=self.file_system, use_threads=False)
-        weights = {name: np.append(entries[name].to_numpy(), np.int32(0)) for name in self.names}
-        return _Shard(entries["key"].to_numpy(), weights)
+        listed = self.file_system.get_file_info(fs.FileSelector(f"{self.path}/shard={shard}"))
+        paths = sorted(entry.path for entry in listed if entry.base_name.startswith("part-"))
+        size, end = sum(pq.read_metadata(path, filesystem=self.file_system).num_rows for path in paths), 0
+        # The arrays are filled piece by piece, so that a shard is never held twice.
+        columns = {"key": np.empty(size, np.int64)} | {name: np.zeros(size + 1, np.int32) for name in self.names}
+        for path in paths:
+            with pq.ParquetFile(path, filesystem=self.file_system, buffer_size=_PAGE_BUFFER_BYTES) as file:
+                for entries in file.iter_batches(_READ_ENTRIES, use_threads=False):
+                    start, end = end, end + len(entries)
+                    for name, values in columns.items():
+                        values[start:end] = entries[name].to_numpy()
+        return _Shard(columns.pop("key"), columns)
 
     def _ask(
         self, held: Callable[[], _Shard], keys_of: KeysOf, batches: Iterator[pa.RecordBatch]
@@ -151,9 +162,12 @@ class WeightTable:
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add the weights of the ``wanted`` keys to rows that are sorted by their shard."""
-        read = lru_cache(maxsize=1)(self._read)
-        for rows in _of_one_shard(batches):
-            shard, (wanted, offsets) = read(rows["shard"][0].as_py()), flat_bytes(rows["wanted"])
+        for number, requests in groupby(_of_one_shard(releasing(batches)), lambda rows: rows["shard"][0].as_py()):
+            yield from self._looked_up(self._read(number), requests)
+
+    def _looked_up(self, shard: _Shard, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in requests:
+            wanted, offsets = flat_bytes(rows["wanted"])
             keys = np.pad(wanted.reshape(-1, _SHORT_KEY_BYTES), ((0, 0), (0, 8 - _SHORT_KEY_BYTES))).view("<i8").ravel()
             found = shard.totals(places_in(shard.keys, keys), offsets // _SHORT_KEY_BYTES)
             added = {name: rows[name].to_numpy() + found[name] for name in self.names}
