@@ -35,12 +35,14 @@ from telegrid.streaming.frames import LiveFrames
 from telegrid.streaming.means import FinalMeans, LiveMeans
 from telegrid.streaming.monitoring import AlarmEpisodes, ChannelStatus, TaggedSamples
 from telegrid.streaming.scoring import WindowScores
+from telegrid.streaming.stretches import LiveStretches
 from telegrid.workspace import small_table
 
 _STREAM_JOBS: dict[str, Callable[[Tables, argparse.Namespace], StreamJob]] = {
     "means": lambda tables, args: LiveMeans(tables.spark, args.out),
     "final-means": lambda tables, args: FinalMeans(tables.spark, args.out),
     "frames": lambda tables, args: LiveFrames(tables.spark, args.out),
+    "stretches": lambda tables, args: LiveStretches(tables.spark, args.out),
     "status": lambda tables, args: ChannelStatus(tables.spark, args.out),
     "alarms": lambda tables, args: AlarmEpisodes(tables.channels, args.out),
     "tags": lambda tables, args: TaggedSamples(tables.labels, tables.catalogue, args.out),

@@ -15,6 +15,7 @@ from telegrid.streaming.frames import LiveFrames
 from telegrid.streaming.means import FinalMeans, LiveMeans
 from telegrid.streaming.monitoring import AlarmEpisodes, ChannelStatus, TaggedSamples
 from telegrid.streaming.scoring import WindowScores
+from telegrid.streaming.stretches import LiveStretches
 from telegrid.workspace import run_folder
 
 
@@ -44,6 +45,17 @@ def stream_minute_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result().withColumnRenamed("ts", "minute_start")
 
 
+def stream_channel_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's unbroken stretches of timely readings, published when over five minutes of silence end them.
+
+    ``report.json`` in the job's folder says how many samples took no part, and why.
+    """
+    job = LiveStretches(spark, run_folder(spark, "live-stretches"))
+    replay(Tables(spark, data_dir).samples, job, finish=job.close)
+    files.write_json(spark, f"{job.folder}/report.json", job.report())
+    return job.result()
+
+
 def stream_trained_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows of the samples from 2022 on, cut live without looking ahead and scored by a model of those before."""
     tables, folder = Tables(spark, data_dir), run_folder(spark, "live-detector")

@@ -11,6 +11,19 @@ SELECT channel_id, time_bucket(INTERVAL 5 MINUTE, ts) AS bin_start, avg(reading)
 FROM usable WHERE received_at BETWEEN ts AND ts + INTERVAL 1 HOUR GROUP BY ALL""",
 )
 
+STREAM_CHANNEL_STRETCHES = statement(
+    USABLE,
+    """
+openings AS (
+    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY channel_id ORDER BY ts) + INTERVAL 5 MINUTE, true) AS opens
+    FROM usable WHERE received_at BETWEEN ts AND ts + INTERVAL 1 HOUR)""",
+    """
+SELECT channel_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_readings,
+    min(reading) AS min_reading, max(reading) AS max_reading
+FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY channel_id ORDER BY ts) AS stretch FROM openings)
+GROUP BY channel_id, stretch""",
+)
+
 STREAM_CHANNEL_STATUS = statement(
     USABLE,
     """

@@ -17,6 +17,7 @@ from telegrid.streaming import row_windows
 from telegrid.streaming.base import replay, sample_stream
 from telegrid.streaming.detection import LiveDetector
 from telegrid.streaming.frames import LiveFrames
+from telegrid.streaming.stretches import LiveStretches
 from tests import plain
 from tests.compare import assert_rows
 from tests.rows import at, samples_of, tuples
@@ -73,6 +74,27 @@ def test_a_minute_closes_an_hour_after_its_end_and_later_samples_are_counted_as_
     assert tuples(job.dropped()) == [(at(-5), 1), (at(0), 3)]
 
 
+def test_a_stretch_is_published_once_its_channel_has_fallen_silent(spark, folder):
+    job, unbroken = LiveStretches(spark, folder), [(2, minute, 1.0) for minute in range(-500, 71)]
+    receive(job, [(1, -20, 9.0), (1, 0, 2.0), (1, 5, 3.0), (1, 5, 3.0), *unbroken])
+    first = (1, at(-20), at(-20), 1, 9.0, 9.0)
+    assert tuples(job.result()) == [first]
+
+    at_both_limits, out_of_order = (1, 10, -1.0, 70), (3, -100, 0.0)
+    no_part = [(1, 11, 5.0, 72), (1, 12, 5.0, 11), (1, 13, np.nan), (1, None, 5.0)]
+    with stopped_while_publishing("stretches", after=True):
+        receive(job, [at_both_limits, out_of_order, *no_part, (1, 15.01, 4.0, 71)])
+    with running(job := LiveStretches(spark, folder)) as query:
+        query.processAllAvailable()
+        assert query.recentProgress[0].stateOperators[0].numRowsTotal == 3
+        assert query._jsq.explainInternal(False).count("MergingSessions") == 2
+        job.close(query)
+    later = [(1, at(0), at(10), 4, -1.0, 3.0), (1, at(15.01), at(15.01), 1, 4.0, 4.0)]
+    assert tuples(job.result()) == [first, *later, (2, at(-500), at(70), 571, 1.0, 1.0)]
+    once = dict.fromkeys(["received_late", "received_early", "no_reading", "no_time", "unpublished"], 1)
+    assert job.report() == {"timely": 578, **once}
+
+
 def test_live_frames_count_every_timely_sample_and_else_equal_the_batch_result(spark, given_dir, monkeypatch):
     # With only a few batches, every late sample may happen to share one with its minute.
     monkeypatch.setattr("telegrid.streaming.base.LEAST_BATCHES", 7)
