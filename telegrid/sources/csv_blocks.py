@@ -7,6 +7,7 @@ short record or a lone CR, are gone through field by field.
 
 import codecs
 import contextlib
+import itertools
 import re
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -22,17 +23,20 @@ _ANY_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
 _WHOLE_RECORDS = re.compile(rb"(?:%s(?:,%s)*+\n)*+" % (_ANY_FIELD, _ANY_FIELD))
 
 
-def read_blocks(stream: BinaryIO) -> Iterator[pa.Table]:
-    """Tables of text with the header's column names; at least one.
+def read_blocks(stream: BinaryIO, reader_no: int = 0, n_readers: int = 1) -> Iterator[pa.Table]:
+    """Tables of text with the header's column names; for the first reader at least one.
+
+    Several readers of one text take its blocks in turn. Each finds all the borders, since only what came before
+    tells whether a line break is quoted, but splits only its own blocks into fields.
 
     Raises ``ValueError`` for text that is not UTF-8, has no header, an unclosed quote or an overlong record.
     """
-    header = None
+    header, turns = None, itertools.cycle(range(n_readers))
     for block in _cut(stream):
         if header is None:
             header, end = next(_records(block), (None, 0))
             block = block[end:]
-        if header is not None:
+        if header is not None and next(turns) == reader_no:
             yield _table(block, len(header)).rename_columns([name or "" for name in header])
     if header is None:
         raise ValueError("There is no header.")
