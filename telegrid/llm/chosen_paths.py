@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telegrid.llm.batches import flat_bytes, owners, to_binary, whole_groups
+from telegrid.llm.sharing import probable_matches
 from telegrid.llm.words import scramble
 from telegrid.operators.components import connected_components, least_reachable
-from telegrid.workspace import join_side, materialize, row_bytes
+from telegrid.workspace import fits_broadcast, join_side, materialize, row_bytes
 
 TOKENS = 128
 BRUTE_FORCE_SETS = 512
@@ -90,9 +91,12 @@ def _leaves(sets: DataFrame, threshold: float, runs: int, least_agreeing: int) -
         if not n_members:
             small.append(children.select("path", "key"))
             break
+        # Members carry their tokens, so where a shuffle is due it takes only those that may be in a large bucket.
+        probably_crowded = children if fits_broadcast(size) else probable_matches(children, large, "path")
         large = join_side(large.drop("size"), size)
         small.append(children.select("path", "key").join(large, "path", "left_anti"))
-        crowded = materialize(children.join(large, "path")).coalesce(max(cores, n_members // _MEMBERS_PER_TASK))
+        n_tasks = max(cores, n_members // _MEMBERS_PER_TASK)
+        crowded = materialize(probably_crowded.join(large, "path")).coalesce(n_tasks)
         dense.append(crowded.where(F.col("hub").isNotNull()).select("key", "hub", "path"))
         if not n_open:
             break
