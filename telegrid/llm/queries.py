@@ -84,7 +84,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     *by_pattern, by_randomness = KINDS
     base = F.filter("secrets", lambda one: one["kind"] != by_randomness)
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), with_names=True).select(
         "doc_id",
         *map(count, by_pattern),
         F.sha2(_listed(base, "kind", "start", "end"), 256).alias("base_sha256"),

@@ -24,17 +24,18 @@ _LEAST_ASSIGNED = 6
 _MARKS = ("+/", "-_")
 
 
-def find_secrets(documents: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(documents: DataFrame, rate: float = FALSE_DISCOVERY_RATE, *, with_names: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each one in ``text``, by start and then by kind.
 
-    Of an assignment, the span is the value. Spans of one kind never overlap, but those of different kinds may.
+    Of an assignment, the span is the value or, ``with_names``, the whole match from its name on.
+    Spans of one kind never overlap, but those of different kinds may.
     ``random`` spans cover the words that ``randomness`` discovers in the document, with at most ``rate`` of them
     expected to be false, whether or not a pattern finds them too. The text is read as words of letters and digits,
     and again with each encoding's marks, so a key is found both inside a path and across its own marks.
 
     A column named ``secrets`` is replaced. Each row stands alone; a null or empty text has no secrets.
     """
-    return documents.withColumn("secrets", _secrets(or_empty("text"), rate))
+    return documents.withColumn("secrets", _secrets(or_empty("text"), rate, with_names=with_names))
 
 
 def redact_secrets(
@@ -45,7 +46,7 @@ def redact_secrets(
     return documents.withColumn("text", let(spans, lambda known: replace_spans(F.col("text"), known, placeholder)))
 
 
-def _secrets(text: Column, rate: float) -> Column:
+def _secrets(text: Column, rate: float, *, with_names: bool = False) -> Column:
     def spans(found: Column, kind: str, length: Callable[[Column], Column]) -> Column:
         def span(match: Column) -> Column:
             start, rank = match["end"] - length(match), F.lit(KINDS.index(kind))
@@ -73,7 +74,7 @@ def _secrets(text: Column, rate: float) -> Column:
     assignments = F.filter(matches(text, _ASSIGNMENT), lambda match: assigned(match) >= _LEAST_ASSIGNED)
     discovered = F.transform(randomness.discoveries(F.transform(_words(text, rate), tested), rate), extent)
     found = F.concat(
-        spans(assignments, "assign", assigned),
+        spans(assignments, "assign", whole if with_names else assigned),
         spans(matches(text, _ACCESS_KEY), "access", whole),
         spans(matches(text, _HEXADECIMAL), "hex", whole),
         spans(merged_spans(discovered), "random", lambda span: span["end"] - span["start"]),

@@ -85,10 +85,10 @@ def contamination(text, items, widths):
     return len(found), len(hit), sorted(map(str, ids - {None})), spans, bool(hit) and 20 * len(hit) >= len(found)
 
 
-def pattern_secrets(text):
+def pattern_secrets(text, with_names=False):
     """``(kind, start, end)`` by start and then by kind."""
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if with_names else group))
         for kind, (pattern, group, least) in SECRETS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -41,7 +41,7 @@ def is_testable(word, rate):
     return not is_plain and p_value(word, lambda _: 0) <= rate
 
 
-def secrets(text, rate=0.05):
+def secrets(text, rate=0.05, with_names=False):
     """``(kind, start, end)`` by start and then by kind."""
     found = (re.finditer(f"[A-Za-z0-9{marks}]+", text or "") for marks in ("", "+/", "_-"))
     words = {word.span(): word[0] for reading in found for word in reading if is_testable(word[0], rate)}
@@ -51,5 +51,5 @@ def secrets(text, rate=0.05):
     covered = {place for _, span in ranked[:accepted] for place in range(*span)}
     starts = sorted(place for place in covered if place - 1 not in covered)
     ends = sorted(place + 1 for place in covered if place + 1 not in covered)
-    spans = [*pattern_secrets(text), *(("random", *span) for span in zip(starts, ends, strict=True))]
+    spans = [*pattern_secrets(text, with_names), *(("random", *span) for span in zip(starts, ends, strict=True))]
     return sorted(spans, key=lambda span: span[1])
