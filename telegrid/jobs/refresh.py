@@ -185,10 +185,11 @@ class RefreshableCache(WindowDataset):
         due, labels, catalogue = index.join(affected, _PART), self._labels.read(), self._catalogue.read()
         held = due.select(F.explode(F.sequence(start, start + spec.shape.rows - 1)).alias("row_pos"))
         cut = cut_windows(with_splits(fill_around(frame, held).rows, spec.shares), stacked_readings(), shape=spec.shape)
+        labelled = window_labels(frame, labels, catalogue, class_names(labels, catalogue, spec), spec)
         windows = materialize(
             (channel_first(cut) if spec.channel_first else cut)
             .join(due.select(*WINDOW_KEYS, "part"), WINDOW_KEYS)
-            .join(window_labels(frame, labels, catalogue, class_names(labels, catalogue, spec), spec), WINDOW_KEYS)
+            .join(labelled.select(*WINDOW_KEYS, "label"), WINDOW_KEYS)
         )
 
         def replace(split: str) -> None:
