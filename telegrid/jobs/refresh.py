@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from telegrid.errors import StorageError
 from telegrid.functions.times import floor_div, period_number, runs_from_first_sample
+from telegrid.functions.values import finite
 from telegrid.jobs.dataset import (
     WINDOW_SCHEMA,
     DatasetSpec,
@@ -25,12 +26,12 @@ from telegrid.jobs.dataset import (
     window_labels,
 )
 from telegrid.jobs.updates import PERIOD_DAYS
-from telegrid.operators.align import Frame, build_frame
-from telegrid.operators.fill import fill_around
+from telegrid.operators.align import Frame, align_cells
+from telegrid.operators.fill import WindowFiller
 from telegrid.operators.resample import frame_totals
 from telegrid.operators.staleness import flag_stale
 from telegrid.operators.timeline import SPLITS, with_splits
-from telegrid.operators.windows import WINDOW_KEYS, channel_first, cut_windows, stacked_readings
+from telegrid.operators.windows import WINDOW_KEYS, cut_windows
 from telegrid.sources import files
 from telegrid.sources.store import KeyedTable, PartTable
 from telegrid.sources.tables import SCHEMAS
@@ -98,16 +99,14 @@ class RefreshableCache(WindowDataset):
         if shown.get("totals_version") == (totals_version := self._totals.version()):
             return
 
-        cells = materialize(
-            self._totals.read().select(
-                "channel_id",
-                "ts",
-                F.try_divide("total", "n_readings").alias("reading"),
-                (F.col("last_revision") > revision).alias("is_changed"),
-                (F.col("first_revision") > revision).alias("is_new"),
-            )
+        cells = self._totals.read().select(
+            "channel_id",
+            "ts",
+            finite(F.try_divide("total", "n_readings")).alias("reading"),
+            (F.col("last_revision") > revision).alias("is_changed"),
+            (F.col("first_revision") > revision).alias("is_new"),
         )
-        frame = build_frame(cells, None)
+        frame = align_cells(cells.withColumn("checksum", F.lit(0)))
         timeline = with_splits(frame.rows.drop("readings"), spec.shares)
         same_channels = shown.get("channel_ids") == list(frame.channel_ids)
         flagged = flag_stale(timeline, cells) if same_channels else timeline.withColumn("stale", F.lit(True))
@@ -142,11 +141,15 @@ class RefreshableCache(WindowDataset):
         def is_same(value: Column, before: Column) -> Column:
             return value.eqNullSafe(before) | (F.abs(value - before) <= SAME_WITHIN * F.abs(before))
 
+        def is_same_row(no: Column) -> Column:
+            row, before = F.get("x", no), F.get(old["x"], no)
+            return (row == before) | F.forall(F.zip_with(row, before, is_same), lambda same: same)
+
         earlier, old = RefreshableCache(self.spark, self.folder, revision), F.col("old")
         kept = F.lit(earlier.manifest()["channel_ids"] == self.manifest()["channel_ids"])
         for name in ("first_ts", "last_ts", "label"):
             kept &= F.col(name) == old[name]
-        kept &= F.forall(F.zip_with(F.flatten("x"), F.flatten(old["x"]), is_same), lambda same: same)
+        kept &= F.forall(F.sequence(F.lit(0), F.size("x") - 1), is_same_row)
         outcome = F.when(old.isNull(), "added").when(kept, "kept").otherwise("changed")
         before = earlier.windows().select(*WINDOW_KEYS, F.struct("*").alias("old"))
         return self.windows().join(before.hint("merge"), WINDOW_KEYS, "left").withColumn("outcome", outcome).drop("old")
@@ -171,9 +174,8 @@ class RefreshableCache(WindowDataset):
         self, frame: Frame, flagged: DataFrame, spec: DatasetSpec, part_windows: int, totals_version: int
     ) -> dict[str, list[int]]:
         """Replace the parts in which a window is stale, added, gone or over other rows, and return them by split."""
-        part, start = floor_div(F.col("window_id"), part_windows), F.col("start")
-        index = cut_windows(flagged, F.max("stale").alias("stale"), F.min("row_pos").alias("start"), shape=spec.shape)
-        index, extent = materialize(index.withColumn("part", part)), [*_PART, "window_id", "first_ts", "last_ts"]
+        part, extent = floor_div(F.col("window_id"), part_windows), [*_PART, "window_id", "first_ts", "last_ts"]
+        index = cut_windows(flagged, F.max("stale").alias("stale"), shape=spec.shape).withColumn("part", part)
         stored = (table.read().select(*extent, F.lit(False)) for table in self._splits.values())
         both = reduce(DataFrame.union, stored, index.select(*extent, "stale"))
         differs = both.groupBy(extent).agg(((F.count("*") == 1) | F.max("stale")).alias("differs"))
@@ -182,19 +184,18 @@ class RefreshableCache(WindowDataset):
         if not rewritten:
             return rewritten
 
-        due, labels, catalogue = index.join(affected, _PART), self._labels.read(), self._catalogue.read()
-        held = due.select(F.explode(F.sequence(start, start + spec.shape.rows - 1)).alias("row_pos"))
-        cut = cut_windows(with_splits(fill_around(frame, held).rows, spec.shares), stacked_readings(), shape=spec.shape)
+        labels, catalogue = self._labels.read(), self._catalogue.read()
         labelled = window_labels(frame, labels, catalogue, class_names(labels, catalogue, spec), spec)
-        windows = materialize(
-            (channel_first(cut) if spec.channel_first else cut)
-            .join(due.select(*WINDOW_KEYS, "part"), WINDOW_KEYS)
-            .join(labelled.select(*WINDOW_KEYS, "label"), WINDOW_KEYS)
+        due, filler = in_parallel(
+            self.spark,
+            lambda: materialize(labelled.withColumn("part", part).join(affected, _PART)),
+            lambda: WindowFiller(frame, spec.shape.rows, spec.shape.stride),
         )
 
         def replace(split: str) -> None:
             parts = [f"part={number}" for number in rewritten[split]]
-            self._splits[split].replace(parts, windows.where(F.col("split") == split), "totals", totals_version)
+            windows = filler.apply(due.where(F.col("split") == split), channel_first=spec.channel_first)
+            self._splits[split].replace(parts, windows, "totals", totals_version)
 
         in_parallel(self.spark, *(partial(replace, split) for split in rewritten))
         return rewritten

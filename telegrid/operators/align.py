@@ -71,15 +71,19 @@ def in_channel_order(gathered: DataFrame, channel_ids: Column) -> DataFrame:
 
 
 def build_frame(samples: DataFrame, bins: Bins | None = MINUTE) -> Frame:
-    """Resample, align and number ``samples`` with one scan and one checkpoint: later steps never see raw data.
+    """Resample, align and number ``samples`` with one scan and one checkpoint: later steps never see raw data."""
+    return align_cells(frame_cells(samples, bins))
+
+
+def align_cells(cells: DataFrame) -> Frame:
+    """The frame of at most one ``reading`` and ``checksum`` per ``channel_id`` and ``ts``.
 
     The checkpoint's partitions are even ranges of time, so a row's position is its place in its partition plus
     the sizes of those before.
     """
     checksum, serial = F.bit_xor(F.xxhash64("channel_id", "ts", "checksum")).alias("checksum"), F.col("serial")
     gathered = materialize(
-        frame_cells(samples, bins)
-        .repartitionByRange(F.asc_nulls_last("ts"))
+        cells.repartitionByRange(F.asc_nulls_last("ts"))
         .groupBy("ts")
         .agg(_present(), checksum)
         .sortWithinPartitions(F.asc_nulls_last("ts"))
@@ -87,7 +91,7 @@ def build_frame(samples: DataFrame, bins: Bins | None = MINUTE) -> Frame:
     )
     part = F.shiftright(serial, _ROW_BITS).cast("int")
     summaries, channel_ids = in_parallel(
-        samples.sparkSession,
+        cells.sparkSession,
         gathered.groupBy(part).agg(F.count("ts"), F.bit_xor("checksum")).collect,
         lambda: list_channels(gathered.select(F.explode(F.map_keys("readings")).alias("channel_id"))),
     )
@@ -100,8 +104,8 @@ def build_frame(samples: DataFrame, bins: Bins | None = MINUTE) -> Frame:
         F.lit(starts[-1]).cast("bigint").alias("n_rows"),
     )
     rows = in_channel_order(numbered, array_literal(channel_ids, "bigint"))
-    cells = numbered.select("row_pos", F.explode("readings").alias("channel_id", "reading"))
-    observations = cells.where(F.col("reading").isNotNull())
+    present = numbered.select("row_pos", F.explode("readings").alias("channel_id", "reading"))
+    observations = present.where(F.col("reading").isNotNull())
     return Frame(rows, channel_ids, starts[-1], reduce(xor, (summary[2] for summary in summaries), 0), observations)
 
 

@@ -46,11 +46,17 @@ def _hours(cells: DataFrame) -> DataFrame:
 
 def _channel_ends(cells: DataFrame) -> DataFrame:
     """Per channel and hour: its ``first``, ``last`` and ``following`` observation, and whether it ``opens`` there."""
-    observation, channel = F.struct("at", "is_changed"), Window.partitionBy("channel_id").orderBy("hour")
+
+    def unpacked(number: Column) -> Column:
+        return F.struct(F.shiftright(number, 1).alias("at"), (number.bitwiseAND(1) == 1).alias("is_changed"))
+
+    # Unlike those of structs, the extremes of numbers are found without sorting.
+    packed = 2 * F.col("at") + F.col("is_changed").cast("int")
+    channel = Window.partitionBy("channel_id").orderBy("hour")
     return (
         cells.where(F.col("reading").isNotNull())
         .groupBy("channel_id", "hour")
-        .agg(F.min(observation).alias("first"), F.max(observation).alias("last"))
+        .agg(unpacked(F.min(packed)).alias("first"), unpacked(F.max(packed)).alias("last"))
         .withColumns({"following": F.lead("first").over(channel), "opens": F.row_number().over(channel) == 1})
     )
 

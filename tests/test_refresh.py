@@ -120,3 +120,10 @@ def test_a_cache_that_starts_empty_follows_any_settings(spark, awkward_dir, fold
 def test_settings_under_which_nothing_could_be_kept_are_refused(spark, folder, spec):
     with pytest.raises(ValueError, match="every window"):
         RefreshableCache(spark, folder).create(samples_of(spark, []), labels_of(spark, []), spec=spec)
+
+
+def test_a_refresh_neither_averages_its_cells_again_nor_takes_filled_rows_apart(spark, cache, plans):
+    plans()
+    cache.refresh(samples_of(spark, [(2, 180.5, -50.0)]), "correction")
+    steps = plans()
+    assert [step for step in ("avg(", "map_zip_with(", "posexplode(", "min(struct(") if step in steps] == []
