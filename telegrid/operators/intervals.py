@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from telegrid.functions.times import DAY, MICROS, clock_bin, duration, floor_div, microsecond, to_micros
 from telegrid.operators.ordered import running
-from telegrid.workspace import join_side, materialize, row_bytes
+from telegrid.workspace import fits_broadcast, join_side, materialize, row_bytes
 
 # Range joins use cells of 2**28 microseconds (4.5 minutes) and coarser ones, each 2**6 times the last.
 _FINEST_CELL_BITS = 28
 _JOIN_LEVEL_BITS = 6
 
+# Points that have to be shuffled go by stretches of 2**31 microseconds (36 minutes).
+_STRETCH_BITS = 31
+
 # A node of the cover tree has 2**4 cells.
 _NODE_BITS = 4
 _LAST_CELL = 2**_NODE_BITS - 1
@@ -53,7 +56,8 @@ def join_points(points: DataFrame, intervals: DataFrame, keys: Sequence[str] = (
     """Inner join of points (``ts``) with the intervals of equal ``keys`` that hold them.
 
     It runs as an equi-join on time cells. Each interval picks the cell size that suits its length, so a
-    ten-year interval is no more rows than an hour's, and points look only at the sizes in use.
+    ten-year interval is no more rows than an hour's, and points look only at the sizes in use. If the
+    intervals are too many to broadcast, the points are read twice so that they are shuffled only once.
     """
     start, end, level = to_micros(F.col("start_time")), to_micros(F.col("end_time")), F.col("_level")
     coarsening = F.floor((F.log2(end - start + 1) - _FINEST_CELL_BITS) / _JOIN_LEVEL_BITS)
@@ -63,16 +67,34 @@ def join_points(points: DataFrame, intervals: DataFrame, keys: Sequence[str] = (
         .withColumn("_cell", F.explode(F.sequence(_cell(start, level), _cell(end, level))))
     )
     bytes_per_level = dict(cells.groupBy("_level").agg(F.sum(row_bytes(cells))).collect())
-    probes = (
-        points.withColumn("_at", to_micros(F.col("ts")))
-        .withColumn("_level", F.explode(F.lit(sorted(bytes_per_level)).cast("array<int>")))
-        .withColumn("_cell", _cell(F.col("_at"), level))
-    )
-    return (
-        probes.join(join_side(cells, sum(bytes_per_level.values())), [*keys, "_level", "_cell"])
-        .where(F.col("ts").between(F.col("start_time"), F.col("end_time")))
-        .drop("_at", "_level", "_cell")
+    levels, n_bytes = F.explode(F.lit(sorted(bytes_per_level)).cast("array<int>")), sum(bytes_per_level.values())
+    placed = points.withColumn("_at", to_micros(F.col("ts")))
+    if fits_broadcast(n_bytes) or len(bytes_per_level) < 2:
+        probes = placed.withColumn("_level", levels).withColumn("_cell", _cell(F.col("_at"), level))
+        near = probes.join(join_side(cells, n_bytes), [*keys, "_level", "_cell"])
+    else:
+        near = _join_by_stretch(placed, cells, keys, levels)
+    held = near.where(F.col("ts").between(F.col("start_time"), F.col("end_time")))
+    return held.drop("_at", "_level", "_cell", "_stretch")
+
+
+def _join_by_stretch(placed: DataFrame, cells: DataFrame, keys: Sequence[str], levels: Column) -> DataFrame:
+    """Points with the intervals that touch their stretch. Only the stretches, not their points, visit each level."""
+    first, last = (F.shiftright(to_micros(F.col(bound)), _STRETCH_BITS) for bound in ("start_time", "end_time"))
+    level, stretch = F.col("_level"), F.col("_stretch")
+    placed = placed.withColumn("_stretch", F.shiftright("_at", _STRETCH_BITS))
+    short = cells.where((level < _STRETCH_BITS) & (F.col("_cell") == _cell(to_micros(F.col("start_time")), level)))
+    long = (
+        placed.select(*keys, stretch)
+        .distinct()
+        .withColumn("_level", levels)
+        .where(level >= _STRETCH_BITS)
+        .withColumn("_cell", _cell(stretch, level - _STRETCH_BITS))
+        .join(cells.where(level >= _STRETCH_BITS).hint("merge"), [*keys, "_level", "_cell"])
+        .where(stretch.between(first, last))
     )
+    touching = short.withColumn("_stretch", F.explode(F.sequence(first, last))).unionByName(long)
+    return placed.join(touching.drop("_level", "_cell").hint("merge"), [*keys, "_stretch"])
 
 
 def join_overlaps(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -29,6 +29,9 @@ from telegrid.workspace import broadcast_if_small, materialize
 
 _DAY_DIVISORS = [seconds for seconds in range(1, DAY + 1) if DAY % seconds == 0]
 
+# Adding up fewer samples a second than this costs more shuffling than it saves.
+_CROWDED_SECOND = 4
+
 
 def as_totals(samples: DataFrame) -> DataFrame:
     """Each timed sample as the ``total`` and ``n_readings`` it adds to its bin. Unlike means, totals add up."""
@@ -118,9 +121,13 @@ def grain_of(seconds: Column) -> Column:
 def by_second(totals: DataFrame) -> DataFrame:
     """At most two totals per channel and second: the full second itself, and the rest of it at its first ``ts``.
 
-    No bin edge and no closed bound on a full second can tell these from the samples they stand for.
+    No bin edge and no closed bound on a full second can tell these from the samples they stand for. The totals are
+    measured first: where seconds are not crowded, they stand for themselves.
     """
     placed = totals.withColumn("second", clock_bin("ts", 1))
+    count, seconds = placed.agg(F.count("*"), F.approx_count_distinct(F.xxhash64("channel_id", "second"))).first()
+    if count < _CROWDED_SECOND * seconds:
+        return totals
     parts = placed.groupBy("channel_id", "second", (F.col("ts") > F.col("second")).alias("after"))
     return parts.agg(F.min("ts").alias("ts"), *_sums()).drop("second", "after")
 
