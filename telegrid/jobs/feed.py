@@ -1,7 +1,7 @@
 """Feeding a trainer: every epoch's training windows in a new order, as shards of whole batches.
 
-A window finds its place in an epoch by a keyed permutation of its id, so an epoch costs one shuffle and no global
-sort, and is the same on every run. The trainer reads the shards without Spark, and can resume at any batch.
+A window finds its place in an epoch by a keyed permutation of its id, so an epoch needs no global sort, and is
+the same on every run. The trainer reads the shards without Spark, and can resume at any batch.
 """
 
 import itertools
@@ -9,6 +9,7 @@ import json
 import math
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +24,13 @@ from telegrid.functions.times import floor_div
 from telegrid.jobs.dataset import WindowDataset
 from telegrid.operators.windows import BATCH_SIZE, class_balance
 from telegrid.sources import files
-from telegrid.workspace import task_count
+from telegrid.workspace import in_parallel, task_count
 
 SHARD_BATCHES = 32
 
+# Rather than leave a shard in more files than this, an epoch is shuffled.
+MAX_SHARD_FILES = 64
+
 _DELIVERED = (
     "epoch_no int, window_id bigint, order_no bigint, batch_id bigint, label int, weight double,"
     " features array<float>, shard bigint"
@@ -67,24 +71,27 @@ class TrainingFeed:
         )
 
     def deliver(self, epoch_nos: Iterable[int]) -> None:
-        """Write, in one job, those of the epochs that are not there yet. An epoch appears whole or not at all."""
+        """Write those of the epochs that are not there yet. An epoch appears whole or not at all.
+
+        Each task takes about a shard's worth of the cached windows and adds them to their shards' folders, so the
+        features are not shuffled for every epoch.
+        """
         there = files.matching(self.spark, f"{self.folder}/epochs", "epoch_no=*")
         if not (due := {no: name for no in epoch_nos if (name := f"epoch_no={no}") not in there}):
             return
         pending = f"{self.folder}/_pending-{uuid.uuid4().hex}"
-        n_shards = len(due) * math.ceil(self.n_windows / self.batch_size / self.shard_batches)
-        (
-            self.epochs(due)
-            .repartition(max(task_count(self.spark), n_shards), "epoch_no", "shard")
-            .sortWithinPartitions("epoch_no", "shard", "order_no")
-            .write.option("parquet.enable.dictionary", False)
-            .partitionBy("epoch_no", "shard")
-            .parquet(pending)
-        )
-        for name in due.values():
-            files.make_folder(self.spark, f"{pending}/{name}")
+        n_shards = max(1, math.ceil(self.n_windows / self.batch_size / self.shard_batches))
+
+        def write(epoch_no: int, name: str) -> None:
+            rows = self.epochs([epoch_no]).drop("epoch_no")
+            dealt = rows.coalesce(n_shards) if n_shards <= MAX_SHARD_FILES else rows.repartition(n_shards, "shard")
+            writer = dealt.sortWithinPartitions("shard", "order_no").write.option("parquet.enable.dictionary", False)
+            writer.partitionBy("shard").parquet(f"{pending}/{name}")
             files.publish(self.spark, f"{pending}/{name}", f"{self.folder}/epochs/{name}")
 
+        for together in itertools.batched(due.items(), math.ceil(task_count(self.spark) / n_shards) + 1):
+            in_parallel(self.spark, *(partial(write, *epoch) for epoch in together))
+
     def delivered(self) -> DataFrame:
         """All that has been written for the trainer."""
         return self.spark.read.schema(_DELIVERED).parquet(f"{self.folder}/epochs")
@@ -117,8 +124,9 @@ def read_batches(uri: str, epoch_no: int = 1, batch_id: int = 0) -> Iterator[Bat
         due = range(batch_id if number == epoch_no else 0, math.ceil(n_windows / size))
         for shard, batch_ids in itertools.groupby(due, lambda one: one // settings["shard_batches"]):
             rows = pq.read_table(f"{epoch_folder}/shard={shard}", filesystem=file_system, partitioning=None)
+            order = np.argsort(rows["order_no"].to_numpy())
             for one in batch_ids:
-                own = rows.slice(one % settings["shard_batches"] * size, size)
+                own = rows.take(order[one % settings["shard_batches"] * size :][:size])
                 features = own["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
                 window_ids, labels, weights = (own[name].to_numpy() for name in ("window_id", "label", "weight"))
                 yield Batch(number, one, window_ids, features.reshape(len(own), *shape), labels, weights)
