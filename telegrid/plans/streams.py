@@ -101,5 +101,6 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     archives, folder = Tables(spark, data_dir).archives, run_folder(spark, "archive-stream")
     job = ArchiveTotals(DeliveryFolders.restore(f"{folder}/landing", archives), folder)
     total, largest = archives.agg(F.sum(F.length("payload")), F.max(F.length("payload"))).fillna(0).first()
-    job.catch_up(archive_stream(job.landing, maxBytesPerTrigger=min(BATCH_BYTES, total // LEAST_BATCHES + largest + 1)))
+    batch_bytes = min(BATCH_BYTES, total // LEAST_BATCHES + largest + 1)
+    job.catch_up(archive_stream(job.landing, f"{folder}/index", maxBytesPerTrigger=batch_bytes))
     return job.result()

@@ -1,6 +1,8 @@
 """Ingesting channel archives as they land in delivery folders."""
 
+import math
 import time
+import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -9,23 +11,49 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telegrid.functions.channels import archive_channel_id
 from telegrid.jobs.ingest import ArchiveStore
+from telegrid.sources import files
 from telegrid.sources.deliveries import ARCHIVE_FOLDER, DeliveryFolders, listed_archives
 from telegrid.sources.store import KeyedTable
-from telegrid.streaming.base import StreamJob, file_options
+from telegrid.streaming.base import BATCH_BYTES, StreamJob, file_options
 from telegrid.workspace import materialize
 
 RECONCILE_SECONDS = 3_600
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_INDEX, _PATHS_PER_FILE = "path string, n_bytes bigint", 100_000
 _ARCHIVE_PATH = rf"/(delivery_-?\d+/{ARCHIVE_FOLDER}/[^/]+)\z"
 
 
-def archive_stream(landing: DeliveryFolders, **options: Any) -> DataFrame:
-    """The listing of the channel files that appear. Each must be moved into place whole, as for any file stream."""
+def archive_stream(landing: DeliveryFolders, index: str | None = None, **options: Any) -> DataFrame:
+    """The listing of the channel files that appear. Each must be moved into place whole, as for any file stream.
+
+    Spark's file source watches the folders without pause, but takes every file's entry to the driver. Given a folder
+    for an ``index``, tasks instead add to it the files that have landed since the last call, and the stream follows
+    the index. That suits ``catch_up`` over any number of files; its only option is ``maxBytesPerTrigger``.
+    """
+    paths = _indexed_paths(landing, index, options) if index else _watched_paths(landing, options)
+    return landing.locate(paths).where(F.col("delivery_id").isNotNull() & _is_streamed())
+
+
+def _watched_paths(landing: DeliveryFolders, options: dict[str, Any]) -> DataFrame:
     reader = landing.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     landed = reader.load(landing.root, pathGlobFilter="channel_*.zip", **file_options(**options))
-    paths = landed.select(F.regexp_extract("path", _ARCHIVE_PATH, 1).alias("path"), F.col("length").alias("n_bytes"))
-    return landing.locate(paths).where(F.col("delivery_id").isNotNull() & _is_streamed())
+    return landed.select(F.regexp_extract("path", _ARCHIVE_PATH, 1).alias("path"), F.col("length").alias("n_bytes"))
+
+
+def _indexed_paths(landing: DeliveryFolders, index: str, options: dict[str, Any]) -> DataFrame:
+    if unknown := options.keys() - {"maxBytesPerTrigger"}:
+        raise ValueError(f"A stream that follows an index has no option {', '.join(sorted(unknown))}.")
+    files.make_folder(spark := landing.spark, index)
+    known = spark.read.schema(_INDEX).parquet(index, recursiveFileLookup=True)
+    listed = listed_archives(landing.listing()).where(_is_streamed()).select(known.columns)
+    new, name = materialize(listed.join(known.hint("merge"), "path", "left_anti")), f"listed-{uuid.uuid4().hex}"
+    count, n_bytes = new.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
+    batches = max(1, math.ceil(n_bytes / int(options.get("maxBytesPerTrigger", BATCH_BYTES))))
+    files_per_batch = max(1, math.ceil(count / batches / _PATHS_PER_FILE))
+    new.repartitionByRange(batches * files_per_batch, F.xxhash64("path")).write.parquet(f"{index}/_{name}")
+    files.publish(spark, f"{index}/_{name}", f"{index}/{name}")
+    return spark.readStream.schema(_INDEX).options(**file_options(maxFilesPerTrigger=files_per_batch)).parquet(index)
 
 
 def _is_streamed() -> Column:
