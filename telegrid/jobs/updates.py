@@ -17,13 +17,17 @@ from telegrid.sources import files
 from telegrid.sources.decoding import REJECTED_FILES, rejected_files
 from telegrid.sources.side_tables import CATALOGUE_COLUMNS, CATALOGUE_FILE, catalogue_records, open_side_files
 from telegrid.sources.store import KeyedTable, PartTable
-from telegrid.workspace import broadcast_if_small, materialize
+from telegrid.workspace import materialize, task_count
 
 LATE_AFTER_SECONDS = HOUR
 
 # Tables of at most one row per channel and minute are partitioned into periods of this many days.
 PERIOD_DAYS = 16
 SAMPLES_PER_PARTITION = 20_000_000
+SAMPLES_PER_TASK = 2_000_000
+
+# A merge is planned from about this many samples for each of its tasks.
+_DRAWN_PER_TASK = 1_000
 
 _ORIGIN = "delivery_id bigint, record_no bigint"
 
@@ -96,38 +100,45 @@ class SampleStore:
         """Start from raw samples. Of several at one time the last received wins, then the greatest."""
         if not files.exists(self._spark, self._layout):
             files.write_json(self._spark, self._layout, {"period_days": _fitting_period_days(samples)})
-
-        def last_received(rows: DataFrame) -> DataFrame:
-            reading = F.max(F.struct("received_at", "reading"))["reading"].alias("reading")
-            return _undelivered(rows.groupBy("ts", "channel_id", "period").agg(reading))
-
-        self.samples.upsert(self._placed(samples), last_received, "start")
+        if not self.samples.has_applied("start"):
+            self._merge(_undelivered(self._placed(samples)), "start")
 
     def apply(self, delivered: DataFrame, change: str) -> None:
         """Merge in archive samples. The last record of the latest delivery wins, whichever is applied first."""
-        if self.samples.has_applied(change):
-            return
-        updates, key = materialize(self._placed(delivered)), ["ts", "channel_id", "period"]
-        touched, updated = self.samples.partitions_of(updates), broadcast_if_small(updates.select(key).distinct())
-        # Only the few stored samples that meet an update take part in the contest; the rest are just copied.
-        stored = self.samples.read(touched)
-        winners = (
-            stored.join(updated, key, "left_semi")
-            .unionByName(updates)
-            .groupBy(key)
-            .agg(F.max(F.struct("delivery_id", "record_no", "reading")).alias("winner"))
-            .select(*key, "winner.*")
-        )
-        self.samples.replace(touched, stored.join(updated, key, "left_anti").unionByName(winners), change)
+        if not self.samples.has_applied(change):
+            self._merge(materialize(self._placed(delivered)), change)
 
     def read(self) -> DataFrame:
         """The samples, with the ``delivery_id`` each came from."""
         return self.samples.read().drop("period", "record_no")
 
+    def _merge(self, rows: DataFrame, change: str) -> None:
+        touched = self.samples.partitions_of(rows) if self.samples.pieces() else []
+        contenders = self.samples.read(touched).unionByName(rows, allowMissingColumns=True)
+        self.samples.replace(touched, _winners(contenders), change, arranged=True)
+
     def _placed(self, samples: DataFrame) -> DataFrame:
         return with_period(samples.where(is_usable()), days=files.read_json(self._spark, self._layout)["period_days"])
 
 
+def _winners(samples: DataFrame) -> DataFrame:
+    """The highest-ranking sample of each channel and time, in even ranges that are in the store's order.
+
+    One shuffle and one sort serve both the contest and the files. Only if an instant has so many samples that they
+    would crowd a task do they compete beforehand.
+    """
+    key = ["channel_id", "period", "ts"]
+    rank = [name for name in ("delivery_id", "record_no", "received_at", "reading") if name in samples.columns]
+
+    def best(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.max(F.struct(rank)).alias("winner")).select(*key, "winner.*")
+
+    drawn = samples.select(key).sample(_DRAWN_PER_TASK / SAMPLES_PER_TASK, seed=0).groupBy(key).count()
+    total, most = drawn.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    n_tasks = max(task_count(samples.sparkSession), math.ceil(total / _DRAWN_PER_TASK))
+    return best((best(samples) if 2 * most > _DRAWN_PER_TASK else samples).repartitionByRange(n_tasks, *key))
+
+
 def _fitting_period_days(samples: DataFrame) -> int:
     days = F.datediff(F.max("ts"), F.min("ts")) + 1
     count, channel_days = samples.agg(F.count("*"), F.approx_count_distinct("channel_id") * days).first()

@@ -46,10 +46,10 @@ class _VersionedTable(ABC):
     def _publish(self, after: int, **content: Any) -> None:
         files.write_json(self.spark, self._version_file(after + 1), content)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, *, arranged: bool = False) -> str:
         folder = _new_folder()
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._fields])
-        if self.partition_by:
+        if self.partition_by and not arranged:
             # Rebalancing gathers each partition into files of a good size and splits the ones that are hot.
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(self.partition_by).parquet(f"{self.path}/data/{folder}")
@@ -137,13 +137,18 @@ class KeyedTable(_VersionedTable):
         found = rows.select(self.partition_by).distinct().collect()
         return ["/".join(f"{column}={row[column]}" for column in self.partition_by) for row in found]
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, source: str, sequence: int = 0) -> None:
-        """Drop ``partitions`` and store ``rows``, which must be all the rows of any partition they fall in."""
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, source: str, sequence: int = 0, *, arranged: bool = False
+    ) -> None:
+        """Drop ``partitions`` and store ``rows``, which must be all the rows of any partition they fall in.
+
+        Rows that are ``arranged`` in even ranges of the partition columns are written without a further shuffle.
+        """
         if self.has_applied(source, sequence):
             return
         current, dropped = self._current(), set(partitions)
         folders = {name: folder for name, folder in current["folders"].items() if name not in dropped}
-        written = self._write(rows)
+        written = self._write(rows, arranged=arranged)
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
         for name in files.matching(self.spark, f"{self.path}/data/{written}", pattern) if pattern else [""]:
             folders[name] = f"{written}/{name}"
