@@ -2,13 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telegrid.functions.tensors import from_tensor
-from telegrid.functions.times import MICROS, MINUTE, clock_bin, duration, micros_between
+from telegrid.functions.tensors import from_tensor, to_tensor
+from telegrid.functions.times import MICROS, MINUTE, clock_bin, duration, floor_div, to_micros
 from telegrid.jobs.updates import MinuteMeans, with_period
-from telegrid.models.network import CLASSIFIER, STORED_CHANNELS, WINDOWS_PER_STEP, Network
+from telegrid.models.network import CLASSIFIER, STORED_CHANNELS, Network
 from telegrid.operators.fill import fill_matrix
 from telegrid.operators.scaling import Scaling
 from telegrid.operators.timeline import occupied_bins
@@ -19,6 +19,9 @@ from telegrid.workspace import broadcast_if_small
 # Windows are two steps long and a new one begins with every step.
 STEP_SECONDS = CLASSIFIER.rows * MINUTE // 2
 
+# The windows that begin within so many minutes are made together, from one copy of their means.
+_STRETCH_MINUTES = 12 * CLASSIFIER.rows
+
 
 class WindowScores(StreamJob):
     """A score for every hour that begins on a full or half hour and holds a reading.
@@ -43,24 +46,30 @@ class WindowScores(StreamJob):
         halves = changed.select(F.explode(F.array(start, start + duration(STEP_SECONDS))).alias("ts"))
         periods = self.scores.partitions_of(with_period(halves))
 
-        rescored = self._score(_in_windows(self.means.read(periods)).join(changed, "window_start", "left_semi"))
+        rescored = self._score(changed, self.means.read(periods))
         unchanged = self.scores.read(periods).join(changed, "window_start", "left_anti")
         self.scores.replace(periods, unchanged.unionByName(with_period(rescored, "window_start")), "stream", batch_id)
 
     def result(self) -> DataFrame:
         return self.scores.read().drop("period")
 
-    def _score(self, means: DataFrame) -> DataFrame:
-        row = (micros_between(F.col("window_start"), F.col("ts")) / (MINUTE * MICROS)).cast("int")
+    def _score(self, windows: DataFrame, means: DataFrame) -> DataFrame:
+        first, minute = (floor_div(to_micros(F.col(time)), MINUTE * MICROS) for time in ("window_start", "ts"))
+        stretch = floor_div(first, _STRETCH_MINUTES)
+        windows = windows.withColumns({"own": stretch, "first_row": F.pmod(first, F.lit(_STRETCH_MINUTES))})
+        # The last window of a stretch reaches one step into the next.
+        served = (floor_div(F.col("minute") - back, _STRETCH_MINUTES) for back in (STEP_SECONDS // MINUTE, 0))
         column = (F.col("channel_id") - STORED_CHANNELS[0]).try_cast("int")
-        cells = means.withColumns({"row": row, "column": column, "z": self.scaling.scale(F.col("reading"), column)})
-        known = F.when(F.col("z").isNotNull(), F.struct("row", "column", "z"))
-        return (
-            cells.repartition("window_start")
-            .groupBy("window_start")
-            .agg(F.sum("n_readings").alias("n_readings"), F.collect_list(known).alias("cells"))
-            .select("window_start", "n_readings", self.classifier.score(_filled_image(F.col("cells"))))
+        cells = (
+            means.withColumns({"minute": minute, "column": column, "z": self.scaling.scale(F.col("reading"), column)})
+            .withColumn("stretch", F.explode(F.sequence(*served)))
+            .join(windows.select(stretch.alias("stretch")), "stretch", "left_semi")
+            .withColumn("row", F.col("minute") - F.col("stretch") * _STRETCH_MINUTES)
+            .select("stretch", "row", "column", "z", "n_readings")
         )
+        schema = "window_start timestamp_ntz, n_readings bigint, x array<array<double>>"
+        images = windows.groupBy("own").cogroup(cells.groupBy("stretch")).applyInArrow(_filled_images, schema)
+        return images.select("window_start", "n_readings", self.classifier.score(F.col("x")))
 
 
 def _in_windows(rows: DataFrame) -> DataFrame:
@@ -70,20 +79,12 @@ def _in_windows(rows: DataFrame) -> DataFrame:
     return stepped.withColumn("window_start", F.explode(F.array(step, step - duration(STEP_SECONDS)))).drop("step")
 
 
-def _filled_image(cells: Column) -> Column:
-    """A window's known cells as ``[row][column]``, interpolated within the window; 0 for a silent channel."""
-
-    def filled(windows: pa.Array) -> pa.Array:
-        row, column, z = (field.to_numpy() for field in windows.flatten().flatten())
-        window = np.repeat(np.arange(len(windows)), windows.value_lengths())
-        images = np.full((CLASSIFIER.rows, len(windows), CLASSIFIER.channels), np.nan)
-        images[row, window, column] = z
-        images = fill_matrix(images.reshape(CLASSIFIER.rows, -1)).reshape(images.shape)
-        return from_tensor(np.nan_to_num(images).swapaxes(0, 1))
-
-    @F.arrow_udf("array<array<double>>")
-    def fill_windows(windows: pa.Array) -> pa.Array:
-        starts = range(0, len(windows), WINDOWS_PER_STEP)
-        return pa.concat_arrays([filled(windows.slice(at, WINDOWS_PER_STEP)) for at in starts])
-
-    return fill_windows(cells)
+def _filled_images(windows: pa.Table, cells: pa.Table) -> pa.Table:
+    """A stretch's windows as ``x[row][column]``, interpolated within each window; 0 for a silent channel."""
+    row, z, n_rows = cells["row"].to_numpy(), to_tensor(cells["z"]), _STRETCH_MINUTES + CLASSIFIER.rows
+    stretch, known = np.full((n_rows, CLASSIFIER.channels), np.nan), ~np.isnan(z)
+    stretch[row[known], cells["column"].fill_null(0).to_numpy()[known]] = z[known]
+    held = windows["first_row"].to_numpy()[:, None] + np.arange(CLASSIFIER.rows)
+    counts = np.bincount(row, cells["n_readings"].to_numpy(), n_rows).astype(np.int64)[held].sum(axis=1)
+    images = np.nan_to_num(np.stack([fill_matrix(stretch[own]) for own in held]))
+    return pa.table({"window_start": windows["window_start"], "n_readings": counts, "x": from_tensor(images)})
