@@ -49,16 +49,25 @@ class Boosting:
                 )
                 forests.append(regressor.fit(self._with_newton_steps(train, PipelineModel(forests))))
             scores = self.with_round_scores(val, PipelineModel(forests))
-            scored = scores.select(F.posexplode("round_scores").alias("before", "score"), _is_positive())
+            scored = scores.select(F.posexplode_outer("round_scores").alias("before", "score"), _is_positive())
             measured = auroc(scored.where(F.col("before") >= len(history)), ["before"]).collect()
             history += map({row.before + 1: row.auroc for row in measured}.get, due)
         return PipelineModel(forests), history
 
     def with_round_scores(self, examples: DataFrame, model: PipelineModel) -> DataFrame:
-        """Add ``round_scores``, the probability of label 1 after each of the model's rounds."""
-        steps = [forest.getPredictionCol() for forest in model.stages]
-        scores = (1 / (1 + F.exp(-self._logit(steps[:count]))) for count in range(1, len(steps) + 1))
-        return model.transform(examples).withColumn("round_scores", F.array(*scores)).drop(*steps)
+        """Add ``round_scores``, the probability of label 1 after each of the model's rounds.
+
+        The steps are added up in an array. With an expression per round, a plan would name each forest once for
+        every later round, and Spark's driver would have to compile them all.
+        """
+        names, steps = [forest.getPredictionCol() for forest in model.stages], F.col("round_scores")
+
+        def score(_step: Column, before: Column) -> Column:
+            total = F.aggregate(F.slice(steps, 1, before + 1), F.lit(0.0), lambda so_far, step: so_far + step)
+            return 1 / (1 + F.exp(-self.rate * total))
+
+        stepped = model.transform(examples).withColumn("round_scores", F.array(*names)).drop(*names)
+        return stepped.withColumn("round_scores", F.transform(steps, score))
 
     def _logit(self, steps: list[str]) -> Column:
         return self.rate * sum(map(F.col, steps), F.lit(0.0))

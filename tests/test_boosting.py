@@ -18,7 +18,7 @@ from telegrid.models.features import summary_width, window_summary
 from telegrid.operators.scaling import Scaling
 from telegrid.sources.tables import Tables
 from telegrid.streaming.detection import LiveDetector
-from telegrid.workspace import small_table
+from telegrid.workspace import materialize, small_table
 from tests import plain
 from tests.rows import labels_of, samples_of, tuples
 from tests.stopping import receive
@@ -88,3 +88,11 @@ def test_a_timeline_without_train_windows_gives_no_rows_and_no_model(spark, fold
     assert train_boosted(samples_of(spark, [(1, 0, 1.0)]), labels_of(spark, []), folder).count() == 0
     with pytest.raises(ModelError, match="no trained classifier"):
         Detector.load(spark, folder)
+
+
+def test_no_plan_applies_a_forest_more_than_once(spark, plans):
+    rows = small_table(spark, [(0.0, 0, 1.0), (1.0, 1, 1.0)], "value double, label int, weight double")
+    examples = materialize(rows.withColumn("features", array_to_vector(F.array("value"))))
+    _, history = Boosting(rounds=5, trees=1, depth=1).fit(examples, examples)
+    assert history == [1.0] * 5
+    assert max(plan.count("UDF(") for plan in plans().split("== Physical Plan ==")) == 5
