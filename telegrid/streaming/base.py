@@ -3,7 +3,7 @@
 import math
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,9 @@ from telegrid.workspace import task_count
 BATCH_BYTES = 16 * 2**30
 LEAST_BATCHES = 3
 
+# A task that sorts its samples needs over twenty times their size as Parquet, so it reads no more than this.
+SPLIT_BYTES = 2**24
+
 _SAMPLE_BYTES, _TASK_BYTES = 32, 2**28
 
 
@@ -56,7 +59,28 @@ class StreamJob(ABC):
 
 def sample_stream(spark: SparkSession, landing: str, **options: Any) -> DataFrame:
     """The telemetry that lands as Parquet files below a folder. ``options`` are those of Spark's file source."""
-    return spark.readStream.schema(SCHEMAS["telemetry"]).options(**file_options(**options)).parquet(landing)
+
+    def read(session: SparkSession) -> DataFrame:
+        return session.readStream.schema(SCHEMAS["telemetry"]).options(**file_options(**options)).parquet(landing)
+
+    return read_with_settings(spark, {"spark.sql.files.maxPartitionBytes": SPLIT_BYTES}, read)
+
+
+def read_with_settings(
+    spark: SparkSession, settings: Mapping[str, Any], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """A stream of ``spark`` whose files are listed and split under ``settings``, which no other query sees.
+
+    A file source takes those from the session that opened it, at every batch, so a copy of the session opens it.
+    """
+    session, name = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession()), f"files_{uuid.uuid4().hex}"
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    read(session).createGlobalTempView(name)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
 
 
 def file_options(**options: Any) -> dict[str, Any]:
@@ -107,5 +131,6 @@ def _write_stretches(samples: DataFrame, landing: str, batch_bytes: int) -> tupl
     order = ("received_at", F.hash(*samples.columns), "source")
     ranges = samples.withColumn("source", F.spark_partition_id()).repartitionByRange(batches * tasks_per_batch, *order)
     stretches = ranges.drop("source").withColumn("stretch", F.floor(F.spark_partition_id() / tasks_per_batch))
-    stretches.write.partitionBy("stretch").parquet(f"{landing}/{pending}")
+    # A file can be split only between row groups.
+    stretches.write.option("parquet.block.size", SPLIT_BYTES // 4).partitionBy("stretch").parquet(f"{landing}/{pending}")
     return pending, batches
