@@ -34,13 +34,19 @@ class ChannelStatus(StreamJob):
             counts = (F.sum(name).alias(name) for name in ("n_samples", "n_usable"))
             return rows.groupBy("channel_id").agg(*counts, F.max("newest").alias("newest"))
 
-        singles = batch.select(
-            "channel_id",
-            F.lit(1).alias("n_samples"),
-            F.when(is_usable(), 1).otherwise(0).alias("n_usable"),
-            F.when(is_usable(), F.struct("ts", "received_at", "reading")).alias("newest"),
+        # The greatest struct is found by sorting, so only the samples at a channel's last time compete for it.
+        usable_ts, channel = F.when(is_usable(), F.col("ts")), F.col("channel_id")
+        counts = F.count("*").alias("n_samples"), F.count(usable_ts).alias("n_usable")
+        totals = materialize(batch.groupBy(channel).agg(*counts, F.max(usable_ts).alias("last_ts")))
+        last = broadcast_if_small(totals.select(channel.alias("of"), "last_ts"))
+        contenders = (
+            batch.join(last, channel.eqNullSafe(F.col("of")) & (usable_ts == F.col("last_ts")), "left_semi")
+            .groupBy(channel, "ts", "received_at")
+            .agg(F.max("reading").alias("reading"))
+            .select(channel, F.struct("ts", "received_at", "reading").alias("newest"))
         )
-        self.status.upsert(combine(singles), combine, "stream", batch_id)
+        news = totals.drop("last_ts").unionByName(contenders, allowMissingColumns=True)
+        self.status.upsert(news, combine, "stream", batch_id)
 
     def result(self) -> DataFrame:
         newest = [F.col("newest.ts").alias("last_ts"), F.col("newest.reading").alias("last_reading")]
