@@ -12,6 +12,9 @@ from telegrid.functions.tensors import to_tensor
 from telegrid.models.tasks import map_tensors, model_input, sum_over_partitions
 from telegrid.workspace import small_table
 
+# A task holds several copies in double precision of so many input values at a time.
+STEP_VALUES = 2**20
+
 _SCHEMA = "channel_id bigint, input_limit double, coefficients array<array<double>>"
 
 
@@ -28,13 +31,14 @@ class Autoregression:
         shape = pairs.selectExpr("size(x[0])", "size(x) + 1").first()
         if shape is None:
             raise MissingDataError("There is no training pair to fit a forecaster on: the timeline is too short.")
+        n_channels, n_inputs = shape
+        step = max(1, STEP_VALUES // max(n_channels * n_inputs, 1))
 
         def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for batch in batches:
-                design, targets = _design(model_input(batch["x"]), input_limit), model_input(batch["y"])
+            for some in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+                design, targets = _design(model_input(some["x"]), input_limit), model_input(some["y"])
                 yield (design.swapaxes(1, 2) @ np.dstack([design, np.moveaxis(targets, 2, 0)])).ravel()
 
-        n_channels, n_inputs = shape
         products = sum_over_partitions(pairs.select("x", "y"), contribute).reshape(n_channels, n_inputs, -1)
         gram, moments = products[..., :n_inputs], products[..., n_inputs:]
         n_pairs = gram[0, -1, -1]
